@@ -1,0 +1,21 @@
+"""The headline indicators of runs, as one column each."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from landtally.functions.labels import is_indicator
+from landtally.operators.filters import keep_matching
+from landtally.operators.totals import side_by_side
+from landtally.vocabulary import HEADLINE_INDICATORS, TOTAL_ITEM
+
+HEADLINES = tuple(HEADLINE_INDICATORS)
+
+
+def headline_table(
+    facts: DataFrame, keys: Sequence[str], indicators: Sequence[str] = HEADLINES
+) -> DataFrame:
+    """Per key that has all the named indicators, the mean finite value of each."""
+    measures = {name: is_indicator(*HEADLINE_INDICATORS[name]) for name in indicators}
+    totals = keep_matching(facts, item_ag=TOTAL_ITEM)
+    return side_by_side(totals, keys, measures).dropna(subset=list(indicators))
