@@ -11,7 +11,8 @@ from landtally.operators.cleaning import trim_labels
 from landtally.schema import SCENARIO_PARTS
 from landtally.vocabulary import WORLD, WORLD_LABEL
 
-# 2^14 registers give a standard error of 0.8 percent.
+# A sketch keeps the 2^14 smallest hashes. It is exact up to that many values, has a standard
+# error of 0.8 percent beyond, and gives the same estimate in whatever order rows arrive.
 _SKETCH_BITS = 14
 # Percentiles are off by at most a thousandth of their group's rows.
 _PERCENTILE_ACCURACY = 1000
@@ -57,4 +58,4 @@ def _hash_labels(labels: Sequence[str]) -> Column:
 
 
 def _about_distinct(column: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, _SKETCH_BITS))

@@ -17,17 +17,21 @@ MISSING_LABEL = "NA"
 Codes = Collection[str] | DataFrame
 
 
-def trim(label: Column, padding: str = ASCII_SPACE) -> Column:
-    """Strip the white space characters in ``padding`` from both ends.
+def trim(column: str, padding: str = ASCII_SPACE) -> Column:
+    """Strip the white space characters in ``padding`` from both ends of a column.
 
-    Nearly all labels begin and end with visible ASCII. Two byte comparisons let those skip
-    ``btrim``, which would otherwise cost more than reading the table.
+    Nearly all labels are ASCII and begin and end with a visible character. A look at those two
+    bytes lets them skip ``btrim``, which would otherwise cost more than reading the table.
     """
     if not padding:
-        return label
-    last_byte = F.substring(label.cast("binary"), -1, 1)
-    unpadded = label.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(unpadded, label).otherwise(F.btrim(label, F.lit(padding)))
+        return F.col(column)
+    label = f"`{column}`"
+    last_byte = f"substring(CAST({label} AS BINARY), -1, 1)"
+    unpadded = f"{label} >= '!' AND {last_byte} >= X'21'"
+    if not padding.isascii():
+        unpadded += f" AND length({label}) = octet_length({label})"
+    stripped = f"btrim({label}, CAST(X'{padding.encode().hex()}' AS STRING))"
+    return F.expr(f"if({unpadded}, {label}, {stripped})")
 
 
 def replace_exact(label: Column, old: str, new: str) -> Column:

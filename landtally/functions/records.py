@@ -1,4 +1,4 @@
-"""Expressions over single CSV records (RFC 4180).
+"""Splitting single CSV records (RFC 4180).
 
 ``from_csv`` needs one schema for all rows and repairs bad quoting in silence. Exports differ
 in width from file to file and must be refused when malformed, so they are split here instead.
@@ -13,13 +13,13 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a record, still quoted, or null if the line is not valid CSV."""
+    """The unquoted fields of a record, or null if the line is not valid CSV."""
     plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(plain, F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    unquoted = F.transform(fields, _unquote)
+    return F.when(plain, F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
 
 
-def unquote(field: Column) -> Column:
-    """The text of one field from :func:`split_record`; null if it is empty, quoted or not."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

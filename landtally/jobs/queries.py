@@ -11,21 +11,15 @@ from landtally.functions.numbers import magnitude
 from landtally.jobs.loading import load_exports, loaded_facts, store_clean_facts
 from landtally.jobs.reports import (
     export_report,
-    export_reports,
     legacy_report,
+    run_all_presets,
     run_legacy_report,
     run_report,
 )
 from landtally.jobs.resumable import ScenarioExport
 from landtally.operators import ordering
 from landtally.operators.columns import assign_constants, union_by_name
-from landtally.plans.profiles import (
-    CURRENT_PRESETS,
-    DEFAULT_MODEL,
-    Profile,
-    load_profile,
-    load_profiles,
-)
+from landtally.plans.profiles import DEFAULT_MODEL, Profile, load_profile
 from landtally.sinks.report_csv import read_report, report_path, write_report
 from landtally.sinks.tables import write_table
 from landtally.sources.csv_exports import check_headers
@@ -96,11 +90,8 @@ def report_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_all_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reports of the four current presets, and size each one by scenario."""
-    written = export_reports(
-        read_table(spark, data_dir, "output_ag"),
-        load_profiles(spark, CURRENT_PRESETS, data_dir),
-        work_folder(spark, "reports"),
-    )
+    input_path, folder = table_path(data_dir, "output_ag"), work_folder(spark, "reports")
+    written = run_all_presets(spark, input_path, folder, settings_dir=data_dir)
     reports = [
         assign_constants(read_report(spark, report.path), preset=preset)
         for preset, report in written.items()

@@ -12,7 +12,7 @@ from landtally.errors import SettingsError
 from landtally.operators.columns import assign_constants
 from landtally.operators.ordering import sort_evenly
 from landtally.operators.template import distinct_scenarios
-from landtally.plans.profiles import Profile, load_profile
+from landtally.plans.profiles import CURRENT_PRESETS, Profile, load_profile, load_profiles
 from landtally.plans.report import (
     build_report,
     convert,
@@ -58,6 +58,21 @@ def run_report(
         return export_report(raw, profile.for_scenarios(scenarios), output_dir, job_date)
 
 
+def run_all_presets(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    *,
+    settings_dir: str | None = None,
+    job_date: date | None = None,
+) -> dict[str, WrittenReport]:
+    """Convert a labelled or anonymous export and write the report of each current preset."""
+    raw = bind_columns(read_symbol(spark, input_path))
+    profiles = load_profiles(spark, CURRENT_PRESETS, settings_dir)
+    with scanning():
+        return export_reports(raw, profiles, output_dir, job_date)
+
+
 def run_legacy_report(
     spark: SparkSession, input_path: str, output_prefix: str, *, settings_dir: str | None = None
 ) -> DataFrame:

@@ -106,7 +106,10 @@ def _fit_slopes(examples: DataFrame) -> dict[str, float]:
 
 def _on_scale(indicator: str) -> Column:
     value = F.col(indicator)
-    return value if indicator == "carbon_price" else F.asinh(value / _LINEAR_BELOW)
+    if indicator == "carbon_price":
+        return value
+    # Spark's asinh loses all precision on large negative numbers.
+    return F.signum(value) * F.asinh(F.abs(value) / _LINEAR_BELOW)
 
 
 def _response(slopes: dict[str, float], price_limit: float) -> Column:

@@ -92,8 +92,8 @@ def _departures(positions: DataFrame, joint_indicators: int) -> DataFrame:
     slotted = join_on(positions, slots, _INDICATOR)
     is_joint = F.col("slot") < joint_indicators
 
-    entry = F.struct("slot", *_INDICATOR, "observed", "noise")
-    runs = checkpoint(slotted.where(is_joint).groupBy("allrun").agg(F.collect_list(entry).alias("at")))
+    entries = F.collect_list(F.struct("slot", *_INDICATOR, "observed", "noise"))
+    runs = checkpoint(slotted.where(is_joint).groupBy("allrun").agg(entries.alias("at")))
     predict = _predictor(_covariance(runs, joint_indicators))
     joint = (
         runs.withColumn("fit", predict("at.slot", "at.observed", "at.noise"))

@@ -15,7 +15,7 @@ def trim_labels(
     rows: DataFrame, padding: str = ASCII_SPACE, columns: Sequence[str] = ("allrun", *DIMENSIONS)
 ) -> DataFrame:
     """Strip ``padding`` from both ends of the label columns."""
-    return rows.withColumns({name: trim(F.col(name), padding) for name in columns})
+    return rows.withColumns({name: trim(name, padding) for name in columns})
 
 
 def clean_facts(raw: DataFrame, padding: str = ASCII_SPACE) -> DataFrame:
@@ -23,13 +23,11 @@ def clean_facts(raw: DataFrame, padding: str = ASCII_SPACE) -> DataFrame:
 
     No row is added or removed, and columns other than the nine labels pass through.
     """
-    typed = trim_labels(raw, padding).withColumns(
-        {
-            "anyregion": replace_exact(F.col("anyregion"), WORLD_LABEL, WORLD),
-            "scenyear": to_year(F.col("scenyear"), padding),
-        }
-    )
-    return typed.withColumnRenamed("scenyear", "year")
+    # In a single projection, Spark cleans a label only for the rows that turn out to need it.
+    cleaned = {name: trim(name, padding) for name in ("allrun", *DIMENSIONS)}
+    cleaned["anyregion"] = replace_exact(cleaned["anyregion"], WORLD_LABEL, WORLD)
+    cleaned["scenyear"] = to_year(F.col("scenyear"), padding)
+    return raw.withColumns(cleaned).withColumnRenamed("scenyear", "year")
 
 
 def clean_legacy_facts(raw: DataFrame) -> DataFrame:

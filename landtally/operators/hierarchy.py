@@ -9,15 +9,16 @@ from landtally.storage.workspace import checkpoint
 def leaf_ancestors(tree: DataFrame) -> DataFrame:
     """Pairs of ``item`` and ``ancestor`` for every item that is no ``parent_item``.
 
-    Each pass joins the known paths end to end, which doubles their reach, until it finds nothing
-    new. Pairs are kept distinct, so a cycle ends the search like a root does.
+    Each item, which has one parent at most, holds the ancestors found so far and the ``top``
+    one. A pass appends the top one's own ancestors, which doubles the reach. A path ends at a
+    root, or in a cycle once it gains nothing new.
     """
-    links = tree.select("item", F.col("parent_item").alias("ancestor")).dropna()
-    paths, known = links, None
-    while True:
-        longer = paths.toDF("item", "via").join(paths.toDF("via", "ancestor"), "via").drop("via")
-        paths = checkpoint(paths.unionByName(longer).distinct())
-        found = paths.count()
-        if found == known:
-            return paths.join(links.select(F.col("ancestor").alias("item")), "item", "left_anti")
-        known = found
+    links = tree.select("item", F.col("parent_item").alias("top")).dropna()
+    paths = links.withColumn("ancestors", F.array("top"))
+    extended = F.coalesce(F.array_union("ancestors", "further"), "ancestors")
+    new_top = F.when(F.size(extended) > F.size("ancestors"), F.col("next_top"))
+    while not paths.where(F.isnotnull("top")).isEmpty():
+        joined = paths.join(paths.toDF("top", "next_top", "further"), "top", "left")
+        paths = checkpoint(joined.select("item", new_top.alias("top"), extended.alias("ancestors")))
+    leaves = paths.join(links.select(F.col("top").alias("item")), "item", "left_anti")
+    return leaves.select("item", F.explode("ancestors").alias("ancestor"))

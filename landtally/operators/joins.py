@@ -22,13 +22,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= STORED_BROADCAST_BYTES else table
 
 
+def broadcast_if_measured_small(staged: DataFrame) -> DataFrame:
+    """Mark checkpointed rows for broadcast if their measured size allows."""
+    return F.broadcast(staged) if measured_bytes(staged) <= MEASURED_BROADCAST_BYTES else staged
+
+
 def staged_lookup(lookup: DataFrame) -> DataFrame:
     """Compute a lookup that grows with the data, and mark it for broadcast if it proves small.
 
     Adaptive execution would find the same, but only after shuffling the large side as well.
     """
-    staged = checkpoint(lookup)
-    return F.broadcast(staged) if measured_bytes(staged) <= MEASURED_BROADCAST_BYTES else staged
+    return broadcast_if_measured_small(checkpoint(lookup))
 
 
 def join_on(

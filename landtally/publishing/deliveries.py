@@ -10,31 +10,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landtally.operators.joins import join_on, staged_lookup
-from landtally.schema import RAW_COLUMNS, RAW_LABELS, RAW_SCHEMA, without
+from landtally.operators.joins import broadcast_if_measured_small, join_on
+from landtally.schema import RAW_COLUMNS, RAW_LABELS, RAW_SCHEMA
 from landtally.storage.versioned import VersionedTable
+from landtally.storage.workspace import checkpoint
 
 VERSION_SCHEMA = f"{RAW_SCHEMA}, delivery_id bigint, computed_at timestamp_ntz, withdrawn boolean"
 
-_VERSION = ("computed_at", "delivery_id", "value", "withdrawn")
+# What a delivery says about its fact. Compared in this order, the greatest wins.
+VERSION_COLUMNS = ("computed_at", "delivery_id", "value", "withdrawn")
 
 
-def winning_versions(deliveries: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+def winning_versions(
+    deliveries: DataFrame, fact: Sequence[str] = RAW_LABELS, also: Sequence[Column] = ()
+) -> DataFrame:
     """Per fact, its winning delivery, with any further aggregates in ``also``.
 
-    All columns that don't describe the delivery identify the fact. The result does not depend
-    on order or replays, so earlier winners can be fed in again.
+    The result does not depend on order or replays, so earlier winners can be fed in again.
     """
-    fact = without(deliveries.columns, *_VERSION, "received_at", "versions")
-    latest = F.max(F.struct(*_VERSION)).alias("winner")
+    latest = F.max(F.struct(*VERSION_COLUMNS)).alias("winner")
     winners = deliveries.groupBy(*fact).agg(latest, *also)
     return winners.select("*", "winner.*").drop("winner")
 
 
-def apply_deliveries(raw: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_deliveries(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Raw facts after the winning deliveries have replaced, added or withdrawn some."""
-    untouched = join_on(raw, winners.select(*RAW_LABELS), RAW_LABELS, "left_anti")
-    return untouched.unionByName(winners.where(~F.col("withdrawn")).select(*RAW_COLUMNS))
+    winners = checkpoint(winning_versions(deliveries))
+    added = winners.where(~F.col("withdrawn")).select(*RAW_COLUMNS)
+    return _not_superseded(raw, winners).unionByName(added)
 
 
 class FactStore:
@@ -60,13 +63,16 @@ class FactStore:
         def merged(stored: DataFrame) -> DataFrame:
             delivered = F.isnotnull("delivery_id")
             versions = stored.where(delivered).unionByName(deliveries.select(*stored.columns))
-            winners = staged_lookup(winning_versions(versions))
-            keys = winners.select(*RAW_LABELS)
-            untouched = join_on(stored.where(~delivered), keys, RAW_LABELS, "left_anti")
-            return untouched.unionByName(winners)
+            winners = checkpoint(winning_versions(versions))
+            return _not_superseded(stored.where(~delivered), winners).unionByName(winners)
 
         self.table.update(deliveries, merged)
 
     def facts(self) -> DataFrame:
         """The current facts, with the ``delivery_id`` of those that were delivered."""
         return self.table.read().where(~F.col("withdrawn")).select(*RAW_COLUMNS, "delivery_id")
+
+
+def _not_superseded(facts: DataFrame, winners: DataFrame) -> DataFrame:
+    delivered = broadcast_if_measured_small(winners.select(*RAW_LABELS))
+    return join_on(facts, delivered, RAW_LABELS, "left_anti")

@@ -1,7 +1,6 @@
 """Bringing a stored report up to date without rebuilding all of it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landtally.functions.labels import scenario_label, trim
 from landtally.operators.columns import assign_constants
@@ -9,8 +8,9 @@ from landtally.operators.joins import join_on, staged_lookup
 from landtally.operators.template import distinct_scenarios
 from landtally.plans.profiles import Profile
 from landtally.plans.report import build_report
-from landtally.publishing.deliveries import apply_deliveries, winning_versions
+from landtally.publishing.deliveries import apply_deliveries
 from landtally.publishing.report_store import ReportStore
+from landtally.storage.workspace import checkpoint
 
 
 def refresh_report(
@@ -23,10 +23,10 @@ def refresh_report(
     can share one and must then be redone together.
     """
     conversion = profile.conversion
-    parts = [trim(F.col(part), conversion.padding) for part in conversion.label_parts]
-    name = scenario_label(parts)
-    winners = staged_lookup(winning_versions(deliveries))
-    touched = staged_lookup(distinct_scenarios(deliveries.withColumn("scenario", name)))
-    affected = join_on(raw.withColumn("scenario", name), touched, ["scenario"], "left_semi")
-    report = build_report(apply_deliveries(affected.drop("scenario"), winners), profile)
+    name = scenario_label([trim(part, conversion.padding) for part in conversion.label_parts])
+    touched = distinct_scenarios(deliveries.withColumn("scenario", name))
+    named = raw.withColumn("scenario", name)
+    affected = join_on(named, staged_lookup(touched), ["scenario"], "left_semi").drop("scenario")
+    # A report reads its facts twice, and the merge should not run twice with it.
+    report = build_report(checkpoint(apply_deliveries(affected, deliveries)), profile)
     return store.replace_scenarios(report, assign_constants(touched, model=profile.model))

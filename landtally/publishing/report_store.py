@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landtally.functions.numbers import magnitude
 from landtally.operators.columns import assign_constants, union_by_name
-from landtally.operators.joins import join_on, staged_lookup
+from landtally.operators.joins import broadcast_if_measured_small, join_on, staged_lookup
 from landtally.schema import REPORT_COLUMNS, REPORT_KEY, SUBMISSION_KEY
 from landtally.storage.versioned import VersionedTable
 from landtally.storage.workspace import checkpoint
@@ -58,13 +58,15 @@ class ReportStore:
         """
         if submissions is None:
             report = submissions = checkpoint(report)
-        replaced = staged_lookup(submissions.select(*SUBMISSION_KEY).distinct())
-        new = _stamped(report, self.table.version + 1)
+        replaced = checkpoint(submissions.select(*SUBMISSION_KEY).distinct())
+
+        def merged(stored: DataFrame) -> DataFrame:
+            names = broadcast_if_measured_small(replaced)
+            kept = join_on(stored, names, SUBMISSION_KEY, "left_anti")
+            return kept.unionByName(_stamped(report, self.table.version + 1))
+
         before = self.reports()
-        self.table.update(
-            replaced,
-            lambda stored: join_on(stored, replaced, SUBMISSION_KEY, "left_anti").unionByName(new),
-        )
+        self.table.update(replaced, merged)
         return _account(before, self.reports(), replaced)
 
 

@@ -19,8 +19,8 @@ def label_spellings(raw: DataFrame) -> DataFrame:
 
     ``repair`` names the mildest trim that makes the two equal, or is ``manual``.
     """
-    spelling, usual = F.col("spelling"), F.col("usual")
-    folded = F.translate(trim(spelling, UNICODE_SPACE), ascii_uppercase, ascii_lowercase)
+    spelling = F.col("spelling")
+    folded = F.translate(trim("spelling", UNICODE_SPACE), ascii_uppercase, ascii_lowercase)
     spellings = checkpoint(
         raw.unpivot([], ["allrun", *DIMENSIONS], "column_name", "spelling")
         .dropna()
@@ -33,7 +33,7 @@ def label_spellings(raw: DataFrame) -> DataFrame:
     usuals = spellings.groupBy(*group).agg(most_frequent.alias("usual"))
 
     def equal_after_trim(padding: str) -> Column:
-        return trim(spelling, padding) == trim(usual, padding)
+        return trim("spelling", padding) == trim("usual", padding)
 
     repair = (
         F.when(equal_after_trim(ASCII_SPACE), "ascii_trim")
@@ -42,7 +42,7 @@ def label_spellings(raw: DataFrame) -> DataFrame:
     )
     return (
         join_on(spellings, usuals, group)
-        .where(spelling != usual)
+        .where(spelling != F.col("usual"))
         .select("column_name", "spelling", "usual", "fact_rows", repair.alias("repair"))
     )
 
@@ -52,7 +52,7 @@ def scenario_label_collisions(raw: DataFrame) -> DataFrame:
     styled = [
         F.struct(
             F.lit(style).alias("style"),
-            *(trim(F.col(part), conversion.padding).alias(part) for part in SCENARIO_PARTS),
+            *(trim(part, conversion.padding).alias(part) for part in SCENARIO_PARTS),
         )
         for style, conversion in _LABEL_STYLES.items()
     ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landtally.functions.numbers import finite, strict_sum
-from landtally.operators.joins import broadcast_if_small, join_on, staged_lookup
+from landtally.operators.joins import broadcast_if_measured_small, broadcast_if_small, join_on
 from landtally.operators.rules import Rulebook, recode_facts
 from landtally.schema import FACT_COLUMNS, FACT_KEY, REPORT_KEY, SCENARIO_PARTS, without
 from landtally.storage.workspace import checkpoint
@@ -62,7 +62,7 @@ def identical_runs(facts: DataFrame) -> DataFrame:
     repeated with another hash, so the answer is exact.
     """
     contents = facts.where(F.isnotnull("allrun")).select("allrun", *_RUN_CONTENT)
-    candidates = (staged_lookup(_runs_sharing_a_hash(contents, seed)) for seed in count())
+    candidates = (checkpoint(_runs_sharing_a_hash(contents, seed)) for seed in count())
     return next(groups for groups in candidates if _groups_agree(contents, groups))
 
 
@@ -88,7 +88,7 @@ def _groups_agree(contents: DataFrame, groups: DataFrame) -> bool:
     """Whether every fact occurs equally often in all runs of its group."""
     fact_in_group = ["first_run", "group_size", *_RUN_CONTENT]
     return (
-        contents.join(groups, "allrun")
+        contents.join(broadcast_if_measured_small(groups), "allrun")
         .groupBy(*fact_in_group, "allrun")
         .agg(F.count("*").alias("copies"))
         .groupBy(*fact_in_group, "copies")

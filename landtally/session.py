@@ -5,11 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Shuffle joins rely on adaptive execution to split the partition of a dominant key.
 _SETTINGS = {
+    # Shuffle joins rely on adaptive execution to split the partition of a dominant key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

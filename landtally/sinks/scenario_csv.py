@@ -6,7 +6,6 @@ gives ``out/v2_label=...``. Nulls are written as ``NA``, like the label ``NA`` i
 """
 
 import posixpath
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +42,11 @@ def write_by_scenario(report: DataFrame, prefix: str) -> None:
 def read_by_scenario(spark: SparkSession, prefix: str) -> DataFrame:
     """The rows of all scenario outputs under a prefix."""
     folder, column = _split_prefix(prefix)
-    pattern = re.sub(r"([*?\[\]{}\\])", r"\\\1", f"{folder}/{column}=") + "*"
-    if not files.any_match(spark, pattern):
+    outputs = [name for name in files.list_names(spark, folder) if name.startswith(f"{column}=")]
+    if not outputs:
         return spark.createDataFrame([], REPORT_SCHEMA).limit(0)
-    return csv_reader(spark).csv(pattern, nullValue=MISSING_LABEL, recursiveFileLookup=True)
+    paths = [f"{folder}/{name}" for name in outputs]
+    return csv_reader(spark).csv(paths, nullValue=MISSING_LABEL, recursiveFileLookup=True)
 
 
 def _split_prefix(prefix: str) -> tuple[str, str]:

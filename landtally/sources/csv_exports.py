@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landtally.functions.numbers import to_value, to_year
-from landtally.functions.records import split_record, unquote
+from landtally.functions.records import split_record
 from landtally.operators.joins import staged_lookup
 from landtally.schema import DIMENSIONS, RAW_COLUMNS, RAW_LABELS
 from landtally.sources.layouts import ANONYMOUS_PREFIX, HEADER_NAMES, REQUIRED_COLUMNS
+from landtally.sources.model_output import opening
 from landtally.storage.workspace import checkpoint
 
 USABLE_LAYOUTS = ("anonymous", "labelled")
@@ -25,8 +26,10 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     block sizes is ordered per file, to offset them.
     """
     block = ["file_id", "block"]
+    with opening():
+        text = spark.read.text(path)
     lines = checkpoint(
-        spark.read.text(path).select(
+        text.select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("id"),
@@ -71,11 +74,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", split_record(F.col("line_text")))
         .withColumn("status", status)
     )
-    is_ok = F.col("status") == "ok"
-    picked = judged.withColumns(
-        {name: F.when(is_ok, F.try_element_at("fields", f"{name}_at")) for name in RAW_COLUMNS}
-    )
-    return picked.withColumns({name: unquote(F.col(name)) for name in RAW_COLUMNS}).select(
+    accepted = judged.withColumn("fields", F.when(F.col("status") == "ok", F.col("fields")))
+    return accepted.withColumns({name: _field(name) for name in RAW_COLUMNS}).select(
         "file_id",
         "line_no",
         "status",
@@ -91,7 +91,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     """One row per readable header, with the one-based position ``<column>_at`` of each column."""
     named = (
         lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-        .select("file_id", F.transform(split_record(F.col("line_text")), unquote).alias("names"))
+        .select("file_id", split_record(F.col("line_text")).alias("names"))
         .where(F.col("names").isNotNull())
         .withColumns({f"{name}_at": _first_position(name) for name in RAW_COLUMNS})
     )
@@ -123,6 +123,12 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _field(column: str) -> Column:
+    """The field that a line's header assigns to a column; null if it is empty."""
+    text = F.try_element_at("fields", f"{column}_at")
+    return F.when(text != "", text)
+
+
 def _first_position(column: str) -> Column:
     accepted = F.transform("names", lambda name: name.isin(*HEADER_NAMES[column]))
     return F.nullif(F.array_position(accepted, True), F.lit(0)).cast("int")

@@ -23,11 +23,18 @@ def read_symbol(spark: SparkSession, path: str, symbol: str = FACT_SYMBOL) -> Da
     ``path`` is the symbol's own Parquet or CSV dataset, or a folder that holds one dataset per
     symbol, such as ``output_ag.parquet``. CSV columns are read as text.
     """
-    try:
+    with opening(symbol):
         dataset = _find_dataset(spark, path.rstrip("/"), symbol)
         if dataset.lower().endswith(_CSV_SUFFIXES):
             return spark.read.options(**_CSV_OPTIONS).csv(dataset)
         return spark.read.parquet(dataset)
+
+
+@contextmanager
+def opening(symbol: str = FACT_SYMBOL) -> Iterator[None]:
+    """Report any failure of Spark inside the block as unreadable input."""
+    try:
+        yield
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"Failed to read {symbol}: {_cause(error)}") from error
 

@@ -4,18 +4,20 @@ A settings folder holds ``report_rules``, ``unit_maps`` and ``report_filters``,
 ``<name>.parquet`` or as a headed ``<name>.csv``.
 """
 
-from collections.abc import Iterator, Sequence
+import csv
+from collections.abc import Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landtally import vocabulary as codes
 from landtally.errors import SettingsError
 from landtally.functions.labels import Codes
 from landtally.operators.rules import Rulebook
 from landtally.schema import without
+from landtally.sources.built_in import BUILT_IN_ROWS
 from landtally.sources.tables import SCHEMAS, read_table, table_path
 from landtally.storage import files
 
@@ -26,19 +28,18 @@ LIST_NAMES = ("keep_scenario", "drop_item", "drop_region", "drop_variable")
 INLINE_LIST_ROWS = 5_000
 
 _OPTIONAL_COLUMNS = {"report_rules": ("src_item", "unit_map", "dst_item")}
-_CSV_OPTIONS = {"header": True, "escape": '"'}
 
 
 def read_settings_table(spark: SparkSession, name: str, folder: str | None = None) -> DataFrame:
     """One settings table from ``folder``, or the built-in one without a folder."""
     if folder is None:
         schema = StructType.fromDDL(SCHEMAS[name])
-        columns = [list(column) for column in zip(*_BUILT_IN[name]())]
+        columns = [list(column) for column in zip(*BUILT_IN_ROWS[name], strict=True)]
         return spark.createDataFrame(pa.table(columns, names=schema.names), schema)
     if files.exists(spark, table_path(folder, name)):
         return read_table(spark, folder, name)
     if files.exists(spark, f"{folder}/{name}.csv"):
-        reader = spark.read.schema(SCHEMAS[name]).options(**_CSV_OPTIONS)
+        reader = spark.read.schema(SCHEMAS[name]).options(header=True, escape='"')
         return reader.csv(f"{folder}/{name}.csv", enforceSchema=False, mode="FAILFAST")
     raise SettingsError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
@@ -68,11 +69,16 @@ def read_filter_lists(
     return {preset: {name: listed(preset, name) for name in LIST_NAMES} for preset in presets}
 
 
-def export_built_in_settings(spark: SparkSession, folder: str) -> None:
-    """Write the built-in tables as CSV, to be edited. Existing settings are never replaced."""
-    for name in SETTINGS_TABLES:
-        table = read_settings_table(spark, name).coalesce(1)
-        table.write.options(**_CSV_OPTIONS).csv(f"{folder}/{name}.csv")
+def export_built_in_settings(local_folder: str) -> None:
+    """Write the built-in tables as plain CSV files, to be edited. None may exist yet."""
+    paths = {name: Path(local_folder, f"{name}.csv") for name in SETTINGS_TABLES}
+    if any(path.exists() for path in paths.values()):
+        raise SettingsError(f"{local_folder} already holds settings")
+    Path(local_folder).mkdir(parents=True, exist_ok=True)
+    for name, path in paths.items():
+        with path.open("x", newline="", encoding="utf-8") as file:
+            header = StructType.fromDDL(SCHEMAS[name]).names
+            csv.writer(file, lineterminator="\n").writerows([header, *BUILT_IN_ROWS[name]])
 
 
 def check_settings(spark: SparkSession, folder: str) -> None:
@@ -100,77 +106,3 @@ def check_settings(spark: SparkSession, folder: str) -> None:
 
 def _repeated(table: DataFrame, *keys: str) -> DataFrame:
     return table.groupBy(*keys).count().where(F.col("count") > 1)
-
-
-def _rule(
-    name: str,
-    variables: tuple[str, str],
-    items: tuple[str | None, str | None] = (None, None),
-    unit_map: str | None = None,
-    any_unit: bool = False,
-    divisor: float = 1.0,
-    summed: bool = False,
-) -> tuple:
-    (src_var, dst_var), (src_item, dst_item) = variables, items
-    legacy = src_var not in codes.NOT_IN_LEGACY
-    return name, src_var, src_item, any_unit, unit_map, dst_var, dst_item, divisor, summed, legacy
-
-
-def _unnumbered_rules() -> Iterator[tuple]:
-    for pair in codes.DRY_MATTER_VARIABLES.items():
-        yield _rule("dry_matter", pair, unit_map="dry_matter")
-    for pair in codes.GENERAL_VARIABLES.items():
-        yield _rule("general", pair, unit_map="general")
-    for pair in codes.GAS_VARIABLES.items():
-        yield _rule("gas", pair, unit_map="gas", any_unit=True, divisor=codes.GAS_DIVISOR)
-    for pair in codes.PROTEIN_SUPPLY_VARIABLES.items():
-        yield _rule("protein_supply", pair, unit_map="protein")
-    for pair in codes.PROTEIN_INTAKE_VARIABLES.items():
-        yield _rule("protein_intake", pair, unit_map="protein")
-    land = (codes.LAND_SOURCE_VARIABLE, codes.LAND_VARIABLE)
-    for items in codes.NONCROP_LAND_ITEMS.items():
-        yield _rule("noncrop_land", land, items, any_unit=True)
-    for items in codes.CROPLAND_ITEMS.items():
-        yield _rule("cropland", land, items, any_unit=True, summed=True)
-    for name, (total, members) in codes.MASS_TOTALS.items():
-        for member in members:
-            yield _rule(name, (member, total), unit_map="mass", summed=True)
-
-
-def _built_in_rules() -> list[tuple]:
-    return [(number, *rule) for number, rule in enumerate(_unnumbered_rules(), start=1)]
-
-
-def _built_in_unit_maps() -> list[tuple]:
-    maps = {
-        "dry_matter": codes.DRY_MATTER_UNITS,
-        "general": codes.GENERAL_UNITS,
-        "gas": codes.GAS_UNITS,
-        "protein": codes.PROTEIN_UNITS,
-        "mass": {codes.MASS_UNIT: codes.MASS_UNIT},
-    }
-    return [(name, *pair) for name, units in maps.items() for pair in units.items()]
-
-
-def _built_in_filters() -> list[tuple]:
-    current = {"drop_item": codes.DROPPED_ITEMS, "drop_region": codes.DROPPED_REGIONS}
-    presets = {
-        "standard": current,
-        "comprehensive": {**current, "keep_scenario": codes.COMPREHENSIVE_SCENARIOS},
-        "baseline": current,
-        "soc": {**current, "keep_scenario": codes.SOIL_CARBON_SCENARIOS},
-        "legacy": {name: without(drop, *codes.KEPT_IN_LEGACY) for name, drop in current.items()},
-    }
-    return [
-        (preset, name, code)
-        for preset, lists in presets.items()
-        for name, listed in lists.items()
-        for code in listed
-    ]
-
-
-_BUILT_IN = {
-    "report_rules": _built_in_rules,
-    "unit_maps": _built_in_unit_maps,
-    "report_filters": _built_in_filters,
-}

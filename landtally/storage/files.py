@@ -17,12 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or ()) > 0
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -22,6 +22,9 @@ from landtally.errors import ConcurrentWriteError
 from landtally.storage import files
 from landtally.storage.sizes import estimated_bytes
 
+# For a table whose size is not known when it is created.
+DEFAULT_BUCKETS = 64
+
 _BUCKET_BYTES = 256 << 20
 _MIN_BUCKETS = 8
 _MAX_BUCKETS = 16_384

@@ -16,9 +16,9 @@ from landtally.operators.rules import Rulebook, recode_facts, total_recoded
 from landtally.operators.template import to_template
 from landtally.plans.profiles import Profile
 from landtally.plans.report import filter_report
-from landtally.publishing.deliveries import VERSION_SCHEMA, winning_versions
-from landtally.schema import RAW_LABELS, SCENARIO_PARTS
-from landtally.storage.versioned import VersionedTable
+from landtally.publishing.deliveries import VERSION_COLUMNS, VERSION_SCHEMA, winning_versions
+from landtally.schema import RAW_LABELS, SCENARIO_PARTS, without
+from landtally.storage.versioned import DEFAULT_BUCKETS, VersionedTable
 from landtally.streaming.feed import catch_up
 
 LATE_AFTER = "INTERVAL 3600 SECONDS"
@@ -36,11 +36,11 @@ def follow_report_rows(feed: DataFrame, profile: Profile, folder: str) -> DataFr
     template = to_template(recoded, profile.model, profile.conversion.label_parts, carry=identity)
     rows = filter_report(template, profile).dropDuplicates(identity)
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/report_rows")
-    catch_up(spark, writer, f"{folder}/checkpoint")
+    catch_up(spark, writer, f"{folder}/checkpoints/report_rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/report_rows")
 
 
-def follow_current_facts(feed: DataFrame, folder: str, buckets: int = 64) -> DataFrame:
+def follow_current_facts(feed: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep the winning delivery of each fact, withdrawn or not, and count its ``versions``."""
     schema = f"{VERSION_SCHEMA}, versions bigint"
     table = _declare(feed, f"{folder}/current_facts", schema, ["allrun"], buckets)
@@ -52,19 +52,20 @@ def follow_current_facts(feed: DataFrame, folder: str, buckets: int = 64) -> Dat
 
         table.update(batch, merged, batch_id)
 
-    _follow(feed.drop("received_at").dropDuplicates(["delivery_id"]), folder, upsert)
+    first_arrivals = feed.drop("received_at").dropDuplicates(["delivery_id"])
+    _follow(first_arrivals, upsert, f"{folder}/checkpoints/current_facts")
     return table.read().select(
         *RAW_LABELS, "delivery_id", "computed_at", "value", "withdrawn", "versions"
     )
 
 
 def follow_rule_totals(
-    feed: DataFrame, rulebook: Rulebook, folder: str, buckets: int = 64
+    feed: DataFrame, rulebook: Rulebook, folder: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Keep the totals of the summed rules current while facts are corrected and withdrawn.
 
     A total is always summed afresh from its current members; subtracting a superseded value
-    would leave rounding errors and could not undo a NaN. Members and totals are bucketed alike,
+    would let errors build up and could not undo a NaN. Members and totals are bucketed alike,
     so a batch redoes only the buckets of its scenarios.
     """
     summed = rulebook.summed()
@@ -79,16 +80,17 @@ def follow_rule_totals(
 
     def retotal(batch: DataFrame, batch_id: int) -> None:
         touched = members.buckets_of(batch)
-        winners = winning_versions(members.read(touched).unionByName(batch))
+        versions = members.read(touched).unionByName(batch)
+        winners = winning_versions(versions, without(batch.columns, *VERSION_COLUMNS))
         members.replace_buckets(touched, winners, batch_id)
         current = members.read(touched).where(~F.col("withdrawn"))
         totals.replace_buckets(touched, total_recoded(current), batch_id)
 
-    _follow(recoded, folder, retotal)
+    _follow(recoded, retotal, f"{folder}/checkpoints/totals")
     return totals.read()
 
 
-def follow_run_progress(feed: DataFrame, folder: str, buckets: int = 64) -> DataFrame:
+def follow_run_progress(feed: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Count each run's deliveries, withdrawals and late arrivals by the hour they were computed."""
     late = F.col("received_at") > F.col("computed_at") + F.expr(LATE_AFTER)
     timed = feed.select("delivery_id", "allrun", "computed_at", "received_at", "withdrawn")
@@ -115,7 +117,7 @@ def follow_run_progress(feed: DataFrame, folder: str, buckets: int = 64) -> Data
 
         table.update(batch, merged, batch_id)
 
-    _follow(hours, folder, upsert)
+    _follow(hours, upsert, f"{folder}/checkpoints/run_progress")
     return table.read()
 
 
@@ -125,7 +127,9 @@ def _declare(
     return VersionedTable.open_or_declare(feed.sparkSession, path, schema, bucket_by, buckets)
 
 
-def _follow(changes: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+def _follow(
+    changes: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str
+) -> None:
     """Hand each batch to ``apply``, cached so that reading it twice updates state only once."""
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
@@ -136,4 +140,4 @@ def _follow(changes: DataFrame, folder: str, apply: Callable[[DataFrame, int], N
             batch.unpersist()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_cached)
-    catch_up(changes.sparkSession, writer, f"{folder}/checkpoint")
+    catch_up(changes.sparkSession, writer, checkpoint_dir)

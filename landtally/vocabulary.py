@@ -62,11 +62,11 @@ LAND_VARIABLE = "LAND"
 TOTAL_LAND_CLASS = "0.TotLand"
 NONCROP_LAND_ITEMS = {
     "0.TotLand": "TOT",
+    "3.Forest": "FOR",
     "1.2.2.PlantationEnerCrp": "ECP",
     "2.Grassland": "GRS",
-    "3.Forest": "FOR",
-    "4.OthNatLand": "ONV",
     "5.OthLand": "NLD",
+    "4.OthNatLand": "ONV",
 }
 CROPLAND_ITEMS = {
     "1.1.AnnualCrp": "CRP",

@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from landtally.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.hostile_data import write_hostile_data
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +14,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests run thousands of short plans, for which the quick compiler is enough.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -27,3 +28,10 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the data folders ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("hostile"))
+    write_hostile_data(spark, folder)
+    return folder

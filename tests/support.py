@@ -1,19 +1,26 @@
 """Builders for small tables, and comparison of results as bags of rows."""
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landtally.operators.cleaning import clean_facts
 from landtally.schema import DELIVERY_SCHEMA, RAW_SCHEMA, REPORT_SCHEMA
 from landtally.sources.tables import SCHEMAS, table_path
+from landtally.storage import files
 
+HEADER = "Model,Scenario,Region,Item,Variable,Year,Unit,Value"
 NAN, INF = float("nan"), float("inf")
 NBSP, EM_SPACE, ZERO_WIDTH = "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{ZERO WIDTH SPACE}"
 
@@ -75,6 +82,10 @@ def raw_facts(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return table(spark, rows, RAW_SCHEMA)
 
 
+def cleaned_facts(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return clean_facts(raw_facts(spark, rows))
+
+
 def reports(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return table(spark, rows, REPORT_SCHEMA)
 
@@ -83,6 +94,33 @@ def deliveries(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return table(spark, rows, DELIVERY_SCHEMA)
 
 
+def csv_records(folder: str | Path) -> list[list[str]]:
+    """The records of a report's part files in order. Each file must start with the header."""
+    records = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            assert file.readline() == f"{HEADER}\n"
+            records += csv.reader(file, strict=True)
+    return records
+
+
+@contextmanager
+def crashing_commit(number: int, committed: bool = False) -> Iterator[None]:
+    """Expect the block to fail at its n-th table commit, just before or just after it."""
+    publish, calls = files.publish_text, count(1)
+
+    def publish_or_crash(*arguments):
+        crashes = next(calls) == number
+        if committed or not crashes:
+            publish(*arguments)
+        if crashes:
+            raise OSError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(files, "publish_text", publish_or_crash)
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
