@@ -1,4 +1,4 @@
-"""The same result compared across scenarios and across models.
+"""The same result compared across scenarios.
 
 Scenarios multiply with the data, so they meet their baseline in a join, which can be split, and
 not in a window, which cannot.
@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landtally.operators.joins import join_on
+from landtally.operators.means import average_repeats, reported_points
 from landtally.operators.percentiles import exact_percentiles
-from landtally.operators.totals import average_repeats, reported_points
-from landtally.schema import FACT_KEY, SCENARIO_PARTS, SERIES_KEY, without
+from landtally.schema import FACT_KEY, REPORT_KEY, SCENARIO_PARTS, SERIES_KEY, without
 from landtally.vocabulary import BASELINE_SCENARIO, WORLD
 
+BASELINE_NAME = "-".join(BASELINE_SCENARIO)
+# A difference up to this share of the baseline is numerical noise.
+NO_EFFECT = 1e-6
+
 _RESULT = without(FACT_KEY, *SCENARIO_PARTS)
 _SPREAD = {"min_value": 0.0, "p05": 0.05, "p50": 0.5, "p95": 0.95, "max_value": 1.0}
 
@@ -32,27 +36,27 @@ def scenario_vs_baseline(
     return paired.withColumn("ratio", F.try_divide("value", "base_value"))
 
 
+def beside_baseline(reports: DataFrame, baseline: str = BASELINE_NAME) -> DataFrame:
+    """The reported points of other scenarios for which the same model has a ``base_value``."""
+    points, is_baseline = reported_points(reports), F.col("scenario").eqNullSafe(baseline)
+    base = points.where(is_baseline).drop("scenario").withColumnRenamed("value", "base_value")
+    return join_on(points.where(~is_baseline), base, without(REPORT_KEY, "scenario"))
+
+
 def largest_scenario_effects(
-    reports: DataFrame,
-    year: int = 2050,
-    baseline: str = "-".join(BASELINE_SCENARIO),
-    places: int = 5,
+    reports: DataFrame, year: int = 2050, baseline: str = BASELINE_NAME, places: int = 5
 ) -> DataFrame:
     """Per submission, variable and unit: the regions and items furthest from the baseline.
 
     The filter on ``place`` lets Spark keep only each task's best rows before it shuffles.
     """
     regional = reports.where((F.col("year") == year) & ~F.col("region").eqNullSafe(WORLD))
-    points = reported_points(regional).drop("year")
-    is_baseline = F.col("scenario").eqNullSafe(baseline)
-    base = points.where(is_baseline).drop("scenario").withColumnRenamed("value", "base_value")
-
     ranking = without(SERIES_KEY, "region", "item")
     effect = F.abs(F.col("value") - F.col("base_value"))
     by_effect = Window.partitionBy(*ranking).orderBy(effect.desc(), "region", "item")
     return (
-        join_on(points.where(~is_baseline), base, without(SERIES_KEY, "scenario"))
-        .where(effect > 1e-6 * F.abs("base_value"))
+        beside_baseline(regional, baseline)
+        .where(effect > NO_EFFECT * F.abs("base_value"))
         .withColumn("place", F.row_number().over(by_effect))
         .where(F.col("place") <= places)
         .select(*ranking, "place", "region", "item", "value", "base_value")
@@ -63,28 +67,3 @@ def ensemble_spread(facts: DataFrame) -> DataFrame:
     """The range and exact percentiles of each result, every scenario counting once."""
     per_scenario = average_repeats(facts, FACT_KEY)
     return exact_percentiles(per_scenario, _RESULT, "value", _SPREAD, count_as="scenarios")
-
-
-def model_comparison(reports: DataFrame) -> DataFrame:
-    """Each model's value beside the median of all models that report the same result.
-
-    After averaging, the window of a result holds one row per model.
-    """
-    result = Window.partitionBy(*without(SERIES_KEY, "model"), "year")
-    values = F.col("values")
-    middle = (F.size(values) - 1) / 2
-    median = values[F.floor(middle)] / 2 + values[F.ceil(middle)] / 2
-    return (
-        reported_points(reports.where(F.isnotnull("model")))
-        .withColumn("values", F.collect_list("value").over(result))
-        .where(F.size(values) > 1)
-        .withColumn("values", F.sort_array(values))
-        .select(
-            *SERIES_KEY,
-            "year",
-            "value",
-            F.size(values).cast("long").alias("models"),
-            median.alias("median_value"),
-        )
-        .withColumn("ratio", F.try_divide("value", "median_value"))
-    )

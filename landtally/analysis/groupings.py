@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.functions.labels import is_indicator
 from landtally.functions.numbers import strict_sum
 from landtally.operators.filters import keep_matching
 from landtally.operators.hierarchy import leaf_ancestors
 from landtally.operators.joins import join_on, staged_lookup
+from landtally.operators.means import average_repeats, headline_table, indicators_side_by_side
 from landtally.operators.recoding import Lookup, recode_or_keep
-from landtally.operators.totals import average_repeats, side_by_side, sum_by
+from landtally.operators.totals import sum_by
 from landtally.schema import RUN_FACT_KEY, without
-from landtally.vocabulary import HEADLINE_INDICATORS, TOTAL_ITEM
 
 # Units whose quantities may be added across regions, and across items.
 ADDITIVE_OVER_REGIONS = (
@@ -41,9 +40,9 @@ def regroup_regions(facts: DataFrame, region_groups: Lookup) -> DataFrame:
 def weighted_group_yields(facts: DataFrame, region_groups: Lookup) -> DataFrame:
     """Crop yields per run and region group, each region weighing as much as its area."""
     keys = without(RUN_FACT_KEY, "var_id", "var_unit")
-    measures = {"yield": is_indicator("YILD", "t/ha"), "area": is_indicator("Area", "1000 ha")}
+    measures = {"yield": ("YILD", "t/ha"), "area": ("Area", "1000 ha")}
     area = F.col("area")
-    pairs = side_by_side(facts, keys, measures).where(F.isnotnull("yield") & (area > 0))
+    pairs = indicators_side_by_side(facts, keys, measures).where(F.isnotnull("yield") & (area > 0))
     return (
         recode_or_keep(pairs, "anyregion", region_groups)
         .groupBy(*keys)
@@ -76,10 +75,8 @@ def item_tree_rollup(facts: DataFrame, item_tree: DataFrame) -> DataFrame:
 def per_capita_series(facts: DataFrame) -> DataFrame:
     """Food, consumption, income, water use and emissions per million people of the same run."""
     place = without(RUN_FACT_KEY, "var_id", "var_unit", "item_ag")
-    heads = facts.where(is_indicator(*HEADLINE_INDICATORS["population"]))
-    populations = average_repeats(keep_matching(heads, item_ag=TOTAL_ITEM), place)
     amounts = average_repeats(keep_matching(facts, var_id=PER_CAPITA_VARIABLES), RUN_FACT_KEY)
-    paired = join_on(amounts, populations.withColumnRenamed("value", "population"), place, "left")
+    paired = join_on(amounts, headline_table(facts, place, ["population"]), place, "left")
     population = F.col("population")
     return paired.withColumn(
         "per_million_people", F.when(population > 0, F.col("value") / population)

@@ -1,11 +1,13 @@
 """Shares and balances of the reported land classes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landtally.operators.filters import keep_matching
 from landtally.operators.joins import join_on, staged_lookup
-from landtally.operators.totals import side_by_side
+from landtally.operators.means import codes_side_by_side
 from landtally.storage.workspace import checkpoint
 from landtally.vocabulary import LAND_VARIABLE, REPORTED_LAND_CLASSES, TOTAL_ITEM, WORLD
 
@@ -67,10 +69,10 @@ def balance_land_areas(
     return fitted.select(*_MATRIX, "row.region", F.inline(cells)).where(F.isnotnull("area"))
 
 
-def _land_table(reports: DataFrame, items: list[str] | tuple[str, ...]) -> DataFrame:
+def _land_table(reports: DataFrame, items: Sequence[str]) -> DataFrame:
     """One row per place and year, and one column per land item."""
     land = keep_matching(reports, variable=LAND_VARIABLE).where(F.isnotnull("year"))
-    return side_by_side(land, [*_PLACE, "year"], {item: F.col("item") == item for item in items})
+    return codes_side_by_side(land, [*_PLACE, "year"], "item", {item: item for item in items})
 
 
 def _positive(column: str) -> Column:

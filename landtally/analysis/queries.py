@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landtally.analysis import comparisons, groupings, land, series, sketches
+from landtally.analysis import (
+    comparisons,
+    emissions,
+    groupings,
+    intercomparison,
+    land,
+    series,
+    sketches,
+)
 from landtally.sources.tables import read_facts, read_table
 
 
@@ -23,7 +31,17 @@ def ensemble_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's published result beside the median of all models that report it."""
-    return comparisons.model_comparison(_published(spark, data_dir))
+    return intercomparison.model_comparison(_published(spark, data_dir))
+
+
+def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many models see a scenario raise, lower or leave each result against the baseline."""
+    return intercomparison.model_agreement(_published(spark, data_dir))
+
+
+def harmonise_to_base_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published series scaled to the models' median in 2020, with the correction fading out."""
+    return intercomparison.harmonise_to_base_year(_published(spark, data_dir))
 
 
 def series_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +61,12 @@ def series_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greenhouse gas emissions accumulated from 2020, per run, region and source."""
-    return series.cumulative_emissions(read_facts(spark, data_dir))
+    return emissions.cumulative_emissions(read_facts(spark, data_dir))
+
+
+def emission_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change in emissions since 2020, split into population, affluence and intensity."""
+    return emissions.emission_decomposition(read_facts(spark, data_dir))
 
 
 def land_use_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,8 @@ however many copies of a fact the input has.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landtally.functions.labels import is_indicator
-from landtally.operators.totals import average_repeats, reported_points
-from landtally.schema import RUN_FACT_KEY, SERIES_KEY, without
-from landtally.vocabulary import HEADLINE_INDICATORS
+from landtally.operators.means import reported_points
+from landtally.schema import SERIES_KEY
 
 BASE_YEAR = 2020
 FIVE_YEAR_GRID = range(2000, 2101, 5)
@@ -88,25 +86,5 @@ def series_trends(reports: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     )
 
 
-def cumulative_emissions(facts: DataFrame, first_year: int = BASE_YEAR) -> DataFrame:
-    """Emissions accumulated from ``first_year`` by the trapezoid rule, per run and series."""
-    keys = without(RUN_FACT_KEY, "var_id", "var_unit")
-    by_year = Window.partitionBy(*without(keys, "year")).orderBy("year")
-    so_far = by_year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    year, value = F.col("year"), F.col("value")
-    emissions = facts.where(is_indicator(*HEADLINE_INDICATORS["emissions"]) & (year >= first_year))
-    emitted = (value + F.lag(value).over(by_year)) / 2 * (year - F.lag(year).over(by_year))
-    return (
-        average_repeats(emissions, keys)
-        .withColumn("emitted", F.coalesce(emitted, F.lit(0.0)))
-        .select(
-            *keys,
-            "value",
-            F.first(year).over(so_far).alias("since_year"),
-            F.sum("emitted").over(so_far).alias("cumulative"),
-        )
-    )
-
-
 def _years_between(earlier: str, later: str) -> Column:
     return F.col(later).cast("long") - F.col(earlier)

@@ -5,26 +5,22 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.errors import SettingsError
 from landtally.operators.columns import assign_constants
-from landtally.operators.ordering import sort_evenly
+from landtally.operators.filters import is_kept_scenario
+from landtally.operators.ordering import POSITION, with_position
 from landtally.operators.template import distinct_scenarios
 from landtally.plans.profiles import CURRENT_PRESETS, Profile, load_profile, load_profiles
-from landtally.plans.report import (
-    build_report,
-    convert,
-    count_scenarios,
-    filter_report,
-    scenario_counts,
-)
+from landtally.plans.report import build_report, convert, filter_report, scenario_counts
 from landtally.sinks.report_csv import report_path, write_report
 from landtally.sinks.scenario_csv import write_by_scenario
 from landtally.sources.layouts import bind_columns, bind_legacy_columns
 from landtally.sources.model_output import read_symbol, scanning
-from landtally.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -96,20 +92,13 @@ def export_report(
     raw: DataFrame, profile: Profile, output_dir: str, job_date: date | None = None
 ) -> WrittenReport:
     """Write the report of raw facts under one profile."""
-    path = report_path(output_dir, profile.file_name, profile.file_suffix, job_date)
-    report = build_report(raw, profile)
-    if not profile.by_scenario:
-        return _write(report, path)
-    return _write(sort_evenly(report, ["scenario"]), path, count_scenarios(raw, profile))
+    return export_reports(raw, {"only": profile}, output_dir, job_date)["only"]
 
 
 def export_reports(
     raw: DataFrame, profiles: Mapping[str, Profile], output_dir: str, job_date: date | None = None
 ) -> dict[str, WrittenReport]:
-    """Write the reports of several profiles, each as it would be written alone.
-
-    Profiles that differ only in names and filters share one conversion and one sort.
-    """
+    """Write the reports of several profiles, each as it would be written alone."""
     job_date = job_date or date.today()
     paths = {
         name: report_path(output_dir, profile.file_name, profile.file_suffix, job_date)
@@ -118,37 +107,34 @@ def export_reports(
     if len(set(paths.values())) < len(paths):
         raise SettingsError(f"Two of these reports would overwrite each other: {paths}")
 
-    families = defaultdict(dict)
+    written, families = {}, defaultdict(dict)
     for name, profile in profiles.items():
-        families[profile.conversion, profile.rulebook, profile.by_scenario][name] = profile
-    written = {}
-    for family in families.values():
-        if len(family) > 1:
-            written |= _export_family(raw, family, paths)
+        if profile.by_scenario:
+            families[profile.conversion, profile.rulebook][name] = profile
         else:
-            [(name, profile)] = family.items()
-            written[name] = export_report(raw, profile, output_dir, job_date)
+            written[name] = _write(build_report(raw, profile), paths[name])
+    for family in families.values():
+        written |= _export_by_scenario(raw, family, paths)
     return written
 
 
-def _export_family(
+def _export_by_scenario(
     raw: DataFrame, family: Mapping[str, Profile], paths: Mapping[str, str]
 ) -> dict[str, WrittenReport]:
-    shared = next(iter(family.values()))
-    rows = convert(raw, shared)
-    rows = checkpoint(sort_evenly(rows, ["scenario"]) if shared.by_scenario else rows)
-    counts = {}
-    if shared.by_scenario:
-        tallies = scenario_counts(distinct_scenarios(rows), family)
-        counts = dict(tallies.select("preset", "scenarios").collect())
-    return {
-        name: _write(
-            filter_report(assign_constants(rows, model=profile.model), profile),
-            paths[name],
-            counts.get(name),
-        )
-        for name, profile in family.items()
-    }
+    """Write sorted reports that differ only in their names and filters.
+
+    Counting scenarios, finding the bounds of a sort and sorting each read the rows, so the facts
+    are converted once, for all reports, and checkpointed.
+    """
+    wanted = reduce(or_, (is_kept_scenario(profile.keep_scenario) for profile in family.values()))
+    rows = with_position(convert(raw, next(iter(family.values()))).where(wanted).drop("model"))
+    written = {}
+    for tally in scenario_counts(distinct_scenarios(rows), family).collect():
+        profile = family[tally.preset]
+        ordered = filter_report(rows, profile).orderBy("scenario", POSITION)
+        report = assign_constants(ordered, model=profile.model)
+        written[tally.preset] = _write(report, paths[tally.preset], tally.scenarios)
+    return written
 
 
 def _write(report: DataFrame, path: str, scenarios: int | None = None) -> WrittenReport:

@@ -13,8 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landtally.learning.features import HEADLINES, headline_table
 from landtally.operators.joins import join_on
+from landtally.operators.means import HEADLINES, headline_table
 from landtally.schema import without
 from landtally.storage.workspace import checkpoint
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landtally.errors import LandtallyError
-from landtally.learning.features import HEADLINES, headline_table
 from landtally.operators.columns import assign_constants
+from landtally.operators.means import HEADLINES, headline_table
 from landtally.storage.workspace import checkpoint
 from landtally.vocabulary import WORLD
 

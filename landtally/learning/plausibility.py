@@ -2,48 +2,50 @@
 
 A high carbon price is plausible and so are high emissions, but not both in one run. To see that:
 
-1. Every result is placed among the same result of all other runs, in robust standard units.
-2. A run's *position* on an indicator (a variable in a unit) is the mean place of its results.
-3. The covariance of positions across runs says how indicators usually move together.
+1. Every result is expressed as its relative deviation from the median of all runs.
+2. A run's *position* on an indicator (a variable in a unit) is the mean of those deviations.
+3. The covariance of the positions of all other runs says how indicators move together.
 4. Each position is predicted from the run's other positions. The error, in units of its own
    expected size, is that indicator's *departure*, and their root mean square is the score.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landtally.operators.joins import join_on
+from landtally.operators.joins import join_on, staged_lookup
+from landtally.operators.means import average_repeats
 from landtally.operators.ordering import number_rows
-from landtally.operators.totals import average_repeats
 from landtally.schema import FACT_KEY, SCENARIO_PARTS, without
 from landtally.storage.workspace import checkpoint
 
 # The covariance covers this many indicators, the most widely reported. Any others are still
-# scored, each on its own.
+# scored, each against its own variance.
 JOINT_INDICATORS = 256
 
 _RESULT = without(FACT_KEY, *SCENARIO_PARTS)
 _INDICATOR = ("var_id", "var_unit")
 
-# A result that fewer runs report has no usual value to be placed against.
+# A result that fewer runs report has no usual value to deviate from.
 _MIN_RUNS = 5
-# Places are clipped, so that one slipped value cannot outweigh the rest of its indicator.
-_MAX_PLACE = 8.0
-# The distance between the outer deciles of a normal distribution, in standard deviations.
-_DECILE_SPAN = 2.563
-# Variance that every position is allowed beyond what the others explain.
-_NOISE_FLOOR = 0.05
+# A deviation of twenty times the usual value is a slip. It is scored, but never learnt from.
+_SLIP = math.asinh(20)
+# Beyond what the others explain, a position may be off by half a percent, and by this share of
+# its indicator's variance. That keeps a small ensemble from being fitted too closely.
+_NOISE_FLOOR = 0.005**2
+_OWN_SHARE = 0.05
 
 
 def implausible_runs(facts: DataFrame, joint_indicators: int = JOINT_INDICATORS) -> DataFrame:
     """Every run by falling ``score``, with the indicator that fits its other results worst.
 
-    ``observed`` is that indicator's position and ``expected`` what the others suggest. A typical
-    run scores 1 or less. A run that shares no result with enough others has none and comes last.
+    ``observed`` is that indicator's position, about 0.1 for ten percent above the median run, and
+    ``expected`` is what the others suggest. A typical run scores about 1. A run that shares no
+    result with enough others has no score and comes last.
     """
     named = facts.where(F.isnotnull("allrun"))
     departures = _departures(checkpoint(_positions(named)), joint_indicators)
@@ -58,63 +60,82 @@ def implausible_runs(facts: DataFrame, joint_indicators: int = JOINT_INDICATORS)
         "score",
         F.coalesce("indicators", F.lit(0)).alias("indicators"),
         *(f"worst.{name}" for name in evidence),
-        F.coalesce(-F.col("score"), F.lit(float("inf"))).alias("order"),
+        F.coalesce(-F.col("score"), F.lit(math.inf)).alias("order"),
     )
-    return number_rows(checkpoint(runs), ["order", "allrun"], "place").drop("order")
+    return number_rows(runs, ["order", "allrun"], "place").drop("order")
 
 
 def _positions(facts: DataFrame) -> DataFrame:
     """Per run and indicator: its ``observed`` position and the ``noise`` variance of that."""
     points = checkpoint(average_repeats(facts, ["allrun", *_RESULT]))
-    deciles = F.percentile_approx("value", [0.1, 0.5, 0.9], 1000)
-    usual = points.groupBy(*_RESULT).agg(
-        F.count("*").alias("runs"),
-        deciles[1].alias("centre"),
-        ((deciles[2] - deciles[0]) / _DECILE_SPAN).alias("spread"),
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000)
+    low, median, high = (quartiles[index] for index in range(3))
+    # The nearer quartile gives a size to results around zero, such as net trade.
+    size = F.abs(median) + F.least(median - low, high - median)
+    usual = (
+        points.groupBy(*_RESULT)
+        .agg(F.count("*").alias("runs"), median.alias("median"), size.alias("size"))
+        .where((F.col("runs") >= _MIN_RUNS) & (F.col("size") > 0))
     )
-    offset = F.col("value") - F.col("centre")
-    # Where nearly all runs agree exactly, agreeing says nothing and differing is extreme.
-    place = F.try_divide(offset, F.greatest("spread", F.abs(offset) / _MAX_PLACE))
-    return (
-        join_on(points, usual.where(F.col("runs") >= _MIN_RUNS), _RESULT)
-        .select("allrun", *_INDICATOR, place.alias("place"))
-        .dropna(subset="place")
-        .groupBy("allrun", *_INDICATOR)
-        .agg(F.avg("place").alias("observed"), (_NOISE_FLOOR + 1 / F.count("*")).alias("noise"))
+    relative = (F.col("value") - F.col("median")) / F.col("size")
+    deviations = join_on(points, usual, _RESULT).select(
+        "allrun", *_INDICATOR, (F.signum(relative) * F.asinh(F.abs(relative))).alias("deviation")
     )
+    # Stray slips are a matter of single values. They count only where they are the majority.
+    sound = _unless_slip("deviation")
+    mostly_sound = 2 * F.count(sound) >= F.count("*")
+    sampling_noise = F.coalesce(F.try_divide(F.var_samp(sound), F.count(sound)), F.lit(0.0))
+    return deviations.groupBy("allrun", *_INDICATOR).agg(
+        F.when(mostly_sound, F.avg(sound)).otherwise(F.avg("deviation")).alias("observed"),
+        (_NOISE_FLOOR + sampling_noise).alias("noise"),
+    )
+
+
+def _unless_slip(column: str) -> Column:
+    return F.when(F.abs(column) < _SLIP, F.col(column))
 
 
 def _departures(positions: DataFrame, joint_indicators: int) -> DataFrame:
     """Positions with what was ``expected`` of them and their ``departure`` from it."""
-    by_reach = positions.groupBy(*_INDICATOR).agg((-F.count("*")).alias("rarity"))
-    numbered = number_rows(by_reach, ["rarity", *_INDICATOR], "number")
-    slots = numbered.select(*_INDICATOR, (F.col("number") - 1).alias("slot"))
-    slotted = join_on(positions, slots, _INDICATOR)
+    variance = F.coalesce(F.avg(F.pow(_unless_slip("observed"), 2)), F.lit(0.0))
+    indicators = positions.groupBy(*_INDICATOR).agg(
+        (-F.count("*")).alias("rarity"), variance.alias("variance")
+    )
+    slots = number_rows(indicators, ["rarity", *_INDICATOR], "number").select(
+        *_INDICATOR, "variance", (F.col("number") - 1).alias("slot")
+    )
+    slotted = join_on(positions, staged_lookup(slots), _INDICATOR)
     is_joint = F.col("slot") < joint_indicators
 
     entries = F.collect_list(F.struct("slot", *_INDICATOR, "observed", "noise"))
     runs = checkpoint(slotted.where(is_joint).groupBy("allrun").agg(entries.alias("at")))
-    predict = _predictor(_covariance(runs, joint_indicators))
+    predict = _predictor(*_moments(runs, joint_indicators))
     joint = (
         runs.withColumn("fit", predict("at.slot", "at.observed", "at.noise"))
         .select("allrun", F.inline(F.arrays_zip("at", "fit.expected", "fit.departure")))
         .select("allrun", "at.*", "expected", "departure")
     )
+    spread = F.sqrt(F.col("variance") + F.col("noise"))
     alone = slotted.where(~is_joint).withColumns(
-        {"expected": F.lit(0.0), "departure": F.col("observed") / F.sqrt(1 + F.col("noise"))}
+        {"expected": F.lit(0.0), "departure": F.col("observed") / spread}
     )
-    return joint.unionByName(alone)
+    return joint.unionByName(alone.drop("variance"))
+
 
+def _moments(runs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The summed outer products of the runs' sound positions, and their number per indicator.
 
-def _covariance(runs: DataFrame, size: int) -> np.ndarray:
-    """Second moments of the positions. Tasks sum their runs, and only the total is collected."""
+    Each task sums its own runs. Only the total, ``size`` by ``size`` at most, is collected.
+    """
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         products, counts = np.zeros((size, size)), np.zeros((size, size))
         for batch in batches:
             for slots, observed in zip(batch["slot"], batch["observed"], strict=True):
-                products[np.ix_(slots, slots)] += np.outer(observed, observed)
-                counts[np.ix_(slots, slots)] += 1
+                sound = np.abs(observed) < _SLIP
+                block = np.ix_(slots[sound], slots[sound])
+                products[block] += np.outer(observed[sound], observed[sound])
+                counts[block] += 1
         cells = np.flatnonzero(counts)
         yield pd.DataFrame(
             {"cell": cells, "product": products.flat[cells], "count": counts.flat[cells]}
@@ -126,22 +147,28 @@ def _covariance(runs: DataFrame, size: int) -> np.ndarray:
         .groupBy("cell")
         .sum("product", "count")
     )
-    products, counts = np.zeros((size, size)), np.ones((size, size))
+    products, counts = np.zeros((size, size)), np.zeros((size, size))
     for cell, product, count in sums.collect():
         products.flat[cell], counts.flat[cell] = product, count
-    # Scaling by each indicator's own count keeps the matrix positive semi-definite despite gaps.
-    reach = np.sqrt(np.diag(counts))
-    return products / np.outer(reach, reach)
+    return products, np.diag(counts)
 
 
-def _predictor(covariance: np.ndarray):
+def _predictor(products: np.ndarray, counts: np.ndarray) -> Callable[..., Column]:
     """A function that predicts each position of a run from the others that the run has."""
 
     def fit(slots: np.ndarray, observed: np.ndarray, noise: np.ndarray) -> tuple:
-        precision = np.linalg.inv(covariance[np.ix_(slots, slots)] + np.diag(noise))
+        # Take the run's own share out again, or an odd run would vouch for itself.
+        sound = np.abs(observed) < _SLIP
+        own = np.where(sound, observed, 0.0)
+        others = products[np.ix_(slots, slots)] - np.outer(own, own)
+        # Scaling by each indicator's own count keeps the matrix valid despite gaps.
+        reach = np.sqrt(np.maximum(counts[slots] - sound, 1))
+        covariance = others / np.outer(reach, reach)
+        precision = np.linalg.inv(covariance + np.diag(noise + _OWN_SHARE * np.diag(covariance)))
         certainty = np.diag(precision)
-        error = precision @ observed / certainty
-        return observed - error, error * np.sqrt(certainty)
+        # A slip predicts nothing, so that the blame stays with the indicator that has it.
+        expected = own - precision @ own / certainty
+        return expected, (observed - expected) * np.sqrt(certainty)
 
     @F.pandas_udf("expected array<double>, departure array<double>")
     def predict(slots: pd.Series, observed: pd.Series, noise: pd.Series) -> pd.DataFrame:

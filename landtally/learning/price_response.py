@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.learning.features import headline_table
+from landtally.operators.means import headline_table
 from landtally.schema import SCENARIO_PARTS
 
 _MIN_POINTS = 3

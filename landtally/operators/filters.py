@@ -25,9 +25,14 @@ def keep_matching(rows: DataFrame, **wanted: str | Codes) -> DataFrame:
     return rows
 
 
+def is_kept_scenario(scenarios: Codes) -> Column:
+    """Whether a row's scenario is listed. An empty list stands for all scenarios."""
+    return is_listed(F.col("scenario"), scenarios) if count_codes(scenarios) else F.lit(True)
+
+
 def filter_scenarios(report: DataFrame, scenarios: Codes) -> DataFrame:
-    """Keep the listed scenarios. An empty list keeps all of them."""
-    return keep_members(report, "scenario", scenarios) if count_codes(scenarios) else report
+    """Keep the listed scenarios, or all of them if the list is empty."""
+    return report.where(is_kept_scenario(scenarios))
 
 
 def in_years(rows: DataFrame, years: Collection[int]) -> Column:

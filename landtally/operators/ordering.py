@@ -9,32 +9,33 @@ from pyspark.sql import functions as F
 from landtally.schema import REPORT_COLUMNS, without
 from landtally.storage.workspace import checkpoint
 
+POSITION = "_position"
+
 # monotonically_increasing_id keeps the partition above, and the row within it below, this bit.
 _ROW_BITS = 33
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort ascending, nulls first, without piling equal rows into one task.
+def with_position(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows with a unique, increasing ``POSITION``.
 
-    A range shuffle never splits a key, so ties are broken by the partition a row came from.
-    Unlike a random salt, that is the same when a lost task is run again.
+    A sort never splits equal keys, so a dominant one would go to a single task. With the position
+    as its last key, the sort is both even and stable. The checkpoint makes sure that a task that
+    is lost and run again sees the same positions.
     """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*order, "_origin").drop("_origin")
+    return checkpoint(rows.withColumn(POSITION, F.monotonically_increasing_id()))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Sort the rows and number them from 1, without gaps, in a new first column.
+    """Sort ascending, nulls first, and number the rows from 1 in a new first column.
 
-    Each partition numbers its own rows; only one count per partition is collected, to offset
-    them. The sort is checkpointed because Spark would sample other range bounds a second time.
+    Each partition numbers its own rows. Only one count per partition is collected, to offset them.
     """
-    placed = checkpoint(sort_evenly(rows, order).withColumn("_id", F.monotonically_increasing_id()))
-    partition = F.shiftright("_id", _ROW_BITS).cast("int")
+    placed = with_position(with_position(rows).orderBy(*order, POSITION))
+    partition = F.shiftright(POSITION, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), partition)
-    number = start + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
+    number = start + F.col(POSITION).bitwiseAND((1 << _ROW_BITS) - 1)
     return placed.select(number.alias(name), *rows.columns)
 
 

@@ -1,15 +1,13 @@
-"""Grouped sums and means. All combine within each task first, so copies cost no shuffle."""
+"""Grouped sums. They are formed within each task first, so copies cost no shuffle."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.functions.numbers import is_finite, steady_mean, strict_sum
+from landtally.functions.numbers import strict_sum
 from landtally.operators.recoding import recode_or_drop
-from landtally.schema import FACT_KEY, REPORT_KEY, without
+from landtally.schema import FACT_KEY, without
 from landtally.vocabulary import MASS_UNIT
 
 
@@ -31,23 +29,3 @@ def combine_variables(
         raise ValueError("A variable can be a member of one total only")
     members = recode_or_drop(facts, "var_id", total_of).where(F.col("var_unit") == unit)
     return sum_by(members, FACT_KEY)
-
-
-def average_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key that has finite values, holding their mean."""
-    return rows.where(is_finite()).groupBy(*keys).agg(steady_mean().alias("value"))
-
-
-def reported_points(report: DataFrame) -> DataFrame:
-    """A report reduced to one finite value per series and year."""
-    return average_repeats(report.where(F.col("year").isNotNull()), REPORT_KEY)
-
-
-def side_by_side(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    """Per key, one column for each measure: the mean finite value of the rows that meet it.
-
-    Pairing variables this way takes one scan and one shuffle, where joins would take one of
-    each per variable. A measure without rows is null.
-    """
-    means = [F.avg(F.when(test, F.col("value"))).alias(name) for name, test in measures.items()]
-    return rows.where(reduce(or_, measures.values()) & is_finite()).groupBy(*keys).agg(*means)

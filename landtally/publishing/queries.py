@@ -9,7 +9,6 @@ from landtally.publishing import refresh
 from landtally.publishing.deliveries import FactStore
 from landtally.publishing.report_store import ReportStore
 from landtally.sources.tables import read_table
-from landtally.storage.versioned import buckets_for
 from landtally.storage.workspace import work_folder
 
 
@@ -37,8 +36,7 @@ def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the standard report, then redo only the scenarios that deliveries touch."""
     raw = read_table(spark, data_dir, "output_ag")
     profile = load_profile(spark, "standard", data_dir)
-    path = work_folder(spark, "report-store")
-    store = ReportStore(path, build_report(raw, profile), buckets_for(raw))
+    store = ReportStore(work_folder(spark, "report-store"), build_report(raw, profile))
     refresh.refresh_report(store, raw, read_table(spark, data_dir, "fact_deliveries"), profile)
     return store.reports()
 

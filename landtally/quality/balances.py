@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtally import vocabulary as codes
-from landtally.functions.labels import is_indicator
 from landtally.operators.filters import keep_matching
+from landtally.operators.means import average_repeats, codes_side_by_side, indicators_side_by_side
 from landtally.operators.percentiles import exact_percentiles
-from landtally.operators.totals import average_repeats, side_by_side
 from landtally.schema import RUN_FACT_KEY, without
 
 TOLERANCE = 0.001
@@ -22,9 +21,12 @@ TOLERANCE = 0.001
 _WORLD_SUM_UNITS = ("1000 t", "1000 ha", "Mt CO2eq/yr", "Mln pers")
 
 # Each gas as a mass and as CO2 equivalents: variable and unit.
-_GASES = {
-    "CH4": (("CH4", "Mt CH4/yr"), ("ECH4", "Mt CO2eq/yr")),
-    "N2O": (("N2O", "Mt N2O/yr"), ("EN2O", "Mt CO2eq/yr")),
+_GASES = ("CH4", "N2O")
+_GAS_INDICATORS = {
+    "CH4": ("CH4", "Mt CH4/yr"),
+    "CH4_eq": ("ECH4", "Mt CO2eq/yr"),
+    "N2O": ("N2O", "Mt N2O/yr"),
+    "N2O_eq": ("EN2O", "Mt CO2eq/yr"),
 }
 
 
@@ -54,12 +56,13 @@ def world_total_check(facts: DataFrame, tolerance: float = TOLERANCE) -> DataFra
 def land_balance_check(facts: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Total land beside the sum of the eight classes that the report is built from."""
     items = without([*codes.CROPLAND_ITEMS, *codes.NONCROP_LAND_ITEMS], codes.TOTAL_LAND_CLASS)
-    classes = {f"class_{number}": F.col("item_ag") == item for number, item in enumerate(items)}
+    classes = {f"class_{number}": item for number, item in enumerate(items)}
     keys = without(RUN_FACT_KEY, "var_id", "item_ag")
-    areas = side_by_side(
+    areas = codes_side_by_side(
         keep_matching(facts, var_id=codes.LAND_SOURCE_VARIABLE),
         keys,
-        {"total_area": F.col("item_ag") == codes.TOTAL_LAND_CLASS, **classes},
+        "item_ag",
+        {"total_area": codes.TOTAL_LAND_CLASS, **classes},
     )
     total = F.col("total_area")
     status = (
@@ -82,16 +85,17 @@ def land_balance_check(facts: DataFrame, tolerance: float = TOLERANCE) -> DataFr
 def market_balance_check(facts: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Markets whose production and imports differ from their consumption and exports."""
     keys = without(RUN_FACT_KEY, "var_id", "var_unit")
-    flows = side_by_side(
+    flows = codes_side_by_side(
         keep_matching(facts, var_unit=codes.MASS_UNIT),
         keys,
-        {flow: F.col("var_id") == flow for flow in ("Prod", "IMPO", "CONS", "EXPO")},
+        "var_id",
+        {"production": "Prod", "imports": "IMPO", "consumption": "CONS", "exports": "EXPO"},
     )
     supply, demand = F.col("supply"), F.col("demand")
     return flows.select(
         *keys,
-        (F.col("Prod") + _or_zero("IMPO")).alias("supply"),
-        (F.col("CONS") + _or_zero("EXPO")).alias("demand"),
+        (F.col("production") + _or_zero("imports")).alias("supply"),
+        (F.col("consumption") + _or_zero("exports")).alias("demand"),
     ).where(F.abs(supply - demand) > tolerance * F.greatest(F.abs(supply), F.abs(demand)))
 
 
@@ -100,19 +104,15 @@ def emission_scale_check(facts: DataFrame) -> DataFrame:
 
     Both gases warm far more than CO2, so a ratio below 1 means the masses are really in kt.
     """
-    is_mass = {gas: is_indicator(*mass) for gas, (mass, _) in _GASES.items()}
-    gas_of_fact = F.coalesce(
-        *(F.when(is_mass[gas] | is_indicator(*eq), gas) for gas, (_, eq) in _GASES.items())
-    )
-    as_mass = F.col("var_id") == F.col("gas")
-    pairs = side_by_side(
-        facts.withColumn("gas", gas_of_fact),
-        ["gas", *without(RUN_FACT_KEY, "var_id", "var_unit")],
-        {"mass": as_mass, "equivalent": ~as_mass},
-    )
-    mass, equivalent = F.col("mass"), F.col("equivalent")
-    factors = pairs.where((mass > 0) & (equivalent > 0)).withColumn(
-        "factor", F.try_divide(equivalent, mass)
+
+    def factor(gas: str) -> Column:
+        mass, equivalent = F.col(gas), F.col(f"{gas}_eq")
+        return F.when((mass > 0) & (equivalent > 0), equivalent / mass).alias(gas)
+
+    factors = (
+        indicators_side_by_side(facts, without(RUN_FACT_KEY, "var_id", "var_unit"), _GAS_INDICATORS)
+        .select("allrun", *map(factor, _GASES))
+        .unpivot("allrun", _GASES, "gas", "factor")
     )
     medians = exact_percentiles(
         factors, ["allrun", "gas"], "factor", {"median_factor": 0.5}, count_as="pairs"

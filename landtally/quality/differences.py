@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from landtally.functions.numbers import is_finite
 from landtally.operators.columns import assign_constants, union_by_name
 from landtally.operators.joins import join_on, staged_lookup
+from landtally.operators.means import side_by_side
 from landtally.operators.template import distinct_scenarios
-from landtally.operators.totals import side_by_side
 from landtally.schema import REPORT_KEY, without
 from landtally.storage.workspace import checkpoint
 

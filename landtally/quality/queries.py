@@ -8,7 +8,16 @@ from landtally.operators.filters import keep_matching
 from landtally.plans.profiles import DEFAULT_MODEL, load_profile, load_profiles
 from landtally.plans.queries import standard_report_rows
 from landtally.plans.report import build_report
-from landtally.quality import balances, coverage, differences, labels, repeats, series, submissions
+from landtally.quality import (
+    balances,
+    coverage,
+    differences,
+    identities,
+    labels,
+    repeats,
+    series,
+    submissions,
+)
 from landtally.sources.layouts import bind_legacy_columns
 from landtally.sources.settings import read_rulebook
 from landtally.sources.tables import read_facts, read_table
@@ -71,6 +80,11 @@ def market_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.market_balance_check(read_facts(spark, data_dir))
 
 
+def accounting_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each run's derived variables disagree with those they are derived from."""
+    return identities.accounting_identity_check(read_facts(spark, data_dir))
+
+
 def emission_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's gas masses really are megatonnes."""
     return balances.emission_scale_check(read_facts(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landtally.functions.numbers import is_finite
 from landtally.operators.joins import join_on
-from landtally.operators.totals import average_repeats
+from landtally.operators.means import average_repeats
 from landtally.schema import RUN_FACT_KEY, SERIES_KEY, SUBMISSION_KEY, without
 from landtally.vocabulary import DECADES
 

@@ -10,8 +10,13 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet stores a fact in about eight bytes, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The JVM only interprets longer methods; Spark then does better with one per operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landtally.functions.labels import MISSING_LABEL
 from landtally.schema import REPORT_SCHEMA
+from landtally.session import session_defaults
 from landtally.sinks.report_csv import csv_reader, csv_writer, with_template_header
 from landtally.storage import files
 
@@ -42,11 +43,12 @@ def write_by_scenario(report: DataFrame, prefix: str) -> None:
 def read_by_scenario(spark: SparkSession, prefix: str) -> DataFrame:
     """The rows of all scenario outputs under a prefix."""
     folder, column = _split_prefix(prefix)
-    outputs = [name for name in files.list_names(spark, folder) if name.startswith(f"{column}=")]
-    if not outputs:
+    outputs = files.escape_glob(f"{folder}/{column}=") + "*"
+    if not files.any_match(spark, outputs):
         return spark.createDataFrame([], REPORT_SCHEMA).limit(0)
-    paths = [f"{folder}/{name}" for name in outputs]
-    return csv_reader(spark).csv(paths, nullValue=MISSING_LABEL, recursiveFileLookup=True)
+    # Spark would look for a stream's log under the pattern itself, and warn that it is no path.
+    with session_defaults(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+        return csv_reader(spark).csv(outputs, nullValue=MISSING_LABEL, recursiveFileLookup=True)
 
 
 def _split_prefix(prefix: str) -> tuple[str, str]:

@@ -11,6 +11,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The estimated size of everything that ``rows`` are computed from. Runs no job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The size in memory of rows of strings and scalars, found by reading all of them."""
     row_bytes = F.lit(_FIELD_OVERHEAD_BYTES * len(rows.columns)).cast("long")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landtally.errors import ConcurrentWriteError
 from landtally.storage import files
-from landtally.storage.sizes import estimated_bytes
+from landtally.storage.sizes import source_bytes
 
 # For a table whose size is not known when it is created.
 DEFAULT_BUCKETS = 64
@@ -30,9 +30,9 @@ _MIN_BUCKETS = 8
 _MAX_BUCKETS = 16_384
 
 
-def buckets_for(stored: DataFrame) -> int:
-    """A bucket count for a table about as large as the files that ``stored`` is read from."""
-    wanted = math.ceil(estimated_bytes(stored) / _BUCKET_BYTES)
+def buckets_for(rows: DataFrame) -> int:
+    """A bucket count for a table about as large as the files that ``rows`` come from."""
+    wanted = math.ceil(source_bytes(rows) / _BUCKET_BYTES)
     return min(max(wanted, _MIN_BUCKETS), _MAX_BUCKETS)
 
 

@@ -14,21 +14,20 @@ DECADES = tuple(range(2000, 2101, 10))
 BASELINE_SCENARIO = ("SSP2", "REF", "BASE")
 
 # Variables that are also reported in dry matter, and the units that mark dry matter.
-DRY_MATTER_VARIABLES = {
-    code: f"{code.upper()}_dm"
-    for code in "YILD YIRF YIIR YEXO food Feed OTHU IMPO EXPO Prod CONS NETT".split()
-}
+DRY_MATTER_CODES = (
+    "YILD", "YIRF", "YIIR", "YEXO", "food", "Feed", "OTHU", "IMPO", "EXPO", "Prod", "CONS", "NETT",
+)
+DRY_MATTER_VARIABLES = {code: f"{code.upper()}_dm" for code in DRY_MATTER_CODES}
 DRY_MATTER_UNITS = {"1000 t dm": "1000 t", "dm t/ha": "t/ha"}
 
 # General indicators keep their codes, except the two gases given as CO2 equivalents.
-GENERAL_VARIABLES = {
-    code: f"{code}_eq" if code in ("ECH4", "EN2O") else code
-    for code in """
-        POPT GDPT Area ARRF ARIR YILD YIRF YIIR YEXO Feed OTHU IMPO EXPO WATR CALO CALI Prod CONS
-        NETT EMIS ECH4 EN2O ECO2 CTAX NBAL FRTIN FRTON FRTIP FRTOP PBAL LYLD LYXO YEXO_I YEXO_R
-        XPRP XPRX ABII
-    """.split()
-}
+GENERAL_CODES = (
+    "POPT", "GDPT", "Area", "ARRF", "ARIR", "YILD", "YIRF", "YIIR", "YEXO", "Feed", "OTHU", "IMPO",
+    "EXPO", "WATR", "CALO", "CALI", "Prod", "CONS", "NETT", "EMIS", "ECH4", "EN2O", "ECO2", "CTAX",
+    "NBAL", "FRTIN", "FRTON", "FRTIP", "FRTOP", "PBAL", "LYLD", "LYXO", "YEXO_I", "YEXO_R", "XPRP",
+    "XPRX", "ABII",
+)
+GENERAL_VARIABLES = {code: code for code in GENERAL_CODES} | {"ECH4": "ECH4_eq", "EN2O": "EN2O_eq"}
 GENERAL_UNITS = {
     "Mln pers": "Million",
     "Bn USD 2005": "bn USD 2005 MER",
@@ -95,11 +94,10 @@ HEADLINE_INDICATORS = {
 }
 
 # Subtotals, carbon pools and regions that have no place in the template.
-DROPPED_ITEMS = tuple(
-    """
-    Meat ALL CER SRP PULP MEAL BIOM LUC LUCF LUCC LUCR LUCR2 LUCG LUCE LUCS
-    SOC SOCE SOCC SOCG SOCB PEAT IP_Biomass EW_Biomass
-    """.split()
+DROPPED_ITEMS = (
+    "Meat", "ALL", "CER", "SRP", "PULP", "MEAL", "BIOM", "LUC", "LUCF", "LUCC", "LUCR", "LUCR2",
+    "LUCG", "LUCE", "LUCS", "SOC", "SOCE", "SOCC", "SOCG", "SOCB", "PEAT", "IP_Biomass",
+    "EW_Biomass",
 )
 DROPPED_REGIONS = ("ROW", "CHE")
 
@@ -107,5 +105,7 @@ DROPPED_REGIONS = ("ROW", "CHE")
 KEPT_IN_LEGACY = ("LUCR", "LUCR2", "IP_Biomass", "EW_Biomass", "CHE")
 
 # The scenario variants of the comprehensive and the soil-carbon study.
-COMPREHENSIVE_SCENARIOS = tuple("BSALL HPALL EAALL BSSOC HPSOC EASOC BSWET HPWET EAWET".split())
+COMPREHENSIVE_SCENARIOS = (
+    "BSALL", "HPALL", "EAALL", "BSSOC", "HPSOC", "EASOC", "BSWET", "HPWET", "EAWET",
+)
 SOIL_CARBON_SCENARIOS = ("Crop_SOC150", "Grass_SOC150", "Agri_SOC150", "BASE")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from landtally.learning import queries
 from landtally.learning.emulator import emission_examples, held_out_predictions
 from landtally.learning.families import cluster_runs
-from landtally.learning.features import HEADLINES
 from landtally.learning.plausibility import implausible_runs
+from landtally.operators.means import HEADLINES
+from landtally.quality.balances import emission_scale_check
 from landtally.sources.tables import read_facts
 from landtally.vocabulary import HEADLINE_INDICATORS
 from tests.support import NAN, assert_same_rows, cleaned_facts, fact
@@ -105,6 +106,15 @@ def test_a_run_whose_usual_values_do_not_fit_together_ranks_first(spark):
     assert [(row.allrun, row.score) for row in ranked[-2:]] == [("loner", None), ("void", None)]
 
 
+def test_runs_with_gas_masses_in_the_wrong_unit_rank_first(spark, data_root):
+    facts = read_facts(spark, str(data_root / "sf0.01"))
+    in_kilotonnes = emission_scale_check(facts).where("mass_unit = 'kt'").collect()
+    slipped = {row.allrun for row in in_kilotonnes}
+    first = implausible_runs(facts).take(len(slipped))
+    assert slipped and {row.allrun for row in first} == slipped
+    assert {row.var_id for row in first} <= {"CH4", "N2O"}
+
+
 def test_indicators_outside_the_covariance_are_still_scored(spark):
     rows = ensemble(20)
     for row in rows:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landtally.catalog import QUERIES
 from landtally.operators import joins
-from landtally.operators.ordering import sort_evenly
+from landtally.operators.ordering import sort_by_scenario
 from landtally.operators.rules import apply_rules
 from landtally.plans.profiles import PRESETS, load_profile
 from landtally.plans.report import build_report, keep_latest_runs
@@ -128,10 +128,10 @@ def test_a_dominant_fact_is_split_when_deliveries_are_many(spark, nothing_is_sma
     assert "skew=true" in final_plan(apply_deliveries(skewed(spark, fact(), "item_ag"), feed))
 
 
-def test_a_dominant_key_is_sorted_by_several_tasks(spark):
+def test_copies_of_one_row_from_one_file_are_sorted_by_several_tasks(spark):
+    rows = skewed(spark, report_row(), "scenario").withColumn("value", F.lit(1.0)).coalesce(1)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ordered = sort_evenly(skewed(spark, report_row(), "scenario"), ["scenario"])
-        sizes = ordered.rdd.glom().map(len).collect()
+        sizes = sort_by_scenario(rows).rdd.glom().map(len).collect()
     assert max(sizes) < sum(sizes) / 4
 
 
