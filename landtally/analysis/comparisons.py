@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landtally.operators.joins import join_on
+from landtally.operators.joins import join_on, staged_lookup
 from landtally.operators.means import average_repeats, reported_points
 from landtally.operators.percentiles import exact_percentiles
 from landtally.schema import FACT_KEY, REPORT_KEY, SCENARIO_PARTS, SERIES_KEY, without
@@ -31,8 +31,8 @@ def scenario_vs_baseline(
     for part, label in zip(SCENARIO_PARTS, baseline, strict=True):
         is_baseline &= F.col(part).eqNullSafe(label)
     others = average_repeats(facts.where(~is_baseline), FACT_KEY)
-    base = average_repeats(facts.where(is_baseline), _RESULT)
-    paired = join_on(others, base.withColumnRenamed("value", "base_value"), _RESULT, "left")
+    base = average_repeats(facts.where(is_baseline), _RESULT).toDF(*_RESULT, "base_value")
+    paired = join_on(others, staged_lookup(base), _RESULT, "left")
     return paired.withColumn("ratio", F.try_divide("value", "base_value"))
 
 
@@ -40,7 +40,7 @@ def beside_baseline(reports: DataFrame, baseline: str = BASELINE_NAME) -> DataFr
     """The reported points of other scenarios for which the same model has a ``base_value``."""
     points, is_baseline = reported_points(reports), F.col("scenario").eqNullSafe(baseline)
     base = points.where(is_baseline).drop("scenario").withColumnRenamed("value", "base_value")
-    return join_on(points.where(~is_baseline), base, without(REPORT_KEY, "scenario"))
+    return join_on(points.where(~is_baseline), staged_lookup(base), without(REPORT_KEY, "scenario"))
 
 
 def largest_scenario_effects(

@@ -86,7 +86,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the four tables that follow the delivery feed up to date."""
     feed, profile = read_feed(spark, args.feed), load_profile(spark, "standard", args.settings)
-    consumers.follow_report_rows(feed, profile, args.output_dir)
+    consumers.follow_report_rows(feed, profile, args.output_dir, args.buckets)
     consumers.follow_current_facts(feed, args.output_dir, args.buckets)
     consumers.follow_rule_totals(feed, profile.rulebook, args.output_dir, args.buckets)
     consumers.follow_run_progress(feed, args.output_dir, args.buckets)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landtally.errors import SettingsError
 from landtally.operators.columns import assign_constants
 from landtally.operators.filters import is_kept_scenario
-from landtally.operators.ordering import POSITION, with_position
+from landtally.operators.ordering import sort_evenly, with_position
 from landtally.operators.template import distinct_scenarios
 from landtally.plans.profiles import CURRENT_PRESETS, Profile, load_profile, load_profiles
 from landtally.plans.report import build_report, convert, filter_report, scenario_counts
@@ -131,7 +131,7 @@ def _export_by_scenario(
     written = {}
     for tally in scenario_counts(distinct_scenarios(rows), family).collect():
         profile = family[tally.preset]
-        ordered = filter_report(rows, profile).orderBy("scenario", POSITION)
+        ordered = sort_evenly(filter_report(rows, profile), ["scenario"])
         report = assign_constants(ordered, model=profile.model)
         written[tally.preset] = _write(report, paths[tally.preset], tally.scenarios)
     return written

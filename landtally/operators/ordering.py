@@ -25,12 +25,17 @@ def with_position(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.withColumn(POSITION, F.monotonically_increasing_id()))
 
 
+def sort_evenly(positioned: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows from :func:`with_position` ascending, nulls first, over tasks of like size."""
+    return positioned.repartitionByRange(*order, POSITION).sortWithinPartitions(*order, POSITION)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Sort ascending, nulls first, and number the rows from 1 in a new first column.
+    """Sort the rows and number them from 1 in a new first column.
 
     Each partition numbers its own rows. Only one count per partition is collected, to offset them.
     """
-    placed = with_position(with_position(rows).orderBy(*order, POSITION))
+    placed = with_position(sort_evenly(with_position(rows), order))
     partition = F.shiftright(POSITION, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

@@ -48,5 +48,5 @@ def revision_diff(old: DataFrame, new: DataFrame, tolerance: float = 0.01) -> Da
         .when(F.abs(new_value - old_value) > tolerance * F.abs(old_value), "changed")
     )
     differences = paired.withColumn("status", status).where(F.isnotnull("status"))
-    shared_scenarios = distinct_scenarios(paired.where(new_value.isNotNull()))
+    shared_scenarios = staged_lookup(distinct_scenarios(paired.where(new_value.isNotNull())))
     return join_on(differences, shared_scenarios, ["scenario"], "left_semi")

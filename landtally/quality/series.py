@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landtally.functions.numbers import is_finite
-from landtally.operators.joins import join_on
+from landtally.operators.joins import join_on, staged_lookup
 from landtally.operators.means import average_repeats
 from landtally.schema import RUN_FACT_KEY, SERIES_KEY, SUBMISSION_KEY, without
 from landtally.vocabulary import DECADES
@@ -48,7 +48,7 @@ def missing_years(reports: DataFrame, years: Sequence[int] = DECADES) -> DataFra
         .otherwise("inside")
     )
     return (
-        join_on(series, submissions, SUBMISSION_KEY)
+        join_on(series, staged_lookup(submissions), SUBMISSION_KEY)
         .withColumn("year", F.explode(F.array_except("expected", "present")))
         .select(*SERIES_KEY, "year", gap_kind.alias("gap_kind"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landtally.functions.labels import MISSING_LABEL
 from landtally.schema import REPORT_SCHEMA
-from landtally.session import session_defaults
+from landtally.session import session_settings
 from landtally.sinks.report_csv import csv_reader, csv_writer, with_template_header
 from landtally.storage import files
 
@@ -47,7 +47,7 @@ def read_by_scenario(spark: SparkSession, prefix: str) -> DataFrame:
     if not files.any_match(spark, outputs):
         return spark.createDataFrame([], REPORT_SCHEMA).limit(0)
     # Spark would look for a stream's log under the pattern itself, and warn that it is no path.
-    with session_defaults(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+    with session_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
         return csv_reader(spark).csv(outputs, nullValue=MISSING_LABEL, recursiveFileLookup=True)
 
 

@@ -8,6 +8,7 @@ lines of a large file are parsed by many tasks.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landtally.functions.labels import is_listed
 from landtally.functions.numbers import to_value, to_year
 from landtally.functions.records import split_record
 from landtally.operators.joins import staged_lookup
@@ -61,9 +62,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The other statuses are ``bad_header``, ``blank`` and ``malformed``. Labels are not trimmed.
     """
-    headers = _headers(lines).where(F.col("layout").isin(*USABLE_LAYOUTS)).drop("layout", "missing")
+    headers = _headers(lines).drop("missing")
     status = (
-        F.when(F.col("column_count").isNull(), "bad_header")
+        F.when(~is_listed(F.col("layout"), USABLE_LAYOUTS), "bad_header")
         .when(F.col("line_text") == "", "blank")
         .when(F.array_size("fields") == F.col("column_count"), "ok")
         .otherwise("malformed")

@@ -13,7 +13,14 @@ from landtally.storage import files
 FACT_SYMBOL = "OUTPUT_AG"
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
-_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    # A file with another header, or a record of another width, stops the job.
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
 _SCAN_FAILURE = "[FAILED_READ_FILE"
 
 
@@ -21,7 +28,8 @@ def read_symbol(spark: SparkSession, path: str, symbol: str = FACT_SYMBOL) -> Da
     """Read one symbol of the model's output, with the columns it was exported with.
 
     ``path`` is the symbol's own Parquet or CSV dataset, or a folder that holds one dataset per
-    symbol, such as ``output_ag.parquet``. CSV columns are read as text.
+    symbol, such as ``output_ag.parquet``. CSV columns are read as text, one file per task, since
+    a label may hold a line break; ``csv_exports`` splits large files whose labels hold none.
     """
     with opening(symbol):
         dataset = _find_dataset(spark, path.rstrip("/"), symbol)

@@ -3,6 +3,7 @@
 Each function processes what has arrived, keeps its table and its checkpoint under ``folder``,
 and returns the table. Call it again, also after a failure, to go on. Tables record the last
 batch they took, so a batch that Spark repeats after a restart is not applied twice.
+``buckets`` is the number of parts that table and state are split into, fixed by the first call.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,7 +25,9 @@ from landtally.streaming.feed import catch_up
 LATE_AFTER = "INTERVAL 3600 SECONDS"
 
 
-def follow_report_rows(feed: DataFrame, profile: Profile, folder: str) -> DataFrame:
+def follow_report_rows(
+    feed: DataFrame, profile: Profile, folder: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Append the template rows of each delivery, for the rules that need no totals.
 
     Withdrawals are skipped and corrections are further rows. Replays are dropped last, so that
@@ -36,7 +39,7 @@ def follow_report_rows(feed: DataFrame, profile: Profile, folder: str) -> DataFr
     template = to_template(recoded, profile.model, profile.conversion.label_parts, carry=identity)
     rows = filter_report(template, profile).dropDuplicates(identity)
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/report_rows")
-    catch_up(spark, writer, f"{folder}/checkpoints/report_rows")
+    catch_up(spark, writer, f"{folder}/checkpoints/report_rows", buckets)
     return spark.read.schema(rows.schema).parquet(f"{folder}/report_rows")
 
 
@@ -53,7 +56,7 @@ def follow_current_facts(feed: DataFrame, folder: str, buckets: int = DEFAULT_BU
         table.update(batch, merged, batch_id)
 
     first_arrivals = feed.drop("received_at").dropDuplicates(["delivery_id"])
-    _follow(first_arrivals, upsert, f"{folder}/checkpoints/current_facts")
+    _follow(first_arrivals, upsert, f"{folder}/checkpoints/current_facts", buckets)
     return table.read().select(
         *RAW_LABELS, "delivery_id", "computed_at", "value", "withdrawn", "versions"
     )
@@ -86,7 +89,7 @@ def follow_rule_totals(
         current = members.read(touched).where(~F.col("withdrawn"))
         totals.replace_buckets(touched, total_recoded(current), batch_id)
 
-    _follow(recoded, retotal, f"{folder}/checkpoints/totals")
+    _follow(recoded, retotal, f"{folder}/checkpoints/totals", buckets)
     return totals.read()
 
 
@@ -117,7 +120,7 @@ def follow_run_progress(feed: DataFrame, folder: str, buckets: int = DEFAULT_BUC
 
         table.update(batch, merged, batch_id)
 
-    _follow(hours, upsert, f"{folder}/checkpoints/run_progress")
+    _follow(hours, upsert, f"{folder}/checkpoints/run_progress", buckets)
     return table.read()
 
 
@@ -128,7 +131,7 @@ def _declare(
 
 
 def _follow(
-    changes: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str
+    changes: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, buckets: int
 ) -> None:
     """Hand each batch to ``apply``, cached so that reading it twice updates state only once."""
 
@@ -140,4 +143,4 @@ def _follow(
             batch.unpersist()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_cached)
-    catch_up(changes.sparkSession, writer, checkpoint_dir)
+    catch_up(changes.sparkSession, writer, checkpoint_dir, buckets)

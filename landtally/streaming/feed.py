@@ -1,12 +1,13 @@
 """The delivery feed as a stream, and running a stream until it has caught up."""
 
 import math
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from landtally.schema import DELIVERY_SCHEMA
-from landtally.session import session_defaults
+from landtally.session import session_settings
 
 # No delivery is ever too late, so there is no watermark and state only grows. RocksDB keeps it
 # on disk, and checkpoints just the changes of each batch.
@@ -16,6 +17,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies the session's settings as it starts, so starts must not overlap.
+_STARTING = threading.Lock()
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -36,11 +39,17 @@ def replay_feed(deliveries: DataFrame, folder: str, batches: int = 3) -> DataFra
     return read_feed(spark, folder, math.ceil(len(landed) / batches))
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Process all that has arrived, then stop. The next call goes on from ``checkpoint_dir``."""
-    # State keeps the partition count of the first start, and adaptive execution cannot merge it.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with session_defaults(spark, _STATE_SETTINGS | partitions):
+def catch_up(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, state_partitions: int
+) -> None:
+    """Process all that has arrived, then stop. The next call goes on from ``checkpoint_dir``.
+
+    State keeps the ``state_partitions`` of its first start. The session's shuffle partitions
+    won't do for that, as they are set high for adaptive execution to merge.
+    """
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _STARTING, session_settings(spark, settings):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint_dir)
     try:
         query.awaitTermination()

@@ -28,7 +28,8 @@ from landtally.functions.numbers import (
     to_year,
 )
 from landtally.functions.records import split_record
-from tests.support import INF, NAN, ZERO_WIDTH, assert_same_rows, session_settings, table
+from landtally.session import session_settings
+from tests.support import INF, NAN, ZERO_WIDTH, assert_same_rows, table
 
 few_examples = settings(max_examples=15, deadline=None, database=None)
 

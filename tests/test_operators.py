@@ -11,6 +11,7 @@ from landtally.operators.ordering import number_rows, sort_by_scenario
 from landtally.operators.percentiles import exact_percentiles
 from landtally.operators.recoding import recode_or_drop, recode_or_keep, recode_or_null
 from landtally.operators.totals import combine_variables, sum_by
+from landtally.session import session_settings
 from tests.support import (
     INF,
     NAN,
@@ -19,7 +20,6 @@ from tests.support import (
     fact,
     report_row,
     reports,
-    session_settings,
     table,
 )
 

@@ -12,6 +12,7 @@ from landtally.operators.rules import apply_rules
 from landtally.plans.profiles import PRESETS, load_profile
 from landtally.plans.report import build_report, keep_latest_runs
 from landtally.publishing.deliveries import apply_deliveries
+from landtally.session import session_settings
 from landtally.sinks.scenario_csv import write_by_scenario
 from landtally.sources.csv_exports import parse_lines
 from landtally.sources.settings import read_rulebook
@@ -23,7 +24,6 @@ from tests.support import (
     fact,
     final_plan,
     report_row,
-    session_settings,
 )
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -14,6 +14,7 @@ from landtally.jobs import resumable
 from landtally.jobs.reports import export_reports, run_all_presets, run_legacy_report, run_report
 from landtally.jobs.resumable import ScenarioExport
 from landtally.schema import RAW_COLUMNS
+from landtally.session import session_settings
 from landtally.sinks.report_csv import write_report
 from landtally.sinks.scenario_csv import read_by_scenario, write_by_scenario
 from tests.support import (
@@ -26,7 +27,6 @@ from tests.support import (
     raw_facts,
     report_row,
     reports,
-    session_settings,
 )
 
 DAY = date(2026, 3, 2)
@@ -104,13 +104,19 @@ def test_reports_with_one_file_name_are_refused(spark, tmp_path):
 def test_csv_input_is_found_in_a_folder_of_symbols(spark, tmp_path):
     (tmp_path / "OUTPUT_AG.csv").write_text(
         "NOTE,VAR_ID,VAR_UNIT,ANYREGION,ITEM_AG,ALLSCEN1,ALLSCEN2,ALLSCEN3,ScenYear,value\n"
-        'x, Prod,1000 t,World,"a ""b"", c",SSP2,,BASE,2040.0,1.2E+03\n'
+        'x, Prod,1000 t,"World\n","a ""b"", c",SSP2,,BASE,2040.0,1.2E+03\n'
     )
     written = run_report(spark, str(tmp_path), f"{tmp_path}/out")
     expected = report_row(1200.0, scenario="SSP2-NA-BASE", region="WLD", item='a "b", c', year=2040)
     assert_same_rows(read_report(spark, written.path), [expected])
 
 
+def test_a_csv_record_of_the_wrong_width_stops_the_job(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(",".join(RAW_COLUMNS) + "\nr1,Prod,1000 t,EUR\n")
+    with pytest.raises(InputError, match="^Failed to read OUTPUT_AG: "):
+        run_report(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out")
+
+
 @pytest.mark.parametrize("name", ["absent", "absent.csv", "junk.parquet"])
 def test_unreadable_input_stops_the_job(spark, tmp_path, name):
     (tmp_path / "junk.parquet").write_text("This text is made up, and is no Parquet file.")

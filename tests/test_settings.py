@@ -4,7 +4,7 @@ import pytest
 
 from landtally import SettingsError, build_report, load_profile
 from landtally.catalog import QUERIES
-from landtally.session import session_defaults
+from landtally.session import session_settings
 from landtally.sources import settings
 from landtally.sources.settings import (
     SETTINGS_TABLES,
@@ -101,8 +101,9 @@ def test_only_a_local_session_may_leave_the_shared_folder_unset():
         shared_folder(stub_session("yarn", {}))
 
 
-def test_session_defaults_yield_to_the_session_and_are_taken_back(spark):
-    with session_defaults(spark, {"spark.sql.shuffle.partitions": "3", "landtally.probe": "on"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def test_overridden_session_settings_are_restored(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "landtally.probe": "on"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         assert spark.conf.get("landtally.probe") == "on"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("landtally.probe", None) is None

@@ -31,7 +31,7 @@ def test_a_replay_comes_in_several_batches(spark, tmp_path):
     batches = []
     writer = replay_feed(stored, f"{tmp_path}/feed").writeStream
     writer = writer.foreachBatch(lambda batch, _: batches.append(batch.collect()))
-    catch_up(spark, writer, f"{tmp_path}/checkpoint")
+    catch_up(spark, writer, f"{tmp_path}/checkpoint", state_partitions=1)
     assert len(batches) == 3
     assert_same_rows([row for batch in batches for row in batch], stored)
 
