@@ -127,11 +127,22 @@ def _fit_in_task(rows: DataFrame, passes: int) -> DataFrame:
 
 
 def _fit_across_tasks(rows: DataFrame, passes: int) -> DataFrame:
+    """Carry only the product of each class's factors from pass to pass, never the regions.
+
+    Meeting a region's target undoes its earlier scalings, so the product and the original areas
+    determine the state after any pass.
+    """
     regional = F.when(~_is_world(), F.col("row.fitted"))
     sums = F.array(*(F.sum(regional[index]) for index in range(len(REPORTED_LAND_CLASSES))))
-    class_factors = F.zip_with(_class_targets(), sums, _factor).alias("factors")
-    scaled = _scale_row(F.col("row"), F.col("factors")).alias("row")
+    step = F.zip_with(_class_targets(), sums, _factor)
+    product = F.zip_with("factors", step, lambda so_far, factor: so_far * factor)
+
+    original = checkpoint(rows)
+    fitted = original.withColumn("factors", F.array_repeat(F.lit(1.0), len(REPORTED_LAND_CLASSES)))
     for _ in range(passes):
-        factors = staged_lookup(rows.groupBy(*_MATRIX).agg(class_factors))
-        rows = checkpoint(join_on(rows, factors, _MATRIX).select(*_MATRIX, scaled))
-    return rows.where(~_is_world())
+        products = fitted.groupBy(*_MATRIX, "factors").agg(product.alias("product"))
+        factors = staged_lookup(products.select(*_MATRIX, F.col("product").alias("factors")))
+        fitted = join_on(original, factors, _MATRIX).withColumn(
+            "row", _scale_row(F.col("row"), F.col("factors"))
+        )
+    return fitted.where(~_is_world()).drop("factors")

@@ -33,6 +33,8 @@ def read_symbol(spark: SparkSession, path: str, symbol: str = FACT_SYMBOL) -> Da
     """
     with opening(symbol):
         dataset = _find_dataset(spark, path.rstrip("/"), symbol)
+        if not files.any_match(spark, dataset):
+            raise InputError(f"Failed to read {symbol}: there is nothing at {dataset}")
         if dataset.lower().endswith(_CSV_SUFFIXES):
             return spark.read.options(**_CSV_OPTIONS).csv(dataset)
         return spark.read.parquet(dataset)
