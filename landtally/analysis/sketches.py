@@ -11,8 +11,7 @@ from landtally.operators.cleaning import trim_labels
 from landtally.schema import SCENARIO_PARTS
 from landtally.vocabulary import WORLD, WORLD_LABEL
 
-# A sketch keeps the 2^14 smallest hashes. It is exact up to that many values, has a standard
-# error of 0.8 percent beyond, and gives the same estimate in whatever order rows arrive.
+# 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 # Percentiles are off by at most a thousandth of their group's rows.
 _PERCENTILE_ACCURACY = 1000
@@ -58,4 +57,7 @@ def _hash_labels(labels: Sequence[str]) -> Column:
 
 
 def _about_distinct(column: str) -> Column:
-    return F.theta_sketch_estimate(F.theta_sketch_agg(column, _SKETCH_BITS))
+    # A sketch that was never merged estimates from the order of its updates. A merged one uses
+    # its registers alone, which are the same for any order, partitioning or number of repeats.
+    sketch = F.hll_sketch_agg(column, _SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -109,16 +109,16 @@ def export_reports(
 
     written, families = {}, defaultdict(dict)
     for name, profile in profiles.items():
-        if profile.by_scenario:
+        if profile.sorted_by_scenario:
             families[profile.conversion, profile.rulebook][name] = profile
         else:
             written[name] = _write(build_report(raw, profile), paths[name])
     for family in families.values():
-        written |= _export_by_scenario(raw, family, paths)
+        written |= _export_sorted(raw, family, paths)
     return written
 
 
-def _export_by_scenario(
+def _export_sorted(
     raw: DataFrame, family: Mapping[str, Profile], paths: Mapping[str, str]
 ) -> dict[str, WrittenReport]:
     """Write sorted reports that differ only in their names and filters.

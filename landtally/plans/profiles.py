@@ -43,8 +43,8 @@ class Profile:
 
     The drop lists name reported codes, so dropping a member leaves its total whole. An empty
     ``keep_scenario`` keeps all scenarios. The report is written as
-    ``<date>_<file_name>_<file_suffix>.csv``; with ``by_scenario`` it is sorted by scenario, and
-    the job reports how many there are.
+    ``<date>_<file_name>_<file_suffix>.csv``. If it is ``sorted_by_scenario``, the job also says
+    how many scenarios there are.
     """
 
     rulebook: Rulebook
@@ -57,7 +57,7 @@ class Profile:
     drop_variable: Codes = ()
     file_name: str = DEFAULT_MODEL
     file_suffix: str = "template"
-    by_scenario: bool = False
+    sorted_by_scenario: bool = False
 
     def for_scenarios(self, scenarios: Sequence[str]) -> "Profile":
         """This profile with ``scenarios`` in place of its own list, if any are given."""
@@ -72,7 +72,11 @@ class Profile:
         return replace(self, rulebook=self.rulebook.with_divisor("gas", divisor))
 
 
-_COMPREHENSIVE = {"conversion": COMPREHENSIVE, "file_suffix": "comprehensive", "by_scenario": True}
+_COMPREHENSIVE = {
+    "conversion": COMPREHENSIVE,
+    "file_suffix": "comprehensive",
+    "sorted_by_scenario": True,
+}
 
 # What each preset changes in the default profile. Its lists come from ``report_filters``, except
 # that the legacy conversion never filters scenarios.

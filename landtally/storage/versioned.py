@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landtally.errors import ConcurrentWriteError
+from landtally.errors import ConcurrentWriteError, SettingsError
 from landtally.storage import files
 from landtally.storage.sizes import source_bytes
 
@@ -147,10 +147,12 @@ class VersionedTable:
     ) -> None:
         """Make ``rows`` the whole content of ``buckets``, as one new version.
 
-        A stream passes its ``batch_id``, and a batch that the table already has is skipped.
+        A stream passes its ``batch_id``, and a repeat of the table's last batch is skipped.
         """
-        if batch_id is not None and batch_id <= self._version.last_batch:
+        if batch_id == self._version.last_batch:
             return
+        if batch_id is not None and batch_id < self._version.last_batch:
+            raise SettingsError(f"{self._path} is ahead of its stream; was the checkpoint lost?")
         change = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
         # Rebalancing gathers each bucket into few files, yet splits one that dominates.
         bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
