@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams, scaled by naive Bayes ratios.
 
-An n-gram's feature is the log of how much more often toxic texts contain it than others do (Wang
-and Manning, 2012). Under one penalty for all weights, the model can then lean on telling n-grams
-and hardly on the rest. Features record presence only, so a long text cannot dilute an insult.
+An n-gram's feature is its strength in the text times the log of how much more often toxic texts
+contain it than others do (Wang and Manning, 2012). Under one penalty for all weights, the model can
+then lean on telling n-grams and hardly on the rest. The strength is a count that saturates, later
+in a longer text, so that the chance matches of a long clean text do not add up to an insult.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from landtally.llm.workers import batch_function, prepare_workers
 
 NGRAM_SIZES = range(3, 6)
 
+# An n-gram has half its full strength at one occurrence, plus one per this many characters.
+_SATURATION_CHARACTERS = 500
 _BUCKET_BITS = 20
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
@@ -37,21 +40,20 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float = 0.0
 
-    def presence_bits(self, texts: pa.Array) -> pa.Array:
-        """Per text, one bit for each feature."""
-        rows = [np.packbits(self._presence(text)).tobytes() for text in texts.to_pylist()]
+    def packed_features(self, texts: pa.Array) -> pa.Array:
+        """The features of each text, as half-precision numbers."""
+        rows = [self._features(text).astype(np.float16).tobytes() for text in texts.to_pylist()]
         return pa.array(rows, pa.binary())
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        scaled = self.ratios * self.weights
-        margins = np.array([scaled[self._presence(text)].sum() for text in texts.to_pylist()])
-        return pa.array(training.sigmoid(margins + self.bias))
+        margins = [(self._features(text) * self.weights).sum() for text in texts.to_pylist()]
+        return pa.array(training.sigmoid(np.array(margins) + self.bias))
 
-    def _presence(self, text: str) -> np.ndarray:
-        present = np.zeros(len(self.buckets) + 1, bool)
-        present[self._feature_of_bucket[_ngram_buckets(text)]] = True
-        return present[:-1]
+    def _features(self, text: str) -> np.ndarray:
+        found = self._feature_of_bucket[_ngram_buckets(text)]
+        counts = np.bincount(found, minlength=len(self.buckets) + 1)[:-1]
+        return self.ratios * counts / (counts + 1 + len(text) / _SATURATION_CHARACTERS)
 
     @cached_property
     def _feature_of_bucket(self) -> np.ndarray:
@@ -65,8 +67,8 @@ def train_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     limit: SampleLimit = SampleLimit(),
-    max_features: int = 8192,
-    penalty: float = 10.0,
+    max_features: int = 2048,
+    penalty: float = 0.25,
 ) -> ToxicityModel:
     """Fit the model to a sample, within ``limit``, of the documents that ``labels`` marks 0 or 1.
 
@@ -78,17 +80,17 @@ def train_toxicity_model(
     buckets, ratios = _telling_ngrams(sample, max_features)
     model = ToxicityModel(buckets, ratios, np.zeros(len(buckets)))
 
-    to_bits = batch_function(documents.sparkSession, model.presence_bits, "binary")
-    packed, targets = training.collect_examples(sample, to_bits("text"))
-    bits = unpack(packed, np.uint8)[0].reshape(len(targets), (len(buckets) + 7) // 8)
+    to_features = batch_function(documents.sparkSession, model.packed_features, "binary")
+    packed, targets = training.collect_examples(sample, to_features("text"))
+    examples = unpack(packed, np.float16)[0].reshape(len(targets), len(buckets))
 
     def gradient(parameters: np.ndarray, batch: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
-        features = np.unpackbits(bits[batch], axis=1)[:, : len(buckets)] * ratios
+        features = examples[batch].astype(np.float64)
         errors = (training.sigmoid(features @ weights + bias) - targets[batch]) / len(batch)
         return np.append(errors @ features + penalty / len(targets) * weights, errors.sum())
 
-    step_sizes = np.append(np.full(len(buckets), 0.01), 0.1)
+    step_sizes = np.append(np.full(len(buckets), 0.04), 0.1)
     fitted = training.minimise(np.zeros(len(buckets) + 1), gradient, len(targets), 5, step_sizes)
     return replace(model, weights=fitted[:-1], bias=float(fitted[-1]))
 
