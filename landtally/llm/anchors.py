@@ -7,6 +7,7 @@ of that anchor. Each fingerprint visits all anchors that near, 78 on average for
 compared with those at home there, on all 64 bits. No pair is missed.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,9 @@ from landtally.operators.joins import staged_lookup
 
 COVERING_RADIUS = 6
 
+# A file split holds too many fingerprints for one task to send on all their visits.
+_VISITORS_PER_TASK = 100_000
+
 # The binary Golay code: its length, its dimension and its generator polynomial.
 _LENGTH, _DIMENSION, _GENERATOR = 23, 12, 0b110001110101
 
@@ -35,19 +39,21 @@ _CODEWORDS = _golay_code()
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, tile_size: int = 4096) -> DataFrame:
-    """Each pair of the distinct, staged ``fingerprint`` values within ``max_distance`` bits, once.
+    """Each pair of the distinct ``fingerprint`` values within ``max_distance`` bits, once.
 
     The larger value is returned as ``node`` and the smaller as ``neighbour``. The comparisons of
     an anchor that is home to more than ``tile_size`` fingerprints are cut into a grid of tiles,
     which go to different tasks.
     """
     spark = fingerprints.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     home = batch_function(spark, _home_anchors, "int")("fingerprint")
     within_reach = partial(_anchors_within, radius=COVERING_RADIUS + max_distance)
     visited = F.explode(batch_function(spark, within_reach, "array<int>")("fingerprint"))
 
     residents = staged(fingerprints.select("fingerprint", home.alias("anchor")), "residents")
-    visitors = fingerprints.select("fingerprint", visited.alias("anchor"))
+    tasks = max(math.ceil(residents.count() / _VISITORS_PER_TASK), cores)
+    visitors = residents.repartition(tasks).select("fingerprint", visited.alias("anchor"))
     grids = residents.groupBy("anchor").agg(F.ceil(F.count("*") / tile_size).alias("side"))
     crowded = staged_lookup(grids.where(F.col("side") > 1))
 
