@@ -51,7 +51,7 @@ def strict_sum(column: str = "value") -> Column:
     return F.when(F.count(column) == F.count("*"), F.sum(column))
 
 
-def steady_mean(column: str = "value") -> Column:
+def steady_mean(column: Column | str = "value") -> Column:
     """Aggregate: the mean, which for copies of one number is that number to the last bit."""
     return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(F.avg(column))
 

@@ -14,6 +14,8 @@ from landtally.vocabulary import WORLD
 
 _MAX_STARTS = 20
 _MAX_ITERATIONS = 300
+# A relative spread this small is the error of floating-point means, and no difference of runs.
+_NO_SPREAD = 1e-13
 
 
 def cluster_runs(facts: DataFrame, families: int = 4, year: int = 2050) -> DataFrame:
@@ -25,11 +27,12 @@ def cluster_runs(facts: DataFrame, families: int = 4, year: int = 2050) -> DataF
     """
     world = facts.where((F.col("anyregion") == WORLD) & (F.col("year") == year))
     runs = checkpoint(headline_table(world.where(F.isnotnull("allrun")), ["allrun"]))
-    families = runs.select(*HEADLINES).distinct().limit(families).count()
+    varying = _varying_indicators(runs)
+    families = runs.select(*varying).distinct().limit(families).count()
     if families < 2:
         return assign_constants(runs, cluster_id=0)
 
-    vectors = runs.withColumn("indicators", array_to_vector(F.array(*HEADLINES)))
+    vectors = runs.withColumn("indicators", array_to_vector(F.array(*varying)))
     scaler = StandardScaler(inputCol="indicators", outputCol="features", withMean=True)
     points = scaler.fit(vectors).transform(vectors)
     kmeans = KMeans(k=families, predictionCol="cluster_id", maxIter=_MAX_ITERATIONS, tol=1e-9)
@@ -38,3 +41,8 @@ def cluster_runs(facts: DataFrame, families: int = 4, year: int = 2050) -> DataF
         if sum(size > 0 for size in model.summary.clusterSizes) == families:
             return model.transform(points).select(*runs.columns, "cluster_id")
     raise LandtallyError(f"The runs are too much alike to form {families} families")
+
+
+def _varying_indicators(runs: DataFrame) -> list[str]:
+    tests = (F.max(name) - F.min(name) > _NO_SPREAD * F.max(F.abs(name)) for name in HEADLINES)
+    return [name for name, varies in zip(HEADLINES, runs.agg(*tests).first()) if varies]

@@ -4,62 +4,68 @@ A high carbon price is plausible and so are high emissions, but not both in one
 
 1. Every result is expressed as its relative deviation from the median of all runs.
 2. A run's *position* on an indicator (a variable in a unit) is the mean of those deviations.
-3. The covariance of the positions of all other runs says how indicators move together.
-4. Each position is predicted from the run's other positions. The error, in units of its own
-   expected size, is that indicator's *departure*, and their root mean square is the score.
+3. Each position is predicted from the run's other positions, as they relate in all other runs.
+4. The error, in units of its own expected size, is that indicator's *departure*. The score is their
+   power mean of a high order, so one contradiction stands out among hundreds of indicators.
 """
 
 import math
-from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.operators.joins import join_on, staged_lookup
+from landtally.learning.comovement import predict_from_others
+from landtally.operators.joins import join_on
 from landtally.operators.means import average_repeats
 from landtally.operators.ordering import number_rows
 from landtally.schema import FACT_KEY, SCENARIO_PARTS, without
 from landtally.storage.workspace import checkpoint
 
-# The covariance covers this many indicators, the most widely reported. Any others are still
-# scored, each against its own variance.
-JOINT_INDICATORS = 256
-
 _RESULT = without(FACT_KEY, *SCENARIO_PARTS)
 _INDICATOR = ("var_id", "var_unit")
 
-# A result that fewer runs report has no usual value to deviate from.
-_MIN_RUNS = 5
 # A deviation of twenty times the usual value is a slip. It is scored, but never learnt from.
 _SLIP = math.asinh(20)
-# Beyond what the others explain, a position may be off by half a percent, and by this share of
-# its indicator's variance. That keeps a small ensemble from being fitted too closely.
+# Any position may be off by half a percent.
 _NOISE_FLOOR = 0.005**2
-_OWN_SHARE = 0.05
+_SCORE_ORDER = 8
 
 
-def implausible_runs(facts: DataFrame, joint_indicators: int = JOINT_INDICATORS) -> DataFrame:
+def implausible_runs(facts: DataFrame) -> DataFrame:
     """Every run by falling ``score``, with the indicator that fits its other results worst.
 
     ``observed`` is that indicator's position, about 0.1 for ten percent above the median run, and
-    ``expected`` is what the others suggest. A typical run scores about 1. A run that shares no
-    result with enough others has no score and comes last.
+    ``expected`` is what the others suggest. A typical run scores 1 to 2. A result counts as soon
+    as two runs report it, with more noise the fewer they are. ``uncompared`` counts the results
+    that no other run reports; a run with only those has no score and comes last.
     """
     named = facts.where(F.isnotnull("allrun"))
-    departures = _departures(checkpoint(_positions(named)), joint_indicators)
-    evidence = [*_INDICATOR, "observed", "expected"]
-    scores = departures.groupBy("allrun").agg(
-        F.sqrt(F.avg(F.pow("departure", 2))).alias("score"),
-        F.count("*").alias("indicators"),
-        F.max(F.struct(F.abs("departure"), *evidence)).alias("worst"),
+    positions = checkpoint(_positions(named))
+    compared = positions.where(F.isnotnull("observed")).select(
+        F.col("allrun").alias("run"),
+        F.struct(*_INDICATOR).alias("indicator"),
+        "observed",
+        "noise",
+        (F.abs("observed") < _SLIP).alias("sound"),
+    )
+    scores = (
+        predict_from_others(compared)
+        .groupBy(F.col("run").alias("allrun"))
+        .agg(
+            F.pow(F.avg(F.pow("departure", _SCORE_ORDER)), 1 / _SCORE_ORDER).alias("score"),
+            F.count("*").alias("indicators"),
+            F.max(F.struct(F.abs("departure"), "indicator", "observed", "expected")).alias("worst"),
+        )
     )
-    runs = join_on(named.select("allrun").distinct(), scores, ["allrun"], "left").select(
+    uncompared = positions.groupBy("allrun").agg(F.sum("uncompared").alias("uncompared"))
+    runs = named.select("allrun").distinct().join(scores, "allrun", "left")
+    runs = runs.join(uncompared, "allrun", "left").select(
         "allrun",
         "score",
-        F.coalesce("indicators", F.lit(0)).alias("indicators"),
-        *(f"worst.{name}" for name in evidence),
+        *(F.coalesce(count, F.lit(0)).alias(count) for count in ("indicators", "uncompared")),
+        "worst.indicator.*",
+        "worst.observed",
+        "worst.expected",
         F.coalesce(-F.col("score"), F.lit(math.inf)).alias("order"),
     )
     return number_rows(runs, ["order", "allrun"], "place").drop("order")
@@ -70,108 +76,29 @@ def _positions(facts: DataFrame) -> DataFrame:
     points = checkpoint(average_repeats(facts, ["allrun", *_RESULT]))
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000)
     low, median, high = (quartiles[index] for index in range(3))
-    # The nearer quartile gives a size to results around zero, such as net trade.
-    size = F.abs(median) + F.least(median - low, high - median)
-    usual = (
-        points.groupBy(*_RESULT)
-        .agg(F.count("*").alias("runs"), median.alias("median"), size.alias("size"))
-        .where((F.col("runs") >= _MIN_RUNS) & (F.col("size") > 0))
+    # The nearer quartile gives a size to results around zero, such as net trade, and the largest
+    # value to those that are mostly zero.
+    sizes = (F.abs(median) + F.least(median - low, high - median), F.max(F.abs("value")))
+    size = F.coalesce(*(F.when(candidate > 0, candidate) for candidate in sizes), F.lit(1.0))
+    # The median of few runs is uncertain, but a slip among them must not excuse itself.
+    spread = F.least((high - low) / size, F.lit(1.0))
+    usual = points.groupBy(*_RESULT).agg(
+        (F.count("*") > 1).alias("shared"),
+        median.alias("median"),
+        size.alias("size"),
+        (spread**2 / F.count("*")).alias("median_noise"),
     )
-    relative = (F.col("value") - F.col("median")) / F.col("size")
-    deviations = join_on(points, usual, _RESULT).select(
-        "allrun", *_INDICATOR, (F.signum(relative) * F.asinh(F.abs(relative))).alias("deviation")
+    relative = F.when(F.col("shared"), (F.col("value") - F.col("median")) / F.col("size"))
+    deviations = join_on(points, usual, _RESULT).withColumn(
+        "deviation", F.signum(relative) * F.asinh(F.abs(relative))
     )
     # Stray slips are a matter of single values. They count only where they are the majority.
-    sound = _unless_slip("deviation")
-    mostly_sound = 2 * F.count(sound) >= F.count("*")
+    sound = F.when(F.abs("deviation") < _SLIP, F.col("deviation"))
+    mostly_sound = 2 * F.count(sound) >= F.count("deviation")
     sampling_noise = F.coalesce(F.try_divide(F.var_samp(sound), F.count(sound)), F.lit(0.0))
+    median_noise = F.avg(F.when(F.col("shared"), F.col("median_noise")))
     return deviations.groupBy("allrun", *_INDICATOR).agg(
         F.when(mostly_sound, F.avg(sound)).otherwise(F.avg("deviation")).alias("observed"),
-        (_NOISE_FLOOR + sampling_noise).alias("noise"),
+        (_NOISE_FLOOR + sampling_noise + median_noise).alias("noise"),
+        F.count_if(~F.col("shared")).alias("uncompared"),
     )
-
-
-def _unless_slip(column: str) -> Column:
-    return F.when(F.abs(column) < _SLIP, F.col(column))
-
-
-def _departures(positions: DataFrame, joint_indicators: int) -> DataFrame:
-    """Positions with what was ``expected`` of them and their ``departure`` from it."""
-    variance = F.coalesce(F.avg(F.pow(_unless_slip("observed"), 2)), F.lit(0.0))
-    indicators = positions.groupBy(*_INDICATOR).agg(
-        (-F.count("*")).alias("rarity"), variance.alias("variance")
-    )
-    slots = number_rows(indicators, ["rarity", *_INDICATOR], "number").select(
-        *_INDICATOR, "variance", (F.col("number") - 1).alias("slot")
-    )
-    slotted = join_on(positions, staged_lookup(slots), _INDICATOR)
-    is_joint = F.col("slot") < joint_indicators
-
-    entries = F.collect_list(F.struct("slot", *_INDICATOR, "observed", "noise"))
-    runs = checkpoint(slotted.where(is_joint).groupBy("allrun").agg(entries.alias("at")))
-    predict = _predictor(*_moments(runs, joint_indicators))
-    joint = (
-        runs.withColumn("fit", predict("at.slot", "at.observed", "at.noise"))
-        .select("allrun", F.inline(F.arrays_zip("at", "fit.expected", "fit.departure")))
-        .select("allrun", "at.*", "expected", "departure")
-    )
-    spread = F.sqrt(F.col("variance") + F.col("noise"))
-    alone = slotted.where(~is_joint).withColumns(
-        {"expected": F.lit(0.0), "departure": F.col("observed") / spread}
-    )
-    return joint.unionByName(alone.drop("variance"))
-
-
-def _moments(runs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The summed outer products of the runs' sound positions, and their number per indicator.
-
-    Each task sums its own runs. Only the total, ``size`` by ``size`` at most, is collected.
-    """
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        products, counts = np.zeros((size, size)), np.zeros((size, size))
-        for batch in batches:
-            for slots, observed in zip(batch["slot"], batch["observed"], strict=True):
-                sound = np.abs(observed) < _SLIP
-                block = np.ix_(slots[sound], slots[sound])
-                products[block] += np.outer(observed[sound], observed[sound])
-                counts[block] += 1
-        cells = np.flatnonzero(counts)
-        yield pd.DataFrame(
-            {"cell": cells, "product": products.flat[cells], "count": counts.flat[cells]}
-        )
-
-    sums = (
-        runs.select("at.slot", "at.observed")
-        .mapInPandas(partial_sums, "cell long, product double, count double")
-        .groupBy("cell")
-        .sum("product", "count")
-    )
-    products, counts = np.zeros((size, size)), np.zeros((size, size))
-    for cell, product, count in sums.collect():
-        products.flat[cell], counts.flat[cell] = product, count
-    return products, np.diag(counts)
-
-
-def _predictor(products: np.ndarray, counts: np.ndarray) -> Callable[..., Column]:
-    """A function that predicts each position of a run from the others that the run has."""
-
-    def fit(slots: np.ndarray, observed: np.ndarray, noise: np.ndarray) -> tuple:
-        # Take the run's own share out again, or an odd run would vouch for itself.
-        sound = np.abs(observed) < _SLIP
-        own = np.where(sound, observed, 0.0)
-        others = products[np.ix_(slots, slots)] - np.outer(own, own)
-        # Scaling by each indicator's own count keeps the matrix valid despite gaps.
-        reach = np.sqrt(np.maximum(counts[slots] - sound, 1))
-        covariance = others / np.outer(reach, reach)
-        precision = np.linalg.inv(covariance + np.diag(noise + _OWN_SHARE * np.diag(covariance)))
-        certainty = np.diag(precision)
-        # A slip predicts nothing, so that the blame stays with the indicator that has it.
-        expected = own - precision @ own / certainty
-        return expected, (observed - expected) * np.sqrt(certainty)
-
-    @F.pandas_udf("expected array<double>, departure array<double>")
-    def predict(slots: pd.Series, observed: pd.Series, noise: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fit, slots, observed, noise), columns=["expected", "departure"])
-
-    return predict

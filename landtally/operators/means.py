@@ -31,7 +31,8 @@ def reported_points(report: DataFrame) -> DataFrame:
 
 def side_by_side(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """Per key, one column for each measure: the mean of the rows that meet its test, or null."""
-    means = [F.avg(F.when(test, F.col("value"))).alias(name) for name, test in measures.items()]
+    value = F.col("value")
+    means = [steady_mean(F.when(test, value)).alias(name) for name, test in measures.items()]
     return rows.where(is_finite()).groupBy(*keys).agg(*means)
 
 

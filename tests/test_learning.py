@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from landtally.learning import queries
+from landtally.learning import comovement, queries
 from landtally.learning.emulator import emission_examples, held_out_predictions
 from landtally.learning.families import cluster_runs
 from landtally.learning.plausibility import implausible_runs
@@ -59,6 +59,19 @@ def test_there_are_as_many_families_as_distinct_runs_up_to_four(spark, prices):
     assert len({(row.carbon_price, row.cluster_id) for row in found}) == len(set(prices))
 
 
+@pytest.mark.parametrize("populations", [[0.1] * 3, [0.05, 0.1, 0.15000000000000002]])
+def test_the_error_of_a_mean_does_not_split_a_family(spark, populations):
+    rows = [
+        row
+        for n in range(16)
+        for people in (populations if n < 8 else [0.1])
+        for row in headlines(f"r{n}", [people, 5.0, 10.0 * (n % 4), 7.0])
+    ]
+    found = cluster_runs(cleaned_facts(spark, rows)).collect()
+    assert {row.cluster_id for row in found} == {0, 1, 2, 3}
+    assert len({(row.carbon_price, row.cluster_id) for row in found}) == 4
+
+
 def test_the_emulator_beats_the_training_mean_on_unseen_runs(spark, data_root):
     folder = str(data_root / "sf0.01")
     examples = emission_examples(read_facts(spark, folder)).toPandas()
@@ -104,6 +117,25 @@ def test_a_run_whose_usual_values_do_not_fit_together_ranks_first(spark):
     assert ranked[0].observed > ranked[0].expected
     assert ranked[0].score > 3 * ranked[1].score
     assert [(row.allrun, row.score) for row in ranked[-2:]] == [("loner", None), ("void", None)]
+    assert {row.allrun: row.uncompared for row in ranked if row.uncompared} == {"loner": 1}
+
+
+@pytest.mark.parametrize("others", ["unrelated", "follow growth", "follow either side"])
+def test_a_contradiction_stands_out_among_hundreds_of_indicators(spark, others, monkeypatch):
+    monkeypatch.setattr(comovement, "_TILE_INDICATORS", 100)
+    random, rows = Random(8), []
+    for number in range(60):
+        growth, price = random.uniform(0.9, 1.1), random.uniform(0, 200)
+        price, felt = (185.0, 15.0) if number == 17 else (price, price)
+        pair = [price, math.exp(-felt / 250 + random.gauss(0, 0.01))]
+        values = {
+            "unrelated": [random.gauss(1, 0.05) for _ in range(320)],
+            "follow growth": [growth * random.gauss(1, 0.005) for _ in range(320)],
+            "follow either side": [pair[n % 2] * random.gauss(1, 0.01) for n in range(320)],
+        }[others]
+        rows += [fact(f"v{n}", "u", x, allrun=f"r{number}") for n, x in enumerate(values + pair)]
+    first, second = implausible_runs(cleaned_facts(spark, rows)).take(2)
+    assert (first.allrun, first.indicators) == ("r17", 322) and first.score > 1.3 * second.score
 
 
 def test_runs_with_gas_masses_in_the_wrong_unit_rank_first(spark, data_root):
@@ -115,11 +147,12 @@ def test_runs_with_gas_masses_in_the_wrong_unit_rank_first(spark, data_root):
     assert {row.var_id for row in first} <= {"CH4", "N2O"}
 
 
-def test_indicators_outside_the_covariance_are_still_scored(spark):
-    rows = ensemble(20)
+@pytest.mark.parametrize("runs", [4, 20])
+def test_a_slip_is_found_even_among_few_runs(spark, runs):
+    rows = ensemble(runs)
     for row in rows:
         row["value"] *= 1000 if (row["allrun"], row["var_id"]) == ("r03", "POPT") else 1
-    first = implausible_runs(cleaned_facts(spark, rows), joint_indicators=2).first()
+    first = implausible_runs(cleaned_facts(spark, rows)).first()
     assert (first.allrun, first.var_id, first.indicators) == ("r03", "POPT", 4)
 
 
