@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtally.operators.joins import broadcast_if_measured_small, join_on
-from landtally.schema import RAW_COLUMNS, RAW_LABELS, RAW_SCHEMA
+from landtally.schema import RAW_COLUMNS, RAW_LABELS
 from landtally.storage.versioned import VersionedTable
 from landtally.storage.workspace import checkpoint
 
-VERSION_SCHEMA = f"{RAW_SCHEMA}, delivery_id bigint, computed_at timestamp_ntz, withdrawn boolean"
-
 # What a delivery says about its fact. Compared in this order, the greatest wins.
 VERSION_COLUMNS = ("computed_at", "delivery_id", "value", "withdrawn")
 
@@ -37,7 +35,8 @@ def apply_deliveries(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Raw facts after the winning deliveries have replaced, added or withdrawn some."""
     winners = checkpoint(winning_versions(deliveries))
     added = winners.where(~F.col("withdrawn")).select(*RAW_COLUMNS)
-    return _not_superseded(raw, winners).unionByName(added)
+    delivered = broadcast_if_measured_small(winners.select(*RAW_LABELS))
+    return join_on(raw, delivered, RAW_LABELS, "left_anti").unionByName(added)
 
 
 class FactStore:
@@ -55,24 +54,15 @@ class FactStore:
             "withdrawn": F.lit(False),
         }
         first_rows = first_facts.select(*RAW_COLUMNS).withColumns(undelivered)
-        self.table = VersionedTable.open_or_create(path, first_rows, bucket_by=["allrun"])
+        self.table = VersionedTable.open_or_create(path, first_rows, ["allrun"], key=RAW_LABELS)
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Insert, replace and withdraw facts, rewriting only the buckets of the runs concerned."""
-
-        def merged(stored: DataFrame) -> DataFrame:
-            delivered = F.isnotnull("delivery_id")
-            versions = stored.where(delivered).unionByName(deliveries.select(*stored.columns))
-            winners = checkpoint(winning_versions(versions))
-            return _not_superseded(stored.where(~delivered), winners).unionByName(winners)
-
-        self.table.update(deliveries, merged)
+        """Insert, replace and withdraw facts, writing only the winners of the delivered ones."""
+        stored = self.table.read_matching(deliveries.select(*RAW_LABELS))
+        earlier = stored.where(F.isnotnull("delivery_id"))
+        versions = earlier.unionByName(deliveries.select(*stored.columns))
+        self.table.upsert(checkpoint(winning_versions(versions)))
 
     def facts(self) -> DataFrame:
         """The current facts, with the ``delivery_id`` of those that were delivered."""
         return self.table.read().where(~F.col("withdrawn")).select(*RAW_COLUMNS, "delivery_id")
-
-
-def _not_superseded(facts: DataFrame, winners: DataFrame) -> DataFrame:
-    delivered = broadcast_if_measured_small(winners.select(*RAW_LABELS))
-    return join_on(facts, delivered, RAW_LABELS, "left_anti")

@@ -12,7 +12,7 @@ from landtally.storage.workspace import checkpoint
 
 
 class ReportStore:
-    """Template rows, bucketed by model and scenario so that a change rewrites only a part.
+    """Template rows, bucketed by model and scenario so that a change reads only a part.
 
     Each row records the ``revision`` of the store that wrote it, and whether it took the place
     of a row with the same key.
@@ -21,7 +21,9 @@ class ReportStore:
     def __init__(self, path: str, first_reports: DataFrame, bucket_count: int | None = None):
         """Open the store at ``path``, which starts as a copy of ``first_reports`` if it is new."""
         first_rows = _stamped(first_reports, revision=0)
-        self.table = VersionedTable.open_or_create(path, first_rows, SUBMISSION_KEY, bucket_count)
+        self.table = VersionedTable.open_or_create(
+            path, first_rows, SUBMISSION_KEY, bucket_count, key=REPORT_KEY
+        )
 
     def reports(self) -> DataFrame:
         """The stored template rows."""
@@ -39,14 +41,9 @@ class ReportStore:
     def upsert(self, report: DataFrame) -> None:
         """Add all rows of ``report`` and remove the stored rows that have one of their keys."""
         new = checkpoint(report.select(*REPORT_COLUMNS))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            shared = staged_lookup(_shared_keys(stored, new))
-            marked = join_on(new, assign_constants(shared, replaced_key=True), REPORT_KEY, "left")
-            kept = join_on(stored, shared, REPORT_KEY, "left_anti")
-            return kept.unionByName(assign_constants(marked, revision=self.table.version + 1))
-
-        self.table.update(new, merged)
+        shared = staged_lookup(_shared_keys(self.table.read(self.table.buckets_of(new)), new))
+        marked = join_on(new, assign_constants(shared, replaced_key=True), REPORT_KEY, "left")
+        self.table.upsert(checkpoint(assign_constants(marked, revision=self.table.version + 1)))
 
     def replace_scenarios(
         self, report: DataFrame, submissions: DataFrame | None = None

@@ -1,9 +1,14 @@
 """A Parquet table that is changed in part, atomically.
 
 Overwriting partitions in place can stop halfway and lose rows. Here rows are hashed into
-buckets, a change writes the buckets it touches to a new folder, and a small version file that
-names each bucket's folder is published last. Until then readers see the previous version, so a
-change that stops midway has no effect and can simply be run again.
+buckets, a change writes to a new folder, and a small version file that names each bucket's
+folders is published last. Until then readers see the previous version, so a change that stops
+midway has no effect and can simply be run again.
+
+An upsert writes only its own rows, as a further layer of their buckets, and the rows of a key
+are those of the newest layer that has it. A layer is folded into a newer one only when the layers
+above it have as many rows, so small changes never rewrite a large bucket, and both the number of
+layers and the times that a row is rewritten grow with the logarithm of the bucket's size.
 
     <path>/data/<change>/bucket=<n>/part-*.parquet
     <path>/versions/<number>.json
@@ -12,13 +17,14 @@ change that stops midway has no effect and can simply be run again.
 import json
 import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.errors import ConcurrentWriteError, SettingsError
+from landtally.operators.joins import join_on, staged_lookup
 from landtally.storage import files
 from landtally.storage.sizes import source_bytes
 
@@ -29,6 +35,9 @@ _BUCKET_BYTES = 256 << 20
 _MIN_BUCKETS = 8
 _MAX_BUCKETS = 16_384
 
+# The layers of one bucket, oldest first: the folder of each and its number of rows.
+_Layers = list[tuple[str, int]]
+
 
 def buckets_for(rows: DataFrame) -> int:
     """A bucket count for a table about as large as the files that ``rows`` come from."""
@@ -42,12 +51,16 @@ class _Version:
     schema: str
     bucket_by: Sequence[str]
     bucket_count: int
-    folders: dict[str, str] = field(default_factory=dict)
+    key: Sequence[str]
+    layers: dict[str, _Layers] = field(default_factory=dict)
     last_batch: int = -1
 
 
 class VersionedTable:
-    """A table at one version. Use :meth:`open` or :meth:`open_or_create`; one writer at a time."""
+    """A table at one version. Use :meth:`open` or :meth:`open_or_create`; one writer at a time.
+
+    A stream passes its ``batch_id`` with each change, and a repeat of the last batch is skipped.
+    """
 
     def __init__(self, spark: SparkSession, path: str, version: _Version):
         self._spark = spark
@@ -70,11 +83,13 @@ class VersionedTable:
         first_rows: DataFrame,
         bucket_by: Sequence[str],
         bucket_count: int | None = None,
+        key: Sequence[str] = (),
     ) -> "VersionedTable":
         """The table at ``path``, which starts as a copy of ``first_rows`` if there is none.
 
-        Rows that change together should be equal in ``bucket_by``. The number of buckets is
-        fixed here; by default it follows the size of ``first_rows``.
+        Rows that change together should be equal in ``bucket_by``, which is part or, by default,
+        all of the ``key`` for upserts. The number of buckets is fixed here; by default it follows
+        the size of ``first_rows``.
         """
         table = cls.open_or_declare(
             first_rows.sparkSession,
@@ -82,6 +97,7 @@ class VersionedTable:
             first_rows.schema.toNullable().toDDL(),
             bucket_by,
             bucket_count or buckets_for(first_rows),
+            key,
         )
         if table.version == 0:
             table.replace_buckets((), first_rows)
@@ -95,12 +111,13 @@ class VersionedTable:
         schema: str,
         bucket_by: Sequence[str],
         bucket_count: int,
+        key: Sequence[str] = (),
     ) -> "VersionedTable":
         """The table at ``path``, or an empty one that is written with its first change."""
         try:
             return cls.open(spark, path)
         except FileNotFoundError:
-            return cls(spark, path, _Version(0, schema, list(bucket_by), bucket_count))
+            return cls(spark, path, _Version(0, schema, bucket_by, bucket_count, key or bucket_by))
 
     @property
     def version(self) -> int:
@@ -114,21 +131,43 @@ class VersionedTable:
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of this version, or of some of its buckets. Later changes don't show."""
-        wanted = set(range(self.bucket_count) if buckets is None else buckets)
-        paths = [
-            f"{self._path}/{folder}"
-            for bucket, folder in self._version.folders.items()
-            if int(bucket) in wanted
-        ]
-        if not paths:
-            return self._spark.createDataFrame([], self._version.schema).limit(0)
-        reader = self._spark.read.schema(self._version.schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        stacks = map(self._layers, range(self.bucket_count) if buckets is None else buckets)
+        return _visible(self._newest(stacks))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows equal to a row of ``wanted``, which has ``bucket_by`` and any other key columns.
+
+        Other buckets are not read, and other rows go no further than the scan.
+        """
+        lookup = staged_lookup(wanted.distinct())
+        return _visible(self._newest(map(self._layers, self.buckets_of(lookup)), lookup))
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that ``rows`` fall into: at most :attr:`bucket_count` numbers."""
         return sorted(row[0] for row in rows.select(self._bucket()).distinct().collect())
 
+    def upsert(
+        self, rows: DataFrame, batch_id: int | None = None, removes: Column | bool = False
+    ) -> None:
+        """Put ``rows``, which should be staged, in place of all stored rows with their keys.
+
+        A row for which ``removes`` holds only takes the stored rows of its key away.
+        """
+        if self._has_taken(batch_id):
+            return
+        kept, folded = {}, []
+        for bucket, above in rows.groupBy(self._bucket()).count().collect():
+            below = list(self._layers(bucket))
+            while below and below[-1][1] <= above:
+                above += below.pop()[1]
+            kept[bucket] = below
+            folded.append(self._layers(bucket)[len(below) :])
+        layer, key = self._stamped(rows, removes), self._version.key
+        if any(folded):
+            older = join_on(self._newest(folded), rows.select(*key), key, "left_anti")
+            layer = layer.unionByName(older)
+        self._commit(layer, kept, batch_id)
+
     def update(
         self,
         changes: DataFrame,
@@ -145,32 +184,13 @@ class VersionedTable:
     def replace_buckets(
         self, buckets: Collection[int], rows: DataFrame, batch_id: int | None = None
     ) -> None:
-        """Make ``rows`` the whole content of ``buckets``, as one new version.
-
-        A stream passes its ``batch_id``, and a repeat of the table's last batch is skipped.
-        """
-        if batch_id == self._version.last_batch:
-            return
-        if batch_id is not None and batch_id < self._version.last_batch:
-            raise SettingsError(f"{self._path} is ahead of its stream; was the checkpoint lost?")
-        change = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        # Rebalancing gathers each bucket into few files, yet splits one that dominates.
-        bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{self._path}/{change}")
-
-        replaced = set(buckets)
-        folders = {b: f for b, f in self._version.folders.items() if int(b) not in replaced}
-        for name in files.list_names(self._spark, f"{self._path}/{change}"):
-            if name.startswith("bucket="):
-                bucket = name.removeprefix("bucket=")
-                if bucket in folders:
-                    raise ValueError(f"Rows fall into bucket {bucket}, which is not being replaced")
-                folders[bucket] = f"{change}/{name}"
-        self._publish(folders, self._version.last_batch if batch_id is None else batch_id)
+        """Make ``rows`` the whole content of ``buckets``, as one new version."""
+        if not self._has_taken(batch_id):
+            self._commit(self._stamped(rows, False), {bucket: [] for bucket in buckets}, batch_id)
 
     def superseded_folders(self) -> list[str]:
         """Bucket folders that this version does not use, for a retention job to remove."""
-        in_use = set(self._version.folders.values())
+        in_use = {folder for layers in self._version.layers.values() for folder, _ in layers}
         return [
             f"{self._path}/data/{change}/{name}"
             for change in files.list_names(self._spark, f"{self._path}/data")
@@ -182,12 +202,62 @@ class VersionedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self._version.bucket_by), self.bucket_count).cast("int")
 
-    def _publish(self, folders: dict[str, str], last_batch: int) -> None:
+    def _layers(self, bucket: int) -> _Layers:
+        return self._version.layers.get(str(bucket), [])
+
+    def _stamped(self, rows: DataFrame, removes: Column | bool) -> DataFrame:
+        return rows.withColumns({"_version": F.lit(self.version + 1), "_removes": F.lit(removes)})
+
+    def _scan(self, stacks: Iterable[_Layers], wanted: DataFrame | None) -> DataFrame:
+        schema = f"{self._version.schema}, _version int, _removes boolean"
+        paths = [f"{self._path}/{folder}" for layers in stacks for folder, _ in layers]
+        if not paths:
+            return self._spark.createDataFrame([], schema).limit(0)
+        rows = self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if wanted is None else join_on(rows, wanted, wanted.columns, "left_semi")
+
+    def _newest(self, stacks: Iterable[_Layers], wanted: DataFrame | None = None) -> DataFrame:
+        """Per key, the rows of the newest layer that has it. A single layer needs no join."""
+        stacks, key = list(stacks), self._version.key
+        rows = self._scan([layers for layers in stacks if len(layers) == 1], wanted)
+        deep = [layers for layers in stacks if len(layers) > 1]
+        if not deep:
+            return rows
+        upper = self._scan([layers[1:] for layers in deep], wanted)
+        latest = upper.groupBy(*key).agg(F.max("_version").alias("_latest"))
+        dated = join_on(self._scan(deep, wanted), latest, key, "left")
+        is_newest = F.isnull("_latest") | (F.col("_version") == F.col("_latest"))
+        return rows.unionByName(dated.where(is_newest).drop("_latest"))
+
+    def _has_taken(self, batch_id: int | None) -> bool:
+        if batch_id is not None and batch_id < self._version.last_batch:
+            raise SettingsError(f"{self._path} is ahead of its stream; was the checkpoint lost?")
+        return batch_id == self._version.last_batch
+
+    def _commit(self, layer: DataFrame, kept: Mapping[int, _Layers], batch_id: int | None) -> None:
+        """Publish a version in which ``layer`` lies on the ``kept`` layers of its buckets."""
         number = self.version + 1
-        version = replace(self._version, number=number, folders=folders, last_batch=last_batch)
+        change = f"data/{number:08d}-{uuid.uuid4().hex}"
+        # Rebalancing gathers each bucket into few files, yet splits one that dominates.
+        bucketed = layer.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{self._path}/{change}")
+
+        layers = self._version.layers | {str(bucket): below for bucket, below in kept.items()}
+        written = self._spark.read.schema(bucketed.schema).parquet(f"{self._path}/{change}")
+        for bucket, size in written.groupBy("bucket").count().collect():
+            if bucket not in kept and self._layers(bucket):
+                raise ValueError(f"Rows fall into bucket {bucket}, which is not being replaced")
+            layers[str(bucket)] = [*kept.get(bucket, []), (f"{change}/bucket={bucket}", size)]
+
+        last_batch = self._version.last_batch if batch_id is None else batch_id
+        version = replace(self._version, number=number, layers=layers, last_batch=last_batch)
         path = f"{self._path}/versions/{number:08d}.json"
         try:
             files.publish_text(self._spark, path, json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self._path} changed after it was opened") from error
         self._version = version
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_removes")).drop("_version", "_removes")

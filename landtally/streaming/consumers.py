@@ -2,7 +2,8 @@
 
 Each function processes what has arrived, keeps its table and its checkpoint under ``folder``,
 and returns the table. Call it again, also after a failure, to go on. Tables record the last
-batch they took, so a batch that Spark repeats after a restart is not applied twice.
+batch they took, so a batch that Spark repeats after a restart is not applied twice. A batch
+writes only the rows that it changes.
 ``buckets`` is the number of parts that table and state are split into, fixed by the first call.
 """
 
@@ -12,15 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landtally.operators.cleaning import clean_facts, trim_labels
+from landtally.operators.columns import assign_constants
 from landtally.operators.joins import join_on
 from landtally.operators.rules import Rulebook, recode_facts, total_recoded
 from landtally.operators.template import to_template
 from landtally.plans.profiles import Profile
 from landtally.plans.report import filter_report
-from landtally.publishing.deliveries import VERSION_COLUMNS, VERSION_SCHEMA, winning_versions
-from landtally.schema import RAW_LABELS, SCENARIO_PARTS, without
+from landtally.publishing.deliveries import VERSION_COLUMNS, winning_versions
+from landtally.schema import FACT_KEY, RAW_LABELS, SCENARIO_PARTS, without
 from landtally.storage.versioned import DEFAULT_BUCKETS, VersionedTable
-from landtally.streaming.feed import catch_up
+from landtally.storage.workspace import checkpoint
+from landtally.streaming.feed import catch_up, drop_replays
 
 LATE_AFTER = "INTERVAL 3600 SECONDS"
 
@@ -37,7 +40,7 @@ def follow_report_rows(
     facts = clean_facts(feed.where(~F.col("withdrawn")), profile.conversion.padding)
     recoded = recode_facts(facts, profile.rulebook.unsummed())
     template = to_template(recoded, profile.model, profile.conversion.label_parts, carry=identity)
-    rows = filter_report(template, profile).dropDuplicates(identity)
+    rows = drop_replays(filter_report(template, profile), identity)
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/report_rows")
     catch_up(spark, writer, f"{folder}/checkpoints/report_rows", buckets)
     return spark.read.schema(rows.schema).parquet(f"{folder}/report_rows")
@@ -45,18 +48,10 @@ def follow_report_rows(
 
 def follow_current_facts(feed: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep the winning delivery of each fact, withdrawn or not, and count its ``versions``."""
-    schema = f"{VERSION_SCHEMA}, versions bigint"
-    table = _declare(feed, f"{folder}/current_facts", schema, ["allrun"], buckets)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            versions = stored.unionByName(batch.withColumn("versions", F.lit(1)))
-            return winning_versions(versions, also=[F.sum("versions").alias("versions")])
-
-        table.update(batch, merged, batch_id)
-
-    first_arrivals = feed.drop("received_at").dropDuplicates(["delivery_id"])
-    _follow(first_arrivals, upsert, f"{folder}/checkpoints/current_facts", buckets)
+    first_arrivals = drop_replays(feed.drop("received_at"), ["delivery_id"])
+    winners = winning_versions(first_arrivals, also=[F.count("*").alias("versions")])
+    table = _declare(winners, f"{folder}/current_facts", RAW_LABELS, ["allrun"], buckets)
+    _follow(winners, table.upsert, f"{folder}/checkpoints/current_facts", buckets)
     return table.read().select(
         *RAW_LABELS, "delivery_id", "computed_at", "value", "withdrawn", "versions"
     )
@@ -68,26 +63,27 @@ def follow_rule_totals(
     """Keep the totals of the summed rules current while facts are corrected and withdrawn.
 
     A total is always summed afresh from its current members; subtracting a superseded value
-    would let errors build up and could not undo a NaN. Members and totals are bucketed alike,
-    so a batch redoes only the buckets of its scenarios.
+    would let errors build up and could not undo a NaN. A batch picks the members of the
+    totals that it touches out of its scenarios' buckets, and redoes just those totals.
     """
-    summed = rulebook.summed()
+    total_key = ["rule_name", *FACT_KEY]
     # Facts are told apart by their raw labels, which travel on beside the recoded ones.
     tagged = feed.drop("received_at").withColumn("fact", F.struct(*RAW_LABELS))
-    recoded = recode_facts(clean_facts(tagged), summed)
-    member_schema, total_schema = (
-        rows.schema.toNullable().toDDL() for rows in (recoded, total_recoded(recoded))
-    )
-    members = _declare(feed, f"{folder}/members", member_schema, SCENARIO_PARTS, buckets)
-    totals = _declare(feed, f"{folder}/totals", total_schema, SCENARIO_PARTS, members.bucket_count)
+    recoded = recode_facts(clean_facts(tagged), rulebook.summed())
+    member_key = without(recoded.columns, *VERSION_COLUMNS)
+    members = _declare(recoded, f"{folder}/members", member_key, SCENARIO_PARTS, buckets)
+    summed = total_recoded(recoded)
+    totals = _declare(summed, f"{folder}/totals", total_key, SCENARIO_PARTS, buckets)
 
     def retotal(batch: DataFrame, batch_id: int) -> None:
-        touched = members.buckets_of(batch)
-        versions = members.read(touched).unionByName(batch)
-        winners = winning_versions(versions, without(batch.columns, *VERSION_COLUMNS))
-        members.replace_buckets(touched, winners, batch_id)
-        current = members.read(touched).where(~F.col("withdrawn"))
-        totals.replace_buckets(touched, total_recoded(current), batch_id)
+        stored = assign_constants(members.read_matching(batch.select(*total_key)), is_new=False)
+        versions = stored.unionByName(assign_constants(batch, is_new=True))
+        was_delivered = F.max("is_new").alias("is_new")
+        winners = checkpoint(winning_versions(versions, member_key, also=[was_delivered]))
+        members.upsert(winners.where("is_new").drop("is_new"), batch_id)
+        current = total_recoded(winners.where(~F.col("withdrawn")))
+        redone = join_on(winners.select(*total_key).distinct(), current, total_key, "left")
+        totals.upsert(checkpoint(redone), batch_id, removes=F.isnull("source_rows"))
 
     _follow(recoded, retotal, f"{folder}/checkpoints/totals", buckets)
     return totals.read()
@@ -103,31 +99,25 @@ def follow_run_progress(feed: DataFrame, folder: str, buckets: int = DEFAULT_BUC
         "late": F.count_if(late),
         "last_received_at": F.max("received_at"),
     }
+    first_arrivals = drop_replays(timed.where(F.isnotnull("computed_at")), ["delivery_id"])
     hours = (
-        trim_labels(timed.where(F.isnotnull("computed_at")), columns=["allrun"])
-        .dropDuplicates(["delivery_id"])
+        trim_labels(first_arrivals, columns=["allrun"])
         .groupBy("allrun", F.window("computed_at", "1 hour"))
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
         .select("allrun", F.col("window.start").alias("hour_start"), *tallies)
     )
-    schema = hours.schema.toNullable().toDDL()
-    table = _declare(feed, f"{folder}/run_progress", schema, ["hour_start"], buckets)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            key = ["allrun", "hour_start"]
-            return join_on(stored, batch.select(*key), key, "left_anti").unionByName(batch)
-
-        table.update(batch, merged, batch_id)
-
-    _follow(hours, upsert, f"{folder}/checkpoints/run_progress", buckets)
+    key = ["allrun", "hour_start"]
+    table = _declare(hours, f"{folder}/run_progress", key, ["hour_start"], buckets)
+    _follow(hours, table.upsert, f"{folder}/checkpoints/run_progress", buckets)
     return table.read()
 
 
 def _declare(
-    feed: DataFrame, path: str, schema: str, bucket_by: Sequence[str], buckets: int
+    rows: DataFrame, path: str, key: Sequence[str], bucket_by: Sequence[str], buckets: int
 ) -> VersionedTable:
-    return VersionedTable.open_or_declare(feed.sparkSession, path, schema, bucket_by, buckets)
+    """The table at ``path``, for rows like those of the stream ``rows``."""
+    schema = rows.schema.toNullable().toDDL()
+    return VersionedTable.open_or_declare(rows.sparkSession, path, schema, bucket_by, buckets, key)
 
 
 def _follow(

@@ -2,12 +2,17 @@
 
 import math
 import threading
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from landtally.schema import DELIVERY_SCHEMA
 from landtally.session import session_settings
+from landtally.storage.sizes import source_bytes
+
+BATCH_BYTES = 8 << 30
 
 # No delivery is ever too late, so there is no watermark and state only grows. RocksDB keeps it
 # on disk, and checkpoints just the changes of each batch.
@@ -21,22 +26,44 @@ _STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream of deliveries."""
+def read_feed(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, as a stream of deliveries.
+
+    A batch takes as many files as fit into ``batch_bytes``, and at least one.
+    """
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay_feed(deliveries: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table of deliveries, unchanged, in about ``batches`` batches.
+def replay_feed(
+    deliveries: DataFrame, folder: str, batch_bytes: int = BATCH_BYTES, min_batches: int = 3
+) -> DataFrame:
+    """Stream a stored table of deliveries, unchanged, in batches of at most ``batch_bytes``.
 
-    This backfills a new consumer. The rows are laid out as files in the new ``folder``.
+    This backfills a new consumer. The rows are laid out as files in the new ``folder``, and even
+    a small table is cut into ``min_batches``.
     """
     spark = deliveries.sparkSession
-    rows_per_batch = math.ceil(deliveries.count() / batches)
-    deliveries.write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
-    landed = spark.read.schema(DELIVERY_SCHEMA).parquet(folder).inputFiles()
-    return read_feed(spark, folder, math.ceil(len(landed) / batches))
+    rows_per_file = math.ceil(deliveries.count() / min_batches)
+    deliveries.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    landed = source_bytes(spark.read.schema(DELIVERY_SCHEMA).parquet(folder))
+    return read_feed(spark, folder, min(batch_bytes, landed // min_batches + 1))
+
+
+def drop_replays(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Keep the first arrival of each row of a stream; rows equal in ``identity`` are copies.
+
+    A stream's ``dropDuplicates`` sends all copies to the task that holds their state, so each
+    task first collapses the copies among the rows that it has at hand.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(identity)).append_column("_row", [range(len(batch))])
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(collapse, rows.schema).dropDuplicates(list(identity))
 
 
 def catch_up(

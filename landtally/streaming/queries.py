@@ -13,8 +13,9 @@ from landtally.streaming.feed import replay_feed
 
 def stream_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert facts to template rows as they are delivered, for the rules without totals."""
-    feed, folder, _ = _backfill(spark, data_dir)
-    return consumers.follow_report_rows(feed, load_profile(spark, "standard", data_dir), folder)
+    feed, folder, buckets = _backfill(spark, data_dir)
+    profile = load_profile(spark, "standard", data_dir)
+    return consumers.follow_report_rows(feed, profile, folder, buckets)
 
 
 def stream_current_facts(spark: SparkSession, data_dir: str) -> DataFrame:

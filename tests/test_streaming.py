@@ -2,14 +2,16 @@
 
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from landtally import load_profile
 from landtally.schema import DELIVERY_SCHEMA
-from landtally.streaming import consumers
-from landtally.streaming.feed import catch_up, read_feed, replay_feed
+from landtally.storage import versioned
+from landtally.streaming import consumers, queries
+from landtally.streaming.feed import catch_up, drop_replays, read_feed, replay_feed
 from tests.support import NAN, arrow_table, assert_same_rows, crashing_commit, deliveries, delivery
 
 
@@ -21,18 +23,24 @@ def arrive(spark, tmp_path):
 
     def land(*rows):
         pq.write_table(arrow_table(rows, DELIVERY_SCHEMA), folder / f"{next(numbers)}.parquet")
-        return read_feed(spark, str(folder), files_per_batch=1)
+        return read_feed(spark, str(folder), batch_bytes=1)
 
     return land
 
 
-def test_a_replay_comes_in_several_batches(spark, tmp_path):
-    stored = deliveries(spark, [delivery(n, 8) for n in range(10)]).coalesce(1)
+def rows_written(table: Path) -> int:
+    return sum(pq.read_metadata(part).num_rows for part in table.glob("data/*/*/*.parquet"))
+
+
+@pytest.mark.parametrize("batch_bytes, expected", [(1 << 30, 3), (1, 6)])
+def test_a_replay_comes_in_batches_of_bounded_size(spark, tmp_path, batch_bytes, expected):
+    rows = deliveries(spark, [delivery(n, 8) for n in range(12)])
+    stored = rows.coalesce(1) if expected == 3 else rows.repartitionByRange(6, "delivery_id")
     batches = []
-    writer = replay_feed(stored, f"{tmp_path}/feed").writeStream
+    writer = replay_feed(stored, f"{tmp_path}/feed", batch_bytes).writeStream
     writer = writer.foreachBatch(lambda batch, _: batches.append(batch.collect()))
     catch_up(spark, writer, f"{tmp_path}/checkpoint", state_partitions=1)
-    assert len(batches) == 3
+    assert len(batches) == expected
     assert_same_rows([row for batch in batches for row in batch], stored)
 
 
@@ -95,3 +103,32 @@ def test_late_deliveries_count_in_their_own_hour(arrive, tmp_path):
             ("r1", datetime(2026, 3, 2, 23), 1, 0, 0, datetime(2026, 3, 2, 23, 30)),
         ],
     )
+
+
+def test_rows_written_follow_the_rows_delivered_for_one_run(spark, arrive, tmp_path):
+    for batch in range(20):
+        ids = range(50 * batch, 50 * batch + 50)
+        feed = arrive(*(delivery(n, 8, var_id="food", item_ag=f"i{n % 900}") for n in ids))
+    current = consumers.follow_current_facts(feed, str(tmp_path), buckets=2)
+    assert_same_rows(current.select("delivery_id"), [(n,) for n in range(100, 1000)])
+    totals = consumers.follow_rule_totals(feed, load_profile(spark).rulebook, str(tmp_path), 2)
+    assert_same_rows(totals.select("value"), [(1.0,)] * 900)
+    for table in ("current_facts", "members", "totals"):
+        assert rows_written(tmp_path / table) < 3 * 1000
+
+
+def test_state_partitions_follow_the_size_of_the_feed(spark, hostile_dir, tmp_path, monkeypatch):
+    size = Path(hostile_dir, "fact_deliveries.parquet").stat().st_size
+    monkeypatch.setattr(versioned, "_BUCKET_BYTES", size // 11 + 1)
+    monkeypatch.setattr(queries, "work_folder", lambda *_: str(tmp_path))
+    queries.stream_report_rows(spark, hostile_dir)
+    assert len(list(tmp_path.glob("checkpoints/report_rows/state/0/[0-9]*"))) == 11
+
+
+def test_replays_collapse_before_they_reach_the_task_with_their_state(arrive, tmp_path):
+    feed = arrive(*[delivery(1, 8)] * 30_000, *(delivery(n, 8) for n in range(2, 101)))
+    writer = drop_replays(feed, ["delivery_id"]).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numRowsUpdated == 100 and state.customMetrics["numDroppedDuplicateRows"] < 10
