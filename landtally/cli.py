@@ -14,7 +14,7 @@ from landtally.catalog import QUERIES
 from landtally.errors import LandtallyError
 from landtally.jobs import reports
 from landtally.jobs.loading import load_exports, loaded_facts
-from landtally.jobs.resumable import ScenarioExport
+from landtally.jobs.resumable import open_legacy_export
 from landtally.plans.profiles import CURRENT_PRESETS, Profile, load_profile
 from landtally.publishing.report_store import ReportStore
 from landtally.session import build_session
@@ -69,8 +69,8 @@ def legacy(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.progress is None:
         reports.run_legacy_report(spark, args.input, args.prefix, settings_dir=args.settings)
     else:
-        rows = reports.legacy_report(spark, args.input, args.settings)
-        ScenarioExport(rows, args.prefix, args.progress).run()
+        paths = args.input, args.prefix, args.progress
+        open_legacy_export(spark, *paths, settings_dir=args.settings).run()
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:

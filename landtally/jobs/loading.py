@@ -5,21 +5,33 @@ from pyspark.sql import functions as F
 
 from landtally.functions.labels import UNICODE_SPACE
 from landtally.operators.cleaning import clean_facts
-from landtally.schema import FACT_COLUMNS
+from landtally.schema import DIMENSIONS, FACT_COLUMNS
 from landtally.sinks.tables import write_table
 from landtally.sources.csv_exports import parse_lines
 from landtally.sources.layouts import bind_columns
 from landtally.sources.model_output import read_symbol, scanning
 
+# The entry of a stored column's metadata that lists the characters trimmed from it.
+_TRIMMED = "trimmed"
+
 
 def store_clean_facts(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Clean an export once, without its run column, into the table ``clean_facts``.
 
-    The table is itself a labelled export, so every report job accepts it.
+    The table is itself a labelled export, so every report job accepts it. Its labels are marked as
+    trimmed and its files ordered by variant, so a report of a few variants reads little else.
     """
     facts = clean_facts(bind_columns(read_symbol(spark, input_path)), UNICODE_SPACE)
+    ordered = facts.select(*FACT_COLUMNS).sortWithinPartitions("allscen3")
+    labels = [F.col(name).alias(name, metadata={_TRIMMED: UNICODE_SPACE}) for name in DIMENSIONS]
     with scanning():
-        return write_table(facts.select(*FACT_COLUMNS), output_dir, "clean_facts")
+        return write_table(ordered.select(*labels, "year", "value"), output_dir, "clean_facts")
+
+
+def is_stored_trimmed(raw: DataFrame, padding: str) -> bool:
+    """Whether facts were read from a table whose labels are known to be free of ``padding``."""
+    marks = (raw.schema[name].metadata.get(_TRIMMED, "") for name in DIMENSIONS)
+    return all(set(padding) <= set(mark) for mark in marks)
 
 
 def load_exports(lines: DataFrame, output_dir: str) -> DataFrame:

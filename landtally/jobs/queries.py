@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from landtally.functions.numbers import magnitude
 from landtally.jobs.loading import load_exports, loaded_facts, store_clean_facts
-from landtally.jobs.reports import (
-    export_report,
-    legacy_report,
-    run_all_presets,
-    run_legacy_report,
-    run_report,
-)
-from landtally.jobs.resumable import ScenarioExport
+from landtally.jobs.reports import export_report, run_all_presets, run_legacy_report, run_report
+from landtally.jobs.resumable import ScenarioExport, open_legacy_export
 from landtally.operators import ordering
 from landtally.operators.columns import assign_constants, union_by_name
 from landtally.plans.profiles import DEFAULT_MODEL, Profile, load_profile
@@ -114,10 +108,10 @@ def report_from_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_scenario_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a per-scenario export halfway, resume it, and size each finished scenario."""
     folder = work_folder(spark, "scenario-export")
-    report = legacy_report(spark, table_path(data_dir, "output_legacy"), data_dir)
+    paths = table_path(data_dir, "output_legacy"), f"{folder}/outputs/", f"{folder}/progress"
 
     def attempt() -> ScenarioExport:
-        return ScenarioExport(report, f"{folder}/outputs/", f"{folder}/progress", waves=2)
+        return open_legacy_export(spark, *paths, settings_dir=data_dir, waves=2)
 
     first = attempt()
     first.run(max_waves=len(first.unfinished_waves()) // 2)

@@ -3,7 +3,7 @@
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -11,16 +11,25 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.errors import SettingsError
+from landtally.jobs.loading import is_stored_trimmed
 from landtally.operators.columns import assign_constants
 from landtally.operators.filters import is_kept_scenario
 from landtally.operators.ordering import sort_evenly, with_position
-from landtally.operators.template import distinct_scenarios
 from landtally.plans.profiles import CURRENT_PRESETS, Profile, load_profile, load_profiles
-from landtally.plans.report import build_report, convert, filter_report, scenario_counts
+from landtally.plans.report import (
+    available_scenarios,
+    build_report,
+    convert,
+    filter_report,
+    is_reportable,
+    narrow_to_variants,
+    scenario_counts,
+)
 from landtally.sinks.report_csv import report_path, write_report
 from landtally.sinks.scenario_csv import write_by_scenario
-from landtally.sources.layouts import bind_columns, bind_legacy_columns
-from landtally.sources.model_output import read_symbol, scanning
+from landtally.sources.layouts import bind_legacy_columns
+from landtally.sources.model_output import read_raw_facts, scanning
+from landtally.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +57,11 @@ def run_report(
     ``preset`` is a preset's name or a profile of your own; ``scenarios`` replace its list.
     A rerun for the same date replaces the report.
     """
-    raw = bind_columns(read_symbol(spark, input_path))
+    raw = read_raw_facts(spark, input_path)
     profile = preset if isinstance(preset, Profile) else load_profile(spark, preset, settings_dir)
+    profile = _without_second_trim(profile.for_scenarios(scenarios), raw)
     with scanning():
-        return export_report(raw, profile.for_scenarios(scenarios), output_dir, job_date)
+        return export_report(raw, profile, output_dir, job_date)
 
 
 def run_all_presets(
@@ -63,8 +73,9 @@ def run_all_presets(
     job_date: date | None = None,
 ) -> dict[str, WrittenReport]:
     """Convert a labelled or anonymous export and write the report of each current preset."""
-    raw = bind_columns(read_symbol(spark, input_path))
-    profiles = load_profiles(spark, CURRENT_PRESETS, settings_dir)
+    raw = read_raw_facts(spark, input_path)
+    presets = load_profiles(spark, CURRENT_PRESETS, settings_dir)
+    profiles = {name: _without_second_trim(profile, raw) for name, profile in presets.items()}
     with scanning():
         return export_reports(raw, profiles, output_dir, job_date)
 
@@ -72,20 +83,25 @@ def run_all_presets(
 def run_legacy_report(
     spark: SparkSession, input_path: str, output_prefix: str, *, settings_dir: str | None = None
 ) -> DataFrame:
-    """Convert an eleven-column export, write one CSV output per scenario and return the rows."""
-    report = legacy_report(spark, input_path, settings_dir)
+    """Convert an eleven-column export, write one CSV output per scenario and return the rows.
+
+    A scenario that the filters leave empty gets only the header, in place of any earlier output.
+    """
+    report, scenarios = legacy_report(spark, input_path, settings_dir)
     with scanning():
-        write_by_scenario(report, output_prefix)
+        report = checkpoint(report)
+        write_by_scenario(report, output_prefix, scenarios)
     log.info("Wrote one output per scenario under %s", output_prefix)
     return report
 
 
 def legacy_report(
     spark: SparkSession, input_path: str, settings_dir: str | None = None
-) -> DataFrame:
-    """The rows of the legacy report of an eleven-column export."""
-    raw = bind_legacy_columns(read_symbol(spark, input_path))
-    return build_report(raw, load_profile(spark, "legacy", settings_dir))
+) -> tuple[DataFrame, DataFrame]:
+    """The legacy report of an eleven-column export, and its scenarios before any filter."""
+    raw = read_raw_facts(spark, input_path, bind_legacy_columns)
+    profile = load_profile(spark, "legacy", settings_dir)
+    return build_report(raw, profile), available_scenarios(raw, profile)
 
 
 def export_report(
@@ -118,18 +134,29 @@ def export_reports(
     return written
 
 
+def _without_second_trim(profile: Profile, raw: DataFrame) -> Profile:
+    """Spare a stored table of trimmed labels the trim, which keeps filters out of its scan."""
+    if not is_stored_trimmed(raw, profile.conversion.padding):
+        return profile
+    return replace(profile, conversion=replace(profile.conversion, padding=""))
+
+
 def _export_sorted(
     raw: DataFrame, family: Mapping[str, Profile], paths: Mapping[str, str]
 ) -> dict[str, WrittenReport]:
     """Write sorted reports that differ only in their names and filters.
 
-    Counting scenarios, finding the bounds of a sort and sorting each read the rows, so the facts
-    are converted once, for all reports, and checkpointed.
+    Finding the bounds of a sort and sorting each read the rows, so the rows that any of the reports
+    holds are converted once and checkpointed. Scenarios are counted before the year and drop
+    filters, from a scan of just the labels that rules and names need.
     """
-    wanted = reduce(or_, (is_kept_scenario(profile.keep_scenario) for profile in family.values()))
-    rows = with_position(convert(raw, next(iter(family.values()))).where(wanted).drop("model"))
+    profiles = list(family.values())
+    raw = narrow_to_variants(raw, profiles)
+    converted = convert(raw, profiles[0]).drop("model")
+    reported = (is_kept_scenario(p.keep_scenario) & is_reportable(converted, p) for p in profiles)
+    rows = with_position(converted.where(reduce(or_, reported)))
     written = {}
-    for tally in scenario_counts(distinct_scenarios(rows), family).collect():
+    for tally in scenario_counts(available_scenarios(raw, profiles[0]), family).collect():
         profile = family[tally.preset]
         ordered = sort_evenly(filter_report(rows, profile), ["scenario"])
         report = assign_constants(ordered, model=profile.model)

@@ -4,20 +4,27 @@ The report is first staged in the progress folder, with its scenarios hashed int
 are then exported one by one, and each is recorded only after all its outputs are in place. A
 restart reads the staged rows of the unrecorded waves and nothing else.
 
-    <progress>/staged/wave=<n>/      the rows to export
+    <progress>/export.json           the source and the prefix that the folder belongs to
+    <progress>/staged/wave=<n>/      the rows and the scenarios to export
     <progress>/finished/wave=<n>/    the names of the finished scenarios
 """
 
+import json
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landtally.errors import SettingsError
+from landtally.jobs.reports import legacy_report
+from landtally.operators.columns import assign_constants
 from landtally.operators.joins import join_on
 from landtally.operators.template import distinct_scenarios
 from landtally.schema import REPORT_SCHEMA
 from landtally.sinks.scenario_csv import read_by_scenario, write_by_scenario
+from landtally.sources.model_output import read_symbol, scanning
 from landtally.storage import files
+from landtally.storage.sizes import source_bytes
 
 log = logging.getLogger(__name__)
 
@@ -25,32 +32,60 @@ log = logging.getLogger(__name__)
 class ScenarioExport:
     """The export of one report. The same ``progress_dir`` resumes it; a new one starts afresh.
 
-    More ``waves`` lose less work to a stop, and each costs a few small jobs.
+    ``source`` says what the report is made from. A progress folder belongs to the source and the
+    prefix that it was first used with, and refuses any others.
     """
 
-    def __init__(self, report: DataFrame, output_prefix: str, progress_dir: str, waves: int = 16):
-        self._spark = report.sparkSession
-        self._report = report
+    def __init__(self, spark: SparkSession, source: str, output_prefix: str, progress_dir: str):
+        self._spark = spark
         self._prefix = output_prefix
-        self._waves = waves
         self._staged = f"{progress_dir}/staged"
         self._finished = f"{progress_dir}/finished"
 
+        record, wanted = f"{progress_dir}/export.json", {"source": source, "prefix": output_prefix}
+        if not files.exists(spark, record):
+            files.publish_text(spark, record, json.dumps(wanted))
+        owner = json.loads(files.read_text(spark, record))
+        if owner != wanted:
+            raise SettingsError(
+                f"{progress_dir} belongs to the export of {owner['source']} to {owner['prefix']}; "
+                f"use a new progress folder to export {source} to {output_prefix}"
+            )
+
+    def is_staged(self) -> bool:
+        """Whether the progress folder holds the report, so that its source is needed no more."""
+        return files.is_complete(self._spark, self._staged)
+
+    def stage(self, report: DataFrame, scenarios: DataFrame | None = None, waves: int = 16) -> None:
+        """Store the report, and any ``scenarios`` that get an output even without rows.
+
+        More ``waves`` lose less work to a stop, and each costs a few small jobs. Staging again
+        changes nothing.
+        """
+        if self.is_staged():
+            return
+        rows = assign_constants(report, is_row=True)
+        if scenarios is not None:
+            rows = rows.unionByName(scenarios, allowMissingColumns=True)
+        waved = rows.withColumn("wave", F.pmod(F.xxhash64("scenario"), waves))
+        waved.write.mode("overwrite").partitionBy("wave").parquet(self._staged)
+
     def run(self, max_waves: int | None = None) -> list[str]:
         """Export the unfinished waves, or only ``max_waves`` of them, and name those exported."""
         waves = self.unfinished_waves()[:max_waves]
+        reader = self._spark.read.schema(f"{REPORT_SCHEMA}, is_row boolean")
         for wave in waves:
-            rows = self._spark.read.schema(REPORT_SCHEMA).parquet(f"{self._staged}/{wave}")
-            write_by_scenario(rows, self._prefix)
-            distinct_scenarios(rows).write.mode("overwrite").parquet(f"{self._finished}/{wave}")
+            staged = reader.parquet(f"{self._staged}/{wave}")
+            scenarios = distinct_scenarios(staged)
+            write_by_scenario(staged.where("is_row"), self._prefix, scenarios)
+            scenarios.write.mode("overwrite").parquet(f"{self._finished}/{wave}")
             log.info("Finished %s", wave)
         return waves
 
     def unfinished_waves(self) -> list[str]:
-        """The waves that are still to be exported. Stages the report if that is not yet done."""
-        if not files.is_complete(self._spark, self._staged):
-            waved = self._report.withColumn("wave", F.pmod(F.xxhash64("scenario"), self._waves))
-            waved.write.mode("overwrite").partitionBy("wave").parquet(self._staged)
+        """The waves of the staged report that are still to be exported."""
+        if not self.is_staged():
+            raise SettingsError(f"No report is staged at {self._staged}")
         staged = [n for n in files.list_names(self._spark, self._staged) if n.startswith("wave=")]
         finished = self._finished_waves()
         return [wave for wave in staged if wave not in finished]
@@ -59,7 +94,7 @@ class ScenarioExport:
         """The scenarios on record as finished."""
         records = [f"{self._finished}/{wave}" for wave in self._finished_waves()]
         if not records:
-            return self._report.select("scenario").limit(0)
+            return self._spark.createDataFrame([], "scenario string").limit(0)
         return self._spark.read.schema("scenario string").parquet(*records)
 
     def finished_rows(self) -> DataFrame:
@@ -73,3 +108,25 @@ class ScenarioExport:
             for wave in files.list_names(self._spark, self._finished)
             if files.is_complete(self._spark, f"{self._finished}/{wave}")
         ]
+
+
+def open_legacy_export(
+    spark: SparkSession,
+    input_path: str,
+    output_prefix: str,
+    progress_dir: str,
+    *,
+    settings_dir: str | None = None,
+    waves: int = 16,
+) -> ScenarioExport:
+    """The resumable export of an eleven-column export's report, converted only the first time.
+
+    The input is recognised by its path and its size, and the settings by their folder.
+    """
+    size = source_bytes(read_symbol(spark, input_path))
+    source = f"{input_path} ({size} bytes, settings {settings_dir or 'built in'})"
+    export = ScenarioExport(spark, source, output_prefix, progress_dir)
+    if not export.is_staged():
+        with scanning():
+            export.stage(*legacy_report(spark, input_path, settings_dir), waves)
+    return export

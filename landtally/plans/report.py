@@ -4,12 +4,12 @@ The steps are written in that order, and Catalyst moves the filters ahead of the
 the totals. The finished plan scans the facts twice and shuffles only the members of totals.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landtally.functions.labels import is_listed
+from landtally.functions.labels import MISSING_LABEL, is_listed
 from landtally.operators.cleaning import clean_facts, clean_legacy_facts
 from landtally.operators.filters import count_codes, filter_scenarios, in_years, is_excluded
 from landtally.operators.joins import join_on, staged_lookup
@@ -60,9 +60,21 @@ def available_scenarios(raw: DataFrame, profile: Profile) -> DataFrame:
     return distinct_scenarios(to_template(matched, profile.model, profile.conversion.label_parts))
 
 
-def count_scenarios(raw: DataFrame, profile: Profile) -> int:
-    """How many scenarios pass the scenario filter, even if other filters then empty some."""
-    return filter_scenarios(available_scenarios(raw, profile), profile.keep_scenario).count()
+def narrow_to_variants(raw: DataFrame, profiles: Collection[Profile]) -> DataFrame:
+    """Drop facts that none of the profiles reports, by a test that Spark pushes into the scan.
+
+    That takes profiles that list their scenarios and name them by a label that needs no trimming.
+    With any others all facts stay, for the usual filter on the scenario name.
+    """
+    variants = set()
+    for profile in profiles:
+        conversion, listed = profile.conversion, profile.keep_scenario
+        is_plain = conversion.label_parts == ("allscen3",) and not conversion.padding
+        if not is_plain or isinstance(listed, DataFrame) or not listed:
+            return raw
+        variants.update(listed)
+    wanted = F.col("allscen3").isin(sorted(variants))
+    return raw.where(wanted | F.isnull("allscen3") if MISSING_LABEL in variants else wanted)
 
 
 def scenario_counts(available: DataFrame, profiles: Mapping[str, Profile]) -> DataFrame:

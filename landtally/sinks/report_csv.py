@@ -3,7 +3,7 @@
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.schema import REPORT_COLUMNS, REPORT_SCHEMA
@@ -20,32 +20,24 @@ def report_path(folder: str, name: str, suffix: str, job_date: date | None = Non
     return f"{folder.rstrip('/')}/{job_date or date.today():%Y%m%d}_{name}_{suffix}.csv"
 
 
-def with_template_header(report: DataFrame) -> DataFrame:
-    """The eight template columns under their capitalised names."""
-    return report.select(*(F.col(name).alias(name.capitalize()) for name in REPORT_COLUMNS))
-
-
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A replacing writer that keeps padding, quotes where needed and doubles inner quotes."""
-    return rows.write.mode("overwrite").options(
-        **_DIALECT,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_ROWS_PER_FILE,
-    )
-
-
 def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for what :func:`csv_writer` wrote, which stops at a damaged line."""
+    """A reader for written reports, which stops at a damaged line."""
     return spark.read.schema(REPORT_SCHEMA).options(**_DIALECT, multiLine=True, mode="FAILFAST")
 
 
 def write_report(report: DataFrame, path: str) -> None:
     """Write a report in its current order, replacing an earlier one at ``path``.
 
-    Null is an empty field and the empty string is ``""``. A report without rows has a header.
+    Padding is kept, text is quoted where needed and inner quotes are doubled. Null is an empty
+    field and the empty string is ``""``. A report without rows has a header.
     """
-    csv_writer(with_template_header(report)).csv(path)
+    rows = report.select(*(F.col(name).alias(name.capitalize()) for name in REPORT_COLUMNS))
+    rows.write.mode("overwrite").options(
+        **_DIALECT,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=_ROWS_PER_FILE,
+    ).csv(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

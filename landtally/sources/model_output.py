@@ -1,14 +1,18 @@
 """Reading model output whose layout is not known in advance."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landtally.errors import InputError
+from landtally.sinks.tables import write_table
+from landtally.sources.layouts import bind_columns
 from landtally.storage import files
+from landtally.storage.workspace import work_folder
 
 FACT_SYMBOL = "OUTPUT_AG"
 
@@ -16,7 +20,6 @@ _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     # A file with another header, or a record of another width, stops the job.
     "enforceSchema": False,
     "mode": "FAILFAST",
@@ -28,18 +31,31 @@ def read_symbol(spark: SparkSession, path: str, symbol: str = FACT_SYMBOL) -> Da
     """Read one symbol of the model's output, with the columns it was exported with.
 
     ``path`` is the symbol's own Parquet or CSV dataset, or a folder that holds one dataset per
-    symbol, such as ``output_ag.parquet``. CSV columns are read as text, one file per task, since
-    a label may hold a line break; ``csv_exports`` splits large files whose labels hold none.
+    symbol, such as ``output_ag.parquet``. CSV columns are read as text, and a large file by many
+    tasks. Only where a label holds a line break can a task not tell where a record starts; a quick
+    pass over the raw lines finds that out, and such a dataset is read one file per task.
     """
     with opening(symbol):
         dataset = _find_dataset(spark, path.rstrip("/"), symbol)
         if not files.any_match(spark, dataset):
             raise InputError(f"Failed to read {symbol}: there is nothing at {dataset}")
         if dataset.lower().endswith(_CSV_SUFFIXES):
-            return spark.read.options(**_CSV_OPTIONS).csv(dataset)
+            spans_lines = _has_quoted_line_break(spark, dataset)
+            return spark.read.options(**_CSV_OPTIONS, multiLine=spans_lines).csv(dataset)
         return spark.read.parquet(dataset)
 
 
+def read_raw_facts(
+    spark: SparkSession, path: str, bind: Callable[[DataFrame], DataFrame] = bind_columns
+) -> DataFrame:
+    """The raw facts of an export, cheap to scan repeatedly: CSV is parsed once, into Parquet."""
+    raw = bind(read_symbol(spark, path))
+    if not _find_dataset(spark, path.rstrip("/"), FACT_SYMBOL).lower().endswith(_CSV_SUFFIXES):
+        return raw
+    with scanning():
+        return write_table(raw, work_folder(spark, "parsed"), "raw_facts")
+
+
 @contextmanager
 def opening(symbol: str = FACT_SYMBOL) -> Iterator[None]:
     """Report any failure of Spark inside the block as unreadable input."""
@@ -71,6 +87,12 @@ def _find_dataset(spark: SparkSession, path: str, symbol: str) -> str:
     return next((candidate for candidate in candidates if files.exists(spark, candidate)), path)
 
 
+def _has_quoted_line_break(spark: SparkSession, dataset: str) -> bool:
+    """Whether some line leaves a quote open. Inner quotes are doubled, so parity tells."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(dataset).where(quotes % 2 == 1).isEmpty()
+
+
 def _cause(error: Exception) -> str:
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return text.partition("\n")[0]

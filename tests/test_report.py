@@ -4,11 +4,12 @@ from dataclasses import replace
 
 import pytest
 
+from landtally.jobs.reports import run_report
 from landtally.operators.columns import union_by_name
 from landtally.operators.rules import apply_rules
 from landtally.plans import extracts
 from landtally.plans.profiles import PRESETS, load_profiles
-from landtally.plans.report import build_report, count_scenarios
+from landtally.plans.report import build_report
 from landtally.schema import FACT_COLUMNS
 from landtally.sources.tables import read_facts, read_table
 from tests.support import NBSP, assert_same_rows, fact, raw_facts
@@ -174,10 +175,12 @@ def test_earlier_runs_fill_no_gaps_of_the_latest(spark, profiles):
     assert_same_rows(report.select("value"), [(3,), (4,)])
 
 
-def test_scenarios_are_counted_before_years_are_filtered(spark, profiles):
+def test_scenarios_are_counted_before_years_are_filtered(spark, tmp_path):
     facts = [fact(scenyear="1990"), fact("unknown", allscen3="HPALL"), fact(allscen3="other")]
-    assert count_scenarios(raw_facts(spark, facts), profiles["comprehensive"]) == 1
-    assert count_scenarios(raw_facts(spark, facts), profiles["baseline"]) == 2
+    source, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    raw_facts(spark, facts).write.parquet(source)
+    assert run_report(spark, source, out, preset="comprehensive").scenarios == 1
+    assert run_report(spark, source, out, preset="baseline").scenarios == 2
 
 
 def test_the_rule_join_equals_the_union_of_the_extracts(spark, profiles, hostile_dir):

@@ -1,6 +1,7 @@
 """What the report jobs leave on disk, read back without Spark."""
 
 import logging
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,13 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from landtally import InputError, LayoutError, SettingsError, load_profile, read_report
+from landtally.jobs import reports as report_jobs
 from landtally.jobs import resumable
+from landtally.jobs.loading import store_clean_facts
 from landtally.jobs.reports import export_reports, run_all_presets, run_legacy_report, run_report
-from landtally.jobs.resumable import ScenarioExport
+from landtally.jobs.resumable import ScenarioExport, open_legacy_export
+from landtally.operators.ordering import with_position
 from landtally.schema import RAW_COLUMNS
 from landtally.session import session_settings
 from landtally.sinks.report_csv import write_report
-from landtally.sinks.scenario_csv import read_by_scenario, write_by_scenario
+from landtally.sinks.scenario_csv import read_by_scenario, scenario_folder, write_by_scenario
+from landtally.sources.model_output import read_raw_facts, read_symbol
 from tests.support import (
     HEADER,
     INF,
@@ -24,6 +29,7 @@ from tests.support import (
     assert_same_rows,
     csv_records,
     fact,
+    final_plan,
     raw_facts,
     report_row,
     reports,
@@ -37,6 +43,10 @@ def stored(rows, path: Path) -> str:
     return str(path)
 
 
+def stored_legacy(spark, facts, path: Path) -> str:
+    return stored(raw_facts(spark, facts).select("allrun", F.lit("x"), *RAW_COLUMNS[1:]), path)
+
+
 def part_files(folder: Path) -> set[Path]:
     return set(folder.glob("*/part-*.csv"))
 
@@ -111,6 +121,41 @@ def test_csv_input_is_found_in_a_folder_of_symbols(spark, tmp_path):
     assert_same_rows(read_report(spark, written.path), [expected])
 
 
+def test_a_large_csv_file_is_parsed_once_by_several_tasks(spark, tmp_path):
+    variables = ["Prod", "food", "WAST"]
+    facts = [fact(variables[n % 3], value=n, item_ag=f'a "{n % 50}", b') for n in range(3000)]
+    raw = raw_facts(spark, facts)
+    raw.toPandas().to_csv(tmp_path / "in.csv", index=False)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40k"}):
+        assert read_symbol(spark, f"{tmp_path}/in.csv").rdd.getNumPartitions() > 3
+        assert "csv" not in final_plan(read_raw_facts(spark, f"{tmp_path}/in.csv"))
+        from_csv = run_report(spark, f"{tmp_path}/in.csv", f"{tmp_path}/a")
+    from_parquet = run_report(spark, stored(raw, tmp_path / "in"), f"{tmp_path}/b")
+    assert sorted(csv_records(from_csv.path)) == sorted(csv_records(from_parquet.path))
+
+
+def test_a_scenario_list_reaches_the_scan_of_stored_clean_facts(
+    spark, hostile_dir, tmp_path, monkeypatch
+):
+    def report(source, name):
+        out = f"{tmp_path}/{name}"
+        written = run_report(spark, source, out, preset="soc", settings_dir=hostile_dir)
+        return written.scenarios, read_report(spark, written.path)
+
+    def note_plan(rows):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            pushed.extend(re.findall(r"PushedFilters: \[.*In\(allscen3.*", final_plan(rows)))
+        return with_position(rows)
+
+    count, rows = report(hostile_dir, "raw")
+    store_clean_facts(spark, hostile_dir, str(tmp_path))
+    pushed = []
+    monkeypatch.setattr(report_jobs, "with_position", note_plan)
+    clean_count, clean_rows = report(f"{tmp_path}/clean_facts.parquet", "clean")
+    assert len(pushed) == 2 and clean_count == count
+    assert_same_rows(clean_rows, rows)
+
+
 def test_a_csv_record_of_the_wrong_width_stops_the_job(spark, tmp_path):
     (tmp_path / "in.csv").write_text(",".join(RAW_COLUMNS) + "\nr1,Prod,1000 t,EUR\n")
     with pytest.raises(InputError, match="^Failed to read OUTPUT_AG: "):
@@ -150,8 +195,8 @@ def test_a_round_trip_loses_nothing(spark, tmp_path):
 
 def test_the_legacy_job_writes_and_replaces_one_output_per_scenario(spark, tmp_path):
     def run(name, facts):
-        export = raw_facts(spark, facts).select("allrun", F.lit("x"), *RAW_COLUMNS[1:])
-        run_legacy_report(spark, stored(export, tmp_path / name), f"{tmp_path}/out/v1.0_")
+        source = stored_legacy(spark, facts, tmp_path / name)
+        run_legacy_report(spark, source, f"{tmp_path}/out/v1.0_")
         folders = (tmp_path / "out").glob("v1.0_*")
         return {unquote(folder.name): csv_records(folder) for folder in folders}
 
@@ -170,33 +215,59 @@ def test_the_legacy_job_writes_and_replaces_one_output_per_scenario(spark, tmp_p
     assert (tmp_path / "out" / "notes.txt").exists()
 
 
+def test_a_legacy_rerun_leaves_an_emptied_scenario_only_its_header(spark, tmp_path):
+    def run(name, region):
+        facts = [fact(), fact(allrun="r2", value=5.0, anyregion=region), fact("?", allrun="r3")]
+        return run_legacy_report(spark, stored_legacy(spark, facts, tmp_path / name), prefix)
+
+    prefix = f"{tmp_path}/out/"
+    run("a", "EUR")
+    assert_same_rows(run("b", "ROW"), [report_row(scenario="r1-SSP2-REF-BSALL")])
+    emptied = Path(scenario_folder(spark, prefix, "r2-SSP2-REF-BSALL"))
+    assert [part.read_text() for part in emptied.glob("part-*")] == [f"{HEADER}\n"]
+    assert len(list((tmp_path / "out").glob("label=*"))) == 2
+
+
+def test_legacy_files_tell_null_from_the_empty_label_and_from_na(spark, tmp_path):
+    rows = [("M", 's "1"', None, "", "NA", None, " a,\nb", None)]
+    rows += [("M", 's "1"', "r", "i", "v", 7, "u", 0.5)]
+    write_by_scenario(reports(spark, rows), f"{tmp_path}/")
+    header, _, records = next(iter(part_files(tmp_path))).read_text().partition("\n")
+    odd = '"M","s ""1""",NA,"","NA",NA," a,\nb",NA\n'
+    plain = '"M","s ""1""","r","i","v",7,"u",0.5\n'
+    assert header == HEADER and records in (odd + plain, plain + odd)
+
+
 def test_any_label_gets_a_folder_of_its_own(spark, tmp_path):
     labels = ["x" * 300 + "a", "x" * 300 + "b", "/" * 60, "/" * 61, "😀" * 70, "../up", "*", "{a,b}"]
     rows = [report_row(scenario=label) for label in labels]
     write_by_scenario(reports(spark, rows), f"{tmp_path}/out/")
     assert len(list((tmp_path / "out").glob("label=*"))) == len(labels)
     assert_same_rows(read_by_scenario(spark, f"{tmp_path}/out/"), rows)
+    for row in rows:
+        assert_same_rows(read_by_scenario(spark, f"{tmp_path}/out/", row["scenario"]), [row])
 
 
 def test_a_crashed_export_resumes_with_the_unfinished_scenarios(spark, tmp_path, monkeypatch):
     rows = [report_row(float(n), scenario=f"s{n % 12}") for n in range(48)]
     out, written = tmp_path / "out", []
 
-    def export(report):
-        return ScenarioExport(report, f"{out}/", f"{tmp_path}/progress", waves=3)
+    def export():
+        return ScenarioExport(spark, "the test's rows", f"{out}/", f"{tmp_path}/progress")
 
-    def crash_in_second_wave(wave, prefix):
+    def crash_in_second_wave(wave, prefix, scenarios):
         written.append(part_files(out))
-        write_by_scenario(wave.limit(1) if len(written) == 2 else wave, prefix)
+        write_by_scenario(wave.limit(1) if len(written) == 2 else wave, prefix, scenarios)
         if len(written) == 2:
             raise OSError("made-up crash")
 
+    export().stage(reports(spark, rows), waves=3)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(resumable, "write_by_scenario", crash_in_second_wave)
-        export(reports(spark, rows)).run()
+        export().run()
 
     # The restart works from the staged rows, so it does not need the input again.
-    restart = export(reports(spark, []))
+    restart = export()
     finished = {row.scenario for row in restart.finished_scenarios().collect()}
     assert {f"label={name}" for name in finished} == {part.parent.name for part in written[1]}
     assert_same_rows(restart.finished_rows(), [row for row in rows if row["scenario"] in finished])
@@ -205,3 +276,15 @@ def test_a_crashed_export_resumes_with_the_unfinished_scenarios(spark, tmp_path,
     assert written[1] < part_files(out)
     assert_same_rows(restart.finished_rows(), rows)
     assert restart.run() == []
+
+
+def test_a_progress_folder_refuses_another_input_or_prefix(spark, tmp_path):
+    first = stored_legacy(spark, [fact(anyregion="ROW")], tmp_path / "a")
+    second = stored_legacy(spark, [fact()], tmp_path / "b")
+    prefix, progress = f"{tmp_path}/out/", f"{tmp_path}/progress"
+    open_legacy_export(spark, first, prefix, progress).run()
+    for source, target in [(second, prefix), (first, f"{prefix}v2_")]:
+        with pytest.raises(SettingsError, match="use a new progress folder"):
+            open_legacy_export(spark, source, target, progress)
+    assert open_legacy_export(spark, first, prefix, progress).run() == []
+    assert [part.read_text() for part in part_files(tmp_path / "out")] == [f"{HEADER}\n"]
