@@ -1,6 +1,6 @@
-"""Emissions over time: how much adds up, and what makes them change.
+"""Emissions: how much adds up, what makes them change, and for whose consumption they arise.
 
-Repeats are averaged before any window is formed, so a window holds one row per year.
+Repeats are averaged before any window is formed, so a window holds one row per year or region.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from landtally.analysis.series import BASE_YEAR
 from landtally.functions.labels import is_indicator
-from landtally.operators.means import average_repeats, headline_table
+from landtally.operators.means import average_repeats, headline_table, indicators_side_by_side
 from landtally.schema import RUN_FACT_KEY, SCENARIO_PARTS, without
-from landtally.vocabulary import HEADLINE_INDICATORS
+from landtally.vocabulary import HEADLINE_INDICATORS, WORLD
+
+_FLOWS = {"made": ("Prod", "1000 t"), "bought": ("IMPO", "1000 t"), "sold": ("EXPO", "1000 t")}
 
 
 def cumulative_emissions(facts: DataFrame, first_year: int = BASE_YEAR) -> DataFrame:
@@ -60,3 +62,31 @@ def emission_decomposition(facts: DataFrame, base_year: int = BASE_YEAR) -> Data
             (log_mean * (emitted - income)).alias("from_intensity"),
         )
     )
+
+
+def consumption_emissions(facts: DataFrame) -> DataFrame:
+    """Move each commodity's emissions from the regions that produce it to those that consume it.
+
+    A region's exports take their share of its emissions, at most all, to one world market, and
+    importers draw from that pool by their share of all imports. A market without imports moves
+    nothing, so every market keeps its total. Flows that are not positive count as absent.
+    """
+    keys = without(RUN_FACT_KEY, "var_id", "var_unit")
+    market = Window.partitionBy(*without(keys, "anyregion"))
+    indicators = {"emitted": HEADLINE_INDICATORS["emissions"], **_FLOWS}
+    zero, produced, exported = F.lit(0.0), F.col("produced"), F.col("exported")
+    export_share = F.least(F.coalesce(F.col("sold") / F.col("made"), zero), F.lit(1.0))
+    import_share = F.coalesce(F.col("bought") / F.col("traded"), zero)
+    return (
+        indicators_side_by_side(facts.where(F.col("anyregion") != WORLD), keys, indicators)
+        .withColumns({flow: F.when(F.col(flow) > 0, F.col(flow)) for flow in _FLOWS})
+        .dropna("all", subset=list(indicators))
+        .withColumn("emitters", F.count("emitted").over(market))
+        .withColumn("traded", F.sum("bought").over(market))
+        .where(F.col("emitters") > 0)
+        .withColumn("produced", F.coalesce("emitted", zero))
+        .withColumn("exported", F.nvl2("traded", produced * export_share, zero))
+        .withColumn("imported", F.sum(exported).over(market) * import_share)
+        .withColumn("consumed", produced - exported + F.col("imported"))
+        .select(*keys, "produced", "exported", "imported", "consumed")
+    )

@@ -18,21 +18,16 @@ def model_comparison(reports: DataFrame) -> DataFrame:
     After averaging, the window of a result holds one row per model.
     """
     result = Window.partitionBy(*_SHARED_SERIES, "year")
-    values = F.col("values")
-    middle = (F.size(values) - 1) / 2
-    median = values[F.floor(middle)] / 2 + values[F.ceil(middle)] / 2
     return (
         reported_points(reports.where(F.isnotnull("model")))
-        .withColumn("values", F.collect_list("value").over(result))
-        .where(F.size(values) > 1)
-        .withColumn("values", F.sort_array(values))
         .select(
             *SERIES_KEY,
             "year",
             "value",
-            F.size(values).cast("long").alias("models"),
-            median.alias("median_value"),
+            F.count("*").over(result).alias("models"),
+            F.percentile("value", 0.5).over(result).alias("median_value"),
         )
+        .where(F.col("models") > 1)
         .withColumn("ratio", F.try_divide("value", "median_value"))
     )
 

@@ -1,17 +1,22 @@
 """The analyses, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landtally.analysis import (
     comparisons,
     emissions,
     groupings,
+    infilling,
     intercomparison,
     land,
     series,
     sketches,
+    uncertainty,
 )
+from landtally.sinks.tables import write_table
 from landtally.sources.tables import read_facts, read_table
+from landtally.storage.workspace import work_folder
 
 
 def scenario_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +44,18 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return intercomparison.model_agreement(_published(spark, data_dir))
 
 
+def uncertainty_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each published result's spread is due to the model and to the scenario."""
+    return uncertainty.uncertainty_sources(_published(spark, data_dir))
+
+
+def infill_omitted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the submissions completed from their nearest models, and return what was borrowed."""
+    completed = infilling.complete_reports(_published(spark, data_dir))
+    stored = write_table(completed, work_folder(spark, "infilling"), "completed_reports")
+    return stored.where(F.isnotnull("donor"))
+
+
 def harmonise_to_base_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published series scaled to the models' median in 2020, with the correction fading out."""
     return intercomparison.harmonise_to_base_year(_published(spark, data_dir))
@@ -69,6 +86,11 @@ def emission_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return emissions.emission_decomposition(read_facts(spark, data_dir))
 
 
+def consumption_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each commodity's emissions, moved along trade to the regions that consume it."""
+    return emissions.consumption_emissions(read_facts(spark, data_dir))
+
+
 def land_use_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published land class as a share of all classes, beside its share at the start."""
     return land.land_use_shares(_published(spark, data_dir))

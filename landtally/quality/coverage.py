@@ -7,11 +7,14 @@ and those three codes first, and only the counts meet the rules.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landtally.errors import SettingsError
 from landtally.operators.filters import in_years, is_excluded
 from landtally.operators.rules import Rulebook, pair_with_rules, rule_matches
 from landtally.plans.profiles import Profile
+from landtally.storage.sizes import estimated_bytes
 
 _KIND = ("allrun", "var_id", "var_unit", "item_ag")
+_LISTED_RULES_BYTES = 2 << 20
 
 
 def unmatched_facts(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
@@ -77,6 +80,8 @@ def rule_coverage(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
     Each run gathers at most one tally per rule and then walks the list of rules, which gives
     the rules without facts their zeros.
     """
+    if estimated_bytes(rulebook.rules) > _LISTED_RULES_BYTES:
+        raise SettingsError("There are too many rules to list all of them for every run")
     kinds = facts.groupBy(*_KIND).agg(
         F.count("*").alias("facts"), F.count_if(F.isnull("value")).alias("null_values")
     )

@@ -12,6 +12,7 @@ from landtally.quality import (
     balances,
     coverage,
     differences,
+    history,
     identities,
     labels,
     repeats,
@@ -109,6 +110,15 @@ def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validate_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every published variable against observed history, and set the misses aside."""
+    return history.validate_against_history(
+        read_table(spark, data_dir, "published_reports"),
+        read_table(spark, data_dir, "observed_history"),
+        work_folder(spark, "validation"),
+    )
+
+
 def legacy_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the legacy and the standard conversion of one export differ in their row counts."""
     raw = bind_legacy_columns(read_table(spark, data_dir, "output_legacy"))

@@ -12,6 +12,10 @@ SCHEMAS = {
     "export_lines": "file_id bigint, line_no bigint, line_text string",
     "fact_deliveries": DELIVERY_SCHEMA,
     "published_reports": REPORT_SCHEMA,
+    "observed_history": (
+        "source string, variable string, unit string, region string, item string, year int, "
+        "value double"
+    ),
     "report_rules": (
         "rule_id bigint, rule_name string, src_var string, src_item string, any_unit boolean, "
         "unit_map string, dst_var string, dst_item string, divisor double, summed boolean, "

@@ -61,7 +61,7 @@ PLACEHOLDERS = ",".join(f"uni_{position}" for position in range(1, 10))
 
 
 def write_hostile_data(spark: SparkSession, folder: str, seed: int = 7) -> None:
-    """Write all eleven tables into ``folder``."""
+    """Write all twelve tables into ``folder``."""
     random = Random(seed)
     facts = _facts(random)
     copied = [row for row in facts if row[0] == "r03"]
@@ -72,6 +72,7 @@ def write_hostile_data(spark: SparkSession, folder: str, seed: int = 7) -> None:
         "export_lines": _export_lines(random, facts),
         "fact_deliveries": _deliveries(random, facts),
         "published_reports": _published(random),
+        "observed_history": _history(random),
         **_settings(spark),
     }
     for name, rows in tables.items():
@@ -126,6 +127,14 @@ def _published(random: Random) -> list[tuple]:
     return rows + random.sample(rows, 50) + [(None,) * 8] * 2
 
 
+def _history(random: Random) -> list[tuple]:
+    rows = []
+    for source, _, region, item, variable, year, unit, value in _published(random)[::5]:
+        nearby = year + random.randint(-3, 3) if year in range(1990, 2030) else year
+        rows.append((source, variable, unit, region, item, nearby, value))
+    return rows
+
+
 def _deliveries(random: Random, facts: list[tuple]) -> list[tuple]:
     # The day on which clocks go forward in much of North America.
     start = datetime(2026, 3, 8)
