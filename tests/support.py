@@ -121,10 +121,12 @@ def crashing_commit(number: int, committed: bool = False) -> Iterator[None]:
         yield
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def run_sql(
+    sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
