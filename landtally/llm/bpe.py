@@ -27,6 +27,8 @@ from landtally.llm.workers import batch_function
 # The pattern that cuts a text into the pieces that byte-level rank files encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same pattern, taking white space in strides, as a million single steps overflow its matcher.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256})*\s+(?!\S)")
 _GUARD_TOKENS = 4
 
 
@@ -91,7 +93,7 @@ class TreeTokenizer:
     @cached_property
     def _leaves(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "leaves", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            "leaves", pat_str=_STRIDING_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
 

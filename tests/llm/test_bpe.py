@@ -43,6 +43,18 @@ def test_a_window_grows_as_far_as_a_change_runs(tokenizer, plain_tiktoken, unit)
     assert tokenizer.encode(text) == plain_tiktoken(text)
 
 
+@pytest.mark.parametrize("length", [255, 256, 257, 258, 512, 513])
+def test_long_white_space_is_split_like_short(tokenizer, plain_tiktoken, length):
+    run = "\n" * length
+    for text in (f"x{run}", f"x{run}y", f"{run} y"):
+        assert tokenizer.encode(text) == plain_tiktoken(text)
+
+
+def test_millions_of_line_breaks_in_a_row(tokenizer, plain_tiktoken):
+    expected = plain_tiktoken("x") + plain_tiktoken("\n\n") * 1_100_000 + plain_tiktoken("\ny")
+    assert tokenizer.encode("x" + "\n" * 2_200_001 + "y") == expected
+
+
 def test_odd_rows_round_trip_without_a_shuffle(spark, tokenizer, plain_tiktoken):
     rows = with_clashing_columns(documents(spark, ODD_ROWS))
     decoded = decode_documents(encode_documents(rows, tokenizer), tokenizer)
