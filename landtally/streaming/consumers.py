@@ -123,11 +123,16 @@ def _declare(
 def _follow(
     changes: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, buckets: int
 ) -> None:
-    """Hand each batch to ``apply``, cached so that reading it twice updates state only once."""
+    """Hand each batch to ``apply``, computed and cached.
+
+    Computing a batch updates the stream's state, which must happen exactly once: also if ``apply``
+    reads the batch twice, or skips it as a repeat.
+    """
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            batch.count()
             apply(batch, batch_id)
         finally:
             batch.unpersist()
