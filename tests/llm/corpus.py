@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable
 from random import Random
 
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,10 @@ CLASHING_NAMES = (
     "fingerprint first row root rate posteriors shard block start part"
 ).split()
 
+# Texts full of what a byte-level split pattern treats specially.
+_FRAGMENTS = [*"'sltrevda 1.=\n\t\r\x1c\xa0　é雑😀", "'ll", "the", "ing", "a" * 9, " " * 6]
+TRICKY_TEXTS = st.lists(st.sampled_from(_FRAGMENTS), max_size=80).map("".join) | st.text()
+
 
 def doc(doc_id: int | None, text: str | None, source="a", lang="en") -> tuple:
     """A row of the document table."""

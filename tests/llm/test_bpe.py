@@ -1,15 +1,11 @@
 import pytest
 from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from landtally.llm.bpe import TreeTokenizer, decode_documents, encode_documents
 from landtally.llm.queries import byte_bpe_tokenizer, tokenizer_file
-from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, TRICKY_TEXTS, documents, with_clashing_columns
 from tests.support import assert_same_rows, final_plan
 
-FRAGMENTS = [*"'sltrevda 1.=\n\t\r\x1c\xa0　é雑😀", "'ll", "the", "ing", "aaaaaaaaa", "      "]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join) | st.text(max_size=60)
-
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -22,7 +18,7 @@ def tiny_leaves():
 
 
 @settings(max_examples=500, deadline=None)
-@given(text=TEXTS)
+@given(text=TRICKY_TEXTS)
 def test_a_join_at_any_seam_equals_encoding_the_whole(tokenizer, plain_tiktoken, text):
     whole = plain_tiktoken(text)
     for seam in range(len(text) + 1):
@@ -30,7 +26,7 @@ def test_a_join_at_any_seam_equals_encoding_the_whole(tokenizer, plain_tiktoken,
 
 
 @settings(max_examples=200, deadline=None)
-@given(text=TEXTS)
+@given(text=TRICKY_TEXTS)
 def test_the_deepest_tree_round_trips(tiny_leaves, plain_tiktoken, text):
     ids = tiny_leaves.encode(text)
     assert ids == plain_tiktoken(text)

@@ -36,8 +36,8 @@ def packed(ids):
 def test_query_matches_sql(spark, data_dir, name):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
-        expected, found = connection.sql(plain_sql.statement(name)), getattr(queries, name)
-        result = found(spark, data_dir)
+        expected = connection.sql(plain_sql.statement(name))
+        result = getattr(queries, name)(spark, data_dir)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
 
