@@ -34,13 +34,15 @@ def split_words(texts: pa.Array) -> Words:
 
 def offsets_of(sizes: npt.ArrayLike) -> np.ndarray:
     """Where consecutive segments of the given sizes start, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    return np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray, step: int = 1) -> np.ndarray:
     """For each start, its ``size`` numbers ``start, start + step, ...``, all in one array."""
     offsets = offsets_of(sizes) * step
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(0, offsets[-1], step)
+    numbers = np.repeat(starts - offsets[:-1], sizes)
+    numbers += np.arange(0, offsets[-1], step)
+    return numbers
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
@@ -56,12 +58,17 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     blocks = np.maximum((np.diff(offsets) + 7) >> 3, 1)
     starts = ranges(offsets[:-1], blocks, step=8)
     remaining = np.repeat(offsets[1:], blocks) - starts
-    at_every_byte = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
-    contents = at_every_byte[starts] & _LOW_BYTES[np.minimum(remaining, 8)]
-    hashes = scramble(contents + remaining.astype(np.uint64) * GOLDEN_GAMMA)
+    contents = load_bytes(data, starts, remaining)
+    hashes = scramble(contents + remaining.view(np.uint64) * GOLDEN_GAMMA)
     return np.add.reduceat(hashes, offsets_of(blocks)[:-1])
 
 
+def load_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each span of ``data`` as a number, filled up with zeros."""
+    at_every_byte = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    return at_every_byte[starts] & _LOW_BYTES.take(sizes, mode="clip")
+
+
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, and the offsets of its values in them."""
     wide = strings.cast(pa.large_binary())

@@ -8,12 +8,12 @@ occurrence of a more frequent one.
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from landtally.llm.arrays import offsets_of, ranges
+from landtally.llm.arrays import GOLDEN_GAMMA, offsets_of, ranges
 
 # Passes end once one shortens the sequence by less than this share.
 _MIN_GAIN = 0.02
+_SLOT_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -79,21 +79,37 @@ def _choose_pairs(
     sequence: np.ndarray, symbols: int, min_uses: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where one pass replaces pairs, the number of the new rule for each place, and those rules."""
-    codes = sequence[:-1].astype(np.uint64) * symbols + sequence[1:]
-    encoded = pa.array(codes).dictionary_encode()
-    pairs, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-    counts = np.bincount(pairs)
-
+    code_type = np.uint32 if symbols <= 1 << 16 else np.uint64
+    codes = np.multiply(sequence[:-1], symbols, dtype=code_type) + sequence[1:]
+    distinct, counts = np.unique(codes, return_counts=True)
     frequent = np.flatnonzero(counts >= min_uses)
-    ranks = np.zeros(len(distinct), np.int32)
-    ranks[frequent[np.argsort(counts[frequent], kind="stable")]] = np.arange(len(frequent)) + 1
+    # Rank 0 is that of all rare pairs, and the most frequent pair has the highest.
+    by_rank = np.pad(distinct[frequent[np.argsort(counts[frequent], kind="stable")]], (1, 0))
+    ranks = _look_up(codes, by_rank)
+
+    padded = np.pad(ranks, 1)
+    rivals = np.maximum(padded[:-2], padded[2:])
+    wins = ranks > rivals
     # In a run of one symbol all pairs have the same rank, and those at even places win.
-    priority = np.pad(2 * ranks[pairs], 1)
-    priority[1:-1:2] += 1
-    own = priority[1:-1]
-    places = np.flatnonzero((own > 1) & (own > priority[:-2]) & (own > priority[2:]))
-
-    is_rule = np.bincount(pairs[places], minlength=len(distinct)) >= min_uses
-    places = places[is_rule[pairs[places]]]
-    rules = np.column_stack(np.divmod(distinct[is_rule], symbols)).astype(np.uint32)
-    return places, (np.cumsum(is_rule) - 1)[pairs[places]], rules
+    wins[::2] |= (ranks[::2] == rivals[::2]) & (ranks[::2] > 0)
+    places = np.flatnonzero(wins)
+    winners = ranks.take(places).astype(np.intp)
+
+    is_rule = np.bincount(winners, minlength=len(by_rank)) >= min_uses
+    replaced = is_rule.take(winners)
+    rules = np.column_stack(np.divmod(by_rank[is_rule], symbols)).astype(np.uint32)
+    return places[replaced], (np.cumsum(is_rule) - 1).take(winners[replaced]), rules
+
+
+def _look_up(codes: np.ndarray, by_rank: np.ndarray) -> np.ndarray:
+    """The rank of each code. A pair that loses its hash slot to a more frequent one gets 0."""
+    bits = 8 * codes.itemsize
+    multiplier = int(GOLDEN_GAMMA) >> (64 - bits)
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return values * multiplier >> (bits - _SLOT_BITS)
+
+    table = np.zeros(1 << _SLOT_BITS, np.min_scalar_type(len(by_rank)))
+    np.maximum.at(table, slots(by_rank), np.arange(len(by_rank), dtype=table.dtype))
+    ranks = table.take(slots(codes))
+    return ranks * (by_rank.take(ranks) == codes)
