@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtally.llm import training
@@ -21,11 +21,11 @@ from landtally.llm.documents import whole_text
 from landtally.llm.training import SampleLimit
 from landtally.llm.workers import batch_function, prepare_workers
 
-NGRAM_SIZES = range(3, 6)
+NGRAM_SIZES = range(4, 7)
 
 # An n-gram has half its full strength at one occurrence, plus one per this many characters.
 _SATURATION_CHARACTERS = 500
-_BUCKET_BITS = 20
+_BUCKET_BITS = 22
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
@@ -57,8 +57,9 @@ class ToxicityModel:
 
     @cached_property
     def _feature_of_bucket(self) -> np.ndarray:
-        features = np.full(1 << _BUCKET_BITS, len(self.buckets), np.int32)
-        features[self.buckets] = np.arange(len(self.buckets))
+        unused = len(self.buckets)
+        features = np.full(1 << _BUCKET_BITS, unused, np.min_scalar_type(unused))
+        features[self.buckets] = np.arange(unused)
         return features
 
 
@@ -68,13 +69,14 @@ def train_toxicity_model(
     label: str = "toxic",
     limit: SampleLimit = SampleLimit(),
     max_features: int = 2048,
-    penalty: float = 0.25,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Fit the model to a sample, within ``limit``, of the documents that ``labels`` marks 0 or 1.
 
     The features are the hashed n-grams whose presence depends significantly on the label, at most
     the ``max_features`` clearest. ``penalty`` is the precision of the weights' Gaussian prior.
-    Without any labelled document, the model scores every text 0.5.
+    Both classes weigh the same in the loss, so that the rarity of toxic texts does not push them
+    below a score of 0.5. Without any labelled document, the model scores every text 0.5.
     """
     sample = training.labelled_sample(documents, labels, training.binary_label(label), limit)
     buckets, ratios = _telling_ngrams(sample, max_features)
@@ -83,11 +85,13 @@ def train_toxicity_model(
     to_features = batch_function(documents.sparkSession, model.packed_features, "binary")
     packed, targets = training.collect_examples(sample, to_features("text"))
     examples = unpack(packed, np.float16)[0].reshape(len(targets), len(buckets))
+    emphasis = len(targets) / (2 * np.bincount(targets)[targets])
 
     def gradient(parameters: np.ndarray, batch: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
         features = examples[batch].astype(np.float64)
-        errors = (training.sigmoid(features @ weights + bias) - targets[batch]) / len(batch)
+        errors = training.sigmoid(features @ weights + bias) - targets[batch]
+        errors *= emphasis[batch] / len(batch)
         return np.append(errors @ features + penalty / len(targets) * weights, errors.sum())
 
     step_sizes = np.append(np.full(len(buckets), 0.04), 0.1)
@@ -131,29 +135,34 @@ def _telling_ngrams(sample: DataFrame, max_features: int) -> tuple[np.ndarray, n
     """The buckets that depend most clearly on the label, and their log-count ratios."""
     prepare_workers(sample.sparkSession)
     by_label = dict(sample.groupBy("label").count().collect())
-    texts = np.array([[by_label.get(0, 0)], [by_label.get(1, 0)]])
-    if not texts.all():
+    if len(by_label) < 2:
         return np.empty(0, np.int64), np.empty(0)
-    counts = (
+    n_clean, n_toxic = by_label[0], by_label[1]
+    share = n_toxic / (n_clean + n_toxic)
+
+    clean, toxic = F.sum("clean"), F.sum("toxic")
+    having = _g_statistic(clean, toxic, share)
+    lacking = _g_statistic(n_clean - clean, n_toxic - toxic, share)
+    # The pseudo-count is shared out like the texts, so that no evidence means a ratio of zero.
+    ratio = F.log((toxic + 2 * share) / n_toxic) - F.log((clean + 2 * (1 - share)) / n_clean)
+    chosen = (
         sample.select("label", "text")
         .mapInArrow(_count_texts_by_bucket, "bucket long, clean int, toxic int")
         .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .agg((having + lacking).alias("evidence"), ratio.alias("ratio"))
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "bucket")
+        .limit(max_features)
         .toArrow()
-        .sort_by("bucket")
     )
-    having = np.stack([counts["clean"].to_numpy(), counts["toxic"].to_numpy()])
-    shares = texts / texts.sum()
-    evidence = _g_statistic(having, shares) + _g_statistic(texts - having, shares)
-    clearest = np.argsort(-evidence, kind="stable")[:max_features]
-    chosen = clearest[evidence[clearest] >= _MIN_EVIDENCE]
-    # The pseudo-count is shared out like the texts, so that no evidence means a ratio of zero.
-    clean, toxic = (having[:, chosen] + 2 * shares) / texts
-    return counts["bucket"].to_numpy()[chosen], np.log(toxic / clean)
+    return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
+
+
+def _g_statistic(clean: Column, toxic: Column, toxic_share: float) -> Column:
+    """How far two counts of texts are from being split by ``toxic_share``."""
 
+    def term(observed: Column, share: float) -> Column:
+        expected = (clean + toxic) * share
+        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
-def _g_statistic(observed: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """How far each column's counts are from being spread over the rows by ``shares``."""
-    expected = observed.sum(axis=0) * shares
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    return 2 * (observed * np.log(ratios)).sum(axis=0)
+    return 2 * (term(clean, 1 - toxic_share) + term(toxic, toxic_share))

@@ -46,6 +46,21 @@ def test_toxic_texts_are_found_among_unseen_ones(spark):
     assert_defined_on_odd_rows(score_toxicity(odd, model), "toxicity")
 
 
+def test_only_ngrams_that_depend_on_the_label_get_a_log_count_ratio(spark):
+    rows = documents(spark, [doc(n, "same zwyx" if n < 10 else "same") for n in range(40)])
+    labels = table(spark, [(n, 1, int(n < 10)) for n in range(40)], LABEL_SCHEMA)
+    # Five n-grams of each of three sizes reach into " zwyx ": (10.5 / 10) / (1.5 / 30) = 21.
+    assert train_toxicity_model(rows, labels).ratios == pytest.approx([np.log(21)] * 15)
+    assert len(train_toxicity_model(rows, labels, max_features=4).buckets) == 4
+
+
+def test_the_rarity_of_toxic_texts_does_not_lower_their_scores(spark):
+    rows = documents(spark, [doc(n, "nothing tells these apart") for n in range(100)])
+    labels = table(spark, [(n, 1, int(n < 5)) for n in range(100)], LABEL_SCHEMA)
+    scored = score_toxicity(rows, train_toxicity_model(rows, labels))
+    assert scored.first().toxicity == pytest.approx(0.5, abs=0.02)
+
+
 def test_junk_is_found_among_unseen_texts(spark):
     def text(number):
         clean = prose(number, 40 + number % 90)
