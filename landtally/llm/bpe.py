@@ -90,6 +90,11 @@ class TreeTokenizer:
         decoded = [None if ids is None else self.decode(ids.tolist()) for ids in lists]
         return pa.array(decoded, pa.binary())
 
+    def round_trip_batch(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, and the bytes that they decode to."""
+        ids = self.encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["token_ids", "decoded"])
+
     @cached_property
     def _leaves(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
@@ -116,3 +121,14 @@ def decode_documents(encoded: DataFrame, tokenizer: TreeTokenizer) -> DataFrame:
     """
     decode = batch_function(encoded.sparkSession, tokenizer.decode_batch, "binary")
     return encoded.withColumn("decoded", decode("token_ids"))
+
+
+def encode_and_decode(documents: DataFrame, tokenizer: TreeTokenizer) -> DataFrame:
+    """The result of :func:`encode_documents` followed by :func:`decode_documents`.
+
+    Chaining those two takes two Python workers per task. This takes one, and half their memory.
+    """
+    result_type = "token_ids array<int>, decoded binary"
+    round_trip = batch_function(documents.sparkSession, tokenizer.round_trip_batch, result_type)
+    result = round_trip(whole_text())
+    return documents.withColumns({name: result[name] for name in ("token_ids", "decoded")})

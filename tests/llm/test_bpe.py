@@ -1,7 +1,7 @@
 import pytest
 from hypothesis import given, settings
 
-from landtally.llm.bpe import TreeTokenizer, decode_documents, encode_documents
+from landtally.llm.bpe import TreeTokenizer, decode_documents, encode_and_decode, encode_documents
 from landtally.llm.queries import byte_bpe_tokenizer, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, TRICKY_TEXTS, documents, with_clashing_columns
 from tests.support import assert_same_rows, final_plan
@@ -61,6 +61,14 @@ def test_odd_rows_round_trip_without_a_shuffle(spark, tokenizer, plain_tiktoken)
     assert "Exchange" not in final_plan(decoded.select("decoded"))
 
 
+def test_one_pass_gives_the_rows_of_two(spark, tokenizer):
+    rows = with_clashing_columns(documents(spark, ODD_ROWS))
+    at_once = encode_and_decode(rows, tokenizer)
+    assert_same_rows(at_once, decode_documents(encode_documents(rows, tokenizer), tokenizer))
+    assert final_plan(at_once).count("apply_to_batch(") == 1
+    assert encode_and_decode(documents(spark, []), tokenizer).collect() == []
+
+
 def test_null_ids_and_an_empty_table(spark, tokenizer):
     lists = spark.createDataFrame([(None,), ([],), ([64],)], "token_ids array<int>").coalesce(1)
     decoded = decode_documents(lists, tokenizer).select("decoded")
