@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.llm import queries
-from landtally.llm.bpe import decode_documents, encode_documents
+from landtally.llm.bpe import encode_and_decode
 from landtally.llm.documents import DOCUMENT_COLUMNS, read_documents, read_labels, whole_text
 from landtally.llm.line_dedup import remove_boilerplate
 from landtally.llm.mixing import mix_documents
@@ -57,8 +57,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_to_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids``, and tell whether these decode to the text again."""
-    tokenizer = queries.byte_bpe_tokenizer()
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+    return encode_and_decode(docs, queries.byte_bpe_tokenizer()).select(
         "doc_id",
         "lang",
         "source",
