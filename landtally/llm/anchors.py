@@ -4,7 +4,13 @@ The anchors are the 2 ** 24 words of a covering code on the low 46 bits: two Gol
 side. The Golay code is perfect, with radius 3, so every fingerprint has exactly one nearest anchor,
 its home, at most 6 bits away. A fingerprint within ``d`` bits of it is then within ``6 + d`` bits
 of that anchor. Each fingerprint visits all anchors that near, 78 on average for ``d = 2``, and is
-compared with those at home there, on all 64 bits. No pair is missed.
+compared with those at home there, on all 64 bits.
+
+A visitor need not meet every resident. Each bit by which it lies outside a Golay sphere of the
+anchor sets it apart from all of them, and what that leaves of ``d`` is its *slack*. Cut the high 18
+bits into ``slack + 1`` pieces, and a close resident agrees with it in a whole piece. An anchor thus
+files its residents on *shelves*, one per piece and value, and a visitor looks at its own shelves
+only. No pair is missed, and for ``d = 2`` a fingerprint meets one in 200 million unrelated ones.
 """
 
 import math
@@ -15,18 +21,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landtally.llm import arrays
 from landtally.llm.tables import staged
 from landtally.llm.workers import batch_function
 from landtally.operators.joins import staged_lookup
 
-COVERING_RADIUS = 6
+# The binary Golay code: its length, its dimension, its radius and its generator polynomial.
+_LENGTH, _DIMENSION, _RADIUS, _GENERATOR = 23, 12, 3, 0b110001110101
+
+COVERING_RADIUS = 2 * _RADIUS
+
+_HIGH_BITS = 64 - 2 * _LENGTH
+_ANCHOR_BITS = 2 * _DIMENSION
 
 # A file split holds too many fingerprints for one task to send on all their visits.
 _VISITORS_PER_TASK = 100_000
 
-# The binary Golay code: its length, its dimension and its generator polynomial.
-_LENGTH, _DIMENSION, _GENERATOR = 23, 12, 0b110001110101
-
 
 def _golay_code() -> np.ndarray:
     words = np.zeros(1, np.uint32)
@@ -42,38 +52,45 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, tile_size: int = 409
     """Each pair of the distinct ``fingerprint`` values within ``max_distance`` bits, once.
 
     The larger value is returned as ``node`` and the smaller as ``neighbour``. The comparisons of
-    an anchor that is home to more than ``tile_size`` fingerprints are cut into a grid of tiles,
-    which go to different tasks.
+    a shelf with more than ``tile_size`` residents are cut into a grid of tiles, which go to
+    different tasks. The input is read more than once and should be staged.
     """
+    node, neighbour = F.col("node"), F.col("neighbour")
+    is_close = F.bit_count(node.bitwiseXOR(neighbour)) <= max_distance
+    met = meetings(fingerprints, max_distance, tile_size)
+    return met.where((neighbour < node) & is_close).distinct()
+
+
+def meetings(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """A row for each time that a visiting ``node`` finds a resident ``neighbour`` on a shelf."""
     spark = fingerprints.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    home = batch_function(spark, _home_anchors, "int")("fingerprint")
-    within_reach = partial(_anchors_within, radius=COVERING_RADIUS + max_distance)
-    visited = F.explode(batch_function(spark, within_reach, "array<int>")("fingerprint"))
-
-    residents = staged(fingerprints.select("fingerprint", home.alias("anchor")), "residents")
-    tasks = max(math.ceil(residents.count() / _VISITORS_PER_TASK), cores)
-    visitors = residents.repartition(tasks).select("fingerprint", visited.alias("anchor"))
-    grids = residents.groupBy("anchor").agg(F.ceil(F.count("*") / tile_size).alias("side"))
-    crowded = staged_lookup(grids.where(F.col("side") > 1))
+    tasks = max(math.ceil(fingerprints.count() / _VISITORS_PER_TASK), cores)
+    spread = fingerprints.select("fingerprint").repartition(tasks)
+    at_home, visited = (
+        batch_function(spark, partial(shelves, max_distance=max_distance), "array<long>")
+        for shelves in (_home_shelves, _visited_shelves)
+    )
 
-    node, neighbour = F.col("node"), F.col("neighbour")
+    residents = staged(spread.withColumn("shelf", F.explode(at_home("fingerprint"))), "residents")
+    visitors = spread.withColumn("shelf", F.explode(visited("fingerprint")))
+    grids = residents.groupBy("shelf").agg(F.ceil(F.count("*") / tile_size).alias("side"))
+    crowded = staged_lookup(grids.where(F.col("side") > 1))
     return (
         _on_tiles(visitors, crowded, "node", own="row", every="column")
         .join(
             _on_tiles(residents, crowded, "neighbour", own="column", every="row"),
-            ["anchor", "row", "column"],
+            ["shelf", "row", "column"],
         )
-        .where((neighbour < node) & (F.bit_count(node.bitwiseXOR(neighbour)) <= max_distance))
-        .select(node, neighbour)
+        .select("node", "neighbour")
     )
 
 
 def _on_tiles(placed: DataFrame, crowded: DataFrame, name: str, own: str, every: str) -> DataFrame:
-    """Put each fingerprint on one line of its anchor's grid, and on every tile along that line."""
+    """Put each fingerprint on one line of its shelf's grid, and on every tile along that line."""
     side = F.coalesce("side", F.lit(1)).cast("int")
-    return placed.join(crowded, "anchor", "left").select(
-        "anchor",
+    return placed.join(crowded, "shelf", "left").select(
+        "shelf",
         F.col("fingerprint").alias(name),
         F.pmod(F.hash("fingerprint"), side).alias(own),
         F.explode(F.sequence(F.lit(0), side - 1)).alias(every),
@@ -86,17 +103,39 @@ def _block_distances(fingerprint: int) -> list[np.ndarray]:
     return [np.bitwise_count(_CODEWORDS ^ block) for block in blocks]
 
 
-def _home_anchors(fingerprints: pa.Array) -> pa.Array:
+def _home_shelves(fingerprints: pa.Array, max_distance: int) -> pa.Array:
+    """The shelves of each fingerprint at its home, for visitors of any slack."""
     distances = map(_block_distances, fingerprints.to_pylist())
-    homes = [low.argmin() << _DIMENSION | high.argmin() for low, high in distances]
-    return pa.array(homes, pa.int32())
+    slacks = np.arange(max_distance + 1)
+    homes = (low.argmin() << _DIMENSION | high.argmin() for low, high in distances)
+    return _shelves(fingerprints, [(np.full_like(slacks, home), slacks) for home in homes])
 
 
-def _anchors_within(fingerprints: pa.Array, radius: int) -> pa.Array:
-    anchors = []
+def _visited_shelves(fingerprints: pa.Array, max_distance: int) -> pa.Array:
+    """The shelves that each fingerprint looks at, in all anchors within its reach."""
+    reach, visits = COVERING_RADIUS + max_distance, []
     for low, high in map(_block_distances, fingerprints.to_pylist()):
-        near_low = np.flatnonzero(low <= radius - high.min())
-        near_high = np.flatnonzero(high <= radius - low.min())
-        rows, columns = np.nonzero(low[near_low, None] + high[near_high] <= radius)
-        anchors.append((near_low[rows] << _DIMENSION | near_high[columns]).astype(np.int32))
-    return pa.array(anchors, pa.list_(pa.int32()))
+        near_low = np.flatnonzero(low <= reach - high.min())
+        near_high = np.flatnonzero(high <= reach - low.min())
+        rows, columns = np.nonzero(low[near_low, None] + high[near_high] <= reach)
+        first, second = near_low[rows], near_high[columns]
+        spent = np.maximum(low[first], _RADIUS) + np.maximum(high[second], _RADIUS)
+        visits.append((first << _DIMENSION | second, reach - np.minimum(spent, reach)))
+    return _shelves(fingerprints, visits)
+
+
+def _shelves(fingerprints: pa.Array, visits: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """Per fingerprint, ``slack + 1`` shelf numbers for each of its anchors and slacks.
+
+    From the low end, a number holds the anchor, the bits of the piece, and the piece's mask.
+    """
+    anchors, slacks = np.concatenate([np.empty((2, 0), np.int64), *visits], axis=1)
+    visit_counts = [len(visited) for visited, _ in visits]
+    high_bits = np.repeat(fingerprints.to_numpy() >> 2 * _LENGTH, visit_counts)
+
+    cuts = slacks + 1
+    piece, pieces = arrays.ranges(np.zeros_like(cuts), cuts), np.repeat(cuts, cuts)
+    masks = (1 << _HIGH_BITS * (piece + 1) // pieces) - (1 << _HIGH_BITS * piece // pieces)
+    labels = masks << _HIGH_BITS | masks & np.repeat(high_bits, cuts)
+    offsets = arrays.offsets_of(cuts)[arrays.offsets_of(visit_counts)]
+    return pa.ListArray.from_arrays(offsets, labels << _ANCHOR_BITS | np.repeat(anchors, cuts))

@@ -2,8 +2,10 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from landtally.llm import anchors
 from landtally.llm.components import connected_components
@@ -34,7 +36,7 @@ def test_the_code_covers_every_block_within_half_the_radius():
     assert covered.all() and anchors.COVERING_RADIUS == 6
 
 
-@pytest.mark.parametrize("max_distance, tile_size", [(2, 4096), (3, 4)])
+@pytest.mark.parametrize("max_distance, tile_size", [(1, 4096), (2, 4096), (3, 4)])
 def test_anchors_find_every_close_pair_once(spark, max_distance, tile_size):
     random, values = Random(2), set()
     for centre in [0, -1, *(random.getrandbits(64) for _ in range(30))]:
@@ -49,6 +51,22 @@ def test_anchors_find_every_close_pair_once(spark, max_distance, tile_size):
     )
 
 
+def test_every_way_to_flip_two_bits_leads_to_a_home_shelf():
+    random = Random(3)
+    flips = [sum(1 << bit for bit in bits) for n in (1, 2) for bits in combinations(range(64), n)]
+    for centre in [0, 0b111, 0b111 << 23 | 0b11, *(random.getrandbits(64) for _ in range(8))]:
+        values = np.array([centre ^ flip for flip in [0, *flips]], np.uint64).view(np.int64)
+        (home,) = anchors._home_shelves(pa.array(values[:1]), 2).to_pylist()
+        visited = anchors._visited_shelves(pa.array(values), 2).to_pylist()
+        assert all(set(home) & set(shelves) for shelves in visited)
+
+
+def test_unrelated_fingerprints_hardly_ever_meet(spark):
+    # Whole anchors would bring about 1,860 of these 400 million ordered pairs together.
+    unrelated = spark.range(20_000).select(F.xxhash64("id").alias("fingerprint"))
+    assert anchors.meetings(unrelated, 2, 4096).where("node != neighbour").count() <= 10
+
+
 def test_long_chains_cliques_and_hubs_are_connected(spark):
     nodes = Random(4).sample(range(-500, 500), 200)
     links = [*zip(nodes[:60], nodes[1:61]), *combinations(nodes[70:80], 2), nodes[80:82]]
