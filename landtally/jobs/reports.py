@@ -3,11 +3,13 @@
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from operator import or_
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.errors import SettingsError
@@ -148,19 +150,22 @@ def _export_sorted(
 
     Finding the bounds of a sort and sorting each read the rows, so the rows that any of the reports
     holds are converted once and checkpointed. Scenarios are counted before the year and drop
-    filters, from a scan of just the labels that rules and names need.
+    filters, by a job that runs meanwhile and scans just the labels that rules and names need.
     """
     profiles = list(family.values())
     raw = narrow_to_variants(raw, profiles)
     converted = convert(raw, profiles[0]).drop("model")
     reported = (is_kept_scenario(p.keep_scenario) & is_reportable(converted, p) for p in profiles)
-    rows = with_position(converted.where(reduce(or_, reported)))
+    tally = scenario_counts(available_scenarios(raw, profiles[0]), family)
+    with ThreadPoolExecutor(1) as pool:
+        counting = pool.submit(inheritable_thread_target(raw.sparkSession)(tally.collect))
+        rows = with_position(converted.where(reduce(or_, reported)))
+        counts = {row.preset: row.scenarios for row in counting.result()}
     written = {}
-    for tally in scenario_counts(available_scenarios(raw, profiles[0]), family).collect():
-        profile = family[tally.preset]
+    for name, profile in family.items():
         ordered = sort_evenly(filter_report(rows, profile), ["scenario"])
         report = assign_constants(ordered, model=profile.model)
-        written[tally.preset] = _write(report, paths[tally.preset], tally.scenarios)
+        written[name] = _write(report, paths[name], counts[name])
     return written
 
 
