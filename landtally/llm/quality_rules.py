@@ -22,14 +22,16 @@ _WINDOW_WORDS = 3
 class QualityLimits:
     """When a line belongs to its host's template, and when a document is rejected.
 
-    A template line is in more than ``line_documents`` of a host's documents and in more than
-    ``line_share`` of them. A document fails if it has fewer than ``min_words`` words or more than
-    ``repeat_percent`` of them in repeated windows. It is depleted if less than ``min_left_share``
-    of its words remain without the template lines.
+    A template line is in more than ``line_documents`` of a host's documents, however large the
+    host. A caller who sets ``line_share`` spares the lines in at most that share of them.
+
+    A document fails if it has fewer than ``min_words`` words or more than ``repeat_percent`` of
+    them in repeated windows. It is depleted if less than ``min_left_share`` of its words remain
+    without the template lines.
     """
 
     line_documents: int = 10
-    line_share: float = 0.002
+    line_share: float | None = None
     min_words: int = 50
     repeat_percent: int = 50
     min_left_share: float = 0.5
@@ -78,12 +80,14 @@ def _fold(line: Column) -> Column:
 
 
 def _template_lines(occurrences: DataFrame, limits: QualityLimits) -> DataFrame:
-    hosts = occurrences.groupBy("site").agg(F.count_distinct("document").alias("host_documents"))
     frequent = (
         occurrences.groupBy("site", "line")
         .agg(F.count_distinct("document").alias("documents"), F.count("*").alias("uses"))
         .where(F.col("documents") > limits.line_documents)
     )
+    if limits.line_share is None:
+        return staged(frequent.drop("documents"), "template-lines")
+    hosts = occurrences.groupBy("site").agg(F.count_distinct("document").alias("host_documents"))
     template = join_lookup(
         staged(frequent, "frequent-lines"), staged(hosts, "hosts"), ["site"], "host_documents"
     ).where(F.col("documents") > limits.line_share * F.col("host_documents"))

@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+import pytest
+
 from landtally.llm.quality_rules import MEASURES, QualityLimits, apply_quality_rules
 from tests.llm.corpus import ODD_ROWS, doc, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
@@ -51,6 +53,17 @@ def test_template_lines_go_per_host_and_deplete_thin_documents(spark):
     assert {row.text for row in judged if row.doc_id < 2} == set(own[:2])
 
 
+@pytest.mark.parametrize("host_size", [500, 50_000])
+def test_a_template_is_judged_alike_in_hosts_of_any_size(spark, host_size):
+    texts = [prose("template", 100)] * 20 + [prose("at the limit", 100)] * 10
+    texts += ["filler"] * (host_size - len(texts))
+    judged = apply_quality_rules(documents(spark, [doc(*entry) for entry in enumerate(texts)]))
+    assert_same_rows(
+        judged.where("doc_id < 30").select("removed_words", "depleted", "kept"),
+        [(100, True, False)] * 20 + [(0, False, True)] * 10,
+    )
+
+
 def test_odd_rows_are_measured_whole(spark):
     judged = apply_quality_rules(with_clashing_columns(documents(spark, ODD_ROWS)))
     assert_same_rows(
