@@ -1,8 +1,8 @@
 """Mixing a corpus to target weights when a document may belong to several domains in part.
 
 A document with ``t`` tokens, posteriors ``p`` and sampling rate ``r`` adds ``t * r * p`` to the
-expected token totals of the domains. Projected gradient descent finds rates between zero and a
-maximum that minimise the squared gaps to the target totals, each divided by its domain's size.
+expected token totals of the domains. Projected gradient descent finds nonnegative rates
+that minimise the squared gaps to the target totals, each divided by its domain's size.
 With documents weighted by their tokens, that loss has curvature at most one, so unit steps descend.
 
 A step moves each rate by ``p`` times one small vector, the relative gaps. The list of these vectors
@@ -10,6 +10,7 @@ therefore describes all rates, and each step is one aggregation over a narrow ta
 rewritten.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landtally.errors import SettingsError
 from landtally.llm.documents import document_key, scratch_name, uniform_draw, whole_text
 from landtally.llm.domains import DomainClassifier
 from landtally.llm.tables import staged
@@ -58,13 +60,25 @@ class Mixture:
         fields = [tokens, _as_lists(posteriors), self.rule.rates(posteriors)]
         return pa.StructArray.from_arrays(fields, ["n_tokens", "posteriors", "rate"])
 
+    def require_targets(self, tolerance: float = 0.005) -> None:
+        """Fail if a domain misses its target by more than ``tolerance`` times the mix.
+
+        Some slack is needed: no posterior is quite zero, so a target of zero is never quite met.
+        """
+        allowed = tolerance * self.target_tokens.sum()
+        if np.abs(self.expected_tokens - self.target_tokens).max() > allowed:
+            raise SettingsError(
+                f"The domains {self.classifier.domains} reach {self.expected_tokens.round()} "
+                f"tokens instead of {self.target_tokens.round()}"
+            )
+
 
 def fit_mixture(
     documents: DataFrame,
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     size: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 100,
 ) -> Mixture:
@@ -73,7 +87,8 @@ def fit_mixture(
     Tokens are words. Domains without a weight have the target zero. Weights are scaled to sum to
     one over the domains that the classifier knows; if it knows none, the mix stays as it is. The
     descent ends when the gaps, or their change in a step, are below ``tolerance`` times the mix.
-    Targets that ``max_rate`` puts out of reach show as a gap in the result's token totals.
+    Rates have no upper bound unless ``max_rate`` sets one. Targets that are out of reach show as a
+    gap in the result's token totals, which :meth:`Mixture.require_targets` turns into an error.
     """
     if min(size, max_rate, *weights.values()) < 0:
         raise ValueError("Weights, size and max_rate must not be negative")

@@ -127,7 +127,9 @@ def token_store_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_mixture(documents: DataFrame) -> Mixture:
     """Rates that reach ``LANGUAGE_WEIGHTS``, with the documents' ``lang`` tags as the labels."""
     classifier = train_domain_classifier(documents, documents, "lang", list(LANGUAGE_WEIGHTS))
-    return fit_mixture(documents, classifier, LANGUAGE_WEIGHTS)
+    mixture = fit_mixture(documents, classifier, LANGUAGE_WEIGHTS)
+    mixture.require_targets()
+    return mixture
 
 
 def byte_bpe_tokenizer() -> TreeTokenizer:
