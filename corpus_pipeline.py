@@ -47,9 +47,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents so that each language has its target share of the tokens.
+    """Drop and repeat documents so that languages and sources have their shares of the tokens.
 
-    A document without a ``lang`` is placed by its text. If none has one, all stay once.
+    A document without a ``lang`` is placed by its text. If none has one, only sources are mixed.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return mix_documents(docs, queries.language_mixture(docs))

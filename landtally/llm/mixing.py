@@ -8,16 +8,21 @@ With documents weighted by their tokens, that loss has curvature at most one, so
 A step moves each rate by ``p`` times one small vector, the relative gaps. The list of these vectors
 therefore describes all rates, and each step is one aggregation over a narrow table that is never
 rewritten.
+
+Sources can have targets too. They are a second set of domains, of which a document belongs to
+exactly one. The two losses add up to a curvature of at most two, so steps on both are shorter.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+import warnings
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtally.errors import SettingsError
@@ -27,50 +32,70 @@ from landtally.llm.tables import staged
 from landtally.llm.workers import batch_function
 
 _MEMBERSHIP_TYPE = "n_tokens long, posteriors array<double>"
+_JOINT_STEP = 2 / 3
 
 
 @dataclass(frozen=True)
 class RateRule:
-    """The rate that every document starts from, its upper bound, and the steps taken so far."""
+    """The rate that every document starts from, its upper bound, and the steps taken so far.
+
+    A step has a number for each domain, followed by one for each of the ``sources``.
+    """
 
     start: float
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
+    sources: tuple[str, ...] = ()
 
-    def rates(self, posteriors: np.ndarray) -> np.ndarray:
-        """The rate of each row of posteriors."""
+    def source_numbers(self, names: pa.Array) -> np.ndarray:
+        """The place of each name in ``sources``. Null and unknown names come after the last."""
+        numbers = pc.index_in(names, pa.array(self.sources, names.type))
+        return numbers.fill_null(len(self.sources)).to_numpy()
+
+    def rates(self, posteriors: np.ndarray, source_numbers: np.ndarray) -> np.ndarray:
+        """The rate of each row of posteriors, given its source."""
         rates = np.full(len(posteriors), min(self.start, self.max_rate), np.float64)
         for gaps in self.steps:
-            rates = np.clip(rates - (posteriors * gaps).sum(axis=1), 0.0, self.max_rate)
+            by_domain, by_source = np.split(np.append(gaps, 0.0), [posteriors.shape[1]])
+            slopes = (posteriors * by_domain).sum(axis=1) + by_source[source_numbers]
+            rates = np.clip(rates - slopes, 0.0, self.max_rate)
         return rates
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with the tokens per domain of the classifier that were wanted and reached."""
+    """Fitted rates, with the tokens that were wanted and reached: per domain, then per source."""
 
     classifier: DomainClassifier
     rule: RateRule
     target_tokens: np.ndarray
     expected_tokens: np.ndarray
 
-    def rate_batch(self, texts: pa.Array) -> pa.Array:
+    def rate_batch(self, texts: pa.Array, sources: pa.Array) -> pa.Array:
         """The tokens, posteriors and rate of each text."""
         tokens, posteriors = self.classifier.classify(texts)
-        fields = [tokens, _as_lists(posteriors), self.rule.rates(posteriors)]
+        rates = self.rule.rates(posteriors, self.rule.source_numbers(sources))
+        fields = [tokens, _as_lists(posteriors), rates]
         return pa.StructArray.from_arrays(fields, ["n_tokens", "posteriors", "rate"])
 
     def require_targets(self, tolerance: float = 0.005) -> None:
         """Fail if a domain misses its target by more than ``tolerance`` times the mix.
 
         Some slack is needed: no posterior is quite zero, so a target of zero is never quite met.
+        Sources that had to give way to the domains by more than that are reported in a warning.
         """
-        allowed = tolerance * self.target_tokens.sum()
-        if np.abs(self.expected_tokens - self.target_tokens).max() > allowed:
+        domains, targets = len(self.classifier.domains), self.target_tokens
+        allowed = tolerance * targets[:domains].sum()
+        missed = np.abs(self.expected_tokens - targets) > allowed
+        if missed[:domains].any():
             raise SettingsError(
-                f"The domains {self.classifier.domains} reach {self.expected_tokens.round()} "
-                f"tokens instead of {self.target_tokens.round()}"
+                f"The domains {self.classifier.domains} reach "
+                f"{self.expected_tokens[:domains].round()} tokens instead of "
+                f"{targets[:domains].round()}"
             )
+        if missed.any():
+            names = [self.rule.sources[number] for number in np.flatnonzero(missed[domains:])]
+            warnings.warn(f"The sources {names} miss their targets", stacklevel=2)
 
 
 def fit_mixture(
@@ -81,6 +106,7 @@ def fit_mixture(
     max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 100,
+    source_weight: Callable[[str, int], float] | None = None,
 ) -> Mixture:
     """Fit rates, on all documents, for a mix of ``size`` times their tokens, shared by ``weights``.
 
@@ -89,25 +115,39 @@ def fit_mixture(
     descent ends when the gaps, or their change in a step, are below ``tolerance`` times the mix.
     Rates have no upper bound unless ``max_rate`` sets one. Targets that are out of reach show as a
     gap in the result's token totals, which :meth:`Mixture.require_targets` turns into an error.
+
+    ``source_weight`` gives each value of ``source`` a weight, from its name and its tokens. By
+    these the sources share out the part of the mix that they hold together; a null or empty
+    ``source`` is none of them. If both sets of targets are not met together, a second descent
+    of up to ``max_steps`` meets those of the domains.
     """
     if min(size, max_rate, *weights.values()) < 0:
         raise ValueError("Weights, size and max_rate must not be negative")
     classify = partial(_membership_batch, classifier)
     membership = batch_function(documents.sparkSession, classify, _MEMBERSHIP_TYPE)(whole_text())
-    memberships = staged(documents.select(membership.alias("of")).select("of.*"), "memberships")
+    classified = documents.select(membership.alias("of"), _source(source_weight is not None))
+    memberships = staged(classified.select("of.*", "source"), "memberships")
+    source_targets = _source_targets(memberships, source_weight) if source_weight else {}
 
     shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
-    available = _expected_tokens(memberships, RateRule(1.0, 1.0), len(shares))
-    targets = size * (available.sum() * shares / shares.sum() if shares.any() else available)
-
-    rule = RateRule(size, max_rate)
-    expected, progress = min(size, max_rate) * available, np.inf
-    while len(rule.steps) < max_steps:
-        if min(np.abs(expected - targets).max(), progress) <= tolerance * targets.sum():
-            break
-        rule = replace(rule, steps=(*rule.steps, (expected - targets) / np.maximum(available, 1)))
-        before, expected = expected, _expected_tokens(memberships, rule, len(shares))
-        progress = np.abs(expected - before).max()
+    domains, sources = len(shares), tuple(source_targets)
+    available = _expected_tokens(memberships, RateRule(1.0, 1.0, sources=sources), domains)
+    total = available[:domains].sum()
+    domain_targets = total * shares / shares.sum() if shares.any() else available[:domains]
+    targets = size * np.append(domain_targets, list(source_targets.values()))
+
+    is_domain = np.arange(len(targets)) < domains
+    descents = [(np.ones_like(is_domain), _JOINT_STEP)] if len(sources) > 1 else []
+    rule, expected = RateRule(size, max_rate, sources=sources), min(size, max_rate) * available
+    for pursued, length in [*descents, (is_domain, 1.0)]:
+        progress = np.inf
+        for _ in range(max_steps):
+            gaps = (expected - targets) * pursued
+            if min(np.abs(gaps).max(), progress) <= tolerance * size * total:
+                break
+            rule = replace(rule, steps=(*rule.steps, length * gaps / np.maximum(available, 1)))
+            before, expected = expected, _expected_tokens(memberships, rule, domains)
+            progress = np.abs(expected - before).max()
     return Mixture(classifier, rule, targets, expected)
 
 
@@ -120,7 +160,8 @@ def rate_documents(documents: DataFrame, mixture: Mixture, seed: int = 0) -> Dat
     empty texts have no tokens, and are rated by the classifier's prior.
     """
     result_type = f"{_MEMBERSHIP_TYPE}, rate double"
-    rated = batch_function(documents.sparkSession, mixture.rate_batch, result_type)(whole_text())
+    rate = batch_function(documents.sparkSession, mixture.rate_batch, result_type)
+    rated = rate(whole_text(), _source(bool(mixture.rule.sources)))
     columns = {name: rated[name] for name in ("n_tokens", "posteriors", "rate")}
     copies = F.floor(rated["rate"] + uniform_draw(document_key(), F.lit(seed))).cast("int")
     return documents.withColumns({**columns, "copies": copies})
@@ -128,13 +169,33 @@ def rate_documents(documents: DataFrame, mixture: Mixture, seed: int = 0) -> Dat
 
 def mix_documents(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Every row, unchanged, as many times as :func:`rate_documents` gives it ``copies``."""
-    row = scratch_name("row")
+    row, source = scratch_name("row"), _source(bool(mixture.rule.sources))
     rated = rate_documents(
-        documents.select("doc_id", "text", F.struct("*").alias(row)), mixture, seed
+        documents.select("doc_id", "text", source, F.struct("*").alias(row)), mixture, seed
     )
     return rated.select(row, F.explode(F.array_repeat(F.lit(0), "copies"))).select(f"{row}.*")
 
 
+def _source(is_weighted: bool) -> Column:
+    """Without source targets, the documents need no such column."""
+    name = F.col("source") if is_weighted else F.lit(None)
+    return F.make_valid_utf8(name.cast("string")).alias("source")
+
+
+def _source_targets(
+    memberships: DataFrame, source_weight: Callable[[str, int], float]
+) -> dict[str, float]:
+    named = memberships.where(F.col("source") != "")
+    tokens = dict(named.groupBy("source").sum("n_tokens").collect())
+    weights = {name: source_weight(name, tokens[name]) for name in sorted(tokens)}
+    if min(weights.values(), default=0) < 0:
+        raise ValueError("Source weights must not be negative")
+    if not any(weights.values()):
+        return {}
+    scale = sum(tokens.values()) / sum(weights.values())
+    return {name: scale * weight for name, weight in weights.items()}
+
+
 def _membership_batch(classifier: DomainClassifier, texts: pa.Array) -> pa.Array:
     tokens, posteriors = classifier.classify(texts)
     return pa.StructArray.from_arrays([tokens, _as_lists(posteriors)], ["n_tokens", "posteriors"])
@@ -145,13 +206,18 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def _expected_tokens(memberships: DataFrame, rule: RateRule, domains: int) -> np.ndarray:
+    width = domains + len(rule.sources)
+
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(domains)
+        totals = np.zeros(width)
         for batch in batches:
             posteriors = batch["posteriors"].flatten().to_numpy().reshape(-1, domains)
-            totals += (batch["n_tokens"].to_numpy() * rule.rates(posteriors)) @ posteriors
-        yield pa.record_batch({"domain": np.arange(domains), "tokens": totals})
+            sources = rule.source_numbers(batch["source"])
+            tokens = batch["n_tokens"].to_numpy() * rule.rates(posteriors, sources)
+            totals[:domains] += tokens @ posteriors
+            totals[domains:] += np.bincount(sources, tokens, len(rule.sources) + 1)[:-1]
+        yield pa.record_batch({"domain": np.arange(width), "tokens": totals})
 
     sums = memberships.mapInArrow(sum_partition, "domain long, tokens double")
     by_domain = dict(sums.groupBy("domain").sum("tokens").collect())
-    return np.array([by_domain.get(domain, 0.0) for domain in range(domains)])
+    return np.array([by_domain.get(domain, 0.0) for domain in range(width)])

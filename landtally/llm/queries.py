@@ -1,5 +1,6 @@
 """Each operator with its production settings, applied to all documents of a data folder."""
 
+import math
 import os
 from pathlib import Path
 
@@ -125,9 +126,15 @@ def token_store_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_mixture(documents: DataFrame) -> Mixture:
-    """Rates that reach ``LANGUAGE_WEIGHTS``, with the documents' ``lang`` tags as the labels."""
+    """Rates that reach ``LANGUAGE_WEIGHTS``, with the documents' ``lang`` tags as the labels.
+
+    Each source aims at a share that follows the square root of its tokens. That tempers a dominant
+    source, where equal shares would fill the mix with repeats of the smallest ones.
+    """
     classifier = train_domain_classifier(documents, documents, "lang", list(LANGUAGE_WEIGHTS))
-    mixture = fit_mixture(documents, classifier, LANGUAGE_WEIGHTS)
+    mixture = fit_mixture(
+        documents, classifier, LANGUAGE_WEIGHTS, source_weight=lambda _, tokens: math.sqrt(tokens)
+    )
     mixture.require_targets()
     return mixture
 
