@@ -17,7 +17,7 @@ _STANDARD_ERRORS = 6
 
 
 def remove_boilerplate(
-    documents: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 12
+    documents: DataFrame, site: str = "source", min_sites: int = 5, sketch_bits: int = 12
 ) -> DataFrame:
     """Remove, wherever it occurs, every line that at least ``min_sites`` different sites have.
 

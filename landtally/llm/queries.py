@@ -39,7 +39,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that ten or more sources share."""
+    """Each document without the lines that five or more sources share."""
     cleaned = remove_boilerplate(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "source", "text", "removed_lines", "removed_words")
 

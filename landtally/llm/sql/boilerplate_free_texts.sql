@@ -11,7 +11,7 @@ lines AS (
     )
 ),
 spread AS (
-    SELECT words, len(words) > 0 AND count(DISTINCT coalesce(source, '')) >= 10 AS boilerplate
+    SELECT words, len(words) > 0 AND count(DISTINCT coalesce(source, '')) >= 5 AS boilerplate
     FROM lines GROUP BY words
 ),
 cleaned AS (

@@ -26,6 +26,12 @@ def test_only_lines_on_enough_different_sites_go(spark):
     )
 
 
+def test_by_default_five_sites_make_a_line_boilerplate(spark):
+    rows = [doc(n, "All rights reserved.\nfour sites", f"site{n}") for n in range(4)]
+    cleaned = remove_boilerplate(documents(spark, [*rows, doc(4, "All rights reserved.\nown")]))
+    assert_same_rows(cleaned.select("text"), [("four sites",)] * 4 + [("own",)])
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [1, 30, 380, 398, 399, 400, 401, 420, 3000]
     lines = spark.createDataFrame([(spread,) for spread in spreads], "line int")
