@@ -2,18 +2,19 @@
 
 Re-Pair gives the most frequent pair of neighbouring symbols a new symbol, again and again. Here
 one pass replaces many pairs at once: each occurrence of a frequent pair that does not overlap an
-occurrence of a more frequent one.
+occurrence of a more frequent one. Passes go on until no pair is frequent.
+
+A pair that later forms across the seam of a rare pair is at least as rare. Such seams are dropped
+for good, so each pass looks only at what can still be replaced.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from landtally.llm.arrays import GOLDEN_GAMMA, offsets_of, ranges
+from landtally.llm.arrays import GOLDEN_GAMMA, offsets_of, ranges, scramble
 
-# Passes end once one shortens the sequence by less than this share.
-_MIN_GAIN = 0.02
-_SLOT_BITS = 20
+_SLOTS_PER_PAIR = 16
 
 
 @dataclass(frozen=True)
@@ -60,56 +61,98 @@ class Grammar:
 
 
 def compress(ids: np.ndarray, min_uses: int) -> Grammar:
-    """A grammar for ``ids`` in which every rule replaced at least ``min_uses`` pairs."""
+    """A grammar for ``ids`` in which every rule replaced at least ``min_uses`` pairs.
+
+    No pair is left that occurs so often without overlapping itself.
+    """
     sequence = ids.astype(np.uint32)
     terminals = int(sequence.max(initial=0)) + 1
     rules, lengths = np.empty((0, 2), np.uint32), np.ones(terminals, np.uint32)
-    while len(sequence) > 1:
-        places, rule_numbers, new_rules = _choose_pairs(sequence, len(lengths), min_uses)
-        sequence[places] = len(lengths) + rule_numbers
-        sequence = np.delete(sequence, places + 1)
+    # A symbol stays at the place of its first id. Each open pair has its place and two symbols.
+    remains = np.ones(len(sequence), bool)
+    lefts, rights = sequence[:-1].copy(), sequence[1:].copy()
+    starts = np.arange(len(lefts), dtype=np.uint32)
+    # Whether a pair begins with the symbol that ends the open pair before it.
+    linked = starts > 0
+    while len(starts):
+        ranks, by_rank, is_open = _rank_pairs(lefts, rights, linked, len(lengths), min_uses)
+        chosen, rule_numbers, is_rule = _choose_pairs(ranks, linked, len(by_rank), min_uses)
+        new_rules = np.column_stack(np.divmod(by_rank[is_rule], len(lengths))).astype(np.uint32)
+        places, symbols = starts[chosen], len(lengths) + rule_numbers
+        sequence[places] = symbols
+        remains[places + lengths[lefts[chosen]]] = False
+
+        has_previous, has_next = linked[chosen], np.append(linked, False)[chosen + 1]
+        rights[chosen[has_previous] - 1] = symbols[has_previous]
+        following = chosen[has_next] + 1
+        lefts[following], starts[following] = symbols[has_next], places[has_next]
+        linked[1:] &= is_open[:-1]
+        linked[following] = linked[following - 1]
+        is_open[chosen] = False
+        kept = np.flatnonzero(is_open)
+        starts, lefts, rights, linked = (x.take(kept) for x in (starts, lefts, rights, linked))
+
         rules = np.concatenate([rules, new_rules])
         lengths = np.append(lengths, lengths[new_rules].sum(axis=1, dtype=np.uint32))
-        if len(places) <= _MIN_GAIN * len(sequence):
-            break
-    return Grammar(terminals, rules, lengths[terminals:], sequence)
+    return Grammar(terminals, rules, lengths[terminals:], sequence[remains])
 
 
-def _choose_pairs(
-    sequence: np.ndarray, symbols: int, min_uses: int
+def _rank_pairs(
+    lefts: np.ndarray, rights: np.ndarray, linked: np.ndarray, symbols: int, min_uses: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where one pass replaces pairs, the number of the new rule for each place, and those rules."""
+    """Each pair's rank in this pass, the code of each rank, and which pairs are frequent."""
     code_type = np.uint32 if symbols <= 1 << 16 else np.uint64
-    codes = np.multiply(sequence[:-1], symbols, dtype=code_type) + sequence[1:]
-    distinct, counts = np.unique(codes, return_counts=True)
+    codes = np.multiply(lefts, symbols, dtype=code_type) + rights
+    # In a run of one symbol, every second pair overlaps the one before it and does not count.
+    repeats = np.flatnonzero((codes[1:] == codes[:-1]) & linked[1:]) + 1
+    firsts = np.maximum.accumulate(repeats * (np.diff(repeats, prepend=-1) > 1))
+    overlapping = repeats[(repeats - firsts) % 2 == 0]
+
+    distinct, counts = np.unique(np.delete(codes, overlapping), return_counts=True)
     frequent = np.flatnonzero(counts >= min_uses)
-    # Rank 0 is that of all rare pairs, and the most frequent pair has the highest.
-    by_rank = np.pad(distinct[frequent[np.argsort(counts[frequent], kind="stable")]], (1, 0))
+    distinct, counts = distinct[frequent], counts[frequent]
+    # Rank 0 is that of all rare pairs, and the most frequent pair has the highest. Ties go by a
+    # hash, or a repeated passage of ascending ids would lose only one pair in each pass.
+    by_rank = np.pad(distinct[np.lexsort((scramble(distinct.astype(np.uint64)), counts))], (1, 0))
     ranks = _look_up(codes, by_rank)
+    is_frequent = ranks > 0
+    ranks[overlapping] = 0
+    return ranks, by_rank, is_frequent
 
-    padded = np.pad(ranks, 1)
-    rivals = np.maximum(padded[:-2], padded[2:])
-    wins = ranks > rivals
-    # In a run of one symbol all pairs have the same rank, and those at even places win.
-    wins[::2] |= (ranks[::2] == rivals[::2]) & (ranks[::2] > 0)
-    places = np.flatnonzero(wins)
-    winners = ranks.take(places).astype(np.intp)
 
-    is_rule = np.bincount(winners, minlength=len(by_rank)) >= min_uses
+def _choose_pairs(
+    ranks: np.ndarray, linked: np.ndarray, rank_count: int, min_uses: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that one pass replaces, the new rule of each, and which ranks become rules.
+
+    The most frequent pair wins everywhere, so a pass makes a rule whenever a pair is frequent.
+    """
+    wins = ranks > 0
+    wins[1:] &= (ranks[1:] > ranks[:-1]) | ~linked[1:]
+    wins[:-1] &= (ranks[:-1] > ranks[1:]) | ~linked[1:]
+    chosen = np.flatnonzero(wins)
+    winners = ranks.take(chosen).astype(np.intp)
+
+    is_rule = np.bincount(winners, minlength=rank_count) >= min_uses
     replaced = is_rule.take(winners)
-    rules = np.column_stack(np.divmod(by_rank[is_rule], symbols)).astype(np.uint32)
-    return places[replaced], (np.cumsum(is_rule) - 1).take(winners[replaced]), rules
+    return chosen[replaced], (np.cumsum(is_rule) - 1).take(winners[replaced]), is_rule
 
 
 def _look_up(codes: np.ndarray, by_rank: np.ndarray) -> np.ndarray:
-    """The rank of each code. A pair that loses its hash slot to a more frequent one gets 0."""
+    """The rank of each code, or 0. Where pairs share a hash slot, a binary search decides."""
     bits = 8 * codes.itemsize
     multiplier = int(GOLDEN_GAMMA) >> (64 - bits)
+    slot_bits, shared = (_SLOTS_PER_PAIR * len(by_rank)).bit_length(), len(by_rank)
 
     def slots(values: np.ndarray) -> np.ndarray:
-        return values * multiplier >> (bits - _SLOT_BITS)
+        return values * multiplier >> (bits - slot_bits)
 
-    table = np.zeros(1 << _SLOT_BITS, np.min_scalar_type(len(by_rank)))
-    np.maximum.at(table, slots(by_rank), np.arange(len(by_rank), dtype=table.dtype))
+    table = np.zeros(1 << slot_bits, np.min_scalar_type(shared))
+    homes, numbers = slots(by_rank[1:]), np.arange(1, len(by_rank))
+    table[homes] = numbers
+    table[homes[table[homes] != numbers]] = shared
     ranks = table.take(slots(codes))
+
+    unsure, by_code = np.flatnonzero(ranks == shared), np.argsort(by_rank[1:]) + 1
+    ranks[unsure] = by_code.take(np.searchsorted(by_rank[by_code], codes[unsure]), mode="clip")
     return ranks * (by_rank.take(ranks) == codes)

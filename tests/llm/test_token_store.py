@@ -1,4 +1,5 @@
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,15 @@ def ids_of(row):
     return np.frombuffer(row.packed_ids, "<u4").tolist()
 
 
+def most_uses_of_a_pair(sequence):
+    uses, last_place = Counter(), {}
+    for place, pair in enumerate(pairwise(sequence.tolist())):
+        if last_place.get(pair) != place - 1:
+            uses[pair] += 1
+            last_place[pair] = place
+    return max(uses.values(), default=0)
+
+
 @pytest.fixture(scope="module")
 def encoder():
     return BatchEncoder(tokenizer_file("byte_bpe_50k.json"))
@@ -59,6 +69,24 @@ def test_repetition_is_compressed(period):
     assert len(grammar.sequence) + 2 * len(grammar.rules) < 400
 
 
+@pytest.mark.parametrize("passage_length", [64, 20_000], ids=["small gain", "many pairs"])
+def test_a_repeated_passage_amid_noise_becomes_one_symbol(passage_length):
+    random = np.random.default_rng(0)
+    passage, noise = random.permutation(passage_length), random.integers(30_000, 50_000, (8, 5000))
+    ids = np.concatenate([part for filler in noise for part in (passage, filler)])
+    grammar = compress(ids, min_uses=8)
+    assert len(grammar.sequence) == noise.size + 8
+    assert np.array_equal(grammar.expand(), ids)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 2, 70_000]), max_size=300), st.integers(2, 5))
+def test_no_frequent_pair_is_left(ids, min_uses):
+    grammar = compress(np.array(ids), min_uses)
+    assert most_uses_of_a_pair(grammar.sequence) < min_uses
+    assert grammar.expand().tolist() == ids
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 0, 0, 1, 2, 70_000]), min_size=1, max_size=300), st.data())
 def test_any_range_of_a_grammar_can_be_read(ids, data):
