@@ -9,6 +9,10 @@ class InputError(LandtallyError):
     """Model output could not be read."""
 
 
+class MalformedCsvError(InputError):
+    """A CSV file breaks the quoting rules, or has another header or width than expected."""
+
+
 class LayoutError(LandtallyError):
     """A table's columns fit none of the accepted layouts."""
 

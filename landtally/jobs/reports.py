@@ -3,13 +3,11 @@
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.errors import SettingsError
@@ -17,21 +15,24 @@ from landtally.jobs.loading import is_stored_trimmed
 from landtally.operators.columns import assign_constants
 from landtally.operators.filters import is_kept_scenario
 from landtally.operators.ordering import sort_evenly, with_position
+from landtally.operators.template import distinct_scenarios
 from landtally.plans.profiles import CURRENT_PRESETS, Profile, load_profile, load_profiles
 from landtally.plans.report import (
-    available_scenarios,
+    blank_unless,
     build_report,
     convert,
     filter_report,
     is_reportable,
     narrow_to_variants,
+    report_with_placeholders,
     scenario_counts,
 )
 from landtally.sinks.report_csv import report_path, write_report
 from landtally.sinks.scenario_csv import write_by_scenario
+from landtally.sinks.tables import write_table
 from landtally.sources.layouts import bind_legacy_columns
 from landtally.sources.model_output import read_raw_facts, scanning
-from landtally.storage.workspace import checkpoint
+from landtally.storage.workspace import work_folder
 
 log = logging.getLogger(__name__)
 
@@ -88,22 +89,23 @@ def run_legacy_report(
     """Convert an eleven-column export, write one CSV output per scenario and return the rows.
 
     A scenario that the filters leave empty gets only the header, in place of any earlier output.
+    The conversion is stored once, and gives the rows, the list of scenarios and the result.
     """
-    report, scenarios = legacy_report(spark, input_path, settings_dir)
+    converted = legacy_report(spark, input_path, settings_dir)
     with scanning():
-        report = checkpoint(report)
-        write_by_scenario(report, output_prefix, scenarios)
-    log.info("Wrote one output per scenario under %s", output_prefix)
+        staged = write_table(converted, work_folder(spark, "legacy"), "report")
+    report = staged.where("is_row").drop("is_row")
+    written = write_by_scenario(report, output_prefix, distinct_scenarios(staged))
+    log.info("Wrote %d scenario(s) under %s", written.outputs, output_prefix)
     return report
 
 
 def legacy_report(
     spark: SparkSession, input_path: str, settings_dir: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The legacy report of an eleven-column export, and its scenarios before any filter."""
+) -> DataFrame:
+    """The legacy report of an eleven-column export, with placeholders for its filtered rows."""
     raw = read_raw_facts(spark, input_path, bind_legacy_columns)
-    profile = load_profile(spark, "legacy", settings_dir)
-    return build_report(raw, profile), available_scenarios(raw, profile)
+    return report_with_placeholders(raw, load_profile(spark, "legacy", settings_dir))
 
 
 def export_report(
@@ -149,18 +151,17 @@ def _export_sorted(
     """Write sorted reports that differ only in their names and filters.
 
     Finding the bounds of a sort and sorting each read the rows, so the rows that any of the reports
-    holds are converted once and checkpointed. Scenarios are counted before the year and drop
-    filters, by a job that runs meanwhile and scans just the labels that rules and names need.
+    holds are converted and stored once. Scenarios are counted before the year and drop filters,
+    from the placeholders that those leave.
     """
     profiles = list(family.values())
-    raw = narrow_to_variants(raw, profiles)
-    converted = convert(raw, profiles[0]).drop("model")
-    reported = (is_kept_scenario(p.keep_scenario) & is_reportable(converted, p) for p in profiles)
-    tally = scenario_counts(available_scenarios(raw, profiles[0]), family)
-    with ThreadPoolExecutor(1) as pool:
-        counting = pool.submit(inheritable_thread_target(raw.sparkSession)(tally.collect))
-        rows = with_position(converted.where(reduce(or_, reported)))
-        counts = {row.preset: row.scenarios for row in counting.result()}
+    converted = convert(narrow_to_variants(raw, profiles), profiles[0]).drop("model")
+    kept = [is_kept_scenario(profile.keep_scenario) for profile in profiles]
+    reported = (is_kept & is_reportable(converted, p) for is_kept, p in zip(kept, profiles))
+    rows = with_position(blank_unless(converted.where(reduce(or_, kept)), reduce(or_, reported)))
+    tally = scenario_counts(distinct_scenarios(rows), family)
+    counts = {row.preset: row.scenarios for row in tally.collect()}
+    rows = rows.where("is_row").drop("is_row")
     written = {}
     for name, profile in family.items():
         ordered = sort_evenly(filter_report(rows, profile), ["scenario"])

@@ -22,9 +22,8 @@ from landtally.operators.joins import join_on
 from landtally.operators.template import distinct_scenarios
 from landtally.schema import REPORT_SCHEMA
 from landtally.sinks.scenario_csv import read_by_scenario, write_by_scenario
-from landtally.sources.model_output import read_symbol, scanning
+from landtally.sources.model_output import scanning, stored_bytes
 from landtally.storage import files
-from landtally.storage.sizes import source_bytes
 
 log = logging.getLogger(__name__)
 
@@ -56,17 +55,15 @@ class ScenarioExport:
         """Whether the progress folder holds the report, so that its source is needed no more."""
         return files.is_complete(self._spark, self._staged)
 
-    def stage(self, report: DataFrame, scenarios: DataFrame | None = None, waves: int = 16) -> None:
-        """Store the report, and any ``scenarios`` that get an output even without rows.
+    def stage(self, report: DataFrame, waves: int = 16) -> None:
+        """Store the report. If it has placeholders, their scenarios get an output as well.
 
         More ``waves`` lose less work to a stop, and each costs a few small jobs. Staging again
         changes nothing.
         """
         if self.is_staged():
             return
-        rows = assign_constants(report, is_row=True)
-        if scenarios is not None:
-            rows = rows.unionByName(scenarios, allowMissingColumns=True)
+        rows = report if "is_row" in report.columns else assign_constants(report, is_row=True)
         waved = rows.withColumn("wave", F.pmod(F.xxhash64("scenario"), waves))
         waved.write.mode("overwrite").partitionBy("wave").parquet(self._staged)
 
@@ -123,10 +120,10 @@ def open_legacy_export(
 
     The input is recognised by its path and its size, and the settings by their folder.
     """
-    size = source_bytes(read_symbol(spark, input_path))
+    size = stored_bytes(spark, input_path)
     source = f"{input_path} ({size} bytes, settings {settings_dir or 'built in'})"
     export = ScenarioExport(spark, source, output_prefix, progress_dir)
     if not export.is_staged():
         with scanning():
-            export.stage(*legacy_report(spark, input_path, settings_dir), waves)
+            export.stage(legacy_report(spark, input_path, settings_dir), waves)
     return export

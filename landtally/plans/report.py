@@ -47,6 +47,25 @@ def filter_report(rows: DataFrame, profile: Profile) -> DataFrame:
     return kept.withColumn("year", F.col("year").try_cast("int"))
 
 
+def report_with_placeholders(raw: DataFrame, profile: Profile) -> DataFrame:
+    """The report of :func:`build_report`, and placeholders for what the year and drop lists cut."""
+    rows = filter_scenarios(convert(raw, profile), profile.keep_scenario)
+    marked = blank_unless(rows, is_reportable(rows, profile))
+    return marked.withColumn("year", F.col("year").try_cast("int"))
+
+
+def blank_unless(rows: DataFrame, is_kept: Column) -> DataFrame:
+    """Filter template rows without losing track of their scenarios.
+
+    A row that is not kept becomes a placeholder: all but its scenario is null, and the new column
+    ``is_row`` is false. Stored, placeholders take next to no room, and they spare the scan of the
+    facts that :func:`available_scenarios` takes.
+    """
+    blanked = {name: F.when(F.col("is_row"), F.col(name)) for name in rows.columns}
+    del blanked["scenario"]
+    return rows.withColumn("is_row", is_kept).withColumns(blanked)
+
+
 def keep_latest_runs(facts: DataFrame) -> DataFrame:
     """Of each scenario, keep the facts of the run with the greatest label; null is the least."""
     runs = facts.select(*SCENARIO_PARTS, "allrun").distinct()

@@ -3,7 +3,7 @@
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.schema import REPORT_COLUMNS, REPORT_SCHEMA
@@ -20,11 +20,6 @@ def report_path(folder: str, name: str, suffix: str, job_date: date | None = Non
     return f"{folder.rstrip('/')}/{job_date or date.today():%Y%m%d}_{name}_{suffix}.csv"
 
 
-def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for written reports, which stops at a damaged line."""
-    return spark.read.schema(REPORT_SCHEMA).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-
-
 def write_report(report: DataFrame, path: str) -> None:
     """Write a report in its current order, replacing an earlier one at ``path``.
 
@@ -42,5 +37,6 @@ def write_report(report: DataFrame, path: str) -> None:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read back exactly the rows that :func:`write_report` was given."""
+    reader = spark.read.schema(REPORT_SCHEMA).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     # An empty field is always null. By default ``""`` is too, unless another text is named.
-    return csv_reader(spark).csv(path, nullValue=uuid.uuid4().hex)
+    return reader.csv(path, nullValue=uuid.uuid4().hex)

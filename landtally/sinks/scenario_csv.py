@@ -1,74 +1,70 @@
 """One CSV output per scenario, all written in a single pass.
 
-The output of a scenario is the folder ``<prefix>label=<scenario>``, with the label escaped as in
-any Spark partition; :func:`scenario_folder` finds it. The prefix is text: ``out/`` gives
-``out/label=...`` and ``out/v2_`` gives ``out/v2_label=...``. All text is quoted, numbers are not,
-and null is a bare ``NA``, so null, the empty label and the label ``NA`` all differ.
+The output of a scenario is the folder ``<prefix>label=<scenario>``, with the label escaped as in a
+URL; :func:`scenario_folder` finds it. It holds ``part-00000.csv`` and, if the scenario is large,
+further parts. The prefix is text: ``out/`` gives ``out/label=...`` and ``out/v2_`` gives
+``out/v2_label=...``. All text is quoted, numbers are not, and null is a bare ``NA``, so null, the
+empty label and the label ``NA`` all differ.
 """
 
 import posixpath
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.functions.labels import MISSING_LABEL
 from landtally.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from landtally.session import session_settings
-from landtally.sinks.report_csv import csv_reader
+from landtally.sinks.headed_files import WrittenFiles, write_headed_files
+from landtally.sources.csv_blocks import parse_csv_lines, read_lines
 from landtally.storage import files
 
-_HEADER = ",".join(name.capitalize() for name in REPORT_COLUMNS)
-_NUMBERS = ("year", "value")
+_NAMES = [name.capitalize() for name in REPORT_COLUMNS]
+_NUMBERS = {"year": "int", "value": "double"}
 
-# File systems allow 255 bytes per name. This leaves room for a prefix.
-_LABEL_BYTES = 180
-_ESCAPED_CHARACTER = r"[^A-Za-z0-9_.-]"
+# File systems allow 255 bytes per name. This leaves room for a prefix and for a long label's hash.
+_LABEL_BYTES = 160
 
 
-def write_by_scenario(report: DataFrame, prefix: str, scenarios: DataFrame | None = None) -> None:
+def write_by_scenario(
+    report: DataFrame, prefix: str, scenarios: DataFrame | None = None
+) -> WrittenFiles:
     """Replace the output of each scenario in ``report`` or in ``scenarios``, and touch no other.
 
-    A scenario without rows in the report gets only the header.
+    Every file has the header, and a scenario without rows in the report gets only that. Nothing is
+    replaced before all rows are written; :mod:`landtally.sinks.headed_files` has the details.
     """
-    folder, column = _split_prefix(prefix)
-    lines = report.select("scenario", _record().alias("line"))
-    if scenarios is not None:
-        lines = lines.unionByName(scenarios.select("scenario"), allowMissingColumns=True)
-    # Rebalancing gathers each scenario into few files, yet splits one that dominates.
-    labelled = lines.select(_folder_label(F.col("scenario")).alias("label"), "line")
-    headed = _with_headers(labelled.hint("rebalance", "label")).toDF(column, "line")
-    writer = headed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).text(folder)
-    files.replace_suffix(report.sparkSession, f"{_all_outputs(prefix)}/part-*.c000.txt", ".csv")
-
-
-def scenario_folder(spark: SparkSession, prefix: str, scenario: str) -> str:
+    folder, stem = _split_prefix(prefix)
+    output = _folder_name(stem, F.col("scenario")).alias("output")
+    records = report.select(output, _record().alias("record"))
+    outputs = None if scenarios is None else scenarios.select(output)
+    return write_headed_files(records, folder, ",".join(_NAMES), outputs)
+
+
+def scenario_folder(spark: SparkSession, prefix: str, scenario: str | None) -> str:
     """Where the output of a scenario is, whatever the length and the characters of its label."""
-    folder, column = _split_prefix(prefix)
-    label = spark.range(1).select(_folder_label(F.lit(scenario))).first()[0]
-    return f"{folder}/{files.partition_name(spark, column, label)}"
+    folder, stem = _split_prefix(prefix)
+    name = _folder_name(stem, F.lit(scenario).cast("string"))
+    return f"{folder}/{spark.range(1).select(name).first()[0]}"
 
 
 def read_by_scenario(spark: SparkSession, prefix: str, scenario: str | None = None) -> DataFrame:
-    """The rows of one scenario's output, or of all outputs under a prefix.
-
-    Spark's CSV reader ignores quotes when it looks for nulls, and reads the label ``NA`` as one.
-    """
+    """Exactly the rows that were written for one scenario, or for all under a prefix."""
     if scenario is None:
-        outputs = _all_outputs(prefix)
+        outputs = files.escape_glob("/".join(_split_prefix(prefix))) + "*"
     else:
         outputs = files.escape_glob(scenario_folder(spark, prefix, scenario))
     if not files.any_match(spark, outputs):
         return spark.createDataFrame([], REPORT_SCHEMA).limit(0)
     # Spark would look for a stream's log under the pattern itself, and warn that it is no path.
     with session_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
-        return csv_reader(spark).csv(outputs, nullValue=MISSING_LABEL, recursiveFileLookup=True)
+        lines = read_lines(spark, outputs, recursiveFileLookup=True, pathGlobFilter="part-*.csv")
+    fields = parse_csv_lines(lines, _NAMES, MISSING_LABEL).toDF(*REPORT_COLUMNS)
+    return fields.withColumns({name: F.col(name).cast(kind) for name, kind in _NUMBERS.items()})
 
 
 def _record() -> Column:
-    """A report row as a CSV record. Spark's CSV writer cannot quote text but not numbers."""
+    """A report row as a CSV record."""
 
     def field(name: str) -> Column:
         text, quote = F.col(name).cast("string"), F.lit('"')
@@ -79,36 +75,18 @@ def _record() -> Column:
     return F.concat_ws(",", *map(field, REPORT_COLUMNS))
 
 
-def _with_headers(lines: DataFrame) -> DataFrame:
-    """Put a header before each label's lines in each task, since those become one file."""
-
-    def add_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = set()
-        for batch in batches:
-            labels.update(batch["label"].unique().to_pylist())
-            yield pa.record_batch(batch.columns, ["label", "line"])
-        headers = [pa.array(labels, pa.string()), pa.repeat(_HEADER, len(labels))]
-        yield pa.record_batch(headers, ["label", "line"])
-
-    headed = lines.mapInArrow(add_headers, "label string, line string").where(F.isnotnull("line"))
-    return headed.sortWithinPartitions("label", F.col("line") != _HEADER)
-
-
-def _folder_label(scenario: Column) -> Column:
-    """The label as it names a folder. One that is too long is cut and ends in its own hash."""
-    widest = F.length(F.regexp_replace(scenario, _ESCAPED_CHARACTER, "%000"))
-    fits = (F.octet_length(scenario) <= _LABEL_BYTES // 3) | (widest <= _LABEL_BYTES)
-    stem = F.regexp_replace(F.substring(scenario, 1, 120), _ESCAPED_CHARACTER, "_")
-    shortened = F.concat_ws("~", stem, F.substring(F.sha2(scenario, 256), 1, 32))
-    return F.when(~fits, shortened).otherwise(scenario)
-
-
-def _all_outputs(prefix: str) -> str:
-    folder, column = _split_prefix(prefix)
-    return files.escape_glob(f"{folder}/{column}=") + "*"
+def _folder_name(stem: str, scenario: Column) -> Column:
+    """A name that no other label gets. One that is too long is cut and ends in the label's hash."""
+    escaped = F.url_encode(scenario)
+    for left_as, code in (("+", "%20"), ("*", "%2A")):
+        escaped = F.replace(escaped, F.lit(left_as), F.lit(code))
+    digest = F.substring(F.sha2(scenario, 256), 1, 32)
+    shortened = F.concat_ws("~", F.substring(escaped, 1, _LABEL_BYTES), digest)
+    label = F.when(F.length(escaped) > _LABEL_BYTES, shortened).otherwise(escaped)
+    return F.concat(F.lit(stem), F.coalesce(label, F.lit(f"~{MISSING_LABEL}")))
 
 
 def _split_prefix(prefix: str) -> tuple[str, str]:
-    """The folder to write to, and the partition column whose name carries the rest."""
+    """The folder to write to, and what the names of the outputs in it start with."""
     folder, stem = posixpath.split(prefix)
-    return folder or ".", f"{stem}label"
+    return folder or ".", f"{stem}label="

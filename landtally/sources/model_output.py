@@ -1,17 +1,19 @@
 """Reading model output whose layout is not known in advance."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from landtally.errors import InputError
+from landtally.errors import InputError, MalformedCsvError
 from landtally.sinks.tables import write_table
+from landtally.sources.csv_blocks import has_quoted_line_break, parse_csv_lines, read_lines
 from landtally.sources.layouts import bind_columns
 from landtally.storage import files
+from landtally.storage.sizes import source_bytes
 from landtally.storage.workspace import work_folder
 
 FACT_SYMBOL = "OUTPUT_AG"
@@ -20,6 +22,8 @@ _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    # An empty field is always null. By default ``""`` is too, unless another text is named.
+    "nullValue": uuid.uuid4().hex,
     # A file with another header, or a record of another width, stops the job.
     "enforceSchema": False,
     "mode": "FAILFAST",
@@ -31,37 +35,35 @@ def read_symbol(spark: SparkSession, path: str, symbol: str = FACT_SYMBOL) -> Da
     """Read one symbol of the model's output, with the columns it was exported with.
 
     ``path`` is the symbol's own Parquet or CSV dataset, or a folder that holds one dataset per
-    symbol, such as ``output_ag.parquet``. CSV columns are read as text, and a large file by many
-    tasks. Only where a label holds a line break can a task not tell where a record starts; a quick
-    pass over the raw lines finds that out, and such a dataset is read one file per task.
+    symbol, such as ``output_ag.parquet``. CSV columns are read as text: an empty field is null, and
+    ``""`` the empty label. A large file is read by many tasks, even if labels hold line breaks; such
+    a dataset is parsed at once, into the shared folder, by :mod:`landtally.sources.csv_blocks`.
     """
-    with opening(symbol):
-        dataset = _find_dataset(spark, path.rstrip("/"), symbol)
-        if not files.any_match(spark, dataset):
-            raise InputError(f"Failed to read {symbol}: there is nothing at {dataset}")
-        if dataset.lower().endswith(_CSV_SUFFIXES):
-            spans_lines = _has_quoted_line_break(spark, dataset)
-            return spark.read.options(**_CSV_OPTIONS, multiLine=spans_lines).csv(dataset)
-        return spark.read.parquet(dataset)
+    return _open(spark, path, symbol)[0]
 
 
 def read_raw_facts(
     spark: SparkSession, path: str, bind: Callable[[DataFrame], DataFrame] = bind_columns
 ) -> DataFrame:
     """The raw facts of an export, cheap to scan repeatedly: CSV is parsed once, into Parquet."""
-    raw = bind(read_symbol(spark, path))
-    if not _find_dataset(spark, path.rstrip("/"), FACT_SYMBOL).lower().endswith(_CSV_SUFFIXES):
-        return raw
+    export, is_parsed = _open(spark, path, FACT_SYMBOL)
+    raw = bind(export)
     with scanning():
-        return write_table(raw, work_folder(spark, "parsed"), "raw_facts")
+        return raw if is_parsed else write_table(raw, work_folder(spark, "parsed"), "raw_facts")
+
+
+def stored_bytes(spark: SparkSession, path: str, symbol: str = FACT_SYMBOL) -> int:
+    """The size of a symbol's files, found without reading them."""
+    with opening(symbol):
+        return source_bytes(spark.read.text(_find_dataset(spark, path, symbol)))
 
 
 @contextmanager
 def opening(symbol: str = FACT_SYMBOL) -> Iterator[None]:
-    """Report any failure of Spark inside the block as unreadable input."""
+    """Report any failure of Spark or of the CSV parser inside the block as unreadable input."""
     try:
         yield
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, MalformedCsvError) as error:
         raise InputError(f"Failed to read {symbol}: {_cause(error)}") from error
 
 
@@ -76,21 +78,25 @@ def scanning(symbol: str = FACT_SYMBOL) -> Iterator[None]:
         raise InputError(f"Failed to read {symbol}: {_cause(error)}") from error
 
 
+def _open(spark: SparkSession, path: str, symbol: str) -> tuple[DataFrame, bool]:
+    """The symbol's rows, and whether a scan of them is spared parsing CSV."""
+    with opening(symbol):
+        dataset = _find_dataset(spark, path, symbol)
+        if not dataset.lower().endswith(_CSV_SUFFIXES):
+            return spark.read.parquet(dataset), True
+        if has_quoted_line_break(spark, dataset):
+            return parse_csv_lines(read_lines(spark, dataset)), True
+        return spark.read.options(**_CSV_OPTIONS).csv(dataset), False
+
+
 def _find_dataset(spark: SparkSession, path: str, symbol: str) -> str:
-    if path.lower().endswith((".parquet", *_CSV_SUFFIXES)):
-        return path
-    candidates = (
-        f"{path}/{name}{suffix}"
-        for name in (symbol.lower(), symbol)
-        for suffix in (".parquet", *_CSV_SUFFIXES)
-    )
-    return next((candidate for candidate in candidates if files.exists(spark, candidate)), path)
-
-
-def _has_quoted_line_break(spark: SparkSession, dataset: str) -> bool:
-    """Whether some line leaves a quote open. Inner quotes are doubled, so parity tells."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(dataset).where(quotes % 2 == 1).isEmpty()
+    dataset, suffixes = path.rstrip("/"), (".parquet", *_CSV_SUFFIXES)
+    if not dataset.lower().endswith(suffixes):
+        inside = [f"{dataset}/{name}{x}" for name in (symbol.lower(), symbol) for x in suffixes]
+        dataset = next((found for found in inside if files.exists(spark, found)), dataset)
+    if not files.any_match(spark, dataset):
+        raise InputError(f"Failed to read {symbol}: there is nothing at {dataset}")
+    return dataset
 
 
 def _cause(error: Exception) -> str:

@@ -3,6 +3,7 @@
 import posixpath
 import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +24,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-def partition_name(spark: SparkSession, column: str, value: str) -> str:
-    """The name of the folder in which Spark puts the rows with this value of a partition column."""
-    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return names.getPartitionPathString(column, value)
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which Arrow, on any machine, finds what the session calls ``path``."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    scheme = "s3" if uri.getScheme() in ("s3a", "s3n") else uri.getScheme()
+    return f"{scheme}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
@@ -48,15 +51,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def replace_suffix(spark: SparkSession, pattern: str, suffix: str) -> None:
-    """Give the files that match a glob pattern another last suffix."""
-    file_system, location = _locate(spark, pattern)
-    to_path = spark._jvm.org.apache.hadoop.fs.Path
-    for old in (status.getPath() for status in file_system.globStatus(location) or ()):
-        if not file_system.rename(old, to_path(posixpath.splitext(old.toString())[0] + suffix)):
-            raise OSError(f"Could not rename {old}")
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -1,6 +1,6 @@
 """How large a DataFrame is, for decisions that depend on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FIELD_OVERHEAD_BYTES = 16
@@ -17,6 +17,11 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session hands to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The size in memory of rows of strings and scalars, found by reading all of them."""
     row_bytes = F.lit(_FIELD_OVERHEAD_BYTES * len(rows.columns)).cast("long")
