@@ -1,5 +1,7 @@
 """Words, hashes and packed numbers for a whole Arrow batch at a time."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,16 +13,24 @@ import pyarrow.compute as pc
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+CHUNK_BYTES = 1 << 20
+
+_HASHED_AT_ONCE = 1 << 14
+_WHITE_SPACE = re.compile(rb"\s")
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
 class Words:
-    """All words of a batch of texts, the text that each is from, and their number per text."""
+    """Words of a batch of texts, the text that each is from, and their number per text.
+
+    The first ``repeated`` words are context from an earlier chunk, which ``counts`` leaves out.
+    """
 
     values: pa.Array
     owners: np.ndarray
     counts: np.ndarray
+    repeated: int = 0
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -32,6 +42,43 @@ def split_words(texts: pa.Array) -> Words:
     return Words(values.filter(is_word), owners, np.bincount(owners, minlength=len(texts)))
 
 
+def text_chunks(texts: pa.Array, size: int | None = None) -> Iterator[pa.Array]:
+    """A batch in chunks of about ``size`` bytes that split no word, without copying it.
+
+    There is at least one chunk. Each has a value for every text: its part in that chunk, if any.
+    """
+    data, offsets = raw_bytes(texts)
+    stop = None
+    while stop != len(data):
+        start = stop or 0
+        earliest = min(start + (size or CHUNK_BYTES), len(data))
+        text_end = offsets[np.searchsorted(offsets, earliest)]
+        space = _WHITE_SPACE.search(data.data, earliest, text_end)
+        stop = space.start() if space else text_end
+        buffers = [None, pa.py_buffer(offsets.clip(start, stop)), pa.py_buffer(data)]
+        yield pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(pa.string())
+
+
+def word_chunks(texts: pa.Array, overlap: int = 0, size: int | None = None) -> Iterator[Words]:
+    """The words of each of the :func:`text_chunks`, after the ``overlap`` words before them.
+
+    Every run of ``overlap + 1`` words thus lies in exactly one chunk. Arrays about the words of a
+    text take many times its size, so this is what bounds the memory for a very long one.
+    """
+    values, owners = pa.array([], pa.string()), np.empty(0, np.int64)
+    for new in map(split_words, text_chunks(texts, size)):
+        dropped = max(len(values) - overlap, 0)
+        values = pa.concat_arrays([values[dropped:], new.values])
+        owners = np.append(owners[dropped:], new.owners)
+        yield Words(values, owners, new.counts, len(values) - len(new.values))
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of a batch, and their number per text."""
+    hashes, counts = zip(*((hash_strings(x.values), x.counts) for x in word_chunks(texts)))
+    return np.concatenate(hashes), sum(counts)
+
+
 def offsets_of(sizes: npt.ArrayLike) -> np.ndarray:
     """Where consecutive segments of the given sizes start, followed by where the last one ends."""
     return np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)
@@ -54,13 +101,16 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string, made from all its bytes, eight at a time."""
+    if len(strings) > _HASHED_AT_ONCE or len(strings) > 1 and strings.nbytes > CHUNK_BYTES:
+        halves = strings[: len(strings) // 2], strings[len(strings) // 2 :]
+        return np.concatenate([*map(hash_strings, halves)])
     data, offsets = raw_bytes(strings)
     blocks = np.maximum((np.diff(offsets) + 7) >> 3, 1)
     starts = ranges(offsets[:-1], blocks, step=8)
     remaining = np.repeat(offsets[1:], blocks) - starts
-    contents = load_bytes(data, starts, remaining)
-    hashes = scramble(contents + remaining.view(np.uint64) * GOLDEN_GAMMA)
-    return np.add.reduceat(hashes, offsets_of(blocks)[:-1])
+    contents = load_bytes(data, starts, remaining) + remaining.view(np.uint64) * GOLDEN_GAMMA
+    del starts, remaining
+    return np.add.reduceat(scramble(contents), offsets_of(blocks)[:-1])
 
 
 def load_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -17,23 +17,36 @@ _BITS_PER_PROBE = 5
 _LEVEL_SALTS = np.arange(1, 65, dtype=np.uint64) * GOLDEN_GAMMA
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The cells of a filter that holds the positive counts of distinct 64-bit keys."""
+def build_filter(keys: np.ndarray, counts: np.ndarray, max_bytes: int | None = None) -> np.ndarray:
+    """The cells of a filter that holds the positive counts of distinct 64-bit keys.
+
+    A filter that ``max_bytes`` keeps small still holds all keys, but has more false positives.
+    """
     levels = np.frexp(counts)[1]
-    cells = np.zeros(int(levels.sum()) * _BITS_PER_ENTRY // 64 + 1, np.uint64)
+    n_cells = int(levels.sum()) * _BITS_PER_ENTRY // 64 + 1
+    if max_bytes is not None:
+        n_cells = max(min(n_cells, max_bytes // 8), 1)
+    cells = np.zeros(n_cells, np.uint64)
     for level, salt in enumerate(itertools.islice(_LEVEL_SALTS, levels.max(initial=0))):
         keys, levels = keys[levels > level], levels[levels > level]
         np.bitwise_or.at(cells, *_locate(keys + salt, len(cells)))
     return cells
 
 
-def read_levels(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level that the filter holds for each key; 0 if it does not know the key."""
+def read_levels(
+    cells: np.ndarray, keys: np.ndarray, spans: tuple[np.ndarray, np.ndarray] | None = None
+) -> np.ndarray:
+    """The level that the filter holds for each key; 0 if it does not know the key.
+
+    If the cells are those of several filters, ``spans`` has the first cell and the size of each
+    key's own.
+    """
+    firsts, sizes = spans or (np.full(len(keys), x, np.uint32) for x in (0, len(cells)))
     levels = np.zeros(len(keys), np.uint8)
     climbing = np.arange(len(keys))
     for salt in _LEVEL_SALTS:
-        places, masks = _locate(keys[climbing] + salt, len(cells))
-        climbing = climbing[(cells[places] & masks) == masks]
+        places, masks = _locate(keys[climbing] + salt, sizes[climbing])
+        climbing = climbing[(cells[firsts[climbing] + places] & masks) == masks]
         if not len(climbing):
             break
         levels[climbing] += 1
@@ -45,7 +58,7 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, 0.75 * 2.0 ** levels.astype(np.float64) - 0.5, 0.0)
 
 
-def _locate(entries: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+def _locate(entries: np.ndarray, n_cells: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each entry, and the entry's bits in it."""
     hashes = scramble(entries)
     masks = np.zeros_like(hashes)

@@ -13,7 +13,7 @@ leaves the four outer tokens as they were, nothing beyond them can change.
 """
 
 import base64
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
+from landtally.llm import arrays
 from landtally.llm.documents import whole_text
 from landtally.llm.workers import batch_function
 
@@ -90,10 +91,13 @@ class TreeTokenizer:
         decoded = [None if ids is None else self.decode(ids.tolist()) for ids in lists]
         return pa.array(decoded, pa.binary())
 
-    def round_trip_batch(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, and the bytes that they decode to."""
+    def round_trip_batch(self, texts: pa.Array, packed: bool = False) -> pa.Array:
+        """The ids of each text, as a list or ``packed``, and the bytes that they decode to."""
         ids = self.encode_batch(texts)
-        return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["token_ids", "decoded"])
+        decoded = self.decode_batch(ids)
+        if packed:
+            ids = arrays.pack(ids.flatten().to_numpy().astype("<u4"), ids.offsets.to_numpy())
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 
     @cached_property
     def _leaves(self) -> tiktoken.Encoding:
@@ -123,12 +127,15 @@ def decode_documents(encoded: DataFrame, tokenizer: TreeTokenizer) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
-def encode_and_decode(documents: DataFrame, tokenizer: TreeTokenizer) -> DataFrame:
+def encode_and_decode(
+    documents: DataFrame, tokenizer: TreeTokenizer, packed: bool = False
+) -> DataFrame:
     """The result of :func:`encode_documents` followed by :func:`decode_documents`.
 
     Chaining those two takes two Python workers per task. This takes one, and half their memory.
+    With ``packed``, ``token_ids`` is a binary of little-endian unsigned 32-bit integers.
     """
-    result_type = "token_ids array<int>, decoded binary"
-    round_trip = batch_function(documents.sparkSession, tokenizer.round_trip_batch, result_type)
-    result = round_trip(whole_text())
+    result_type = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+    round_trip = partial(tokenizer.round_trip_batch, packed=packed)
+    result = batch_function(documents.sparkSession, round_trip, result_type)(whole_text())
     return documents.withColumns({name: result[name] for name in ("token_ids", "decoded")})

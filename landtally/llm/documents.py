@@ -34,6 +34,11 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
+def has_words() -> Column:
+    """Whether the ``text`` is more than null, empty or white space."""
+    return whole_text().rlike(NON_SPACE)
+
+
 def document_key(*context: Column) -> Column:
     """A key by which results find their way back to rows, even if ids are null or repeated.
 

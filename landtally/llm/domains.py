@@ -1,6 +1,6 @@
 """A softmax classifier on hashed words that tells how far a text belongs to each domain."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landtally.llm import arrays, training
+from landtally.llm.documents import has_words
 from landtally.llm.sparse import ROW_TYPE, SparseRows
 from landtally.llm.training import SampleLimit
 from landtally.llm.workers import batch_function
@@ -27,8 +28,8 @@ class DomainClassifier:
 
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text, its number of words and a row of posterior probabilities."""
-        words = arrays.split_words(pc.ascii_lower(texts))
-        return words.counts, _posteriors(_features(words), self.weights)
+        word_counts, features = _features(texts)
+        return word_counts, _posteriors(features, self.weights)
 
 
 def train_domain_classifier(
@@ -41,13 +42,14 @@ def train_domain_classifier(
 ) -> DomainClassifier:
     """Fit the classifier to a sample, within ``limit``, of the documents that ``labels`` covers.
 
-    Labels that are not in ``domains`` form one further domain, and null labels are left out. The
-    classifier knows only the domains that the sample has an example of; without any example, it
-    puts every text into the further domain. ``penalty`` is the precision of the weights' prior.
+    Labels that are not in ``domains`` form one further domain. Null labels are left out, and so are
+    texts without a word, which could never fill a domain's share. The classifier knows only the
+    domains that the sample has an example of; without any example, it puts every text into the
+    further domain. ``penalty`` is the precision of the weights' prior.
     """
     listed = F.array(*map(F.lit, domains)).cast("array<string>")
     number = F.array_position(listed, F.col(label).cast("string"))
-    sample = training.labelled_sample(documents, labels, number, limit)
+    sample = training.labelled_sample(documents, labels, number, limit).where(has_words())
     to_features = batch_function(documents.sparkSession, _feature_lists, ROW_TYPE)
     examples, numbers = training.collect_examples(sample, to_features("text"))
     seen, targets = np.unique(numbers, return_inverse=True)
@@ -63,14 +65,21 @@ def train_domain_classifier(
     return DomainClassifier(known, training.minimise(start, gradient, len(targets), 2, 0.1))
 
 
-def _features(words: arrays.Words) -> SparseRows:
-    height, hashes = len(words.counts), arrays.hash_strings(words.values)
-    bag = SparseRows.from_hashes(hashes, words.owners, height, _WORD_BUCKETS)
-    return SparseRows.side_by_side(SparseRows.from_dense(np.ones((height, 1))), bag)
+def _features(texts: pa.Array) -> tuple[np.ndarray, SparseRows]:
+    word_counts = np.zeros(len(texts), np.int64)
+
+    def hashed_chunks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for words in arrays.word_chunks(pc.ascii_lower(texts)):
+            word_counts[:] += words.counts
+            yield arrays.hash_strings(words.values), words.owners
+
+    bag = SparseRows.from_hashes(hashed_chunks(), len(texts), _WORD_BUCKETS)
+    bias = SparseRows.from_dense(np.ones((len(texts), 1)))
+    return word_counts, SparseRows.side_by_side(bias, bag)
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    return _features(arrays.split_words(pc.ascii_lower(texts))).to_arrow()
+    return _features(texts)[1].to_arrow()
 
 
 def _posteriors(features: SparseRows, weights: np.ndarray) -> np.ndarray:

@@ -1,34 +1,42 @@
 """Scoring texts with an n-gram language model whose counts live in Bloom filters.
 
-The filters are broadcast and probed where the texts are. Filters that have outgrown a broadcast
-stay where they are, and each batch of texts sends them its distinct keys instead. Both ways read
-the same bits and give the same scores.
+The filters are broadcast, in slices of bounded size, and probed where the texts are read. Neither
+texts nor n-grams are shuffled, at any size of model or corpus. Each executor needs room on its
+disk for the filters, which take about a tenth of the size of the training text.
+
+The yardstick needs exact counts of single tokens. A bounded number of the most frequent ones is
+broadcast, and the few tokens of each text that are rarer are looked up by a join.
 """
 
-from collections.abc import Callable, Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landtally.llm import arrays, bloom
 from landtally.llm.documents import document_id, whole_text
-from landtally.llm.ngrams import READING, NgramCounts, Shard, ngram_keys, preceding, split_by_shard
+from landtally.llm.ngrams import NgramCounts, preceding, token_windows
+from landtally.llm.shared_filter import SLICE_BYTES, SharedFilter, share_filter
 from landtally.llm.tables import staged
-from landtally.llm.workers import prepare_workers
-
-_SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+from landtally.llm.workers import small_batches
+from landtally.tasks import Batches, ship_library
 
-_Batches = Iterator[pa.RecordBatch]
+_SCORE_SCHEMA = (
+    "doc_id long, n_tokens double, n_known double, log_counts double, score double, "
+    "rare array<long>"
+)
 
 
 def score_likelihood(
     documents: DataFrame,
     counts: NgramCounts,
     smoothing: float = 10.0,
-    broadcast_bytes: int = 192 << 20,
+    slice_bytes: int = SLICE_BYTES,
+    broadcast_tokens: int = 1 << 20,
 ) -> DataFrame:
     """The log10 probability of each text, for one result row per input row.
 
@@ -39,135 +47,94 @@ def score_likelihood(
     * ``base_score`` is that of an add-one unigram model on exact counts, as a yardstick.
     * ``n_tokens`` counts the text's tokens, and ``n_known`` those seen in training.
 
-    A null or empty text is the end token alone. ``doc_id`` is passed through, null or repeated,
-    and other columns are ignored. Counts of no text at all give every text the score 0. The
-    counts are broadcast only if they take at most ``broadcast_bytes``.
+    A null or empty text is the end token alone, and a long one is scored whole, window by window.
+    ``doc_id`` is passed through, null or repeated, and other columns are ignored. Counts of no text
+    at all give every text the score 0. ``slice_bytes`` and ``broadcast_tokens`` bound the
+    broadcasts, and change no result.
     """
-    prepare_workers(documents.sparkSession)
-    texts = documents.select(document_id(), whole_text())
+    ship_library(documents.sparkSession)
+    is_frequent = F.col("count") >= _least_frequent_count(counts, broadcast_tokens)
+    frequent = counts.vocabulary.where(is_frequent).toArrow().sort_by("token")
     outcomes = counts.tokens + counts.distinct_tokens + 1
-    scorer = _Scorer(counts.order, counts.n_shards, counts.texts, outcomes, smoothing)
-    if counts.stored_bytes <= broadcast_bytes:
-        return _score_by_broadcast(texts, counts.shards, scorer)
-    return _score_by_exchange(texts, counts.shards, scorer)
+    scorer = _Scorer(
+        share_filter(counts.filters, counts.n_bins, slice_bytes),
+        documents.sparkSession.sparkContext.broadcast([x.to_numpy() for x in frequent.columns]),
+        counts.order,
+        counts.texts,
+        outcomes,
+        smoothing,
+    )
+    scored = documents.select(document_id(), whole_text()).mapInArrow(scorer.score, _SCORE_SCHEMA)
+    scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    of_rare = (
+        scored.select("row", F.explode("rare").alias("token"))
+        .join(counts.vocabulary.where(~is_frequent), "token")
+        .groupBy("row")
+        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+    )
+    log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
+    return scored.join(of_rare, "row", "left").select(
+        "doc_id",
+        F.col("n_tokens").cast("long"),
+        (F.col("n_known").cast("long") + F.zeroifnull("n_rare")).alias("n_known"),
+        (log_counts - F.col("n_tokens") * math.log10(outcomes)).alias("base_score"),
+        "score",
+    )
+
+
+def _least_frequent_count(counts: NgramCounts, limit: int) -> int:
+    """The lowest power of two that the counts of at most ``limit`` tokens reach."""
+    level = 1
+    while sum(n for found, n in counts.tokens_by_level.items() if found >= level) > limit:
+        level += 1
+    return 1 << (level - 1)
 
 
 @dataclass(frozen=True)
 class _Scorer:
+    filters: SharedFilter
+    frequent: Broadcast
     order: int
-    n_shards: int
     training_texts: int
     unigram_denominator: int
     smoothing: float
 
-    def score(
-        self, batch: pa.RecordBatch, read: Callable[[np.ndarray], np.ndarray]
-    ) -> pa.RecordBatch:
-        """Score a batch of texts; ``read`` gives the readings of its ascending distinct keys."""
-        keys, offsets = ngram_keys(batch["text"], self.order)
-        distinct, places = np.unique(keys, return_inverse=True)
-        readings = read(distinct)
-        exact = readings["count"][places[0]]
-        smoothed = self._smooth(bloom.expected_counts(readings["level"])[places], offsets)
-        per_token = {
-            "n_known": (exact > 0).astype(np.int64),
-            "base_score": np.log10((exact + 1) / self.unigram_denominator),
-            "score": np.log10(smoothed),
-        }
-        sums = {name: np.add.reduceat(values, offsets[:-1]) for name, values in per_token.items()}
-        return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), **sums})
-
-    def _smooth(self, estimates: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def score(self, batches: Batches) -> Batches:
+        """Per text: its score, the yardstick's sums over its frequent tokens, and its rare ones."""
+        return map(self._score_batch, small_batches(batches))
+
+    def _score_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        sums, rare = np.zeros((5, len(batch))), []
+        for window in token_windows(batch["text"], self.order):
+            distinct, places = np.unique(window.keys, return_inverse=True)
+            levels = self.filters.levels(distinct)
+            smoothed = self._smooth(bloom.expected_counts(levels)[places], window.firsts)
+            tokens, owners = places[0, window.lead :], window.owners[window.lead :]
+            exact = self._frequent_counts(distinct.view(np.int64))[tokens]
+            # A filter misses no key, so a token without a level need not be looked up.
+            is_rare = (exact == 0) & (levels[tokens] > 0)
+            terms = None, exact > 0, np.log10(exact + 1), np.log10(smoothed[window.lead :]), is_rare
+            sums += [np.bincount(owners, term, len(batch)) for term in terms]
+            rare.append(distinct[tokens[is_rare]].view(np.int64))
+        offsets = arrays.offsets_of(sums[-1].astype(np.int64))
+        rare_lists = pa.ListArray.from_arrays(offsets, np.concatenate(rare))
+        names = ["doc_id", "n_tokens", "n_known", "log_counts", "score", "rare"]
+        return pa.record_batch([batch["doc_id"], *sums[:-1], rare_lists], names)
+
+    def _frequent_counts(self, keys: np.ndarray) -> np.ndarray:
+        tokens, counts = self.frequent.value
+        if not len(tokens):
+            return np.zeros(len(keys), np.int64)
+        places = np.searchsorted(tokens[:-1], keys)
+        return counts[places] * (tokens[places] == keys)
+
+    def _smooth(self, estimates: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         counts = np.minimum(estimates[0], self.unigram_denominator - 1)
         probabilities = (counts + 1) / self.unigram_denominator
         for longer in estimates[1:]:
-            contexts = preceding(counts, offsets, self.training_texts)
+            contexts = preceding(counts, firsts, self.training_texts)
             # No n-gram is more frequent than its parts, which undoes many false positives.
             counts = np.minimum(longer, np.minimum(contexts, counts))
             prior = self.smoothing * (contexts + 1) ** 0.75
             probabilities = (counts + prior * probabilities) / (contexts + prior)
         return probabilities
-
-
-def _score_by_broadcast(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
-    rows = shards.toArrow()
-    by_number = {
-        number: Shard.from_row(rows, index)
-        for index, number in enumerate(rows["shard"].to_pylist())
-    }
-    shared = texts.sparkSession.sparkContext.broadcast(by_number)
-
-    def read(keys: np.ndarray) -> np.ndarray:
-        readings = np.zeros(len(keys), READING)
-        numbers, bounds = split_by_shard(keys, scorer.n_shards)
-        for number, start, stop in zip(numbers, bounds, bounds[1:]):
-            if number in shared.value:
-                readings[start:stop] = shared.value[number].read(keys[start:stop])
-        return readings
-
-    def score(batches: _Batches) -> _Batches:
-        return (scorer.score(batch, read) for batch in batches)
-
-    return texts.mapInArrow(score, _SCORE_SCHEMA)
-
-
-def _score_by_exchange(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
-    frozen = texts.mapInArrow(_freeze, "texts binary")
-    blocks = staged(
-        frozen.withColumn("block", F.monotonically_increasing_id()), "text-blocks", large_rows=True
-    )
-
-    def ask(batches: _Batches) -> _Batches:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            keys = np.sort(ngram_keys(_thaw(row["texts"])["text"], scorer.order)[0], axis=None)
-            keys = keys[np.append(True, keys[1:] != keys[:-1])]
-            numbers, bounds = split_by_shard(keys, scorer.n_shards)
-            columns = [numbers, np.full(len(numbers), row["block"]), arrays.pack(keys, bounds)]
-            yield pa.record_batch(columns, ["shard", "block", "keys"])
-
-    def score(batches: _Batches) -> _Batches:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            readings = np.frombuffer(b"".join(row["readings"]), READING)
-            yield scorer.score(_thaw(row["texts"]), lambda _, known=readings: known)
-
-    in_key_order = F.sort_array(F.collect_list(F.struct("shard", "readings")))["readings"]
-    answers = (
-        blocks.mapInArrow(ask, "shard long, block long, keys binary")
-        .unionByName(shards, allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.asc_nulls_first("block"))
-        .mapInArrow(_answer, "block long, shard long, readings binary")
-        .groupBy("block")
-        .agg(in_key_order.alias("readings"))
-    )
-    return blocks.join(answers.hint("merge"), "block").mapInArrow(score, _SCORE_SCHEMA)
-
-
-def _answer(batches: _Batches) -> _Batches:
-    """Answer a stream of questions in which each shard's own row precedes those put to it."""
-    at_hand: dict[int, Shard] = {}
-    schema = pa.schema({"block": pa.int64(), "shard": pa.int64(), "readings": pa.binary()})
-    for batch in batches:
-        answers = []
-        for index, row in enumerate(batch.select(["block", "shard", "keys"]).to_pylist()):
-            if row["block"] is None:
-                at_hand = {row["shard"]: Shard.from_row(batch, index)}
-                continue
-            keys, shard = np.frombuffer(row["keys"], np.uint64), at_hand.get(row["shard"])
-            readings = shard.read(keys) if shard else np.zeros(len(keys), READING)
-            answers.append({**row, "readings": readings.tobytes()})
-        yield pa.RecordBatch.from_pylist(answers, schema)
-
-
-def _freeze(batches: _Batches) -> _Batches:
-    """Turn each batch into one compressed value, so that it stays together through a shuffle."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
-    for batch in batches:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-            writer.write_batch(batch)
-        yield pa.record_batch({"texts": [sink.getvalue().to_pybytes()]})
-
-
-def _thaw(frozen: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(frozen).read_next_batch()

@@ -5,97 +5,107 @@ expected token totals of the domains. Projected gradient descent finds nonnegati
 that minimise the squared gaps to the target totals, each divided by its domain's size.
 With documents weighted by their tokens, that loss has curvature at most one, so unit steps descend.
 
-A step moves each rate by ``p`` times one small vector, the relative gaps. The list of these vectors
-therefore describes all rates, and each step is one aggregation over a narrow table that is never
-rewritten.
+A step moves each rate by ``p`` times one small vector, the relative gaps. Steps are summed before
+they are projected, so one number per domain, its *term*, describes all rates however many steps
+there were. Of all rates that meet the targets, this reaches those nearest to the start. Each step
+is one aggregation over a narrow table that is never rewritten, and momentum shortens slow descents.
 
 Sources can have targets too. They are a second set of domains, of which a document belongs to
-exactly one. The two losses add up to a curvature of at most two, so steps on both are shorter.
+exactly one. There may be millions, so their terms stay in a table that is joined to the documents.
+The two losses add up to a curvature of at most two, so steps on both are shorter.
 """
 
 import math
-import warnings
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtally.errors import SettingsError
 from landtally.llm.documents import document_key, scratch_name, uniform_draw, whole_text
 from landtally.llm.domains import DomainClassifier
-from landtally.llm.tables import staged
+from landtally.llm.tables import join_lookup, staged
 from landtally.llm.workers import batch_function
 
-_MEMBERSHIP_TYPE = "n_tokens long, posteriors array<double>"
-_JOINT_STEP = 2 / 3
+COPIES_PER_TASK = 256
+
+_JOINT_STEP = 0.64
+_NAMED_SOURCES = 5
+_SOURCE_COLUMNS = ("source", "documents", "tokens", "target", "term")
 
 
 @dataclass(frozen=True)
 class RateRule:
-    """The rate that every document starts from, its upper bound, and the steps taken so far.
-
-    A step has a number for each domain, followed by one for each of the ``sources``.
-    """
+    """The rate that every document starts from, its upper bound, and the term of each domain."""
 
     start: float
     max_rate: float
-    steps: tuple[np.ndarray, ...] = ()
-    sources: tuple[str, ...] = ()
-
-    def source_numbers(self, names: pa.Array) -> np.ndarray:
-        """The place of each name in ``sources``. Null and unknown names come after the last."""
-        numbers = pc.index_in(names, pa.array(self.sources, names.type))
-        return numbers.fill_null(len(self.sources)).to_numpy()
+    terms: np.ndarray
 
-    def rates(self, posteriors: np.ndarray, source_numbers: np.ndarray) -> np.ndarray:
-        """The rate of each row of posteriors, given its source."""
-        rates = np.full(len(posteriors), min(self.start, self.max_rate), np.float64)
-        for gaps in self.steps:
-            by_domain, by_source = np.split(np.append(gaps, 0.0), [posteriors.shape[1]])
-            slopes = (posteriors * by_domain).sum(axis=1) + by_source[source_numbers]
-            rates = np.clip(rates - slopes, 0.0, self.max_rate)
-        return rates
+    def rate(self, tokens: Column, posteriors: Column, source_term: Column) -> Column:
+        """The rate of a document. One without tokens has no gradient and stays at the start."""
+        descent = sum((posteriors[n] * float(x) for n, x in enumerate(self.terms)), source_term)
+        unbounded = self.start - F.when(tokens > 0, descent).otherwise(0.0)
+        return F.least(F.greatest(unbounded, F.lit(0.0)), F.lit(float(self.max_rate)))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with the tokens that were wanted and reached: per domain, then per source."""
+    """Fitted rates, with the tokens that each domain has, should get and is expected to get.
+
+    ``sources`` is a stored table with the same for each ``source``, as ``tokens``, ``target`` and
+    ``expected``, beside its ``documents`` and its ``term``. It is absent without source targets.
+    """
 
     classifier: DomainClassifier
     rule: RateRule
+    sources: DataFrame | None
+    available_tokens: np.ndarray
     target_tokens: np.ndarray
     expected_tokens: np.ndarray
-
-    def rate_batch(self, texts: pa.Array, sources: pa.Array) -> pa.Array:
-        """The tokens, posteriors and rate of each text."""
-        tokens, posteriors = self.classifier.classify(texts)
-        rates = self.rule.rates(posteriors, self.rule.source_numbers(sources))
-        fields = [tokens, _as_lists(posteriors), rates]
-        return pa.StructArray.from_arrays(fields, ["n_tokens", "posteriors", "rate"])
+    largest_rate: float
 
     def require_targets(self, tolerance: float = 0.005) -> None:
         """Fail if a domain misses its target by more than ``tolerance`` times the mix.
 
         Some slack is needed: no posterior is quite zero, so a target of zero is never quite met.
-        Sources that had to give way to the domains by more than that are reported in a warning.
         """
-        domains, targets = len(self.classifier.domains), self.target_tokens
-        allowed = tolerance * targets[:domains].sum()
-        missed = np.abs(self.expected_tokens - targets) > allowed
-        if missed[:domains].any():
-            raise SettingsError(
-                f"The domains {self.classifier.domains} reach "
-                f"{self.expected_tokens[:domains].round()} tokens instead of "
-                f"{targets[:domains].round()}"
-            )
-        if missed.any():
-            names = [self.rule.sources[number] for number in np.flatnonzero(missed[domains:])]
-            warnings.warn(f"The sources {names} miss their targets", stacklevel=2)
+        if missed := self._missed_domains(tolerance):
+            raise SettingsError(missed)
+
+    def concerns(self, tolerance: float = 0.005, usual_rate: float = 20.0) -> list[str]:
+        """What to know before using the mix: missed targets, dropped domains, many repeats."""
+        found = [self._missed_domains(tolerance), self._missed_sources(tolerance)]
+        for domain, has, gets in zip(
+            self.classifier.domains, self.available_tokens, self.target_tokens
+        ):
+            if gets == 0 and has >= 1:
+                label = "with an unlisted label" if domain is None else f"of the domain {domain}"
+                found.append(f"The mix drops the texts {label}, about {has:.0f} tokens")
+        if self.largest_rate > usual_rate:
+            found.append(f"The mix repeats a document about {self.largest_rate:.0f} times")
+        return [concern for concern in found if concern]
+
+    def _missed_domains(self, tolerance: float) -> str | None:
+        gaps = np.abs(self.expected_tokens - self.target_tokens)
+        if gaps.max() <= tolerance * self.target_tokens.sum():
+            return None
+        return (
+            f"The domains {self.classifier.domains} reach {self.expected_tokens.round()} tokens "
+            f"instead of {self.target_tokens.round()}"
+        )
+
+    def _missed_sources(self, tolerance: float) -> str | None:
+        if self.sources is None:
+            return None
+        gap = F.abs(_source_gap())
+        missed = self.sources.where(gap > tolerance * float(self.target_tokens.sum()))
+        names = [row.source for row in missed.orderBy(gap.desc(), "source").head(_NAMED_SOURCES)]
+        return f"Sources miss their targets, most of all {names}" if names else None
 
 
 def fit_mixture(
@@ -104,51 +114,43 @@ def fit_mixture(
     weights: Mapping[str, float],
     size: float = 1.0,
     max_rate: float = math.inf,
-    tolerance: float = 1e-4,
+    tolerance: float = 5e-4,
     max_steps: int = 100,
-    source_weight: Callable[[str, int], float] | None = None,
+    source_weight: Callable[[Column, Column], Column] | None = None,
 ) -> Mixture:
     """Fit rates, on all documents, for a mix of ``size`` times their tokens, shared by ``weights``.
 
     Tokens are words. Domains without a weight have the target zero. Weights are scaled to sum to
     one over the domains that the classifier knows; if it knows none, the mix stays as it is. The
-    descent ends when the gaps, or their change in a step, are below ``tolerance`` times the mix.
-    Rates have no upper bound unless ``max_rate`` sets one. Targets that are out of reach show as a
-    gap in the result's token totals, which :meth:`Mixture.require_targets` turns into an error.
-
-    ``source_weight`` gives each value of ``source`` a weight, from its name and its tokens. By
-    these the sources share out the part of the mix that they hold together; a null or empty
-    ``source`` is none of them. If both sets of targets are not met together, a second descent
-    of up to ``max_steps`` meets those of the domains.
+    descent ends when the summed gaps, or their change in a step, are below ``tolerance`` times the
+    mix. Rates have no upper bound unless ``max_rate`` sets one. Targets that are out of reach leave
+    the least-squares rates and a gap, which :meth:`Mixture.concerns` reports.
+
+    ``source_weight`` makes the weight of each value of ``source`` from two columns, its name and
+    its tokens. By these the sources share out the part of the mix that they hold together; a null
+    or empty ``source`` is none of them. If both sets of targets are not met together, a second
+    descent of up to ``max_steps`` meets those of the domains.
     """
     if min(size, max_rate, *weights.values()) < 0:
         raise ValueError("Weights, size and max_rate must not be negative")
-    classify = partial(_membership_batch, classifier)
-    membership = batch_function(documents.sparkSession, classify, _MEMBERSHIP_TYPE)(whole_text())
-    classified = documents.select(membership.alias("of"), _source(source_weight is not None))
+    source = _source_name() if source_weight else F.lit("")
+    classified = documents.select(_membership(documents, classifier), source).toDF("of", "source")
     memberships = staged(classified.select("of.*", "source"), "memberships")
-    source_targets = _source_targets(memberships, source_weight) if source_weight else {}
 
     shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
-    domains, sources = len(shares), tuple(source_targets)
-    available = _expected_tokens(memberships, RateRule(1.0, 1.0, sources=sources), domains)
-    total = available[:domains].sum()
-    domain_targets = total * shares / shares.sum() if shares.any() else available[:domains]
-    targets = size * np.append(domain_targets, list(source_targets.values()))
-
-    is_domain = np.arange(len(targets)) < domains
-    descents = [(np.ones_like(is_domain), _JOINT_STEP)] if len(sources) > 1 else []
-    rule, expected = RateRule(size, max_rate, sources=sources), min(size, max_rate) * available
-    for pursued, length in [*descents, (is_domain, 1.0)]:
-        progress = np.inf
-        for _ in range(max_steps):
-            gaps = (expected - targets) * pursued
-            if min(np.abs(gaps).max(), progress) <= tolerance * size * total:
-                break
-            rule = replace(rule, steps=(*rule.steps, length * gaps / np.maximum(available, 1)))
-            before, expected = expected, _expected_tokens(memberships, rule, domains)
-            progress = np.abs(expected - before).max()
-    return Mixture(classifier, rule, targets, expected)
+    available = np.array(memberships.agg(*_by_domain(F.col("n_tokens"), len(shares))).first())
+    targets = size * (available.sum() * shares / shares.sum() if shares.any() else available)
+    descent = _Descent(memberships, available, targets, tolerance * targets.sum(), max_steps)
+
+    sources, weighted_sources = _source_targets(memberships, source_weight, size)
+    state = descent.evaluate(RateRule(size, max_rate, np.zeros(len(shares))), sources)
+    if weighted_sources > 1:
+        state = descent.run(state, _JOINT_STEP, source_step=_JOINT_STEP)
+    state = descent.run(state, 1.0, source_step=0.0)
+    sources = state.sources.select(*_SOURCE_COLUMNS, "expected") if weighted_sources > 1 else None
+    return Mixture(
+        classifier, state.rule, sources, available, targets, state.expected, state.largest_rate
+    )
 
 
 def rate_documents(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -156,68 +158,157 @@ def rate_documents(documents: DataFrame, mixture: Mixture, seed: int = 0) -> Dat
 
     The posteriors are in the order of the classifier's domains. ``copies`` is the rate, taken up or
     down to a whole number at random and without bias. The draw depends on id, text and ``seed``
-    only, so repeated rows and repeated tasks agree; a null id is an id like any other. Null and
-    empty texts have no tokens, and are rated by the classifier's prior.
+    only, so repeated rows and repeated tasks agree; a null id is an id like any other. Long texts
+    are classified whole. Null, empty and blank texts have no tokens, and keep the starting rate.
     """
-    result_type = f"{_MEMBERSHIP_TYPE}, rate double"
-    rate = batch_function(documents.sparkSession, mixture.rate_batch, result_type)
-    rated = rate(whole_text(), _source(bool(mixture.rule.sources)))
-    columns = {name: rated[name] for name in ("n_tokens", "posteriors", "rate")}
-    copies = F.floor(rated["rate"] + uniform_draw(document_key(), F.lit(seed))).cast("int")
-    return documents.withColumns({**columns, "copies": copies})
+    name, weight, term = map(scratch_name, ("source", "documents", "term"))
+    if mixture.sources is None:
+        rows = documents.withColumn(term, F.lit(0.0))
+    else:
+        terms = mixture.sources.select("source", "documents", "term").toDF(name, weight, term)
+        named = documents.withColumn(name, _source_name())
+        rows = join_lookup(named, terms, [name], weight, "left")
+    membership = _membership(documents, mixture.classifier)
+    columns = {field: membership[field] for field in ("n_tokens", "posteriors")}
+    rate = mixture.rule.rate(F.col("n_tokens"), F.col("posteriors"), F.zeroifnull(term))
+    copies = F.floor(rate + uniform_draw(document_key(), F.lit(seed)))
+    rated = rows.withColumns(columns).withColumns({"rate": rate, "copies": copies})
+    return rated.drop(name, weight, term)
 
 
 def mix_documents(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Every row, unchanged, as many times as :func:`rate_documents` gives it ``copies``."""
-    row, source = scratch_name("row"), _source(bool(mixture.rule.sources))
-    rated = rate_documents(
-        documents.select("doc_id", "text", source, F.struct("*").alias(row)), mixture, seed
-    )
-    return rated.select(row, F.explode(F.array_repeat(F.lit(0), "copies"))).select(f"{row}.*")
+    """Every row, unchanged, as many times as :func:`rate_documents` gives it ``copies``.
 
+    Where a rate passes ``COPIES_PER_TASK``, the copies are made by several tasks.
+    """
+    row = scratch_name("row")
+    inputs = ["doc_id", "text"] if mixture.sources is None else ["doc_id", "text", "source"]
+    rated = rate_documents(documents.select(*inputs, F.struct("*").alias(row)), mixture, seed)
+    made = F.explode(F.sequence(F.lit(0), "copies", F.lit(COPIES_PER_TASK)))
+    lots = rated.select(row, "doc_id", "copies", made.alias("made"))
+    if mixture.largest_rate > COPIES_PER_TASK:
+        # Adaptive execution would merge these partitions, which are small until they are expanded.
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lots = lots.repartition(tasks, "doc_id", "made")
+    in_lot = F.least(F.col("copies") - F.col("made"), F.lit(COPIES_PER_TASK)).cast("int")
+    return lots.select(row, F.explode(F.array_repeat(F.lit(0), in_lot))).select(f"{row}.*")
 
-def _source(is_weighted: bool) -> Column:
-    """Without source targets, the documents need no such column."""
-    name = F.col("source") if is_weighted else F.lit(None)
-    return F.make_valid_utf8(name.cast("string")).alias("source")
 
+@dataclass(frozen=True)
+class _State:
+    """Rates, and what they give: tokens per domain, and sums over the ``sources`` with a target."""
 
-def _source_targets(
-    memberships: DataFrame, source_weight: Callable[[str, int], float]
-) -> dict[str, float]:
-    named = memberships.where(F.col("source") != "")
-    tokens = dict(named.groupBy("source").sum("n_tokens").collect())
-    weights = {name: source_weight(name, tokens[name]) for name in sorted(tokens)}
-    if min(weights.values(), default=0) < 0:
-        raise ValueError("Source weights must not be negative")
-    if not any(weights.values()):
-        return {}
-    scale = sum(tokens.values()) / sum(weights.values())
-    return {name: scale * weight for name, weight in weights.items()}
+    rule: RateRule
+    sources: DataFrame
+    expected: np.ndarray
+    largest_rate: float
+    source_gaps: float
+    source_loss: float
+    source_change: float
 
 
-def _membership_batch(classifier: DomainClassifier, texts: pa.Array) -> pa.Array:
-    tokens, posteriors = classifier.classify(texts)
-    return pa.StructArray.from_arrays([tokens, _as_lists(posteriors)], ["n_tokens", "posteriors"])
+@dataclass(frozen=True)
+class _Descent:
+    memberships: DataFrame
+    available: np.ndarray
+    targets: np.ndarray
+    close_enough: float
+    max_steps: int
+
+    def run(self, state: _State, step: float, source_step: float) -> _State:
+        """Descend from ``state``. With a ``source_step`` of zero, only the domains count."""
+        with_sources = source_step > 0
+        settled, earlier_loss, change, streak = state.rule.terms, math.inf, math.inf, 0
+        for _ in range(self.max_steps):
+            gaps = state.expected - self.targets
+            misplaced = np.abs(gaps).sum() + with_sources * state.source_gaps
+            if min(misplaced, change) <= self.close_enough:
+                break
+            slopes = gaps / np.maximum(self.available, 1)
+            loss = gaps @ slopes + with_sources * state.source_loss
+            # Momentum builds up while the loss falls slowly, and is dropped when it rises.
+            streak = streak + 1 if earlier_loss / 4 < loss <= earlier_loss else 0
+            momentum = streak / (streak + 3)
+
+            stepped = state.rule.terms + step * slopes
+            rule = replace(state.rule, terms=stepped + momentum * (stepped - settled))
+            source_slope = _source_gap() / F.greatest("tokens", F.lit(1))
+            source_stepped = F.col("term") + source_step * source_slope
+            term = source_stepped + momentum * (source_stepped - F.col("settled"))
+            sources = state.sources.withColumns({"term": term, "settled": source_stepped})
+
+            before, state = state.expected, self.evaluate(rule, sources)
+            change = np.abs(state.expected - before).sum() + with_sources * state.source_change
+            settled, earlier_loss = stepped, loss
+        return state
+
+    def evaluate(self, rule: RateRule, sources: DataFrame) -> _State:
+        """Sum the expected tokens of all documents, by source and then in all."""
+        rate = rule.rate(F.col("n_tokens"), F.col("posteriors"), F.col("term"))
+        sources = sources.select(*_SOURCE_COLUMNS, "settled", F.col("expected").alias("before"))
+        joined = join_lookup(self.memberships, sources, ["source"], "documents")
+        rated = joined.withColumn("rate", rate)
+        tokens, domains = F.col("n_tokens") * F.col("rate"), range(len(self.targets))
+        summed = rated.groupBy(*sources.columns).agg(
+            F.sum(tokens).alias("expected"),
+            F.array(*_by_domain(tokens, len(domains))).alias("by_domain"),
+            F.max("rate").alias("largest_rate"),
+        )
+        sources = staged(summed, "source-terms")
+        totals = [
+            F.max("largest_rate"),
+            F.sum(F.abs(_source_gap())),
+            F.sum(_source_gap() ** 2 / F.greatest("tokens", F.lit(1))),
+            F.sum(F.abs(F.col("expected") - F.col("before"))),
+            *(F.sum(F.col("by_domain")[domain]) for domain in domains),
+        ]
+        found = sources.agg(*map(F.zeroifnull, totals)).first()
+        return _State(rule, sources, np.array(found[4:]), *found[:4])
+
+
+def _source_name() -> Column:
+    return F.coalesce(F.col("source").cast("string"), F.lit(""))
+
+
+def _source_gap() -> Column:
+    return F.zeroifnull(F.col("expected") - F.col("target"))
+
+
+def _by_domain(tokens: Column, domains: int) -> list[Column]:
+    return [F.zeroifnull(F.sum(tokens * F.col("posteriors")[n])) for n in range(domains)]
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+def _source_targets(
+    memberships: DataFrame, source_weight: Callable[[Column, Column], Column] | None, size: float
+) -> tuple[DataFrame, int]:
+    """The table of sources before the first step, and how many of them have a ``target``."""
+    name, tokens, weight = F.col("source"), F.col("tokens"), F.col("weight")
+    weighed = F.lit(source_weight(name, tokens) if source_weight else None).cast("double")
+    sizes = memberships.groupBy("source").agg(
+        F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")
+    )
+    sources = staged(sizes.withColumn("weight", F.when(name != "", weighed)), "sources")
+    # A source without tokens can fill no share.
+    counts = weight.isNotNull() & (tokens > 0)
+    count, least, weights, held = (
+        sources.where(counts).agg(F.count("*"), F.min(weight), F.sum(weight), F.sum(tokens)).first()
+    )
+    if count and not (least >= 0 and math.isfinite(weights)):
+        raise ValueError("Source weights must be finite and not negative")
+    scale = F.lit(size * held / weights if weights else None).cast("double")
+    zeros = dict.fromkeys(("term", "settled", "expected"), F.lit(0.0))
+    targets = sources.withColumns({"target": F.when(counts, weight * scale), **zeros})
+    return targets, count if weights else 0
 
 
-def _expected_tokens(memberships: DataFrame, rule: RateRule, domains: int) -> np.ndarray:
-    width = domains + len(rule.sources)
+def _membership(documents: DataFrame, classifier: DomainClassifier) -> Column:
+    classify = partial(_membership_batch, classifier)
+    result_type = "n_tokens long, posteriors array<double>"
+    return batch_function(documents.sparkSession, classify, result_type)(whole_text())
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(width)
-        for batch in batches:
-            posteriors = batch["posteriors"].flatten().to_numpy().reshape(-1, domains)
-            sources = rule.source_numbers(batch["source"])
-            tokens = batch["n_tokens"].to_numpy() * rule.rates(posteriors, sources)
-            totals[:domains] += tokens @ posteriors
-            totals[domains:] += np.bincount(sources, tokens, len(rule.sources) + 1)[:-1]
-        yield pa.record_batch({"domain": np.arange(width), "tokens": totals})
 
-    sums = memberships.mapInArrow(sum_partition, "domain long, tokens double")
-    by_domain = dict(sums.groupBy("domain").sum("tokens").collect())
-    return np.array([by_domain.get(domain, 0.0) for domain in range(width)])
+def _membership_batch(classifier: DomainClassifier, texts: pa.Array) -> pa.Array:
+    tokens, posteriors = classifier.classify(texts)
+    offsets = np.arange(len(posteriors) + 1) * posteriors.shape[1]
+    lists = pa.ListArray.from_arrays(offsets, posteriors.ravel())
+    return pa.StructArray.from_arrays([tokens, lists], ["n_tokens", "posteriors"])

@@ -1,13 +1,12 @@
 """Counting all n-grams of a corpus into a table of log-frequency Bloom filters.
 
-An n-gram is known by a 64-bit hash. The hash range is cut into shards, more of them for a larger
-corpus, so that each shard's filter is built by one task whatever the corpus size. Tasks count
-their own batches first: the most frequent n-gram is one entry per batch, like any other.
+An n-gram is known by a 64-bit hash. The hash range is cut into bins, more of them for a larger
+corpus, so that each bin's filter is built by one task whatever the corpus size.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,64 +14,60 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.llm import arrays, bloom
+from landtally.llm import arrays, bloom, tallies
 from landtally.llm.documents import whole_text
 from landtally.llm.tables import staged
-from landtally.llm.workers import prepare_workers
+from landtally.llm.workers import small_batches
+from landtally.tasks import Batches
 
-# What a shard tells about a key: its level in the filter and, for a token, its exact count.
-READING = np.dtype([("level", "u1"), ("count", "<i8")])
+WINDOW_TOKENS = 1 << 19
 
 # The keys of single tokens are odd, and those of longer n-grams even.
 _TOKEN_BIT = np.uint64(1)
 _END_OF_TEXT = arrays.GOLDEN_GAMMA | _TOKEN_BIT
-_SHARD_SCHEMA = "shard long, cells binary, token_keys binary, token_counts binary, tokens long"
+_BIN_SCHEMA = "bin int, cells binary, tokens array<struct<token: long, count: long>>"
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """The n-grams of a corpus up to length ``order``; ``shards`` has a row per :class:`Shard`."""
+    """The n-grams of a corpus up to length ``order``.
 
-    shards: DataFrame
-    n_shards: int
+    ``filters`` has the ``cells`` of each ``bin``, and ``vocabulary`` the exact ``count`` of each
+    ``token``, by its key. ``tokens_by_level`` tells how many distinct tokens have each level.
+    """
+
+    filters: DataFrame
+    vocabulary: DataFrame
+    n_bins: int
     order: int
     texts: int
     tokens: int
-    distinct_tokens: int
-    stored_bytes: int
+    tokens_by_level: dict[int, int]
+
+    @property
+    def distinct_tokens(self) -> int:
+        """The size of the vocabulary."""
+        return sum(self.tokens_by_level.values())
 
 
 @dataclass(frozen=True)
-class Shard:
-    """The filter of one range of keys, and the exact counts of the single tokens in that range."""
-
-    cells: np.ndarray
-    token_keys: np.ndarray
-    token_counts: np.ndarray
-
-    @classmethod
-    def from_row(cls, rows: pa.Table | pa.RecordBatch, index: int) -> "Shard":
-        """The shard in one row of ``NgramCounts.shards``."""
-        return cls(
-            np.frombuffer(rows["cells"][index].as_buffer(), np.uint64),
-            np.frombuffer(rows["token_keys"][index].as_buffer(), np.uint64),
-            np.frombuffer(rows["token_counts"][index].as_buffer(), np.int64),
-        )
-
-    def read(self, keys: np.ndarray) -> np.ndarray:
-        """A ``READING`` for each key."""
-        readings = np.zeros(len(keys), READING)
-        readings["level"] = bloom.read_levels(self.cells, keys)
-        if len(self.token_keys):
-            places = np.searchsorted(self.token_keys[:-1], keys)
-            readings["count"] = self.token_counts[places] * (self.token_keys[places] == keys)
-        return readings
+class TokenWindow:
+    """Consecutive tokens of a batch, of which the first ``lead`` are only context for the others.
+
+    ``keys`` has those of the n-grams that end at each token, a row per length. ``owners`` has the
+    text of each token, and ``firsts`` the places at which a text starts.
+    """
+
+    keys: np.ndarray
+    owners: np.ndarray
+    firsts: np.ndarray
+    lead: int
 
 
 def count_ngrams(
-    documents: DataFrame, order: int = 2, shard_text_bytes: int = 8 << 20
+    documents: DataFrame, order: int = 2, bin_text_bytes: int = tallies.TEXT_BYTES_PER_BIN
 ) -> NgramCounts:
-    """Count every n-gram of every text, with one shard per ``shard_text_bytes`` of text.
+    """Count every n-gram of every text, with one bin per ``bin_text_bytes`` of text.
 
     The tokens of a text are its words, with A to Z in lower case, and one end token; a null or
     empty text has only that. Repeated rows count again, and columns other than ``text`` are
@@ -80,73 +75,69 @@ def count_ngrams(
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    prepare_workers(documents.sparkSession)
     texts = documents.select(whole_text())
     n_texts, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_shards = max(1, math.ceil((text_bytes or 0) / shard_text_bytes))
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, counts = np.unique(ngram_keys(batch["text"], order)[0], return_counts=True)
-            shards, bounds = split_by_shard(keys, n_shards)
-            yield pa.record_batch(
-                [shards, arrays.pack(keys, bounds), arrays.pack(counts.astype(np.uint32), bounds)],
-                ["shard", "keys", "counts"],
-            )
-
-    partial_counts = texts.mapInArrow(count_batches, "shard long, keys binary, counts binary")
-    built = partial_counts.groupBy("shard").applyInArrow(_build_shard, _SHARD_SCHEMA)
-    shards = staged(built, "ngram-shards", large_rows=True)
-    totals = shards.agg(F.sum("tokens"), F.sum(F.length("token_keys")), F.sum(F.length("cells")))
-    tokens, key_bytes, filter_bytes = (total or 0 for total in totals.first())
+    n_bins = tallies.bins_for(text_bytes or 0, bin_text_bytes)
+
+    def count(batches: Batches) -> tallies.Tallies:
+        for batch in small_batches(batches):
+            for window in token_windows(batch["text"], order):
+                yield tallies.tally(*np.unique(window.keys[:, window.lead :], return_counts=True))
+
+    parcels = tallies.send_to_bins(texts, count, partial(tallies.hash_bins, n_bins=n_bins), n_bins)
+    built = parcels.groupBy("bin").applyInArrow(_build_bin, _BIN_SCHEMA)
+    bins = staged(built, "ngram-bins", large_rows=True)
+    vocabulary = bins.select(F.inline("tokens"))
+    by_level = vocabulary.groupBy(F.length(F.bin("count"))).agg(F.count("*"), F.sum("count"))
+    levels = by_level.collect()
     return NgramCounts(
-        shards, n_shards, order, n_texts, tokens, key_bytes // 8, filter_bytes + 2 * key_bytes
+        bins.select("bin", "cells"),
+        vocabulary,
+        n_bins,
+        order,
+        n_texts,
+        tokens=sum(tokens for *_, tokens in levels),
+        tokens_by_level={level: distinct for level, distinct, _ in levels},
     )
 
 
-def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the n-grams that end at each token, a row per length, and the texts' offsets."""
-    words = arrays.split_words(pc.ascii_lower(texts))
-    offsets = arrays.offsets_of(words.counts + 1)
-    keys = np.full((order, offsets[-1]), _END_OF_TEXT)
-    word_places = np.arange(len(words.owners)) + words.owners
-    keys[0, word_places] = arrays.hash_strings(words.values) | _TOKEN_BIT
-    for row in range(1, order):
-        contexts = preceding(keys[row - 1], offsets, _END_OF_TEXT)
-        keys[row] = arrays.scramble((contexts + row) * arrays.GOLDEN_GAMMA + keys[0]) & ~_TOKEN_BIT
-    return keys, offsets
-
-
-def preceding(values: np.ndarray, offsets: np.ndarray, at_start: float) -> np.ndarray:
+def token_windows(texts: pa.Array, order: int) -> Iterator[TokenWindow]:
+    """All tokens of the texts, ``WINDOW_TOKENS`` at a time."""
+    hashes, word_counts = arrays.hash_words(pc.ascii_lower(texts))
+    hashes |= _TOKEN_BIT
+    tokens = np.insert(hashes, np.cumsum(word_counts), _END_OF_TEXT)
+    del hashes
+    offsets = arrays.offsets_of(word_counts + 1)
+    for first_new in range(0, len(tokens), WINDOW_TOKENS):
+        start, stop = max(first_new - (order - 1), 0), min(first_new + WINDOW_TOKENS, len(tokens))
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(start, stop)))
+        firsts = offsets[(start <= offsets) & (offsets < stop)] - start
+        keys = np.tile(tokens[start:stop], (order, 1))
+        for row in range(1, order):
+            contexts = preceding(keys[row - 1], firsts, _END_OF_TEXT) + row
+            keys[row] = arrays.scramble(contexts * arrays.GOLDEN_GAMMA + keys[0]) & ~_TOKEN_BIT
+        yield TokenWindow(keys, owners, firsts, first_new - start)
+
+
+def preceding(values: np.ndarray, firsts: np.ndarray, at_start: float) -> np.ndarray:
     """For each token the value of the token before it, or ``at_start`` for a text's first."""
     shifted = np.roll(values, 1)
-    shifted[offsets[:-1]] = at_start
+    shifted[firsts] = at_start
     return shifted
 
 
-def split_by_shard(sorted_keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that ascending keys fall into, and the offsets of each shard's keys."""
-    shards = ((sorted_keys >> 32) * n_shards >> 32).astype(np.int64)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    return shards[starts], np.append(starts, len(shards))
-
-
-def _build_shard(
-    shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+def _build_bin(
+    number: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for batch in batches:
-        more_keys = np.append(keys, arrays.unpack(batch["keys"], np.uint64)[0])
-        more_counts = np.append(counts, arrays.unpack(batch["counts"], np.uint32)[0])
-        keys, places = np.unique(more_keys, return_inverse=True)
-        counts = np.bincount(places, more_counts).astype(np.int64)
+    totals = tallies.add_up(tallies.open_parcels(parcels))
+    keys, counts = totals["key"].to_numpy(), totals["count"].to_numpy()
     is_token = (keys & _TOKEN_BIT).astype(bool)
+    fields = [keys[is_token].view(np.int64), counts[is_token]]
+    tokens = pa.StructArray.from_arrays(fields, ["token", "count"])
     yield pa.record_batch(
         {
-            "shard": [shard[0].as_py()],
+            "bin": pa.array(number),
             "cells": [bloom.build_filter(keys, counts).tobytes()],
-            "token_keys": [keys[is_token].tobytes()],
-            "token_counts": [counts[is_token].tobytes()],
-            "tokens": [counts[is_token].sum()],
+            "tokens": pa.ListArray.from_arrays([0, len(tokens)], tokens),
         }
     )

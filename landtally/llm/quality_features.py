@@ -1,7 +1,7 @@
 """What the quality classifier sees of a document: words, structure statistics and metadata."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ _WORD_BUCKETS = 1 << 14
 # The statistics come first.
 WIDTH = STATISTICS + _METADATA_BUCKETS + _WORD_BUCKETS
 
+_OWNER_SHIFT = 40
+
 
 def metadata_tags(documents: DataFrame, columns: Sequence[str]) -> Column:
     """A ``name=value`` tag per column. A number stands for its binary order of magnitude."""
@@ -44,53 +46,68 @@ def metadata_tags(documents: DataFrame, columns: Sequence[str]) -> Column:
 
 def document_features(texts: pa.Array, tags: pa.Array) -> SparseRows:
     """One row of ``WIDTH`` features for each text and its metadata tags."""
-    words = arrays.split_words(pc.ascii_lower(texts))
-    hashes = arrays.hash_strings(words.values)
-    bag = SparseRows.from_hashes(hashes, words.owners, len(texts), _WORD_BUCKETS)
-    tag_owners = pc.list_parent_indices(tags).to_numpy()
-    metadata = SparseRows.from_hashes(
-        arrays.hash_strings(tags.flatten()), tag_owners, len(texts), _METADATA_BUCKETS
-    )
-    statistics = np.column_stack(
-        [*_character_shares(texts), *_word_statistics(words, hashes), _repeated_lines(texts)]
-    )
+    shares, repeated_lines = _character_shares(texts), _repeated_lines(texts)
+    bag, word_statistics = _word_features(texts)
+    hashed_tags = arrays.hash_strings(tags.flatten()), pc.list_parent_indices(tags).to_numpy()
+    metadata = SparseRows.from_hashes([hashed_tags], len(texts), _METADATA_BUCKETS)
+    statistics = np.column_stack([*shares, *word_statistics, repeated_lines])
     # Most statistics are shares near zero, which the root spreads out.
     return SparseRows.side_by_side(SparseRows.from_dense(np.sqrt(statistics)), metadata, bag)
 
 
 def _character_shares(texts: pa.Array) -> list[np.ndarray]:
-    data, offsets = arrays.raw_bytes(texts)
-    each_text = np.split(data, offsets[1:-1])
-    histograms = np.array([np.bincount(text, minlength=256) for text in each_text])
-    sizes = np.maximum(np.diff(offsets), 1)
+    histograms = np.zeros((len(texts), 256), np.int64)
+    for data, offsets in map(arrays.raw_bytes, arrays.text_chunks(texts)):
+        for text in np.flatnonzero(np.diff(offsets)):
+            histograms[text] += np.bincount(data[offsets[text] : offsets[text + 1]], minlength=256)
+    sizes = np.maximum(histograms.sum(axis=1), 1)
     return [histograms[:, list(chars.encode())].sum(axis=1) / sizes for chars in _CHARACTER_CLASSES]
 
 
-def _word_statistics(words: arrays.Words, hashes: np.ndarray) -> list[np.ndarray]:
-    """Length, brevity, and the shares of short, long and repeated words and of repeated triples."""
-    height, divisors = len(words.counts), np.maximum(words.counts, 1)
-    sizes = pc.binary_length(words.values).to_numpy()
-    triples = (hashes[:-2] * arrays.GOLDEN_GAMMA + hashes[1:-1]) * arrays.GOLDEN_GAMMA + hashes[2:]
-    in_one_text = words.owners[:-2] == words.owners[2:]
-    return [
-        np.minimum(np.log1p(words.counts) / 10, 1.0),
-        20 / (20 + words.counts),
-        np.bincount(words.owners[sizes <= 3], minlength=height) / divisors,
-        np.bincount(words.owners[sizes >= 16], minlength=height) / divisors,
-        _repeated_share(hashes, words.owners, height),
-        _repeated_share(triples[in_one_text], words.owners[2:][in_one_text], height),
+def _word_features(texts: pa.Array) -> tuple[SparseRows, list[np.ndarray]]:
+    """The bag of words; then length, brevity, and the shares of four kinds of words and triples."""
+    height, word_keys, triple_keys = len(texts), [], []
+    counts, short, long = totals = np.zeros((3, height), np.int64)
+
+    def hashed_chunks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for words in arrays.word_chunks(pc.ascii_lower(texts), overlap=2):
+            hashes, owners = arrays.hash_strings(words.values), words.owners
+            pairs = hashes[:-2] * arrays.GOLDEN_GAMMA + hashes[1:-1]
+            triples = _owned(pairs * arrays.GOLDEN_GAMMA + hashes[2:], owners[2:])
+            triple_keys.append(triples[owners[:-2] == owners[2:]])
+
+            hashes, owners = hashes[words.repeated :], owners[words.repeated :]
+            sizes = pc.binary_length(words.values[words.repeated :]).to_numpy()
+            kinds = owners, owners[sizes <= 3], owners[sizes >= 16]
+            totals[:] += [np.bincount(kind, minlength=height) for kind in kinds]
+            word_keys.append(_owned(hashes, owners))
+            yield hashes, owners
+
+    bag = SparseRows.from_hashes(hashed_chunks(), height, _WORD_BUCKETS)
+    return bag, [
+        np.minimum(np.log1p(counts) / 10, 1.0),
+        20 / (20 + counts),
+        short / np.maximum(counts, 1),
+        long / np.maximum(counts, 1),
+        _repeated_share(np.concatenate(word_keys), height),
+        _repeated_share(np.concatenate(triple_keys), height),
     ]
 
 
 def _repeated_lines(texts: pa.Array) -> np.ndarray:
     lines = pc.split_pattern(texts, "\n")
-    filled = pc.not_equal(lines.flatten(), "")
-    owners = pc.list_parent_indices(lines).filter(filled).to_numpy()
-    return _repeated_share(arrays.hash_strings(lines.flatten().filter(filled)), owners, len(texts))
+    keys = _owned(arrays.hash_strings(lines.flatten()), pc.list_parent_indices(lines).to_numpy())
+    return _repeated_share(keys[pc.binary_length(lines.flatten()).to_numpy() > 0], len(texts))
+
+
+def _owned(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Keys that sort by owner, and are equal where owner and hash are."""
+    return owners << _OWNER_SHIFT | (hashes >> 64 - _OWNER_SHIFT).astype(np.int64)
 
 
-def _repeated_share(hashes: np.ndarray, owners: np.ndarray, height: int) -> np.ndarray:
-    """Per owner, the share of its hashes that repeat an earlier one."""
-    keys = np.sort(owners << 40 | (hashes >> 24).astype(np.int64))
-    repeats = np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 40, minlength=height)
-    return repeats / np.maximum(np.bincount(owners, minlength=height), 1)
+def _repeated_share(keys: np.ndarray, height: int) -> np.ndarray:
+    """Per owner, the share of its keys that repeat an earlier one. Sorts the keys in place."""
+    keys.sort()
+    bounds = np.searchsorted(keys, np.arange(height + 1) << _OWNER_SHIFT)
+    repeats = np.diff(np.searchsorted(np.flatnonzero(keys[1:] == keys[:-1]), bounds))
+    return repeats / np.maximum(np.diff(bounds), 1)

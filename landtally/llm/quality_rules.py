@@ -1,21 +1,25 @@
 """Rule-based filtering: strip each host's template lines, and reject what has too little left."""
 
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landtally.llm.documents import whole_text
+from landtally.llm import arrays
+from landtally.llm.documents import NON_SPACE, whole_text
 from landtally.llm.lines import line_occurrences, remove_lines
 from landtally.llm.tables import join_lookup, staged
 from landtally.llm.workers import batch_function
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_SYMBOLS = b"#*$%&|<>"
+_SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_PLACES_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,9 @@ def apply_quality_rules(
     Returns every input row with these columns, which replace any of the same names:
 
     * ``text``, ``removed_lines`` and ``removed_words``: the text without its template lines.
-      Lines are compared in lower case, with any number as 0 and single spaces between words.
+      Lines are compared in lower case and with single spaces between words. In a line with a letter
+      any number counts as 0, so dates and counters do not tell templates apart; a row of figures
+      equals only itself.
     * Measures of the original text: ``n_words``; ``word_chars``; ``n_symbols``; ``n_dup_lines``,
       the lines with a word that repeat an earlier line; and ``n_repeat_words``, the words inside
       a three-word window that occurs more than once.
@@ -76,7 +82,8 @@ def apply_quality_rules(
 
 
 def _fold(line: Column) -> Column:
-    return F.regexp_replace(F.lower(line), "[0-9]+", "0")
+    folded = F.regexp_replace(F.lower(line), "[0-9]+", "0")
+    return F.when(line.rlike(r"\p{L}"), folded).otherwise(line)
 
 
 def _template_lines(occurrences: DataFrame, limits: QualityLimits) -> DataFrame:
@@ -95,24 +102,45 @@ def _template_lines(occurrences: DataFrame, limits: QualityLimits) -> DataFrame:
 
 
 def _measure_batch(texts: pa.Array) -> pa.Array:
-    measures = [_measure(text) for text in texts.cast(pa.large_binary()).to_pylist()]
-    return pa.array(measures, pa.struct([(name, pa.int64()) for name in MEASURES]))
-
-
-def _measure(text: bytes) -> dict[str, int]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    return {
-        "n_words": len(words),
-        "word_chars": len(b"".join(words).decode()),
-        "n_symbols": len(text) - len(text.translate(None, _SYMBOLS)),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": _words_in_repeated_windows(words),
-    }
-
-
-def _words_in_repeated_windows(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(_WINDOW_WORDS))))
-    counts = Counter(windows)
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-    return len({start + shift for start in starts for shift in range(_WINDOW_WORDS)})
+    n_dup_lines = _repeated_lines(texts)
+    n_words, word_chars, windows = 0, 0, []
+    for words in arrays.word_chunks(texts, overlap=_WINDOW_WORDS - 1):
+        lengths = pc.utf8_length(words.values[words.repeated :]).to_numpy()
+        n_words += words.counts
+        word_chars += np.diff(arrays.offsets_of(lengths)[arrays.offsets_of(words.counts)])
+        windows.append(_window_hashes(words))
+    windows = np.concatenate(windows)
+    is_covered = np.zeros(n_words.sum(), bool)
+    for starts in _repeated_places(windows):
+        is_covered[starts[:, None] + np.arange(_WINDOW_WORDS)] = True
+    n_repeat_words = np.diff(np.flatnonzero(is_covered).searchsorted(arrays.offsets_of(n_words)))
+    n_symbols = pc.count_substring_regex(texts, _SYMBOL).cast(pa.int64())
+    measures = [n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words]
+    return pa.StructArray.from_arrays(measures, MEASURES)
+
+
+def _repeated_lines(texts: pa.Array) -> np.ndarray:
+    lines = pc.split_pattern(texts, "\n")
+    numbered = lines.flatten().dictionary_encode()
+    has_word = pc.match_substring_regex(numbered.dictionary, NON_SPACE).take(numbered.indices)
+    keys = pc.list_parent_indices(lines).to_numpy() << 32 | numbered.indices.to_numpy()
+    keys = np.sort(keys[has_word.to_numpy(zero_copy_only=False)])
+    return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(texts))
+
+
+def _window_hashes(words: arrays.Words) -> np.ndarray:
+    """64 bits for each window, made of its words and their texts. One across texts is unique."""
+    hashes = arrays.scramble(arrays.hash_strings(words.values) + words.owners.view(np.uint64))
+    windows = hashes
+    for shift in range(1, _WINDOW_WORDS):
+        windows = windows[:-1] * arrays.GOLDEN_GAMMA + hashes[shift:]
+    return windows
+
+
+def _repeated_places(values: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of the values that occur more than once, a few at a time."""
+    order = np.argsort(values)
+    for start in range(0, len(order), _PLACES_AT_ONCE):
+        places = order[start : start + _PLACES_AT_ONCE + 1]
+        is_equal = np.diff(values[places]) == 0
+        yield np.append(places[:-1][is_equal], places[1:][is_equal])

@@ -4,15 +4,18 @@ Documents with the same fingerprint are collapsed before the search, so a large
 takes part in it as a single value.
 """
 
-import itertools
+from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landtally.llm import arrays
 from landtally.llm.anchors import close_pairs
 from landtally.llm.components import connected_components
 from landtally.llm.documents import document_key, whole_text
@@ -20,6 +23,8 @@ from landtally.llm.tables import join_lookup, staged
 from landtally.llm.workers import batch_function
 
 _SEED = 42
+# Rows with one id and text are ordered by so much of their other columns, and then by their hash.
+_COMPARED_CHARACTERS = 64
 
 
 def find_near_copies(
@@ -47,21 +52,34 @@ def drop_near_copies(
     """Keep exactly one row, with all its columns, of each group of :func:`find_near_copies`.
 
     It is the row with the smallest id. Among rows with the same id, the choice depends on their
-    content only, and so is the same in every run.
+    content only, and so is the same in every run. The choice is made on keys, and the texts then
+    move once at most.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
-    keepers = grouped.where(F.col("document") == F.col("first")).select("document")
-    keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
-    other_columns = F.col("row").dropFields("text").cast("string")
-    unrepeated = keyed.groupBy("document").agg(F.min_by("row", other_columns).alias("row"))
-    return unrepeated.join(keepers.distinct(), "document", "left_semi").select("row.*")
+    others = F.to_json(F.struct("*").dropFields("text"))
+    variant = F.struct(F.substring(others, 1, _COMPARED_CHARACTERS), F.xxhash64(others))
+    keepers = (
+        _grouped(documents, shingle_words, max_distance, variant.alias("variant"))
+        .where(F.col("document") == F.col("first"))
+        .groupBy("document")
+        .agg(F.min("variant").alias("variant"), (F.count("*") > 1).alias("is_repeated"))
+    )
+    keepers, key = staged(keepers, "keepers"), ["document", "variant"]
+    keyed = documents.select(document_key(), variant, F.struct("*")).toDF(*key, "row")
+    kept = keyed.join(keepers.where(~F.col("is_repeated")), key, "left_semi")
+    if not (repeated := keepers.where("is_repeated")).isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates(key))
+    return kept.select("row.*")
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _grouped(
+    documents: DataFrame, shingle_words: int, max_distance: int, *carried: Column
+) -> DataFrame:
     """Per row: its key, its fingerprint, and the first key and the size of its group."""
     of_batch = partial(_fingerprints, shingle_words=shingle_words)
     fingerprint = batch_function(documents.sparkSession, of_batch, "long")(whole_text())
-    rows = documents.select(document_key().alias("document"), fingerprint.alias("fingerprint"))
+    rows = documents.select(
+        document_key().alias("document"), fingerprint.alias("fingerprint"), *carried
+    )
     rows = staged(rows, "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(
         F.min("document").alias("first"), F.count("*").alias("copies")
@@ -85,14 +103,29 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    return pa.array([_fingerprint(text, shingle_words) for text in encoded], pa.int64())
-
-
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    windows = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
-    digests = map(xxhash.xxh64_intdigest, map(b" ".join, windows), itertools.repeat(_SEED))
-    hashes = np.fromiter(digests, np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
+    votes, voters = np.zeros((len(texts), 64), np.int64), np.zeros((len(texts), 1), np.int64)
+    for shingles, owners in _shingles(pc.ascii_lower(texts), shingle_words):
+        encoded = shingles.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_SEED)), np.uint64)
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+        present, firsts, counts = np.unique(owners, return_index=True, return_counts=True)
+        for text, first, count in zip(present, firsts, counts):
+            votes[text] += bits[first : first + count].sum(axis=0, dtype=np.int32)
+        voters[present, 0] += counts
+    return pa.array(np.packbits(votes > voters // 2).view(np.int64))
+
+
+def _shingles(texts: pa.Array, size: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The shingles of the texts, chunk by chunk, and the text that each is from."""
+    word_counts = 0
+    for words in arrays.word_chunks(texts, overlap=size - 1):
+        word_counts += words.counts
+        starts = max(len(words.values) - size + 1, 0)
+        shifted = (words.values[shift : shift + starts] for shift in range(size))
+        in_one_text = words.owners[:starts] == words.owners[size - 1 :]
+        joined = pc.binary_join_element_wise(*shifted, " ")
+        yield joined.filter(in_one_text), words.owners[:starts][in_one_text]
+    short = np.flatnonzero((0 < word_counts) & (word_counts < size))
+    words = arrays.split_words(texts.take(short).cast(pa.string()))
+    word_lists = pa.ListArray.from_arrays(arrays.offsets_of(words.counts), words.values)
+    yield pc.binary_join(word_lists, " "), short

@@ -1,5 +1,6 @@
 """Sparse feature rows, with the two products that fitting and scoring need."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,13 +24,17 @@ class SparseRows:
 
     @classmethod
     def from_hashes(
-        cls, hashes: np.ndarray, owners: np.ndarray, height: int, width: int
+        cls, chunks: Iterable[tuple[np.ndarray, np.ndarray]], height: int, width: int
     ) -> "SparseRows":
-        """Per owner, the root of each hash bucket's share, so that every row has length one."""
-        buckets = (hashes % width).astype(np.int64)
-        cells, counts = np.unique(owners * width + buckets, return_counts=True)
-        rows, columns = np.divmod(cells, width)
-        return cls(height, width, rows, columns, np.sqrt(counts / np.bincount(owners)[rows]))
+        """Per owner, the root of each hash bucket's share, so that every row has length one.
+
+        There must be at least one chunk, which holds hashes and their owners.
+        """
+        found = (owners * width + (hashes % width).astype(np.int64) for hashes, owners in chunks)
+        cells, counts = map(np.concatenate, zip(*map(np.unique_counts, found)))
+        cells, places = np.unique(cells, return_inverse=True)
+        counts, (rows, columns) = np.bincount(places, counts), np.divmod(cells, width)
+        return cls(height, width, rows, columns, np.sqrt(counts / np.bincount(rows, counts)[rows]))
 
     @classmethod
     def from_dense(cls, matrix: np.ndarray) -> "SparseRows":

@@ -27,17 +27,19 @@ def staged(rows: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """Inner join to a lookup with one narrow row per key, whose ``weight`` counts the key's rows.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to a lookup with one narrow row per key, whose ``weight`` counts its rows.
 
     Keys with more than ``1 / BROADCAST_KEYS`` of the total weight are joined by broadcast, and
     there cannot be more than ``BROADCAST_KEYS`` of them. Only the light keys are shuffled. Both
     sides are read more than once and should be staged.
     """
-    size, total = lookup.agg(F.count("*"), F.sum(weight)).first()
+    keys, (size, total) = list(keys), lookup.agg(F.count("*"), F.sum(weight)).first()
     if size <= BROADCAST_KEYS:
-        return rows.join(F.broadcast(lookup), list(keys))
+        return rows.join(F.broadcast(lookup), keys, how)
     is_heavy = F.col(weight) > total / BROADCAST_KEYS
     heavy = F.broadcast(lookup.where(is_heavy))
-    light = rows.join(heavy, list(keys), "left_anti").join(lookup.where(~is_heavy), list(keys))
-    return rows.join(heavy, list(keys)).unionByName(light)
+    light = rows.join(heavy, keys, "left_anti").join(lookup.where(~is_heavy), keys, how)
+    return rows.join(heavy, keys).unionByName(light)

@@ -16,17 +16,17 @@ documents, whose binary columns are arrays of little-endian unsigned integers:
 ``sequence``        The symbols that expand to the shard's tokens
 ==================  ================================================================================
 
-``parts`` gives each ``part`` its ``part_start``, the number of tokens in all earlier parts. It is
-written last, so a store whose writing was cut short cannot be opened.
+``parts`` gives each ``part`` its ``part_start``, the number of tokens in all earlier parts, and the
+tokens of its ``longest_shard``. It is written last, so a store whose writing was cut short cannot
+be opened.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landtally.llm import arrays
@@ -34,16 +34,15 @@ from landtally.llm.batch_encoder import BatchEncoder
 from landtally.llm.documents import document_id, whole_text
 from landtally.llm.grammar import Grammar, compress
 from landtally.llm.tables import LARGE_ROW_OPTIONS
-from landtally.llm.workers import prepare_workers
+from landtally.llm.workers import small_batches
 from landtally.operators.joins import broadcast_if_small
+from landtally.tasks import Batches, ship_library
 
 _SHARD_SCHEMA = (
     "part long, offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "terminals long, symbol_bytes long, rules binary, lengths binary, sequence binary"
 )
 
-_Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class ShardLayout:
@@ -68,11 +67,11 @@ def write_token_store(
     an empty store. An existing store is never replaced.
     """
     spark = documents.sparkSession
-    prepare_workers(spark)
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(encoder)
 
-    def write_part(batches: _Batches) -> _Batches:
-        encoded = (_encode(batch, shared.value, end_id) for batch in batches)
+    def write_part(batches: Batches) -> Batches:
+        encoded = (_encode(batch, shared.value, end_id) for batch in small_batches(batches))
         offset = 0
         for shard in _fill_shards(encoded, layout.tokens):
             row = _shard_row(shard, TaskContext.get().partitionId(), offset, layout.min_rule_uses)
@@ -87,8 +86,9 @@ def write_token_store(
 
     # This window sees one row per writing task.
     running_total = F.sum("tokens").over(Window.orderBy("part"))
-    parts = _read_shards(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
-    starts = parts.select("part", (running_total - F.col("tokens")).alias("part_start"))
+    sizes = F.sum("n_tokens").alias("tokens"), F.max("n_tokens").alias("longest_shard")
+    parts = _read_shards(spark, path).groupBy("part").agg(*sizes)
+    starts = parts.withColumn("part_start", running_total - F.col("tokens")).drop("tokens")
     starts.write.parquet(f"{path}/parts")
 
 
@@ -98,8 +98,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     The ids are little-endian unsigned 32-bit integers, and include the end id.
     """
 
-    def expand(batches: _Batches) -> _Batches:
-        for shard in (row for batch in batches for row in batch.to_pylist()):
+    def expand(batches: Batches) -> Batches:
+        for shard in (row for batch in small_batches(batches) for row in batch.to_pylist()):
             offsets = arrays.offsets_of(shard["doc_tokens"])
             yield pa.record_batch(
                 {
@@ -117,19 +117,34 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
     """The tokens from position ``start`` to before ``stop``, without expanding any others.
 
-    Returns ``start`` and ``packed_ids`` for each shard that the range overlaps.
+    Returns ``start`` and ``packed_ids`` for each shard that the range overlaps. The range is looked
+    up in ``parts`` first, so that the scan skips the other shards by their Parquet statistics.
     """
 
-    def extract(batches: _Batches) -> _Batches:
-        for shard in (row for batch in batches for row in batch.to_pylist()):
+    def extract(batches: Batches) -> Batches:
+        for shard in (row for batch in small_batches(batches) for row in batch.to_pylist()):
             first = max(start, shard["start"])
             ids = _grammar(shard).extract(first - shard["start"], stop - shard["start"])
             yield pa.record_batch({"start": [first], "packed_ids": [ids.tobytes()]})
 
     end = F.col("start") + F.col("n_tokens")
     overlaps = F.greatest("start", F.lit(start)) < F.least(end, F.lit(stop))
-    shards = _placed_shards(spark, path).where(overlaps).drop("doc_ids", "doc_tokens")
-    return shards.mapInArrow(extract, "start long, packed_ids binary")
+    shards = _placed_shards(spark, path).where(_may_hold(spark, path, start, stop) & overlaps)
+    return shards.drop("doc_ids", "doc_tokens").mapInArrow(extract, "start long, packed_ids binary")
+
+
+def _may_hold(spark: SparkSession, path: str, start: int, stop: int) -> Column:
+    """Whether a shard is near a range of tokens, in terms that Spark can push into a scan."""
+    part, offset, part_start = F.col("part"), F.col("offset"), F.col("part_start")
+    place = F.struct("part", "part_start", "longest_shard")
+    holders = (F.max(F.when(part_start <= x, place)) for x in (max(start, 0), max(stop - 1, 0)))
+    first, last = _read_parts(spark, path).agg(*holders).first()
+    if first is None:
+        return F.lit(False)
+    earliest = start - first.part_start - first.longest_shard
+    from_start = (part > first.part) | (part == first.part) & (offset > earliest)
+    to_stop = (part < last.part) | (part == last.part) & (offset < stop - last.part_start)
+    return from_start & to_stop
 
 
 def _encode(batch: pa.RecordBatch, encoder: BatchEncoder, end_id: int) -> pa.RecordBatch:
@@ -138,7 +153,7 @@ def _encode(batch: pa.RecordBatch, encoder: BatchEncoder, end_id: int) -> pa.Rec
     return pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
 
-def _fill_shards(encoded: _Batches, shard_tokens: int) -> _Batches:
+def _fill_shards(encoded: Batches, shard_tokens: int) -> Batches:
     """Regroup encoded documents into batches that are one shard each."""
     waiting: list[pa.RecordBatch] = []
     room = shard_tokens
@@ -189,9 +204,13 @@ def _read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SHARD_SCHEMA).parquet(f"{path}/shards")
 
 
+def _read_parts(spark: SparkSession, path: str) -> DataFrame:
+    schema = "part long, part_start long, longest_shard long"
+    return spark.read.schema(schema).parquet(f"{path}/parts")
+
+
 def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
     """The shards, each with the position of its first token as ``start``."""
-    prepare_workers(spark)
-    parts = spark.read.schema("part long, part_start long").parquet(f"{path}/parts")
-    shards = _read_shards(spark, path).join(broadcast_if_small(parts), "part")
+    ship_library(spark)
+    shards = _read_shards(spark, path).join(broadcast_if_small(_read_parts(spark, path)), "part")
     return shards.withColumn("start", F.col("part_start") + F.col("offset"))

@@ -19,12 +19,14 @@ from landtally.llm import training
 from landtally.llm.arrays import unpack
 from landtally.llm.documents import whole_text
 from landtally.llm.training import SampleLimit
-from landtally.llm.workers import batch_function, prepare_workers
+from landtally.llm.workers import batch_function, small_batches
+from landtally.tasks import ship_library
 
 NGRAM_SIZES = range(4, 7)
 
 # An n-gram has half its full strength at one occurrence, plus one per this many characters.
 _SATURATION_CHARACTERS = 500
+_CHUNK_CHARACTERS = 1 << 17
 _BUCKET_BITS = 22
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
@@ -51,8 +53,8 @@ class ToxicityModel:
         return pa.array(training.sigmoid(np.array(margins) + self.bias))
 
     def _features(self, text: str) -> np.ndarray:
-        found = self._feature_of_bucket[_ngram_buckets(text)]
-        counts = np.bincount(found, minlength=len(self.buckets) + 1)[:-1]
+        found = (self._feature_of_bucket[buckets] for buckets in _ngram_buckets(text))
+        counts = sum(np.bincount(chunk, minlength=len(self.buckets) + 1) for chunk in found)[:-1]
         return self.ratios * counts / (counts + 1 + len(text) / _SATURATION_CHARACTERS)
 
     @cached_property
@@ -109,31 +111,56 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumn("toxicity", score(whole_text()))
 
 
-def _ngram_buckets(text: str) -> np.ndarray:
-    """The hash bucket of every n-gram of the text in lower case, with single spaces."""
-    spaced = f" {' '.join(text.lower().split())} "
-    characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
-    hashes, buckets = characters * _HASH_MULTIPLIER, []
-    for size in range(2, NGRAM_SIZES.stop):
-        hashes = (hashes[:-1] + characters[size - 1 :]) * _HASH_MULTIPLIER
-        if size in NGRAM_SIZES:
-            buckets.append(hashes >> (32 - _BUCKET_BITS))
-    return np.concatenate(buckets, dtype=np.intp)
+def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
+    """The hash bucket of every n-gram of the text in lower case, with single spaces, in chunks."""
+    context = ""
+    for chunk in _chunks(f" {text} "):
+        # The bars keep a space at either end.
+        spaced = " ".join(f"|{context}{chunk.lower()}|".split())[1:-1]
+        characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+        hashes, buckets = characters * _HASH_MULTIPLIER, []
+        for size in range(2, NGRAM_SIZES.stop):
+            hashes = (hashes[:-1] + characters[size - 1 :]) * _HASH_MULTIPLIER
+            if size in NGRAM_SIZES:
+                within_context = max(len(context) - size + 1, 0)
+                buckets.append(hashes[within_context:] >> (32 - _BUCKET_BITS))
+        yield np.concatenate(buckets, dtype=np.intp)
+        context = spaced[1 - max(NGRAM_SIZES) :]
+
+
+def _chunks(text: str) -> Iterator[str]:
+    """Consecutive parts of a text, cut at a space if one is near."""
+    start = 0
+    while start < len(text):
+        earliest, latest = start + _CHUNK_CHARACTERS, start + 2 * _CHUNK_CHARACTERS
+        stop = text.find(" ", earliest, latest) + 1 or latest
+        yield text[start:stop]
+        start = stop
+
+
+def _buckets_in(text: str) -> np.ndarray:
+    """An index to all buckets of a text: their list or, for a long text, a mask."""
+    if len(text) <= _CHUNK_CHARACTERS:
+        return np.concatenate([*_ngram_buckets(text)])
+    is_present = np.zeros(1 << _BUCKET_BITS, bool)
+    for buckets in _ngram_buckets(text):
+        is_present[buckets] = True
+    return is_present
 
 
 def _count_texts_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
-    for batch in batches:
+    for batch in small_batches(batches):
         for row in batch.to_pylist():
             # NumPy adds once for a repeated index, so this counts texts and not occurrences.
-            counts[row["label"]][_ngram_buckets(row["text"])] += 1
+            counts[row["label"]][_buckets_in(row["text"])] += 1
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch([seen, *counts[:, seen]], ["bucket", "clean", "toxic"])
 
 
 def _telling_ngrams(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that depend most clearly on the label, and their log-count ratios."""
-    prepare_workers(sample.sparkSession)
+    ship_library(sample.sparkSession)
     by_label = dict(sample.groupBy("label").count().collect())
     if len(by_label) < 2:
         return np.empty(0, np.int64), np.empty(0)

@@ -1,61 +1,43 @@
-"""Running the package's Arrow and NumPy code inside Spark tasks."""
+"""Handing the package's Arrow and NumPy code batches of a size that it can afford."""
 
-import io
-import weakref
-import zipfile
-from collections.abc import Callable
-from pathlib import Path
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from landtally.storage.files import publish_bytes
-from landtally.storage.workspace import work_folder
+from landtally.tasks import Batches, ship_library
 
 BATCH_BYTES = 4 << 20
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """The same rows, in slices of at most ``BATCH_BYTES`` or else of one row.
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, and bound the batches that Python workers are handed.
-
-    A batch is worked on as arrays many times its size, so Spark's default is lowered to
-    ``BATCH_BYTES``. A limit that the session sets itself is left alone.
+    A batch is worked on as arrays many times its size, for which Spark's own batches are too large.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    if spark.sparkContext not in _supplied:
-        path = f"{work_folder(spark, _PACKAGE.name)}.zip"
-        publish_bytes(spark, path, _package_archive())
-        spark.sparkContext.addPyFile(path)
-        _supplied.add(spark.sparkContext)
+    for batch in batches:
+        if len(batch) > 1 and batch.nbytes > BATCH_BYTES:
+            yield from small_batches([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        elif len(batch):
+            yield batch
 
 
 def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
-    """A column function that hands whole batches of its arguments to ``function``.
+    """A column function that hands :func:`small_batches` of its arguments to ``function``.
 
     The function is broadcast, so a model that it is bound to is sent and unpacked once per
     worker. Such a model's size must not depend on the corpus.
     """
-    prepare_workers(spark)
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(function)
 
-    def apply_to_batch(*columns: pa.Array) -> pa.Array:
-        return shared.value(*columns)
-
-    return F.arrow_udf(apply_to_batch, result_type)
-
+    def apply_to_batches(arguments: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in arguments:
+            columns = list(columns) if isinstance(columns, tuple) else [columns]
+            for batch in small_batches([pa.record_batch(columns, [""] * len(columns))]):
+                yield shared.value(*batch.columns)
 
-def _package_archive() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
+    return F.arrow_udf(apply_to_batches, result_type)
