@@ -1,30 +1,30 @@
 """Each operator with its production settings, applied to all documents of a data folder."""
 
-import math
 import os
+import warnings
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.errors import SettingsError
-from landtally.llm import arrays
 from landtally.llm.batch_encoder import BatchEncoder
-from landtally.llm.bpe import TreeTokenizer, decode_documents, encode_documents
-from landtally.llm.documents import read_documents, read_labels
+from landtally.llm.bpe import TreeTokenizer, encode_and_decode
+from landtally.llm.collocations import find_collocations
+from landtally.llm.documents import read_documents, read_labels, whole_text
 from landtally.llm.domains import train_domain_classifier
 from landtally.llm.exact_dedup import find_exact_copies
+from landtally.llm.fill_in_middle import rearrange_documents, restored_text
 from landtally.llm.language_model import score_likelihood
 from landtally.llm.line_dedup import remove_boilerplate
 from landtally.llm.mixing import Mixture, fit_mixture, rate_documents
 from landtally.llm.ngrams import count_ngrams
 from landtally.llm.quality_classifier import score_quality, train_quality_model
 from landtally.llm.quality_rules import MEASURES, apply_quality_rules
+from landtally.llm.sharding import read_shards, record_size, write_shards
 from landtally.llm.simhash import find_near_copies
 from landtally.llm.token_store import read_token_store, write_token_store
 from landtally.llm.toxicity import score_toxicity, train_toxicity_model
-from landtally.llm.workers import batch_function
 from landtally.storage.workspace import work_folder
 
 DECISION_THRESHOLD = 0.5
@@ -68,13 +68,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-    tokenizer = byte_bpe_tokenizer()
-    encoded = encode_documents(read_documents(spark, data_dir), tokenizer)
-    packed_ids = batch_function(spark, _packed_ids, "binary")("token_ids")
-    return decode_documents(encoded, tokenizer).select(
+    documents = read_documents(spark, data_dir)
+    return encode_and_decode(documents, byte_bpe_tokenizer(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids, 256).alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -125,17 +123,55 @@ def token_store_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to 40 shards of near equal bytes, and read back each one's place."""
+    path = work_folder(spark, "shards")
+    write_shards(read_documents(spark, data_dir), path, n_shards=40)
+    return read_shards(spark, path).select(
+        "doc_id",
+        record_size(),
+        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two or three words that occur ten times or more."""
+    return find_collocations(read_documents(spark, data_dir), min_count=10, max_words=3, top=2000)
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for infilling, and digests of its new and its restored text."""
+    return rearrange_documents(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
 def language_mixture(documents: DataFrame) -> Mixture:
     """Rates that reach ``LANGUAGE_WEIGHTS``, with the documents' ``lang`` tags as the labels.
 
     Each source aims at a share that follows the square root of its tokens. That tempers a dominant
     source, where equal shares would fill the mix with repeats of the smallest ones.
+
+    Languages without a weight are dropped. That, a missed target and a document that is repeated
+    very often are each reported in a warning.
     """
     classifier = train_domain_classifier(documents, documents, "lang", list(LANGUAGE_WEIGHTS))
     mixture = fit_mixture(
-        documents, classifier, LANGUAGE_WEIGHTS, source_weight=lambda _, tokens: math.sqrt(tokens)
+        documents, classifier, LANGUAGE_WEIGHTS, source_weight=lambda _, tokens: F.sqrt(tokens)
     )
-    mixture.require_targets()
+    for concern in mixture.concerns():
+        warnings.warn(concern, stacklevel=2)
     return mixture
 
 
@@ -163,8 +199,3 @@ def _predictions(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
         F.col(score).alias("score"),
         (F.col(score) >= DECISION_THRESHOLD).cast("int").alias("predicted"),
     )
-
-
-def _packed_ids(id_lists: pa.Array) -> pa.Array:
-    offsets = arrays.offsets_of(id_lists.value_lengths().to_numpy())
-    return arrays.pack(id_lists.flatten().to_numpy().astype("<u4"), offsets)
