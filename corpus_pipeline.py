@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder.
 All but the last return the five columns of the document table, and drop any others. A null text
-counts as empty, other nulls pass through, and an empty table stays empty.
+counts as empty, other nulls pass through, and an empty table stays empty. No stage shortens or
+skips a text for its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 
 from landtally.llm import queries
 from landtally.llm.bpe import encode_and_decode
-from landtally.llm.documents import DOCUMENT_COLUMNS, read_documents, read_labels, whole_text
+from landtally.llm.documents import (
+    DOCUMENT_COLUMNS,
+    has_words,
+    read_documents,
+    read_labels,
+    whole_text,
+)
 from landtally.llm.line_dedup import remove_boilerplate
 from landtally.llm.mixing import mix_documents
 from landtally.llm.quality_classifier import score_quality, train_quality_model
@@ -21,7 +28,8 @@ from landtally.llm.tables import staged
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier fitted to the folder's quality labels rejects.
 
-    Repeated rows share their fate. If no document has a label, all stay.
+    A long text is judged whole, chunk by chunk. Repeated rows share their fate. If no document has
+    a label, all stay.
     """
     labels = read_labels(spark, sf_dir)
     model = train_quality_model(docs, labels, metadata=queries.QUALITY_METADATA)
@@ -32,16 +40,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and update ``n_chars`` where a text shrinks.
 
-    Every row stays, even if nothing is left of its text.
+    A row goes if no word is left in its text, or if it never had one. Every line of a long text is
+    looked at. Repeated rows add nothing to a line's spread, and share their fate.
     """
     n_chars = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return remove_boilerplate(docs).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    stripped = remove_boilerplate(docs).where(has_words())
+    return stripped.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near copies.
 
-    Repeated rows are such a group, and so are all texts without a word.
+    Repeated rows are such a group, and so are all texts without a word. All shingles of a long text
+    count towards its fingerprint.
     """
     return drop_near_copies(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=2)
 
@@ -50,13 +61,19 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop and repeat documents so that languages and sources have their shares of the tokens.
 
     A document without a ``lang`` is placed by its text. If none has one, only sources are mixed.
+    Languages without a weight are dropped; a warning says so, as it does of missed targets and of
+    very many repeats. A text without words stays once. A long text counts with all its tokens, and
+    repeated rows each count and get the same number of copies.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return mix_documents(docs, queries.language_mixture(docs))
 
 
 def encode_to_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids``, and tell whether these decode to the text again."""
+    """Replace each row's text by ``token_ids``, and tell whether these decode to the text again.
+
+    A long text is encoded whole, and repeated rows are each encoded. A null text has no ids.
+    """
     return encode_and_decode(docs, queries.byte_bpe_tokenizer()).select(
         "doc_id",
         "lang",
