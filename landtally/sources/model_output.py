@@ -36,8 +36,8 @@ def read_symbol(spark: SparkSession, path: str, symbol: str = FACT_SYMBOL) -> Da
 
     ``path`` is the symbol's own Parquet or CSV dataset, or a folder that holds one dataset per
     symbol, such as ``output_ag.parquet``. CSV columns are read as text: an empty field is null, and
-    ``""`` the empty label. A large file is read by many tasks, even if labels hold line breaks; such
-    a dataset is parsed at once, into the shared folder, by :mod:`landtally.sources.csv_blocks`.
+    ``""`` the empty label. A large file is read by many tasks, even if labels hold line breaks.
+    Such a dataset is parsed at once, into the shared folder; see :func:`parse_csv_lines`.
     """
     return _open(spark, path, symbol)[0]
 
