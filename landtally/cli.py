@@ -22,9 +22,9 @@ from landtally.sinks.report_csv import read_report
 from landtally.sinks.tables import write_table
 from landtally.sources.csv_exports import read_export_lines
 from landtally.sources.settings import check_settings, export_built_in_settings
-from landtally.storage.versioned import DEFAULT_BUCKETS
+from landtally.storage.versioned import VersionedTable
 from landtally.streaming import consumers
-from landtally.streaming.feed import read_feed
+from landtally.streaming.feed import DEFAULT_STATE_PARTITIONS, read_feed
 
 _PROFILE_OPTIONS = ("model", "file_name", "years", "drop_item", "drop_region", "drop_variable")
 
@@ -76,7 +76,7 @@ def legacy(spark: SparkSession, args: argparse.Namespace) -> None:
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a written report into a store of reports, which is created if need be."""
     rows = read_report(spark, args.report)
-    store = ReportStore(args.store, rows.limit(0), args.buckets)
+    store = ReportStore(args.store, rows.limit(0))
     if args.whole_scenarios:
         store.replace_scenarios(rows)
     else:
@@ -86,10 +86,15 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the four tables that follow the delivery feed up to date."""
     feed, profile = read_feed(spark, args.feed), load_profile(spark, "standard", args.settings)
-    consumers.follow_report_rows(feed, profile, args.output_dir, args.buckets)
-    consumers.follow_current_facts(feed, args.output_dir, args.buckets)
-    consumers.follow_rule_totals(feed, profile.rulebook, args.output_dir, args.buckets)
-    consumers.follow_run_progress(feed, args.output_dir, args.buckets)
+    consumers.follow_report_rows(feed, profile, args.output_dir, args.partitions)
+    consumers.follow_current_facts(feed, args.output_dir, args.partitions)
+    consumers.follow_rule_totals(feed, profile.rulebook, args.output_dir, args.partitions)
+    consumers.follow_run_progress(feed, args.output_dir, args.partitions)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a store or a table that follows the feed as one folder, which is quick to read."""
+    VersionedTable.open(spark, args.table).compact()
 
 
 def settings(_: SparkSession, args: argparse.Namespace) -> None:
@@ -136,8 +141,6 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--settings", help="folder of edited settings tables")
         if run in (report, presets, exports):
             sub.add_argument("--date", type=date.fromisoformat, help="YYYY-MM-DD; default today")
-        if run in (publish, follow):
-            sub.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of a new table")
         return sub
 
     _add_profile_options(command(report, "input", "output_dir"))
@@ -149,7 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     command(publish, "report", "store").add_argument(
         "--whole-scenarios", action="store_true", help="replace scenarios instead of single keys"
     )
-    command(follow, "feed", "output_dir")
+    command(follow, "feed", "output_dir").add_argument(
+        "--partitions", type=int, default=DEFAULT_STATE_PARTITIONS, help="of a new stream's state"
+    )
+    command(compact, "table")
     command(settings, "output_dir")
 
     listing = "".join(f"\n  {name}\n      {inspect.getdoc(run)}" for name, run in QUERIES.items())

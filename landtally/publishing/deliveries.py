@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landtally.operators.columns import union_by_name
 from landtally.operators.joins import broadcast_if_measured_small, join_on
 from landtally.schema import RAW_COLUMNS, RAW_LABELS
 from landtally.storage.versioned import VersionedTable
@@ -54,14 +55,19 @@ class FactStore:
             "withdrawn": F.lit(False),
         }
         first_rows = first_facts.select(*RAW_COLUMNS).withColumns(undelivered)
-        self.table = VersionedTable.open_or_create(path, first_rows, ["allrun"], key=RAW_LABELS)
+        self.table = VersionedTable.open_or_create(path, first_rows)
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Insert, replace and withdraw facts, writing only the winners of the delivered ones."""
-        stored = self.table.read_matching(deliveries.select(*RAW_LABELS))
-        earlier = stored.where(F.isnotnull("delivery_id"))
-        versions = earlier.unionByName(deliveries.select(*stored.columns))
-        self.table.upsert(checkpoint(winning_versions(versions)))
+        """Insert, replace and withdraw facts. Only deliveries that change a winner are written."""
+        stored = self.table.read().where(F.isnotnull("delivery_id"))
+        delivered = deliveries.select(*stored.columns)
+        earlier = join_on(stored, delivered.select(*RAW_LABELS).distinct(), RAW_LABELS, "left_semi")
+        versions = union_by_name(
+            earlier.withColumn("stored_id", F.col("delivery_id")), delivered, fill_missing=True
+        )
+        winners = winning_versions(versions, also=[F.max("stored_id").alias("stored_id")])
+        changed = winners.where(~F.col("delivery_id").eqNullSafe(F.col("stored_id")))
+        self.table.upsert(changed.drop("stored_id"), RAW_LABELS)
 
     def facts(self) -> DataFrame:
         """The current facts, with the ``delivery_id`` of those that were delivered."""

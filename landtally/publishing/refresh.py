@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from landtally.functions.labels import scenario_label, trim
 from landtally.operators.columns import assign_constants
-from landtally.operators.joins import join_on, staged_lookup
+from landtally.operators.joins import broadcast_if_measured_small, join_on
 from landtally.operators.template import distinct_scenarios
 from landtally.plans.profiles import Profile
 from landtally.plans.report import build_report
@@ -24,9 +24,9 @@ def refresh_report(
     """
     conversion = profile.conversion
     name = scenario_label([trim(part, conversion.padding) for part in conversion.label_parts])
-    touched = distinct_scenarios(deliveries.withColumn("scenario", name))
-    named = raw.withColumn("scenario", name)
-    affected = join_on(named, staged_lookup(touched), ["scenario"], "left_semi").drop("scenario")
+    touched = checkpoint(distinct_scenarios(deliveries.withColumn("scenario", name)))
+    named, lookup = raw.withColumn("scenario", name), broadcast_if_measured_small(touched)
+    affected = join_on(named, lookup, ["scenario"], "left_semi").drop("scenario")
     # A report reads its facts twice, and the merge should not run twice with it.
     report = build_report(checkpoint(apply_deliveries(affected, deliveries)), profile)
     return store.replace_scenarios(report, assign_constants(touched, model=profile.model))

@@ -5,72 +5,54 @@ from pyspark.sql import functions as F
 
 from landtally.functions.numbers import magnitude
 from landtally.operators.columns import assign_constants, union_by_name
-from landtally.operators.joins import broadcast_if_measured_small, join_on, staged_lookup
+from landtally.operators.joins import join_on, staged_lookup
 from landtally.schema import REPORT_COLUMNS, REPORT_KEY, SUBMISSION_KEY
 from landtally.storage.versioned import VersionedTable
-from landtally.storage.workspace import checkpoint
 
 
 class ReportStore:
-    """Template rows, bucketed by model and scenario so that a change reads only a part.
+    """Template rows in a versioned table. A change writes its own rows and reads none."""
 
-    Each row records the ``revision`` of the store that wrote it, and whether it took the place
-    of a row with the same key.
-    """
-
-    def __init__(self, path: str, first_reports: DataFrame, bucket_count: int | None = None):
+    def __init__(self, path: str, first_reports: DataFrame):
         """Open the store at ``path``, which starts as a copy of ``first_reports`` if it is new."""
-        first_rows = _stamped(first_reports, revision=0)
-        self.table = VersionedTable.open_or_create(
-            path, first_rows, SUBMISSION_KEY, bucket_count, key=REPORT_KEY
-        )
+        self.table = VersionedTable.open_or_create(path, first_reports.select(*REPORT_COLUMNS))
 
     def reports(self) -> DataFrame:
         """The stored template rows."""
-        return self.table.read().select(*REPORT_COLUMNS)
+        return self.table.read()
 
     def reports_with_origin(self) -> DataFrame:
         """The stored rows, each ``inserted``, ``updated`` or ``kept`` by the latest change."""
-        origin = (
-            F.when(F.col("revision") < self.table.version, "kept")
-            .when(F.col("replaced_key"), "updated")
-            .otherwise("inserted")
-        )
-        return self.table.read().select(*REPORT_COLUMNS, origin.alias("origin"))
+        kept, new = self.table.split_at_latest_change()
+        submissions = staged_lookup(new.select(*SUBMISSION_KEY).distinct())
+        earlier = join_on(self.table.previous().read(), submissions, SUBMISSION_KEY, "left_semi")
+        replaced = assign_constants(staged_lookup(_shared_keys(earlier, new)), origin="updated")
+        marked = join_on(new, replaced, REPORT_KEY, "left").fillna({"origin": "inserted"})
+        return assign_constants(kept, origin="kept").unionByName(marked)
 
     def upsert(self, report: DataFrame) -> None:
         """Add all rows of ``report`` and remove the stored rows that have one of their keys."""
-        new = checkpoint(report.select(*REPORT_COLUMNS))
-        shared = staged_lookup(_shared_keys(self.table.read(self.table.buckets_of(new)), new))
-        marked = join_on(new, assign_constants(shared, replaced_key=True), REPORT_KEY, "left")
-        self.table.upsert(checkpoint(assign_constants(marked, revision=self.table.version + 1)))
+        self.table.upsert(report.select(*REPORT_COLUMNS), REPORT_KEY)
 
     def replace_scenarios(
         self, report: DataFrame, submissions: DataFrame | None = None
     ) -> DataFrame:
         """Replace whole scenarios by their rows in ``report``, and say what became of each.
 
-        ``submissions`` names the models and scenarios to replace, by default those of the report.
-        It must cover the report; one that has no row there disappears from the store.
+        ``submissions`` may name further models and scenarios, which disappear from the store.
         """
-        if submissions is None:
-            report = submissions = checkpoint(report)
-        replaced = checkpoint(submissions.select(*SUBMISSION_KEY).distinct())
-
-        def merged(stored: DataFrame) -> DataFrame:
-            names = broadcast_if_measured_small(replaced)
-            kept = join_on(stored, names, SUBMISSION_KEY, "left_anti")
-            return kept.unionByName(_stamped(report, self.table.version + 1))
-
+        rows = assign_constants(report.select(*REPORT_COLUMNS), is_row=True)
+        if submissions is not None:
+            submissions = submissions.select(*SUBMISSION_KEY)
+            rows = union_by_name(rows, submissions, fill_missing=True)
         before = self.reports()
-        self.table.update(replaced, merged)
+        self.table.upsert(rows, SUBMISSION_KEY, removes=F.isnull("is_row"))
+        replaced = self.table.split_at_latest_change()[1].select(*SUBMISSION_KEY)
+        if submissions is not None:
+            replaced = replaced.unionByName(submissions)
         return _account(before, self.reports(), replaced)
 
 
-def _stamped(report: DataFrame, revision: int) -> DataFrame:
-    return assign_constants(report.select(*REPORT_COLUMNS), revision=revision, replaced_key=False)
-
-
 def _shared_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The keys that both sides have. Grouping, unlike a join, absorbs copies on both sides."""
     sides = union_by_name(

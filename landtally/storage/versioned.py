@@ -1,58 +1,35 @@
-"""A Parquet table that is changed in part, atomically.
+"""A Parquet table to which changes are appended, each one atomically.
 
-Overwriting partitions in place can stop halfway and lose rows. Here rows are hashed into
-buckets, a change writes to a new folder, and a small version file that names each bucket's
-folders is published last. Until then readers see the previous version, so a change that stops
-midway has no effect and can simply be run again.
+Overwriting files in place can stop halfway and lose rows. Here a change is written to a new folder,
+and a small version file that lists the table's folders is published last. Until then readers see
+the previous version, so a change that stops midway has no effect and can simply be run again.
 
-An upsert writes only its own rows, as a further layer of their buckets, and the rows of a key
-are those of the newest layer that has it. A layer is folded into a newer one only when the layers
-above it have as many rows, so small changes never rewrite a large bucket, and both the number of
-layers and the times that a row is rewritten grow with the logarithm of the bucket's size.
+A read takes the rows of the newest change for each key, which an aggregation finds. It gets slower
+as changes pile up, until :meth:`VersionedTable.compact` rewrites the table as one folder.
 
-    <path>/data/<change>/bucket=<n>/part-*.parquet
+    <path>/data/<change>/part-*.parquet
     <path>/versions/<number>.json
 """
 
 import json
-import math
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.errors import ConcurrentWriteError, SettingsError
-from landtally.operators.joins import join_on, staged_lookup
+from landtally.operators.joins import join_on
 from landtally.storage import files
-from landtally.storage.sizes import source_bytes
-
-# For a table whose size is not known when it is created.
-DEFAULT_BUCKETS = 64
-
-_BUCKET_BYTES = 256 << 20
-_MIN_BUCKETS = 8
-_MAX_BUCKETS = 16_384
-
-# The layers of one bucket, oldest first: the folder of each and its number of rows.
-_Layers = list[tuple[str, int]]
-
-
-def buckets_for(rows: DataFrame) -> int:
-    """A bucket count for a table about as large as the files that ``rows`` come from."""
-    wanted = math.ceil(source_bytes(rows) / _BUCKET_BYTES)
-    return min(max(wanted, _MIN_BUCKETS), _MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int
     schema: str
-    bucket_by: Sequence[str]
-    bucket_count: int
-    key: Sequence[str]
-    layers: dict[str, _Layers] = field(default_factory=dict)
+    # Oldest first, each with the key by which its rows replace earlier ones, if they do.
+    folders: dict[str, Sequence[str]] = field(default_factory=dict)
     last_batch: int = -1
 
 
@@ -68,190 +45,117 @@ class VersionedTable:
         self._version = version
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
-        """The latest version of the table at ``path``."""
+    def open(cls, spark: SparkSession, path: str, version: int | None = None) -> "VersionedTable":
+        """The table at ``path``, by default at its latest version."""
         names = [n for n in files.list_names(spark, f"{path}/versions") if n.endswith(".json")]
         if not names:
             raise FileNotFoundError(f"No table at {path}")
-        text = files.read_text(spark, f"{path}/versions/{names[-1]}")
+        name = names[-1] if version is None else f"{version:08d}.json"
+        text = files.read_text(spark, f"{path}/versions/{name}")
         return cls(spark, path, _Version(**json.loads(text)))
 
     @classmethod
-    def open_or_create(
-        cls,
-        path: str,
-        first_rows: DataFrame,
-        bucket_by: Sequence[str],
-        bucket_count: int | None = None,
-        key: Sequence[str] = (),
-    ) -> "VersionedTable":
-        """The table at ``path``, which starts as a copy of ``first_rows`` if there is none.
-
-        Rows that change together should be equal in ``bucket_by``, which is part or, by default,
-        all of the ``key`` for upserts. The number of buckets is fixed here; by default it follows
-        the size of ``first_rows``.
-        """
-        table = cls.open_or_declare(
-            first_rows.sparkSession,
-            path,
-            first_rows.schema.toNullable().toDDL(),
-            bucket_by,
-            bucket_count or buckets_for(first_rows),
-            key,
-        )
+    def open_or_create(cls, path: str, first_rows: DataFrame) -> "VersionedTable":
+        """The table at ``path``, which starts as a copy of ``first_rows`` if there is none."""
+        table = cls.open_or_declare(path, first_rows)
         if table.version == 0:
-            table.replace_buckets((), first_rows)
+            table._start_over(first_rows)
         return table
 
     @classmethod
-    def open_or_declare(
-        cls,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        bucket_by: Sequence[str],
-        bucket_count: int,
-        key: Sequence[str] = (),
-    ) -> "VersionedTable":
-        """The table at ``path``, or an empty one that is written with its first change."""
+    def open_or_declare(cls, path: str, like: DataFrame) -> "VersionedTable":
+        """The table at ``path``, or an empty one with the columns of a table or a stream."""
         try:
-            return cls.open(spark, path)
+            return cls.open(like.sparkSession, path)
         except FileNotFoundError:
-            return cls(spark, path, _Version(0, schema, bucket_by, bucket_count, key or bucket_by))
+            return cls(like.sparkSession, path, _Version(0, like.schema.toNullable().toDDL()))
 
     @property
     def version(self) -> int:
-        """How many changes the table has had."""
+        """How many changes and rewrites the table has had."""
         return self._version.number
 
-    @property
-    def bucket_count(self) -> int:
-        """How many buckets the rows are hashed into."""
-        return self._version.bucket_count
+    def previous(self) -> "VersionedTable":
+        """The table as it was before its latest change."""
+        if self.version > 1:
+            return self.open(self._spark, self._path, self.version - 1)
+        return VersionedTable(self._spark, self._path, _Version(0, self._version.schema))
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows of this version, or of some of its buckets. Later changes don't show."""
-        stacks = map(self._layers, range(self.bucket_count) if buckets is None else buckets)
-        return _visible(self._newest(stacks))
+    def read(self) -> DataFrame:
+        """The rows of this version. Later changes don't show."""
+        return _visible(self._newest())
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows equal to a row of ``wanted``, which has ``bucket_by`` and any other key columns.
+    def split_at_latest_change(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the latest change has left as they were, and those that it has written."""
+        latest = [folder for folder, key in list(self._version.folders.items())[-1:] if key]
+        is_earlier = F.col("_version") < self.version if latest else F.lit(True)
+        return _visible(self._newest().where(is_earlier)), _visible(self._scan(latest))
 
-        Other buckets are not read, and other rows go no further than the scan.
-        """
-        lookup = staged_lookup(wanted.distinct())
-        return _visible(self._newest(map(self._layers, self.buckets_of(lookup)), lookup))
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that ``rows`` fall into: at most :attr:`bucket_count` numbers."""
-        return sorted(row[0] for row in rows.select(self._bucket()).distinct().collect())
+    def has_taken(self, batch_id: int | None) -> bool:
+        """Whether this batch of a stream was the table's latest."""
+        if batch_id is not None and batch_id < self._version.last_batch:
+            raise SettingsError(f"{self._path} is ahead of its stream; was the checkpoint lost?")
+        return batch_id == self._version.last_batch
 
     def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, removes: Column | bool = False
-    ) -> None:
-        """Put ``rows``, which should be staged, in place of all stored rows with their keys.
-
-        A row for which ``removes`` holds only takes the stored rows of its key away.
-        """
-        if self._has_taken(batch_id):
-            return
-        kept, folded = {}, []
-        for bucket, above in rows.groupBy(self._bucket()).count().collect():
-            below = list(self._layers(bucket))
-            while below and below[-1][1] <= above:
-                above += below.pop()[1]
-            kept[bucket] = below
-            folded.append(self._layers(bucket)[len(below) :])
-        layer, key = self._stamped(rows, removes), self._version.key
-        if any(folded):
-            older = join_on(self._newest(folded), rows.select(*key), key, "left_anti")
-            layer = layer.unionByName(older)
-        self._commit(layer, kept, batch_id)
-
-    def update(
         self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
+        key: Sequence[str],
         batch_id: int | None = None,
+        removes: Column | bool = False,
     ) -> None:
-        """Replace the buckets that ``changes`` touch by ``merge`` of their stored rows.
+        """Put ``rows`` in place of all stored rows that agree with one of them in ``key``.
 
-        Other buckets are neither read nor written, and ``merge`` must return no row of them.
+        A row for which ``removes`` holds only takes those away. No stored row is read or rewritten.
         """
-        buckets = self.buckets_of(changes)
-        self.replace_buckets(buckets, merge(self.read(buckets)), batch_id)
+        if not self.has_taken(batch_id):
+            folders = self._version.folders | {self._write(rows, removes): key}
+            last_batch = self._version.last_batch if batch_id is None else batch_id
+            self._publish(folders=folders, last_batch=last_batch)
 
-    def replace_buckets(
-        self, buckets: Collection[int], rows: DataFrame, batch_id: int | None = None
-    ) -> None:
-        """Make ``rows`` the whole content of ``buckets``, as one new version."""
-        if not self._has_taken(batch_id):
-            self._commit(self._stamped(rows, False), {bucket: [] for bucket in buckets}, batch_id)
+    def compact(self) -> None:
+        """Rewrite the current rows as one folder, so that reading them is a plain scan again."""
+        self._start_over(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """Bucket folders that this version does not use, for a retention job to remove."""
-        in_use = {folder for layers in self._version.layers.values() for folder, _ in layers}
+        """The folders that this version does not use, for a retention job to remove."""
         return [
-            f"{self._path}/data/{change}/{name}"
-            for change in files.list_names(self._spark, f"{self._path}/data")
-            if int(change.partition("-")[0]) <= self.version
-            for name in files.list_names(self._spark, f"{self._path}/data/{change}")
-            if name.startswith("bucket=") and f"data/{change}/{name}" not in in_use
+            f"{self._path}/data/{name}"
+            for name in files.list_names(self._spark, f"{self._path}/data")
+            if int(name.partition("-")[0]) <= self.version and name not in self._version.folders
         ]
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._version.bucket_by), self.bucket_count).cast("int")
-
-    def _layers(self, bucket: int) -> _Layers:
-        return self._version.layers.get(str(bucket), [])
-
-    def _stamped(self, rows: DataFrame, removes: Column | bool) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(self.version + 1), "_removes": F.lit(removes)})
-
-    def _scan(self, stacks: Iterable[_Layers], wanted: DataFrame | None) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = f"{self._version.schema}, _version int, _removes boolean"
-        paths = [f"{self._path}/{folder}" for layers in stacks for folder, _ in layers]
+        paths = [f"{self._path}/data/{folder}" for folder in folders]
         if not paths:
             return self._spark.createDataFrame([], schema).limit(0)
-        rows = self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        return rows if wanted is None else join_on(rows, wanted, wanted.columns, "left_semi")
-
-    def _newest(self, stacks: Iterable[_Layers], wanted: DataFrame | None = None) -> DataFrame:
-        """Per key, the rows of the newest layer that has it. A single layer needs no join."""
-        stacks, key = list(stacks), self._version.key
-        rows = self._scan([layers for layers in stacks if len(layers) == 1], wanted)
-        deep = [layers for layers in stacks if len(layers) > 1]
-        if not deep:
-            return rows
-        upper = self._scan([layers[1:] for layers in deep], wanted)
-        latest = upper.groupBy(*key).agg(F.max("_version").alias("_latest"))
-        dated = join_on(self._scan(deep, wanted), latest, key, "left")
-        is_newest = F.isnull("_latest") | (F.col("_version") == F.col("_latest"))
-        return rows.unionByName(dated.where(is_newest).drop("_latest"))
-
-    def _has_taken(self, batch_id: int | None) -> bool:
-        if batch_id is not None and batch_id < self._version.last_batch:
-            raise SettingsError(f"{self._path} is ahead of its stream; was the checkpoint lost?")
-        return batch_id == self._version.last_batch
-
-    def _commit(self, layer: DataFrame, kept: Mapping[int, _Layers], batch_id: int | None) -> None:
-        """Publish a version in which ``layer`` lies on the ``kept`` layers of its buckets."""
-        number = self.version + 1
-        change = f"data/{number:08d}-{uuid.uuid4().hex}"
-        # Rebalancing gathers each bucket into few files, yet splits one that dominates.
-        bucketed = layer.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{self._path}/{change}")
-
-        layers = self._version.layers | {str(bucket): below for bucket, below in kept.items()}
-        written = self._spark.read.schema(bucketed.schema).parquet(f"{self._path}/{change}")
-        for bucket, size in written.groupBy("bucket").count().collect():
-            if bucket not in kept and self._layers(bucket):
-                raise ValueError(f"Rows fall into bucket {bucket}, which is not being replaced")
-            layers[str(bucket)] = [*kept.get(bucket, []), (f"{change}/bucket={bucket}", size)]
-
-        last_batch = self._version.last_batch if batch_id is None else batch_id
-        version = replace(self._version, number=number, layers=layers, last_batch=last_batch)
-        path = f"{self._path}/versions/{number:08d}.json"
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _newest(self) -> DataFrame:
+        """The stored rows that no later change has replaced."""
+        folders = self._version.folders
+        rows = self._scan(folders)
+        for key in sorted({tuple(key) for key in folders.values() if key}):
+            changes = self._scan(folder for folder in folders if tuple(folders[folder]) == key)
+            newest = changes.groupBy(*key).agg(F.max("_version").alias("_newest"))
+            is_current = F.isnull("_newest") | (F.col("_version") >= F.col("_newest"))
+            rows = join_on(rows, newest, key, "left").where(is_current).drop("_newest")
+        return rows
+
+    def _start_over(self, rows: DataFrame) -> None:
+        self._publish(folders={self._write(rows, removes=False): ()})
+
+    def _write(self, rows: DataFrame, removes: Column | bool) -> str:
+        folder = f"{self.version + 1:08d}-{uuid.uuid4().hex}"
+        stamps = {"_version": F.lit(self.version + 1), "_removes": F.lit(removes)}
+        stored = rows.withColumns(stamps).select(self._scan(()).columns)
+        stored.write.parquet(f"{self._path}/data/{folder}")
+        return folder
+
+    def _publish(self, **changed: object) -> None:
+        version = replace(self._version, number=self.version + 1, **changed)
+        path = f"{self._path}/versions/{version.number:08d}.json"
         try:
             files.publish_text(self._spark, path, json.dumps(asdict(version)))
         except FileExistsError as error:

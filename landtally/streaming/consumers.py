@@ -4,32 +4,30 @@ Each function processes what has arrived, keeps its table and its checkpoint und
 and returns the table. Call it again, also after a failure, to go on. Tables record the last
 batch they took, so a batch that Spark repeats after a restart is not applied twice. A batch
 writes only the rows that it changes.
-``buckets`` is the number of parts that table and state are split into, fixed by the first call.
+``partitions`` is the number of parts that the state is split into, fixed by the first call.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtally.operators.cleaning import clean_facts, trim_labels
-from landtally.operators.columns import assign_constants
-from landtally.operators.joins import join_on
-from landtally.operators.rules import Rulebook, recode_facts, total_recoded
+from landtally.operators.rules import Rulebook, recode_facts
 from landtally.operators.template import to_template
 from landtally.plans.profiles import Profile
 from landtally.plans.report import filter_report
-from landtally.publishing.deliveries import VERSION_COLUMNS, winning_versions
-from landtally.schema import FACT_KEY, RAW_LABELS, SCENARIO_PARTS, without
-from landtally.storage.versioned import DEFAULT_BUCKETS, VersionedTable
-from landtally.storage.workspace import checkpoint
-from landtally.streaming.feed import catch_up, drop_replays
+from landtally.publishing.deliveries import winning_versions
+from landtally.schema import FACT_KEY, RAW_LABELS
+from landtally.storage.versioned import VersionedTable
+from landtally.streaming.feed import DEFAULT_STATE_PARTITIONS, catch_up, drop_replays
+from landtally.streaming.total_state import changed_totals
 
 LATE_AFTER = "INTERVAL 3600 SECONDS"
 
 
 def follow_report_rows(
-    feed: DataFrame, profile: Profile, folder: str, buckets: int = DEFAULT_BUCKETS
+    feed: DataFrame, profile: Profile, folder: str, partitions: int = DEFAULT_STATE_PARTITIONS
 ) -> DataFrame:
     """Append the template rows of each delivery, for the rules that need no totals.
 
@@ -42,54 +40,36 @@ def follow_report_rows(
     template = to_template(recoded, profile.model, profile.conversion.label_parts, carry=identity)
     rows = drop_replays(filter_report(template, profile), identity)
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/report_rows")
-    catch_up(spark, writer, f"{folder}/checkpoints/report_rows", buckets)
+    catch_up(spark, writer, f"{folder}/checkpoints/report_rows", partitions)
     return spark.read.schema(rows.schema).parquet(f"{folder}/report_rows")
 
 
-def follow_current_facts(feed: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def follow_current_facts(
+    feed: DataFrame, folder: str, partitions: int = DEFAULT_STATE_PARTITIONS
+) -> DataFrame:
     """Keep the winning delivery of each fact, withdrawn or not, and count its ``versions``."""
     first_arrivals = drop_replays(feed.drop("received_at"), ["delivery_id"])
     winners = winning_versions(first_arrivals, also=[F.count("*").alias("versions")])
-    table = _declare(winners, f"{folder}/current_facts", RAW_LABELS, ["allrun"], buckets)
-    _follow(winners, table.upsert, f"{folder}/checkpoints/current_facts", buckets)
-    return table.read().select(
+    return _follow(winners, RAW_LABELS, folder, "current_facts", partitions).select(
         *RAW_LABELS, "delivery_id", "computed_at", "value", "withdrawn", "versions"
     )
 
 
 def follow_rule_totals(
-    feed: DataFrame, rulebook: Rulebook, folder: str, buckets: int = DEFAULT_BUCKETS
+    feed: DataFrame, rulebook: Rulebook, folder: str, partitions: int = DEFAULT_STATE_PARTITIONS
 ) -> DataFrame:
-    """Keep the totals of the summed rules current while facts are corrected and withdrawn.
-
-    A total is always summed afresh from its current members; subtracting a superseded value
-    would let errors build up and could not undo a NaN. A batch picks the members of the
-    totals that it touches out of its scenarios' buckets, and redoes just those totals.
-    """
-    total_key = ["rule_name", *FACT_KEY]
+    """Keep the totals of the summed rules current while facts are corrected and withdrawn."""
+    key = ["rule_name", *FACT_KEY]
     # Facts are told apart by their raw labels, which travel on beside the recoded ones.
     tagged = feed.drop("received_at").withColumn("fact", F.struct(*RAW_LABELS))
     recoded = recode_facts(clean_facts(tagged), rulebook.summed())
-    member_key = without(recoded.columns, *VERSION_COLUMNS)
-    members = _declare(recoded, f"{folder}/members", member_key, SCENARIO_PARTS, buckets)
-    summed = total_recoded(recoded)
-    totals = _declare(summed, f"{folder}/totals", total_key, SCENARIO_PARTS, buckets)
-
-    def retotal(batch: DataFrame, batch_id: int) -> None:
-        stored = assign_constants(members.read_matching(batch.select(*total_key)), is_new=False)
-        versions = stored.unionByName(assign_constants(batch, is_new=True))
-        was_delivered = F.max("is_new").alias("is_new")
-        winners = checkpoint(winning_versions(versions, member_key, also=[was_delivered]))
-        members.upsert(winners.where("is_new").drop("is_new"), batch_id)
-        current = total_recoded(winners.where(~F.col("withdrawn")))
-        redone = join_on(winners.select(*total_key).distinct(), current, total_key, "left")
-        totals.upsert(checkpoint(redone), batch_id, removes=F.isnull("source_rows"))
-
-    _follow(recoded, retotal, f"{folder}/checkpoints/totals", buckets)
-    return totals.read()
-
-
-def follow_run_progress(feed: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    totals = changed_totals(recoded, key, member=["rule_id", "fact"])
+    return _follow(totals, key, folder, "totals", partitions, removes=F.col("source_rows") == 0)
+
+
+def follow_run_progress(
+    feed: DataFrame, folder: str, partitions: int = DEFAULT_STATE_PARTITIONS
+) -> DataFrame:
     """Count each run's deliveries, withdrawals and late arrivals by the hour they were computed."""
     late = F.col("received_at") > F.col("computed_at") + F.expr(LATE_AFTER)
     timed = feed.select("delivery_id", "allrun", "computed_at", "received_at", "withdrawn")
@@ -106,36 +86,27 @@ def follow_run_progress(feed: DataFrame, folder: str, buckets: int = DEFAULT_BUC
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
         .select("allrun", F.col("window.start").alias("hour_start"), *tallies)
     )
-    key = ["allrun", "hour_start"]
-    table = _declare(hours, f"{folder}/run_progress", key, ["hour_start"], buckets)
-    _follow(hours, table.upsert, f"{folder}/checkpoints/run_progress", buckets)
-    return table.read()
-
-
-def _declare(
-    rows: DataFrame, path: str, key: Sequence[str], bucket_by: Sequence[str], buckets: int
-) -> VersionedTable:
-    """The table at ``path``, for rows like those of the stream ``rows``."""
-    schema = rows.schema.toNullable().toDDL()
-    return VersionedTable.open_or_declare(rows.sparkSession, path, schema, bucket_by, buckets, key)
+    return _follow(hours, ["allrun", "hour_start"], folder, "run_progress", partitions)
 
 
 def _follow(
-    changes: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, buckets: int
-) -> None:
-    """Hand each batch to ``apply``, computed and cached.
-
-    Computing a batch updates the stream's state, which must happen exactly once: also if ``apply``
-    reads the batch twice, or skips it as a repeat.
-    """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.count()
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = changes.writeStream.outputMode("update").foreachBatch(apply_cached)
-    catch_up(changes.sparkSession, writer, checkpoint_dir, buckets)
+    changes: DataFrame,
+    key: Sequence[str],
+    folder: str,
+    name: str,
+    partitions: int,
+    removes: Column | bool = False,
+) -> DataFrame:
+    """Upsert each batch of ``changes`` into the table ``name``, and return its rows."""
+    table = VersionedTable.open_or_declare(f"{folder}/{name}", changes)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if table.has_taken(batch_id):
+            # Computing a batch is what updates the stream's state, so a repeat must run too.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            table.upsert(batch, key, batch_id, removes)
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
+    catch_up(changes.sparkSession, writer, f"{folder}/checkpoints/{name}", partitions)
+    return table.read()

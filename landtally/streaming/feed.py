@@ -13,6 +13,12 @@ from landtally.session import session_settings
 from landtally.storage.sizes import source_bytes
 
 BATCH_BYTES = 8 << 30
+# For a feed whose size is not known when its consumers first start.
+DEFAULT_STATE_PARTITIONS = 64
+
+_STATE_PARTITION_BYTES = 256 << 20
+_MIN_STATE_PARTITIONS = 8
+_MAX_STATE_PARTITIONS = 16_384
 
 # No delivery is ever too late, so there is no watermark and state only grows. RocksDB keeps it
 # on disk, and checkpoints just the changes of each batch.
@@ -50,20 +56,35 @@ def replay_feed(
     return read_feed(spark, folder, min(batch_bytes, landed // min_batches + 1))
 
 
-def drop_replays(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Keep the first arrival of each row of a stream; rows equal in ``identity`` are copies.
+def state_partitions_for(deliveries: DataFrame) -> int:
+    """A number of state partitions for a feed about as large as the files of a stored table."""
+    wanted = math.ceil(source_bytes(deliveries) / _STATE_PARTITION_BYTES)
+    return min(max(wanted, _MIN_STATE_PARTITIONS), _MAX_STATE_PARTITIONS)
+
+
+def keep_greatest_at_hand(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Of the rows with one ``key`` that a task has at hand, keep just the greatest by ``order``.
 
-    A stream's ``dropDuplicates`` sends all copies to the task that holds their state, so each
-    task first collapses the copies among the rows that it has at hand.
+    A stateful operator sends all rows of a key to the task that holds its state, and this thins out
+    a dominant key before that.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(identity)).append_column("_row", [range(len(batch))])
-            firsts = numbered.group_by(identity, use_threads=False).aggregate([("_row", "min")])
+            if order:
+                batch = batch.sort_by([(name, "descending") for name in order])
+            numbered = pa.table(batch.select(key)).append_column("_row", [range(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return rows.mapInArrow(collapse, rows.schema).dropDuplicates(list(identity))
+    return rows.mapInArrow(collapse, rows.schema)
+
+
+def drop_replays(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Keep the first arrival of each row of a stream; rows equal in ``identity`` are copies."""
+    return keep_greatest_at_hand(rows, identity).dropDuplicates(list(identity))
 
 
 def catch_up(

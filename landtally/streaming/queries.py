@@ -5,39 +5,38 @@ from pyspark.sql import DataFrame, SparkSession
 from landtally.plans.profiles import load_profile
 from landtally.sources.settings import read_rulebook
 from landtally.sources.tables import read_table
-from landtally.storage.versioned import buckets_for
 from landtally.storage.workspace import work_folder
 from landtally.streaming import consumers
-from landtally.streaming.feed import replay_feed
+from landtally.streaming.feed import replay_feed, state_partitions_for
 
 
 def stream_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert facts to template rows as they are delivered, for the rules without totals."""
-    feed, folder, buckets = _backfill(spark, data_dir)
+    feed, folder, partitions = _backfill(spark, data_dir)
     profile = load_profile(spark, "standard", data_dir)
-    return consumers.follow_report_rows(feed, profile, folder, buckets)
+    return consumers.follow_report_rows(feed, profile, folder, partitions)
 
 
 def stream_current_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest version of every delivered fact, despite replays and late arrivals."""
-    feed, folder, buckets = _backfill(spark, data_dir)
-    return consumers.follow_current_facts(feed, folder, buckets)
+    feed, folder, partitions = _backfill(spark, data_dir)
+    return consumers.follow_current_facts(feed, folder, partitions)
 
 
 def stream_rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep cropland, food and fertiliser totals current through corrections and withdrawals."""
-    feed, folder, buckets = _backfill(spark, data_dir)
-    return consumers.follow_rule_totals(feed, read_rulebook(spark, data_dir), folder, buckets)
+    feed, folder, partitions = _backfill(spark, data_dir)
+    return consumers.follow_rule_totals(feed, read_rulebook(spark, data_dir), folder, partitions)
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow how many facts each run produces per hour, and how many of them arrive late."""
-    feed, folder, buckets = _backfill(spark, data_dir)
-    return consumers.follow_run_progress(feed, folder, buckets)
+    feed, folder, partitions = _backfill(spark, data_dir)
+    return consumers.follow_run_progress(feed, folder, partitions)
 
 
 def _backfill(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, int]:
-    """The stored deliveries as a stream, a new folder for its consumer and a bucket count."""
+    """The stored deliveries as a stream, a new folder for its consumer and a state size."""
     deliveries = read_table(spark, data_dir, "fact_deliveries")
     folder = work_folder(spark, "stream")
-    return replay_feed(deliveries, f"{folder}/feed"), folder, buckets_for(deliveries)
+    return replay_feed(deliveries, f"{folder}/feed"), folder, state_partitions_for(deliveries)

@@ -29,7 +29,8 @@ def test_options_edit_the_preset(run, tmp_path):
 def test_written_reports_can_be_published(spark, run, tmp_path):
     assert run("presets @/facts @/out --date 2026-03-02") == 0
     publish = "publish @/out/20260302_LANDMODEL_{}.csv @/store {}"
-    assert run(publish.format("template", "--buckets 2")) == 0
+    assert run(publish.format("template", "")) == 0
+    assert run("compact @/store") == 0
     assert run(publish.format("SOC_comprehensive", "--whole-scenarios")) == 0
     stored = VersionedTable.open(spark, f"{tmp_path}/store").read().select("scenario")
     assert_same_rows(stored, [("SSP2-REF-BSALL",), ("SSP2-REF-BASE",), ("BASE",)])
@@ -61,7 +62,7 @@ def test_the_legacy_command(spark, run, tmp_path, option):
 
 def test_following_the_feed_keeps_four_tables_in_one_folder(spark, run, tmp_path):
     deliveries(spark, [delivery(1, 8, var_id="FRTIN")]).write.parquet(f"{tmp_path}/feed")
-    assert run("follow @/feed @/live --buckets 2") == 0
+    assert run("follow @/feed @/live --partitions 2") == 0
     assert spark.read.parquet(f"{tmp_path}/live/report_rows").count() == 1
     for name in ("current_facts", "totals", "run_progress"):
         assert VersionedTable.open(spark, f"{tmp_path}/live/{name}").read().count() == 1

@@ -9,7 +9,6 @@ import pytest
 
 from landtally import load_profile
 from landtally.schema import DELIVERY_SCHEMA
-from landtally.storage import versioned
 from landtally.streaming import consumers, queries
 from landtally.streaming.feed import catch_up, drop_replays, read_feed, replay_feed
 from tests.support import NAN, arrow_table, assert_same_rows, crashing_commit, deliveries, delivery
@@ -29,7 +28,7 @@ def arrive(spark, tmp_path):
 
 
 def rows_written(table: Path) -> int:
-    return sum(pq.read_metadata(part).num_rows for part in table.glob("data/*/*/*.parquet"))
+    return sum(pq.read_metadata(part).num_rows for part in table.glob("data/*/*.parquet"))
 
 
 @pytest.mark.parametrize("batch_bytes, expected", [(1 << 30, 3), (1, 6)])
@@ -59,7 +58,7 @@ def test_report_rows_are_appended_once_per_delivery_and_rule(spark, arrive, tmp_
 @pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
 def test_current_facts_survive_a_crash_within_a_batch(arrive, tmp_path, committed):
     def follow(*rows):
-        current = consumers.follow_current_facts(arrive(*rows), str(tmp_path), buckets=2)
+        current = consumers.follow_current_facts(arrive(*rows), str(tmp_path), partitions=2)
         return current.select("allrun", "delivery_id", "withdrawn", "versions")
 
     original = delivery(1, 8)
@@ -69,11 +68,12 @@ def test_current_facts_survive_a_crash_within_a_batch(arrive, tmp_path, committe
     assert_same_rows(follow(delivery(4, 7)), [("r1", 3, True, 3), (None, 2, False, 1)])
 
 
-def test_superseded_values_leave_no_trace_in_totals(spark, arrive, tmp_path):
+@pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
+def test_superseded_values_leave_no_trace_in_totals(spark, arrive, tmp_path, committed):
     rulebook = load_profile(spark).rulebook
 
     def follow(*rows):
-        totals = consumers.follow_rule_totals(arrive(*rows), rulebook, str(tmp_path), buckets=2)
+        totals = consumers.follow_rule_totals(arrive(*rows), rulebook, str(tmp_path), partitions=2)
         return totals.select("var_id", "value", "source_rows")
 
     first = [
@@ -82,16 +82,20 @@ def test_superseded_values_leave_no_trace_in_totals(spark, arrive, tmp_path):
         delivery(3, 8, var_id="FRTIN", allscen3="other"),
     ]
     assert_same_rows(follow(*first), [("FOOD", NAN, 2), ("FRTN", 1.0, 1)])
-    # The members are committed, and the totals are not.
-    with crashing_commit(2):
+    with crashing_commit(1, committed):
         follow(delivery(4, 9, var_id="food", value=5.0))
     withdrawal = delivery(5, 9, withdrawn=True, var_id="FRTIN", allscen3="other")
     assert_same_rows(follow(withdrawal), [("FOOD", 7.0, 2)])
+    outdated = [*first, delivery(6, None, var_id="food", value=None)]
+    corrections = [delivery(n, 8, var_id=" food", value=float(n)) for n in range(7, 30_001)]
+    assert_same_rows(follow(*outdated, *corrections), [("FOOD", 30_005.0, 2)])
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoints/totals")
+    assert_same_rows(state.selectExpr("size(value.groupState.members)"), [(2,), (1,)])
 
 
 def test_late_deliveries_count_in_their_own_hour(arrive, tmp_path):
     def follow(*rows):
-        return consumers.follow_run_progress(arrive(*rows), str(tmp_path), buckets=2)
+        return consumers.follow_run_progress(arrive(*rows), str(tmp_path), partitions=2)
 
     on_time = delivery(1, 8) | {"received_at": datetime(2026, 3, 2, 9)}
     follow(on_time, delivery(2, 23), delivery(3, None))
@@ -109,17 +113,17 @@ def test_rows_written_follow_the_rows_delivered_for_one_run(spark, arrive, tmp_p
     for batch in range(20):
         ids = range(50 * batch, 50 * batch + 50)
         feed = arrive(*(delivery(n, 8, var_id="food", item_ag=f"i{n % 900}") for n in ids))
-    current = consumers.follow_current_facts(feed, str(tmp_path), buckets=2)
+    current = consumers.follow_current_facts(feed, str(tmp_path), partitions=2)
     assert_same_rows(current.select("delivery_id"), [(n,) for n in range(100, 1000)])
     totals = consumers.follow_rule_totals(feed, load_profile(spark).rulebook, str(tmp_path), 2)
     assert_same_rows(totals.select("value"), [(1.0,)] * 900)
-    for table in ("current_facts", "members", "totals"):
-        assert rows_written(tmp_path / table) < 3 * 1000
+    for table in ("current_facts", "totals"):
+        assert rows_written(tmp_path / table) == 1000
 
 
 def test_state_partitions_follow_the_size_of_the_feed(spark, hostile_dir, tmp_path, monkeypatch):
     size = Path(hostile_dir, "fact_deliveries.parquet").stat().st_size
-    monkeypatch.setattr(versioned, "_BUCKET_BYTES", size // 11 + 1)
+    monkeypatch.setattr("landtally.streaming.feed._STATE_PARTITION_BYTES", size // 11 + 1)
     monkeypatch.setattr(queries, "work_folder", lambda *_: str(tmp_path))
     queries.stream_report_rows(spark, hostile_dir)
     assert len(list(tmp_path.glob("checkpoints/report_rows/state/0/[0-9]*"))) == 11
