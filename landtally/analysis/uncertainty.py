@@ -7,7 +7,8 @@ per model for each result, however many scenarios there are.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,18 +86,25 @@ def _normal_equations(points: DataFrame) -> DataFrame:
 def _explained(cells: Column) -> Column:
     """The sum of squares that model levels explain beyond the scenario levels."""
 
-    def solve(
-        models: np.ndarray, others: np.ndarray, weights: np.ndarray, excess: np.ndarray
-    ) -> float:
-        names, rows = np.unique(models, return_inverse=True)
-        matrix = np.zeros((len(names), len(names)))
-        matrix[rows, np.searchsorted(names, others)] = weights
-        sums = np.bincount(rows, excess)
-        # Levels are fixed only up to a constant in each connected set of models.
-        return sums @ np.linalg.lstsq(matrix, sums, rcond=1e-11)[0]
+    @F.arrow_udf("double")
+    def solve(lists: pa.Array) -> pa.Array:
+        models, others, weights, excess = lists.flatten().flatten()
+        owners, names = pc.list_parent_indices(lists).to_numpy(), models.unique()
+        keys = [owners << 32 | pc.index_in(side, names).to_numpy() for side in (models, others)]
+        present = np.unique(keys[0])
+        firsts = np.searchsorted(present, np.arange(len(lists) + 1) << 32)
+        rows, columns = (np.searchsorted(present, side) - firsts[owners] for side in keys)
+        sizes, explained = np.diff(firsts), np.zeros(len(lists))
+        # All results with the same number of models are solved in one call.
+        for size in np.unique(sizes):
+            results, here = np.flatnonzero(sizes == size), sizes[owners] == size
+            places = np.searchsorted(results, owners[here]), rows[here]
+            matrices, sums = np.zeros((len(results), size, size)), np.zeros((len(results), size))
+            matrices[*places, columns[here]] = weights.to_numpy()[here]
+            np.add.at(sums, places, excess.to_numpy()[here])
+            # Levels are fixed only up to a constant in each connected set of models.
+            inverses = np.linalg.pinv(matrices, rtol=1e-11, hermitian=True)
+            explained[results] = np.einsum("ri,rij,rj->r", sums, inverses, sums)
+        return pa.array(explained)
 
-    @F.pandas_udf("double")
-    def solve_rows(*columns: pd.Series) -> pd.Series:
-        return pd.Series(map(solve, *columns), dtype="float64")
-
-    return solve_rows(*(cells[name] for name in ("model", "other", "weight", "excess")))
+    return solve(cells)

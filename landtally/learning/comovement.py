@@ -11,9 +11,11 @@ A run is left out of the regression that it is judged by, or an odd run would vo
 """
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -21,12 +23,14 @@ from pyspark.sql import functions as F
 
 from landtally.operators.joins import broadcast_if_measured_small, staged_lookup
 from landtally.storage.workspace import checkpoint
+from landtally.tasks import ship_library
 
 _PROJECTIONS = 16
 _PARTNERS = 3
 # Correlations are estimated from this many random sums over the runs.
 _PROFILE_SLOTS = 512
 _TILE_INDICATORS = 1024
+_SLICE_RUNS = 50_000
 # This share of an indicator's variance counts as noise, so few runs are not fitted too closely.
 _OWN_SHARE = 0.05
 
@@ -42,26 +46,23 @@ def predict_from_others(positions: DataFrame) -> DataFrame:
     sound, observed = F.col("sound"), F.col("observed")
     own_noise = _OWN_SHARE * F.coalesce(F.avg(F.when(sound, observed**2)), F.lit(0.0))
     scales = positions.groupBy("id").agg(
-        own_noise.alias("own_noise"), F.sqrt(F.avg("noise") + own_noise).alias("scale")
+        own_noise.alias("own_noise"),
+        F.sqrt(F.avg("noise") + own_noise).alias("scale"),
+        F.count("*").alias("runs"),
     )
     scales = checkpoint(scales)
-    indicators = scales.count()
+    indicators, most_runs = scales.agg(F.count("*"), F.max("runs")).first()
     # In these units every indicator, and every projection of them, has a noise of about one.
-    scaled = positions.join(broadcast_if_measured_small(scales), "id").withColumn(
+    scaled = positions.join(broadcast_if_measured_small(scales.drop("runs")), "id").withColumn(
         "signal", F.when(sound, observed / F.col("scale")).otherwise(0.0)
     )
     examples = checkpoint(_with_predictors(checkpoint(scaled), indicators))
 
-    products = F.flatten(F.transform("terms", lambda a: F.transform("terms", lambda b: a * b)))
-    summed = vector_to_array(Summarizer.sum(array_to_vector(products)))
-    by_indicator = examples.where(sound).groupBy("id")
-    moments = by_indicator.agg(summed.alias("moments"), F.count("*").alias("runs"))
-    scale, fit = F.col("scale"), _regress(F.col("terms"), F.col("moments"), F.col("runs"), sound)
-    expected = F.col("fit.mean") * scale
-    variance = F.col("fit.variance") * scale**2 + F.col("noise") + F.col("own_noise")
+    scale = F.col("scale")
+    expected = F.col("mean") * scale
+    variance = F.col("variance") * scale**2 + F.col("noise") + F.col("own_noise")
     return (
-        examples.join(moments, "id", "left")
-        .withColumn("fit", fit)
+        _with_fits(examples, most_runs or 1)
         .withColumns({"expected": expected, "departure": (observed - expected) / F.sqrt(variance)})
         .select("run", "indicator", "observed", "expected", "departure")
     )
@@ -129,28 +130,59 @@ def _partners(scaled: DataFrame, indicators: int) -> DataFrame:
     )
 
 
-def _regress(terms: Column, moments: Column, runs: Column, sound: Column) -> Column:
-    """The ``mean`` and ``variance`` of the first term given the others, by the other runs."""
-
-    def ridge(own: np.ndarray, covariance: np.ndarray, others: float) -> tuple[float, float]:
-        precision = np.linalg.inv(covariance[1:, 1:] + np.eye(len(own) - 1))
-        weights = precision @ covariance[1:, 0]
-        unexplained = max(covariance[0, 0] - weights @ covariance[1:, 0], 0.0)
-        # Generalised cross-validation: a fit does worse on a new run the more freedom it has used.
-        freedom = len(own) - 1 - np.trace(precision)
-        return weights @ own[1:], unexplained / (1 - freedom / (others + 1)) ** 2
-
-    def fit(own: np.ndarray, summed: np.ndarray, count: float, included: bool) -> tuple:
-        others = count - included
-        if not others > 0:
-            return 0.0, 0.0
-        covariance = (summed.reshape(len(own), -1) - included * np.outer(own, own)) / others
-        # The projections are left out where they would only add noise to the partners.
-        fits = (ridge(own[:n], covariance[:n, :n], others) for n in (len(own), 1 + _PARTNERS))
-        return min(fits, key=lambda mean_and_variance: mean_and_variance[1])
-
-    @F.pandas_udf("mean double, variance double")
-    def fit_rows(*columns: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fit, *columns), columns=["mean", "variance"])
+def _with_fits(examples: DataFrame, most_runs: int) -> DataFrame:
+    """Add the ``mean`` and ``variance`` of the first term given the others, by the other runs.
 
-    return fit_rows(terms, moments, runs, sound)
+    An indicator's moments go once to each slice of its runs, and not to every run.
+    """
+    products = F.flatten(F.transform("terms", lambda a: F.transform("terms", lambda b: a * b)))
+    summed = vector_to_array(Summarizer.sum(array_to_vector(products)))
+    slices = math.ceil(most_runs / _SLICE_RUNS)
+    moments = (
+        examples.where("sound")
+        .groupBy(F.col("id").alias("of"))
+        .agg(summed.alias("moments"), F.count("*").alias("runs"))
+        .withColumn("for_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    )
+    sliced = examples.withColumn("slice", F.pmod(F.hash("run"), slices))
+    fitted = sliced.drop("terms").withColumns(dict.fromkeys(("mean", "variance"), F.lit(0.0)))
+    ship_library(examples.sparkSession)
+    together = sliced.groupBy("id", "slice").cogroup(moments.groupBy("of", "for_slice"))
+    return together.applyInArrow(_fit_slice, fitted.schema)
+
+
+def _fit_slice(examples: pa.Table, moments: pa.Table) -> pa.Table:
+    width = 1 + _PARTNERS + _PROJECTIONS
+    terms = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    fits = np.zeros((2, len(terms)))
+    for indicator, included in product(moments.to_pylist(), (False, True)):
+        rows, others = examples["sound"].to_numpy() == included, indicator["runs"] - included
+        if others:
+            summed = np.reshape(indicator["moments"], (width, width))
+            full, partners_only = (
+                _ridge(terms[rows, :n], summed[:n, :n], others, included)
+                for n in (width, 1 + _PARTNERS)
+            )
+            # The projections are left out where they would only add noise to the partners.
+            fits[:, rows] = np.where(full[1] <= partners_only[1], full, partners_only)
+    fitted = examples.drop_columns("terms").append_column("mean", [fits[0]])
+    return fitted.append_column("variance", [fits[1]])
+
+
+def _ridge(terms: np.ndarray, summed: np.ndarray, others: int, included: bool) -> np.ndarray:
+    """The means and variances of all rows, each fitted to the ``others`` runs.
+
+    Rows that are ``included`` in the summed products are taken out of them by a rank-one update
+    (Sherman and Morrison), so one inversion serves them all.
+    """
+    targets, predictors = terms[:, 0] * included, terms[:, 1:] * included
+    inverse = np.linalg.inv(summed[1:, 1:] + others * np.eye(len(summed) - 1))
+    pulls = predictors @ inverse
+    gains = 1 / (1 - np.vecdot(pulls, predictors))
+    shared = summed[1:, 0] - predictors * targets[:, None]
+    weights = shared @ inverse + pulls * (gains * np.vecdot(pulls, shared))[:, None]
+    unexplained = np.maximum(summed[0, 0] - targets**2 - np.vecdot(weights, shared), 0.0) / others
+    # Generalised cross-validation: a fit does worse on a new run the more freedom it has used.
+    freedom = len(inverse) - others * (np.trace(inverse) + gains * np.vecdot(pulls, pulls))
+    variances = unexplained / (1 - freedom / (others + 1)) ** 2
+    return np.array([np.vecdot(weights, terms[:, 1:]), variances])
