@@ -12,6 +12,8 @@ from landtally.analysis import (
     land,
     series,
     sketches,
+    trade_offs,
+    transitions,
     uncertainty,
 )
 from landtally.sinks.tables import write_table
@@ -101,6 +103,16 @@ def balance_land_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return land.balance_land_areas(_published(spark, data_dir))
 
 
+def land_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much area passes from each land class to each other one, per run, region and period."""
+    return transitions.land_transitions(read_facts(spark, data_dir))
+
+
+def efficient_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that no other beats on emissions, carbon price and forest area together."""
+    return trade_offs.efficient_runs(read_facts(spark, data_dir))
+
+
 def regroup_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additive quantities summed to coarser regions."""
     groups = read_table(spark, data_dir, "region_groups")

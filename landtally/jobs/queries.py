@@ -15,6 +15,7 @@ from landtally.operators import ordering
 from landtally.operators.columns import assign_constants, union_by_name
 from landtally.plans.profiles import DEFAULT_MODEL, Profile, load_profile
 from landtally.sinks.report_csv import read_report, report_path, write_report
+from landtally.sinks.scenario_csv import read_by_scenario, write_by_scenario
 from landtally.sinks.tables import write_table
 from landtally.sources.csv_exports import check_headers
 from landtally.sources.layouts import merge_layouts
@@ -138,6 +139,13 @@ def report_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, path)
 
 
+def scenario_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the published reports as one CSV output per scenario and read them back unchanged."""
+    prefix = f"{work_folder(spark, 'published')}/"
+    write_by_scenario(read_table(spark, data_dir, "published_reports"), prefix)
+    return read_by_scenario(spark, prefix)
+
+
 def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and type the model output once, and store it for later jobs."""
     return store_clean_facts(spark, table_path(data_dir, "output_ag"), work_folder(spark, "facts"))

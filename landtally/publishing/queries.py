@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from landtally.plans.profiles import load_profile
 from landtally.plans.queries import standard_report_rows
 from landtally.plans.report import build_report
-from landtally.publishing import refresh
+from landtally.publishing import history, refresh
 from landtally.publishing.deliveries import FactStore
 from landtally.publishing.report_store import ReportStore
+from landtally.sinks.tables import write_table
 from landtally.sources.tables import read_table
 from landtally.storage.workspace import work_folder
 
@@ -41,6 +42,12 @@ def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.reports()
 
 
+def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every delivered fact with the period in which it was in force."""
+    periods = history.fact_history(read_table(spark, data_dir, "fact_deliveries"))
+    return write_table(periods, work_folder(spark, "history"), "fact_history")
+
+
 def _published_store(spark: SparkSession, data_dir: str) -> ReportStore:
     published = read_table(spark, data_dir, "published_reports")
     return ReportStore(work_folder(spark, "report-store"), published)

@@ -75,6 +75,7 @@ def write_hostile_data(spark: SparkSession, folder: str, seed: int = 7) -> None:
         "observed_history": _history(random),
         **_settings(spark),
     }
+    tables["output_ag"] += _land_series(random)
     for name, rows in tables.items():
         pq.write_table(arrow_table(rows, SCHEMAS[name]), table_path(folder, name))
 
@@ -101,6 +102,15 @@ def _facts(random: Random, dirt: float = 0.02) -> list[tuple]:
     return rows + random.sample(rows, 100)
 
 
+def _land_series(random: Random) -> list[tuple]:
+    """Land facts without gaps, so that several years of a series have all classes."""
+    items, years = (*CROPLAND_ITEMS, *NONCROP_LAND_ITEMS), YEARS + ODD_YEARS
+    return [
+        (run, "LAND2", "1000 ha", None, item, *scenario, year, _value(random))
+        for (run, *scenario), item, year in product(RUNS[-3:], items, years)
+    ]
+
+
 def _published(random: Random) -> list[tuple]:
     series = [
         *((item, "LAND", "1000 ha") for item in (*REPORTED_LAND_CLASSES, "TOT")),
