@@ -140,9 +140,11 @@ def fit_mixture(
     shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
     available = np.array(memberships.agg(*_by_domain(F.col("n_tokens"), len(shares))).first())
     targets = size * (available.sum() * shares / shares.sum() if shares.any() else available)
-    descent = _Descent(memberships, available, targets, tolerance * targets.sum(), max_steps)
-
     sources, weighted_sources = _source_targets(memberships, source_weight, size)
+    extent = sources.agg(F.count("*"), F.sum("documents")).first()
+
+    close_enough = tolerance * targets.sum()
+    descent = _Descent(memberships, extent, available, targets, close_enough, max_steps)
     state = descent.evaluate(RateRule(size, max_rate, np.zeros(len(shares))), sources)
     if weighted_sources > 1:
         state = descent.run(state, _JOINT_STEP, source_step=_JOINT_STEP)
@@ -210,6 +212,7 @@ class _State:
 @dataclass(frozen=True)
 class _Descent:
     memberships: DataFrame
+    sources_and_documents: tuple[int, int]
     available: np.ndarray
     targets: np.ndarray
     close_enough: float
@@ -246,8 +249,9 @@ class _Descent:
         """Sum the expected tokens of all documents, by source and then in all."""
         rate = rule.rate(F.col("n_tokens"), F.col("posteriors"), F.col("term"))
         sources = sources.select(*_SOURCE_COLUMNS, "settled", F.col("expected").alias("before"))
-        joined = join_lookup(self.memberships, sources, ["source"], "documents")
-        rated = joined.withColumn("rate", rate)
+        rated = join_lookup(
+            self.memberships, sources, ["source"], "documents", extent=self.sources_and_documents
+        ).withColumn("rate", rate)
         tokens, domains = F.col("n_tokens") * F.col("rate"), range(len(self.targets))
         summed = rated.groupBy(*sources.columns).agg(
             F.sum(tokens).alias("expected"),

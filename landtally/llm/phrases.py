@@ -27,7 +27,7 @@ from landtally.llm.documents import whole_text
 from landtally.llm.shared_filter import SharedFilter, share_filter
 from landtally.llm.tables import staged
 from landtally.llm.tallies import Tallies
-from landtally.llm.workers import BATCH_BYTES, small_batches
+from landtally.llm.workers import small_batches
 from landtally.tasks import Batches
 
 UNKNOWN_LANGUAGE = "und"
@@ -37,6 +37,7 @@ _BREAKS = b".,;:!?\n\v\f\r"
 _FOLDING = bytes.maketrans(
     string.ascii_uppercase.encode() + _BREAKS, string.ascii_lowercase.encode() + b"." * len(_BREAKS)
 )
+_CHUNK_BYTES = 2 << 20
 _HASH_BITS = 48
 _SPARE_BITS = 64 - _HASH_BITS
 
@@ -187,7 +188,7 @@ def _count_phrases(batch: pa.RecordBatch, max_words: int) -> Iterator[tuple[pa.A
     folded = arrays.pack(np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8), offsets)
     with_breaks_as_words = pc.replace_substring(folded.view(pa.string()), ".", " . ")
     tags = batch["tag"].cast(pa.string()).dictionary_encode()
-    for words in arrays.word_chunks(with_breaks_as_words, max_words - 1, BATCH_BYTES // 2):
+    for words in arrays.word_chunks(with_breaks_as_words, max_words - 1, _CHUNK_BYTES):
         encoded = words.values.dictionary_encode()
         vocabulary, word_numbers = encoded.dictionary, encoded.indices.to_numpy()
         is_word = pc.not_equal(words.values, ".").to_numpy(zero_copy_only=False)

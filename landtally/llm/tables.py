@@ -28,15 +28,21 @@ def staged(rows: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    how: str = "inner",
+    extent: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Inner or left join to a lookup with one narrow row per key, whose ``weight`` counts its rows.
 
     Keys with more than ``1 / BROADCAST_KEYS`` of the total weight are joined by broadcast, and
     there cannot be more than ``BROADCAST_KEYS`` of them. Only the light keys are shuffled. Both
-    sides are read more than once and should be staged.
+    sides are read more than once and should be staged. ``extent`` spares counting the lookup's rows
+    and total weight again.
     """
-    keys, (size, total) = list(keys), lookup.agg(F.count("*"), F.sum(weight)).first()
+    keys, (size, total) = list(keys), extent or lookup.agg(F.count("*"), F.sum(weight)).first()
     if size <= BROADCAST_KEYS:
         return rows.join(F.broadcast(lookup), keys, how)
     is_heavy = F.col(weight) > total / BROADCAST_KEYS

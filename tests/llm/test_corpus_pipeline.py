@@ -1,10 +1,12 @@
 """The pipeline and its stages, on a corpus that is made up for the tests."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from landtally.llm.documents import DOCUMENT_COLUMNS
+from landtally.llm.documents import DOCUMENT_COLUMNS, read_documents
 from tests.llm.corpus import (
     LABEL_SCHEMA,
     ODD_ROWS,
@@ -47,29 +49,55 @@ def test_the_decisions_of_every_stage_take_effect(spark, data_dir, plain_tiktoke
     assert len(german) / len(encoded) == pytest.approx(1 / 3, abs=0.05)
 
 
+def among_ordinary_rows(spark, data_dir, name, rows):
+    """What a stage keeps of ``rows`` when they come with the labelled, two-language corpus."""
+    corpus = read_documents(spark, data_dir).unionByName(documents(spark, rows))
+    kept = STAGES[name](spark, with_clashing_columns(corpus), data_dir)
+    assert tuple(kept.columns) == DOCUMENT_COLUMNS
+    return [tuple(row) for row in kept.collect() if row.doc_id not in range(460)]
+
+
 @pytest.mark.parametrize(
     "name, places",
-    [
-        ("quality_classifier", range(len(ODD_ROWS))),
-        ("line_dedup", range(len(ODD_ROWS))),
-        ("simhash_near_dedup", [0, 3, 4, 5, 7, 8, 10, 11]),
-        ("mixing", range(len(ODD_ROWS))),
-    ],
+    [("line_dedup", range(3, 12)), ("simhash_near_dedup", [0, 3, 4, 5, 7, 8, 10, 11])],
 )
-def test_a_stage_passes_odd_rows_on_as_documents(spark, data_dir, name, places):
-    kept = STAGES[name](spark, with_clashing_columns(documents(spark, ODD_ROWS)), data_dir)
-    assert tuple(kept.columns) == DOCUMENT_COLUMNS
+def test_deduplication_passes_odd_rows_on_as_documents(spark, data_dir, name, places):
+    kept = among_ordinary_rows(spark, data_dir, name, ODD_ROWS)
     assert_same_rows(kept, [ODD_ROWS[place] for place in places])
 
 
+@pytest.mark.parametrize("name", ["quality_classifier", "mixing"])
+def test_a_stage_with_nothing_to_learn_from_keeps_all_odd_rows(spark, data_dir, name):
+    kept = STAGES[name](spark, with_clashing_columns(documents(spark, ODD_ROWS)), data_dir)
+    assert_same_rows(kept, ODD_ROWS)
+
+
+def test_a_trained_classifier_judges_odd_rows_by_their_texts(spark, data_dir):
+    junk = prose("junk").upper().replace(" ", "!! ")
+    good = [doc(None, BODIES[1], None, None), *[doc(906, BODIES[2])] * 2]
+    rows = [*ODD_ROWS, *good, doc(None, junk), doc(906, junk)]
+    kept = among_ordinary_rows(spark, data_dir, "quality_classifier", rows)
+    assert set(good) <= set(kept) and all(row[1] != junk for row in kept)
+    assert all(kept.count(row) == rows.count(row) for row in kept)
+
+
+def test_mixing_two_languages_repeats_odd_rows_by_their_texts(spark, data_dir):
+    german = [doc(None, BODIES[9], None, None), *[doc(906, BODIES[19], lang="de")] * 2]
+    wordless = [*ODD_ROWS[:3], ODD_ROWS[-1], doc(907, None, lang="fr")]
+    kept = Counter(among_ordinary_rows(spark, data_dir, "mixing", wordless + german))
+    assert [kept[row] for row in wordless] == [1] * 5
+    assert kept[german[0]] >= 2 and kept[german[1]] >= 4 and kept[german[1]] % 2 == 0
+
+
 def test_odd_rows_are_encoded(spark, data_dir):
     rows = with_clashing_columns(documents(spark, ODD_ROWS))
     encoded = corpus_pipeline.encode_to_ids(spark, rows, data_dir)
     assert_same_rows(encoded.select("doc_id", "decodes_to_text"), [(x[0], True) for x in ODD_ROWS])
 
 
-def test_lengths_follow_shortened_texts(spark, data_dir):
-    rows = documents(spark, [doc(n, f"ad\né{n}", f"site{n}") for n in range(10)])
+def test_lengths_follow_shortened_texts_and_emptied_ones_go(spark, data_dir):
+    emptied = [doc(10, "ad"), doc(11, "ad\n \nad\n")]
+    rows = documents(spark, [doc(n, f"ad\né{n}", f"site{n}") for n in range(10)] + emptied)
     stripped = corpus_pipeline.strip_boilerplate(spark, rows, data_dir)
     assert_same_rows(stripped, [doc(n, f"é{n}", f"site{n}") for n in range(10)])
 

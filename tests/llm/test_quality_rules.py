@@ -64,6 +64,15 @@ def test_a_template_is_judged_alike_in_hosts_of_any_size(spark, host_size):
     )
 
 
+def test_different_tables_of_figures_are_no_template(spark):
+    def figures(number):
+        rows = (" ".join(str(1000 * number + 10 * y + x) for x in range(10)) for y in range(6))
+        return "\n".join([f"Page {number} of 11", "1 2 3", *rows])
+
+    judged = apply_quality_rules(documents(spark, [doc(n, figures(n)) for n in range(1, 12)]))
+    assert_same_rows(judged.select("removed_lines", "kept"), [(2, True)] * 11)
+
+
 def test_odd_rows_are_measured_whole(spark):
     judged = apply_quality_rules(with_clashing_columns(documents(spark, ODD_ROWS)))
     assert_same_rows(

@@ -11,7 +11,7 @@ import pytest
 from landtally import plain_sql
 from landtally.llm import queries
 from tests.llm.corpus import words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,9 @@ def packed(ids):
     return np.array(ids, "<u4").tobytes()
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "boilerplate_free_texts"])
+@pytest.mark.parametrize(
+    "name", ["exact_copies", "boilerplate_free_texts", "top_collocations", "fill_in_middle_digests"]
+)
 def test_query_matches_sql(spark, data_dir, name):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
@@ -72,6 +74,18 @@ def test_digests_are_those_of_the_whole_texts(spark, data_dir, texts, plain_tikt
 
     found = queries.byte_bpe_digests(spark, data_dir)
     assert_same_rows(found, [expected(*entry) for entry in texts.items()])
+    assert final_plan(found).count("EvalPython") == 1
+
+
+def test_forty_shards_hold_every_document_and_near_equal_bytes(spark, data_dir, texts):
+    placed = queries.shard_assignments(spark, data_dir).toPandas().set_index("doc_id").sort_index()
+    assert placed.index.equals(texts.index)
+    assert list(placed["size"]) == [len(text.encode()) + 16 for text in texts]
+    assert list(placed["text_crc32"]) == [zlib.crc32(text.encode()) for text in texts]
+    sizes = placed.groupby("shard")["size"].sum()
+    assert list(sizes.index) == list(range(40)) and np.ptp(sizes) <= placed["size"].max()
+    assert all(sorted(x["slot"]) == list(range(len(x))) for _, x in placed.groupby("shard"))
+    assert placed.groupby(texts)["shard"].nunique().max() == 1
 
 
 def test_the_store_holds_all_ids_in_order(spark, data_dir, texts, plain_tokenizers):

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from landtally.llm import anchors
 from landtally.llm.components import connected_components
 from landtally.llm.simhash import drop_near_copies, find_near_copies
+from landtally.session import session_settings
 from tests.llm.corpus import ODD_ROWS, doc, documents, lower_words, prose, with_clashing_columns
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, final_plan, table
 
 
 def fingerprint(text):
@@ -102,5 +103,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, with_clashing_columns(documents(spark, expected)))
 
 
+def test_texts_are_shuffled_once_at_most(spark):
+    rows = documents(spark, [doc(n, prose(n % 5)) for n in range(20)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(drop_near_copies(rows))
+    assert plan.count("Exchange hashpartitioning") == 2 and "Aggregate" not in plan
+
+
 def test_an_empty_table(spark):
     assert find_near_copies(documents(spark, [])).collect() == []

@@ -19,7 +19,7 @@ from landtally.llm.token_store import (
 )
 from landtally.session import session_settings
 from tests.llm.corpus import ODD_ROWS, TRICKY_TEXTS, doc, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 END = 70_000
 ROWS = [doc(n * 37 % 200, prose(n)) for n in range(200)] + ODD_ROWS
@@ -132,8 +132,17 @@ def test_a_range_is_read_across_shards(spark, store):
         assert joined(read_token_range(spark, store, start, stop)) == everything[start:stop]
 
 
+def test_a_range_is_pushed_into_the_scan(spark, store):
+    part, part_start = spark.read.parquet(f"{store}/parts").select("part", "part_start").tail(1)[0]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(read_token_range(spark, store, part_start + 5, part_start + 15))
+    assert f"Or(GreaterThan(part,{part}),And(EqualTo(part,{part}),GreaterThan(offset," in plan
+    assert f"Or(LessThan(part,{part}),And(EqualTo(part,{part}),LessThan(offset,15)))" in plan
+
+
 def test_an_empty_store_is_readable_and_never_replaced(spark, encoder, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), encoder, END)
     assert read_token_store(spark, str(tmp_path)).collect() == []
+    assert read_token_range(spark, str(tmp_path), 0, 9).collect() == []
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_token_store(documents(spark, ROWS[:1]), str(tmp_path), encoder, END)
