@@ -56,6 +56,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
