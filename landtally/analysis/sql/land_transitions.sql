@@ -15,7 +15,8 @@ steps AS (
 ),
 changes AS (
     SELECT *, next_value - value AS rise,
-        greatest(sum(greatest(rise, 0)) OVER period, sum(greatest(-rise, 0)) OVER period) AS turnover
+        greatest(sum(greatest(rise, 0)) OVER period, sum(greatest(-rise, 0)) OVER period)
+            AS turnover
     FROM steps WHERE abs(next_value - value) > 0.000001 * greatest(abs(value), abs(next_value))
     WINDOW period AS (PARTITION BY place, year)
 )

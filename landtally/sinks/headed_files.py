@@ -26,9 +26,11 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from landtally.errors import SettingsError
 from landtally.storage import files
 from landtally.storage.workspace import checkpoint
 from landtally.tasks import Batches, as_text, consecutive_groups, ship_library
@@ -38,6 +40,9 @@ log = logging.getLogger(__name__)
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
 _PART_NAME = re.compile(r"part-.*\.csv")
+_DRAFT_SCHEMA = pa.schema(
+    {"output": pa.string(), "draft": pa.string(), "records": pa.int64(), "bytes": pa.int64()}
+)
 
 
 @dataclass(frozen=True)
@@ -50,10 +55,15 @@ class WrittenFiles:
 
 
 def write_headed_files(
-    records: DataFrame, root: str, header: str, outputs: DataFrame | None = None
+    records: DataFrame,
+    root: str,
+    folder_name: Column,
+    header: str,
+    outputs: DataFrame | None = None,
 ) -> WrittenFiles:
-    """Make each ``record`` a line of its ``output``, which names a folder directly below ``root``.
+    """Make each ``record`` a line of its ``output``, in a folder directly below ``root``.
 
+    ``folder_name`` gives each ``output`` a name of its own, and is evaluated once per file.
     An ``output`` of ``outputs`` that has no record gets one file with only the header. Folders that
     neither table names are not touched. A file holds as many records as the session's
     ``spark.sql.files.maxRecordsPerFile`` allows, or else ``DEFAULT_ROWS_PER_FILE``.
@@ -69,13 +79,15 @@ def write_headed_files(
     # Rebalancing gathers each output in few tasks, yet splits one that dominates.
     gathered = records.select("output", "record").hint("rebalance", "output")
     drafts = gathered.sortWithinPartitions("output").mapInArrow(
-        lambda batches: job.draft(batches, rows_per_file),
-        "output string, draft string, records long, bytes long",
+        lambda batches: job.draft(batches, rows_per_file), from_arrow_schema(_DRAFT_SCHEMA)
     )
-    file_system, folder = FileSystem.from_uri(job.root)
-    file_system.create_dir(f"{folder}/{job.drafts}")
     try:
-        return _publish(job, checkpoint(drafts), outputs)
+        file_system, folder = FileSystem.from_uri(job.root)
+        file_system.create_dir(f"{folder}/{job.drafts}")
+    except (OSError, pa.ArrowException) as error:
+        raise SettingsError(f"Arrow cannot write to {job.root}: {error}") from error
+    try:
+        return _publish(job, checkpoint(drafts), outputs, folder_name)
     finally:
         try:
             file_system.delete_dir(f"{folder}/{job.drafts}")
@@ -103,7 +115,7 @@ class _Job:
                         size += file.write(as_text(records))
                         count += len(records)
                 entry = {"output": output, "draft": name, "records": count, "bytes": size}
-                yield pa.RecordBatch.from_pylist([entry])
+                yield pa.RecordBatch.from_pylist([entry], _DRAFT_SCHEMA)
 
     def publish(self, batches: Batches) -> Batches:
         """Put numbered drafts in their places, and pass the list on. Safe to run again."""
@@ -117,7 +129,7 @@ class _Job:
 
         for batch in batches:
             for entry in batch.to_pylist():
-                folder = f"{root}/{entry['output']}"
+                folder = f"{root}/{entry['folder']}"
                 path = f"{folder}/{_part_name(entry['number'])}"
                 file_system.create_dir(folder)
                 if entry["draft"] is None:
@@ -131,13 +143,16 @@ class _Job:
             yield batch
 
 
-def _publish(job: _Job, drafts: DataFrame, outputs: DataFrame | None) -> WrittenFiles:
+def _publish(
+    job: _Job, drafts: DataFrame, outputs: DataFrame | None, folder_name: Column
+) -> WrittenFiles:
     if outputs is not None:
         drafts = drafts.unionByName(outputs.select("output").distinct(), allowMissingColumns=True)
     # These windows hold one row per file.
     of_output = Window.partitionBy("output")
     numbered = drafts.withColumns(
         {
+            "folder": folder_name,
             "number": F.row_number().over(of_output.orderBy(F.asc_nulls_last("draft"))) - 1,
             "parts": F.greatest(F.count("draft").over(of_output), F.lit(1)),
         }

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from landtally.sources.csv_blocks import parse_csv_lines, read_lines
+from landtally.storage.sizes import source_bytes, split_bytes
+
+HEADER = [name.capitalize() for name in REPORT_COLUMNS]
+NUMBER_TYPES = {"year": "int", "value": "double"}
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
-# A label may hold a line break, so a part file cannot be split when it is read. This keeps each
-# small enough for one task.
+# A label may hold a line break, so splitting a part file takes a further pass when it is read. This
+# keeps each small enough for one task.
 _ROWS_PER_FILE = 1_000_000
 
 
@@ -26,7 +31,7 @@ def write_report(report: DataFrame, path: str) -> None:
     Padding is kept, text is quoted where needed and inner quotes are doubled. Null is an empty
     field and the empty string is ``""``. A report without rows has a header.
     """
-    rows = report.select(*(F.col(name).alias(name.capitalize()) for name in REPORT_COLUMNS))
+    rows = report.select(*REPORT_COLUMNS).toDF(*HEADER)
     rows.write.mode("overwrite").options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
@@ -36,7 +41,21 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read back exactly the rows that :func:`write_report` was given."""
+    """Read back exactly the rows that :func:`write_report` was given.
+
+    ``path`` may also be a report in one file, as other teams submit it. Files that are too large
+    for one task are parsed in blocks, by :func:`parse_report`.
+    """
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    limit = split_bytes(spark)
+    if source_bytes(sizes) > limit and not sizes.where(F.col("length") > limit).isEmpty():
+        return parse_report(read_lines(spark, path))
     reader = spark.read.schema(REPORT_SCHEMA).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     # An empty field is always null. By default ``""`` is too, unless another text is named.
     return reader.csv(path, nullValue=uuid.uuid4().hex)
+
+
+def parse_report(lines: DataFrame, null_text: str = "") -> DataFrame:
+    """The rows in the lines of report files of any size, which must have the template's header."""
+    fields = parse_csv_lines(lines, HEADER, null_text).select(*HEADER).toDF(*REPORT_COLUMNS)
+    return fields.withColumns({name: F.col(name).cast(kind) for name, kind in NUMBER_TYPES.items()})

@@ -16,12 +16,10 @@ from landtally.functions.labels import MISSING_LABEL
 from landtally.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from landtally.session import session_settings
 from landtally.sinks.headed_files import WrittenFiles, write_headed_files
-from landtally.sources.csv_blocks import parse_csv_lines, read_lines
+from landtally.sinks.report_csv import HEADER, NUMBER_TYPES, parse_report
+from landtally.sources.csv_blocks import read_lines
 from landtally.storage import files
 
-_NAMES = [name.capitalize() for name in REPORT_COLUMNS]
-_NUMBERS = {"year": "int", "value": "double"}
-
 # File systems allow 255 bytes per name. This leaves room for a prefix and for a long label's hash.
 _LABEL_BYTES = 160
 
@@ -35,10 +33,10 @@ def write_by_scenario(
     replaced before all rows are written; :mod:`landtally.sinks.headed_files` has the details.
     """
     folder, stem = _split_prefix(prefix)
-    output = _folder_name(stem, F.col("scenario")).alias("output")
+    output, name = F.col("scenario").alias("output"), _folder_name(stem, F.col("output"))
     records = report.select(output, _record().alias("record"))
     outputs = None if scenarios is None else scenarios.select(output)
-    return write_headed_files(records, folder, ",".join(_NAMES), outputs)
+    return write_headed_files(records, folder, name, ",".join(HEADER), outputs)
 
 
 def scenario_folder(spark: SparkSession, prefix: str, scenario: str | None) -> str:
@@ -59,8 +57,7 @@ def read_by_scenario(spark: SparkSession, prefix: str, scenario: str | None = No
     # Spark would look for a stream's log under the pattern itself, and warn that it is no path.
     with session_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
         lines = read_lines(spark, outputs, recursiveFileLookup=True, pathGlobFilter="part-*.csv")
-    fields = parse_csv_lines(lines, _NAMES, MISSING_LABEL).toDF(*REPORT_COLUMNS)
-    return fields.withColumns({name: F.col(name).cast(kind) for name, kind in _NUMBERS.items()})
+    return parse_report(lines, MISSING_LABEL)
 
 
 def _record() -> Column:
@@ -68,7 +65,7 @@ def _record() -> Column:
 
     def field(name: str) -> Column:
         text, quote = F.col(name).cast("string"), F.lit('"')
-        if name not in _NUMBERS:
+        if name not in NUMBER_TYPES:
             text = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
         return F.coalesce(text, F.lit(MISSING_LABEL))
 

@@ -22,8 +22,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.csv
 from py4j.protocol import Py4JJavaError
+from pyarrow.csv import ConvertOptions, ParseOptions, ReadOptions, read_csv
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -200,16 +200,16 @@ class _BlockParser:
         columns = self.schema.names[: len(self.names)]
         # Without the blank line, Arrow would take a label's leading U+FEFF for a byte order mark.
         text = b"\n" + text
-        reading = pa.csv.ReadOptions(column_names=columns, block_size=len(text), use_threads=False)
-        conversion = pa.csv.ConvertOptions(
+        reading = ReadOptions(column_names=columns, block_size=len(text), use_threads=False)
+        conversion = ConvertOptions(
             column_types=dict.fromkeys(columns, pa.string()),
             null_values=[self.null_text],
             strings_can_be_null=True,
             quoted_strings_can_be_null=False,
         )
-        parsing = pa.csv.ParseOptions(newlines_in_values=True)
+        parsing = ParseOptions(newlines_in_values=True)
         try:
-            return pa.csv.read_csv(pa.py_buffer(text), reading, parsing, conversion)
+            return read_csv(pa.py_buffer(text), reading, parsing, conversion)
         except pa.ArrowInvalid as error:
             raise MalformedCsvError(str(error)) from error
 

@@ -10,10 +10,11 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
-from landtally import InputError, read_report, read_symbol, run_report
+from landtally import InputError, bind_columns, read_report, read_symbol, run_report
 from landtally.session import session_settings
+from landtally.sinks.report_csv import write_report
 from landtally.sources import csv_blocks
-from tests.support import assert_same_rows
+from tests.support import INF, NAN, assert_same_rows, report_row, reports
 
 FRAGMENTS = ["a", "bc", ",", '"', '""', "\n", "\n\n", "\r\n", "\r", " ", '",\n"', "é", "雑", "\\"]
 
@@ -119,6 +120,17 @@ def test_a_damaged_file_stops_the_job(read, tmp_path, damaged, message):
         read(tmp_path / "*.csv", 12)
 
 
+def test_a_report_in_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    values = [None, NAN, -INF, 0.1 + 0.2]
+    rows = [report_row(values[int(n) % 4], item=a, unit=b) for a, n, b in random_records(1, 300)]
+    rows.append(report_row(model="", region="NA", year=None))
+    write_report(reports(spark, rows).coalesce(1), f"{tmp_path}/report.csv")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = read_report(spark, f"{tmp_path}/report.csv")
+    assert len(found.inputFiles()) > 2, "each parsing task stores one file"
+    assert_same_rows(found, rows)
+
+
 def test_model_output_as_one_csv_file_gives_the_report_of_its_parquet(spark, data_root, tmp_path):
     parquet, merged = f"{data_root}/sf0.01/output_ag.parquet", f"{tmp_path}/merged.csv"
     pyarrow.csv.write_csv(pq.read_table(parquet), merged)
@@ -127,6 +139,6 @@ def test_model_output_as_one_csv_file_gives_the_report_of_its_parquet(spark, dat
         parsed = read_symbol(spark, merged)
         from_csv = run_report(spark, merged, f"{tmp_path}/a")
     assert len(parsed.inputFiles()) > 8, "each parsing task stores one file"
-    assert_same_rows(parsed, spark.read.parquet(parquet))
+    assert_same_rows(bind_columns(parsed), spark.read.parquet(parquet))
     from_parquet = run_report(spark, parquet, f"{tmp_path}/b")
     assert_same_rows(read_report(spark, from_csv.path), read_report(spark, from_parquet.path))
