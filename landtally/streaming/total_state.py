@@ -35,8 +35,8 @@ def changed_totals(recoded: DataFrame, total: Sequence[str], member: Sequence[st
         F.md5(F.to_json(F.struct(*member))).alias("member"),
         F.coalesce(microseconds, F.lit(_NEVER_COMPUTED)).alias("computed"),
         "delivery_id",
-        # Values travel as text, because pandas cannot tell a null from a NaN.
-        F.col("value").cast("string"),
+        # Values travel as text, and null as none, because pandas cannot tell it from NaN.
+        F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"),
         "withdrawn",
     )
 
@@ -51,7 +51,7 @@ def changed_totals(recoded: DataFrame, total: Sequence[str], member: Sequence[st
         if winners != stored:
             state.update((list(winners.values()),))
             values = [value for *_, value, withdrawn in winners.values() if not withdrawn]
-            summed = None if None in values else repr(sum(map(float, sorted(values))))
+            summed = None if "" in values else repr(sum(map(float, sorted(values))))
             yield pd.DataFrame({"total": key, "value": [summed], "source_rows": [len(values)]})
 
     updates = (

@@ -228,6 +228,30 @@ def test_a_legacy_rerun_leaves_an_emptied_scenario_only_its_header(spark, tmp_pa
     assert len(list((tmp_path / "out").glob("label=*"))) == 2
 
 
+@pytest.mark.parametrize("job", ["legacy", "resumable", "baseline"])
+def test_listing_the_scenarios_takes_no_third_scan_of_the_facts(spark, tmp_path, monkeypatch, job):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    raw = raw_facts(spark, [fact(), fact("food", anyregion="ROW", allscen3="emptied")])
+    counted = raw.mapInArrow(count_rows, raw.schema)
+    monkeypatch.setattr(report_jobs, "read_raw_facts", lambda *_: counted)
+    source, out = stored(raw, tmp_path / "in"), tmp_path / "out"
+    if job == "baseline":
+        assert run_report(spark, source, str(out), preset=job).scenarios == 2
+    else:
+        if job == "legacy":
+            run_legacy_report(spark, source, f"{out}/").collect()
+        else:
+            open_legacy_export(spark, source, f"{out}/", f"{tmp_path}/progress", waves=1).run()
+        assert len(part_files(out)) == 2
+    assert scanned.value == 2 * raw.count()
+
+
 def test_legacy_files_tell_null_from_the_empty_label_and_from_na(spark, tmp_path):
     rows = [("M", 's "1"', None, "", "NA", None, " a,\nb", None)]
     rows += [("M", 's "1"', "r", "i", "v", 7, "u", 0.5)]
