@@ -9,6 +9,7 @@ from landtally.functions.labels import ASCII_SPACE
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _YEAR_TEXT = rf"\A{_DECIMAL}\z"
 _VALUE_TEXT = rf"\A(?:{_DECIMAL}|Inf|-Inf|NaN)\z"
+_ANY_VALUE_TEXT = rf"\A(?:{_DECIMAL}|(?i:[+-]?inf(?:inity)?|nan))\z"
 
 _USUAL_YEARS = [str(year) for year in range(2000, 2101, 5)]
 
@@ -24,10 +25,14 @@ def to_year(text: Column, padding: str = ASCII_SPACE) -> Column:
     )
 
 
-def to_value(text: Column) -> Column:
-    """A decimal number, ``Inf``, ``-Inf`` or ``NaN`` as a double; null for other text."""
+def to_value(text: Column, any_spelling: bool = False) -> Column:
+    """A decimal number, ``Inf``, ``-Inf`` or ``NaN`` as a double; null for other text.
+
+    ``any_spelling`` also admits ``inf``, ``nan``, ``Infinity`` and the like, as other tools write.
+    """
     bare = F.btrim(text, F.lit(ASCII_SPACE))
-    return F.when(bare.rlike(_VALUE_TEXT), text.try_cast("double"))
+    pattern = _ANY_VALUE_TEXT if any_spelling else _VALUE_TEXT
+    return F.when(bare.rlike(pattern), text.try_cast("double"))
 
 
 def rescale(value: Column, divisor: Column | float) -> Column:

@@ -91,8 +91,8 @@ def _name_by_header(export: DataFrame) -> DataFrame:
 
 
 def _typed(named: DataFrame, extra_labels: Sequence[str] = ()) -> DataFrame:
-    value = F.col("value")
-    value = to_value(value) if dict(named.dtypes)["value"] == "string" else value.cast("double")
+    value, is_text = F.col("value"), dict(named.dtypes)["value"] == "string"
+    value = to_value(value, any_spelling=True) if is_text else value.cast("double")
     labels = [
         F.col(name).cast("string").alias(name, metadata=named.schema[name].metadata)
         for name in (*RAW_LABELS, *extra_labels)
