@@ -65,7 +65,7 @@ def test_one_pass_gives_the_rows_of_two(spark, tokenizer):
     rows = with_clashing_columns(documents(spark, ODD_ROWS))
     at_once = encode_and_decode(rows, tokenizer)
     assert_same_rows(at_once, decode_documents(encode_documents(rows, tokenizer), tokenizer))
-    assert final_plan(at_once).count("apply_to_batch(") == 1
+    assert final_plan(at_once).count("apply_to_batches(") == 1
     assert encode_and_decode(documents(spark, []), tokenizer).collect() == []
 
 
