@@ -2,7 +2,7 @@
 
 The filters are broadcast, in slices of bounded size, and probed where the texts are read. Neither
 texts nor n-grams are shuffled, at any size of model or corpus. Each executor needs room on its
-disk for the filters, which take about a tenth of the size of the training text.
+disk for the filters, which take a fifth of the size of a large training text or less.
 
 The yardstick needs exact counts of single tokens. A bounded number of the most frequent ones is
 broadcast, and the few tokens of each text that are rarer are looked up by a join.
