@@ -85,13 +85,13 @@ def train_toxicity_model(
     model = ToxicityModel(buckets, ratios, np.zeros(len(buckets)))
 
     to_features = batch_function(documents.sparkSession, model.packed_features, "binary")
-    packed, targets = training.collect_examples(sample, to_features("text"))
-    examples = unpack(packed, np.float16)[0].reshape(len(targets), len(buckets))
+    examples, targets = training.collect_examples(sample, to_features("text"))
     emphasis = len(targets) / (2 * np.bincount(targets)[targets])
 
     def gradient(parameters: np.ndarray, batch: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
-        features = examples[batch].astype(np.float64)
+        packed = unpack(examples.take(batch), np.float16)[0]
+        features = packed.reshape(len(batch), len(buckets)).astype(np.float64)
         errors = training.sigmoid(features @ weights + bias) - targets[batch]
         errors *= emphasis[batch] / len(batch)
         return np.append(errors @ features + penalty / len(targets) * weights, errors.sum())

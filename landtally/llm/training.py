@@ -23,6 +23,19 @@ class SampleLimit:
     text_bytes: int = 128 << 20
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Features as they were collected. Sorting or joining them would take their memory again."""
+
+    features: pa.ChunkedArray
+    order: np.ndarray
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        """The features of one or more examples."""
+        rows = (self.features.slice(place, 1) for place in self.order[numbers].tolist())
+        return pa.concat_arrays([chunk for row in rows for chunk in row.chunks])
+
+
 def labelled_sample(
     documents: DataFrame,
     labels: DataFrame,
@@ -68,11 +81,11 @@ def binary_label(name: str) -> Column:
     return F.when(F.col(name).try_cast("double").isin(0, 1), F.col(name).try_cast("int"))
 
 
-def collect_examples(sample: DataFrame, features: Column) -> tuple[pa.Array, np.ndarray]:
+def collect_examples(sample: DataFrame, features: Column) -> tuple[Examples, np.ndarray]:
     """The features and labels of a :func:`labelled_sample`, in the order of its ids."""
-    examples = sample.select("doc_id", "label", features.alias("features")).toArrow()
-    examples = examples.sort_by("doc_id")
-    return examples["features"].combine_chunks(), examples["label"].to_numpy()
+    rows = sample.select("doc_id", "label", features.alias("features")).toArrow()
+    order = np.argsort(rows["doc_id"].to_numpy())
+    return Examples(rows["features"], order), rows["label"].to_numpy()[order]
 
 
 def minimise(
