@@ -41,18 +41,23 @@ def remove_lines(documents: DataFrame, site: str, occurrences: DataFrame) -> Dat
     Adds ``removed_lines`` and ``removed_words``. A text that loses nothing stays as it is, null
     included, and all other lines keep their order and their bytes.
     """
-    key, cut, lines = scratch_name("key"), scratch_name("cut"), scratch_name("lines")
+    key, cut = scratch_name("key"), scratch_name("cut")
     cuts = occurrences.groupBy(F.col("document").alias(key)).agg(
         F.collect_set(F.struct("position", "words")).alias(cut)
     )
-    remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(cut)["position"])
-    shortened = F.array_join(F.transform(remaining, lambda index: F.col(lines)[index]), "\n")
+
+    def without_cut(lines: Column) -> Column:
+        remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(cut)["position"])
+        return F.array_join(F.transform(remaining, lambda index: lines[index]), "\n")
+
+    # A lambda's argument is computed once. A filter would inline a column, and split once per line.
+    split = F.when(F.isnotnull(cut), F.array(F.split(whole_text(), "\n")))
+    shortened = F.transform(split, without_cut)[0]
     zero = F.lit(0).cast("long")
     words = F.aggregate(F.col(cut)["words"], zero, lambda so_far, more: so_far + more)
     return (
         documents.withColumn(key, document_key(_site_name(site)))
         .join(cuts, key, "left")
-        .withColumn(lines, F.split(whole_text(), "\n"))
         .withColumns(
             {
                 "text": F.coalesce(shortened, F.col("text")),
@@ -60,7 +65,7 @@ def remove_lines(documents: DataFrame, site: str, occurrences: DataFrame) -> Dat
                 "removed_words": F.coalesce(words, zero),
             }
         )
-        .drop(key, cut, lines)
+        .drop(key, cut)
     )
 
 

@@ -63,5 +63,12 @@ def test_odd_rows_lose_their_boilerplate_and_nothing_else(spark):
     )
 
 
+def test_a_filter_on_the_result_does_not_split_a_long_text_again_for_each_line(spark):
+    # Splitting once per line would take 200,000 times as long, which is hours.
+    rows = documents(spark, [doc(1, "ad\n" + "own\n" * 200_000, "a"), doc(2, "ad", "b")])
+    cleaned = remove_boilerplate(rows, min_sites=2).where(F.length("text") > 0)
+    assert_same_rows(cleaned.select(F.length("text")), [(800_000,)])
+
+
 def test_an_empty_table(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []
