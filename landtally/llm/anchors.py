@@ -21,33 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.llm import arrays
+from landtally.llm import arrays, golay
 from landtally.llm.tables import staged
 from landtally.llm.workers import batch_function
 from landtally.operators.joins import staged_lookup
 
-# The binary Golay code: its length, its dimension, its radius and its generator polynomial.
-_LENGTH, _DIMENSION, _RADIUS, _GENERATOR = 23, 12, 3, 0b110001110101
+COVERING_RADIUS = 2 * golay.RADIUS
 
-COVERING_RADIUS = 2 * _RADIUS
-
-_HIGH_BITS = 64 - 2 * _LENGTH
-_ANCHOR_BITS = 2 * _DIMENSION
+_HIGH_BITS = 64 - 2 * golay.LENGTH
+_ANCHOR_BITS = 2 * golay.DIMENSION
 
 # A file split holds too many fingerprints for one task to send on all their visits.
 _VISITORS_PER_TASK = 100_000
 
 
-def _golay_code() -> np.ndarray:
-    words = np.zeros(1, np.uint32)
-    for shift in range(_DIMENSION):
-        words = np.concatenate([words, words ^ (_GENERATOR << shift)])
-    return words
-
-
-_CODEWORDS = _golay_code()
-
-
 def close_pairs(fingerprints: DataFrame, max_distance: int, tile_size: int = 4096) -> DataFrame:
     """Each pair of the distinct ``fingerprint`` values within ``max_distance`` bits, once.
 
@@ -97,41 +84,40 @@ def _on_tiles(placed: DataFrame, crowded: DataFrame, name: str, own: str, every:
     )
 
 
-def _block_distances(fingerprint: int) -> list[np.ndarray]:
-    """How far each of the fingerprint's two blocks is from every Golay codeword."""
-    blocks = ((fingerprint >> shift) % (1 << _LENGTH) for shift in (0, _LENGTH))
-    return [np.bitwise_count(_CODEWORDS ^ block) for block in blocks]
+def _blocks(fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The two Golay blocks of each fingerprint."""
+    values = fingerprints.to_numpy()
+    return values % (1 << golay.LENGTH), (values >> golay.LENGTH) % (1 << golay.LENGTH)
 
 
 def _home_shelves(fingerprints: pa.Array, max_distance: int) -> pa.Array:
     """The shelves of each fingerprint at its home, for visitors of any slack."""
-    distances = map(_block_distances, fingerprints.to_pylist())
-    slacks = np.arange(max_distance + 1)
-    homes = (low.argmin() << _DIMENSION | high.argmin() for low, high in distances)
-    return _shelves(fingerprints, [(np.full_like(slacks, home), slacks) for home in homes])
+    low, high = (golay.nearest(block).codewords for block in _blocks(fingerprints))
+    owners, slacks = np.divmod(np.arange(len(fingerprints) * (max_distance + 1)), max_distance + 1)
+    return _shelves(fingerprints, owners, (low << golay.DIMENSION | high)[owners], slacks)
 
 
 def _visited_shelves(fingerprints: pa.Array, max_distance: int) -> pa.Array:
     """The shelves that each fingerprint looks at, in all anchors within its reach."""
-    reach, visits = COVERING_RADIUS + max_distance, []
-    for low, high in map(_block_distances, fingerprints.to_pylist()):
-        near_low = np.flatnonzero(low <= reach - high.min())
-        near_high = np.flatnonzero(high <= reach - low.min())
-        rows, columns = np.nonzero(low[near_low, None] + high[near_high] <= reach)
-        first, second = near_low[rows], near_high[columns]
-        spent = np.maximum(low[first], _RADIUS) + np.maximum(high[second], _RADIUS)
-        visits.append((first << _DIMENSION | second, reach - np.minimum(spent, reach)))
-    return _shelves(fingerprints, visits)
-
-
-def _shelves(fingerprints: pa.Array, visits: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    reach, (low, high) = COVERING_RADIUS + max_distance, _blocks(fingerprints)
+    first = golay.within(low, reach - golay.nearest(high).distances)
+    second = golay.within(high[first.owners], reach - first.distances)
+    anchors = first.codewords[second.owners] << golay.DIMENSION | second.codewords
+    distances = first.distances[second.owners], second.distances
+    spent = sum(np.maximum(distance, golay.RADIUS) for distance in distances)
+    return _shelves(fingerprints, first.owners[second.owners], anchors, (reach - spent).clip(0))
+
+
+def _shelves(
+    fingerprints: pa.Array, owners: np.ndarray, anchors: np.ndarray, slacks: np.ndarray
+) -> pa.Array:
     """Per fingerprint, ``slack + 1`` shelf numbers for each of its anchors and slacks.
 
-    From the low end, a number holds the anchor, the bits of the piece, and the piece's mask.
+    ``owners`` tells whose each anchor is, in ascending order. From the low end, a number holds the
+    anchor, the bits of the piece, and the piece's mask.
     """
-    anchors, slacks = np.concatenate([np.empty((2, 0), np.int64), *visits], axis=1)
-    visit_counts = [len(visited) for visited, _ in visits]
-    high_bits = np.repeat(fingerprints.to_numpy() >> 2 * _LENGTH, visit_counts)
+    high_bits = (fingerprints.to_numpy() >> 2 * golay.LENGTH)[owners]
+    visit_counts = np.bincount(owners, minlength=len(fingerprints))
 
     cuts = slacks + 1
     piece, pieces = arrays.ranges(np.zeros_like(cuts), cuts), np.repeat(cuts, cuts)

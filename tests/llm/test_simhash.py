@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from landtally.llm import anchors
+from landtally.llm import anchors, golay
 from landtally.llm.components import connected_components
 from landtally.llm.simhash import drop_near_copies, find_near_copies
 from landtally.session import session_settings
@@ -33,10 +33,20 @@ def reachable(nodes, links):
 def test_the_code_covers_every_block_within_half_the_radius():
     flips = [sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(23), n)]
     covered = np.zeros(1 << 23, bool)
-    covered[anchors._CODEWORDS[:, None] ^ np.array(flips, np.uint32)] = True
+    covered[golay.all_codewords()[:, None] ^ np.array(flips, np.uint32)] = True
     assert covered.all() and anchors.COVERING_RADIUS == 6
 
 
+def test_the_table_of_remainders_finds_what_a_scan_of_all_codewords_finds():
+    blocks = np.array([0, 2**23 - 1, golay.GENERATOR, *Random(4).sample(range(2**23), 105)])
+    radii = np.arange(len(blocks)) % 27 - 2
+    apart = np.bitwise_count(blocks[:, None] ^ golay.all_codewords())
+    near = np.nonzero(apart <= radii[:, None])
+    assert sorted(zip(*golay.within(blocks, radii))) == list(zip(*near, apart[near]))
+    assert golay.nearest(blocks).codewords.tolist() == apart.argmin(axis=1).tolist()
+    assert not len(golay.nearest(blocks[:0]).codewords)
+
+
 @pytest.mark.parametrize("max_distance, tile_size", [(1, 4096), (2, 4096), (3, 4)])
 def test_anchors_find_every_close_pair_once(spark, max_distance, tile_size):
     random, values = Random(2), set()
