@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
@@ -20,6 +21,21 @@ def split_record(line: Column) -> Column:
     return F.when(plain, F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a quote has no partner, as in the first and the last line of a longer record."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def leaves_field_open(line: Column) -> Column:
+    """Whether a record's first line ends inside quotes. Only a leading quote opens a field."""
+    return line.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+
+
+def can_end_record(line: Column) -> Column:
+    """Whether a line that starts inside quotes closes them, and then has only whole fields."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z')
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -25,12 +25,13 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyarrow.csv import ConvertOptions, ParseOptions, ReadOptions, read_csv
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from landtally.errors import MalformedCsvError
+from landtally.functions.records import has_odd_quotes, leaves_field_open
 from landtally.session import session_settings
 from landtally.sinks.tables import write_table
 from landtally.storage.workspace import work_folder
@@ -50,8 +51,15 @@ def read_lines(spark: SparkSession, path: str, **options: object) -> DataFrame:
 
 
 def has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open. The search stops at the first that does."""
-    return not spark.read.text(path).where(_has_odd_quotes()).isEmpty()
+    """Whether some line ends inside a quoted field. The search stops at the first that does.
+
+    A quote in the middle of an unquoted field, as in ``5" pipe``, opens nothing.
+    """
+    lines, line = spark.read.text(path), F.col("value")
+    # Counting quotes is much cheaper than matching fields, and settles it for most files.
+    if lines.where(has_odd_quotes(line)).isEmpty():
+        return False
+    return not lines.where(leaves_field_open(line)).isEmpty()
 
 
 def parse_csv_lines(
@@ -95,10 +103,6 @@ def parse_csv_lines(
     return records.drop(*_PLACE, "value").toDF(*names, *folder_columns)
 
 
-def _has_odd_quotes() -> Column:
-    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-
-
 def _first_record(placed: DataFrame) -> list[str]:
     """The header of the file that is scanned first. Its names may hold a few line breaks too."""
     first_lines = placed.select("value").head(100)
@@ -113,7 +117,8 @@ def _continued_blocks(placed: DataFrame) -> dict[int, int]:
 
     The driver has listed every block to plan the scan, and these are a small part of them.
     """
-    blocks = placed.groupBy("_path", *_PLACE).agg(F.count_if(_has_odd_quotes()).alias("flips"))
+    flips = F.count_if(has_odd_quotes(F.col("value")))
+    blocks = placed.groupBy("_path", *_PLACE).agg(flips.alias("flips"))
     in_file = Window.partitionBy("_path").orderBy("_offset")
     ends = blocks.select(
         "_path",

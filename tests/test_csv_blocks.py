@@ -85,6 +85,18 @@ def test_only_an_unquoted_empty_field_is_null(spark, tmp_path, label):
     assert_same_rows(read_symbol(spark, f"{tmp_path}/in.csv"), [(None, "", "NA", label)])
 
 
+def test_a_quote_within_an_unquoted_label_is_text_if_no_label_breaks_a_line(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n1,5" pipe\n"2,",7" pipe\n3,hose\n')
+    expected = [("1", '5" pipe'), ("2,", '7" pipe'), ("3", "hose")]
+    assert_same_rows(read_symbol(spark, f"{tmp_path}/in.csv"), expected)
+
+
+def test_a_stray_quote_hides_no_line_break_in_its_own_line(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n5" pipe,"x\ny,z"\n')
+    with pytest.raises(InputError):
+        read_symbol(spark, f"{tmp_path}/in.csv")
+
+
 def test_each_file_of_a_dataset_has_its_own_header_and_quotes(read, tmp_path):
     packings = {
         "csv": lambda text: "\N{BYTE ORDER MARK}\n".encode() + text + b"\n\n",
