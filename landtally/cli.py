@@ -21,6 +21,7 @@ from landtally.session import build_session
 from landtally.sinks.report_csv import read_report
 from landtally.sinks.tables import write_table
 from landtally.sources.csv_exports import read_export_lines
+from landtally.sources.csv_records import join_continued_lines
 from landtally.sources.settings import check_settings, export_built_in_settings
 from landtally.storage.versioned import VersionedTable
 from landtally.streaming import consumers
@@ -60,7 +61,8 @@ def presets(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the report of many CSV exports with differing headers; quarantine bad lines."""
-    loaded = load_exports(read_export_lines(spark, args.input), args.output_dir)
+    records = join_continued_lines(read_export_lines(spark, args.input))
+    loaded = load_exports(records, args.output_dir)
     reports.export_report(loaded_facts(loaded), _profile(spark, args), args.output_dir, args.date)
 
 
