@@ -63,8 +63,10 @@ def meetings(fingerprints: DataFrame, max_distance: int, tile_size: int) -> Data
     visitors = spread.withColumn("shelf", F.explode(visited("fingerprint")))
     grids = residents.groupBy("shelf").agg(F.ceil(F.count("*") / tile_size).alias("side"))
     crowded = staged_lookup(grids.where(F.col("side") > 1))
+    # Spark takes the visits to be as small as the file of fingerprints, and would broadcast them.
     return (
         _on_tiles(visitors, crowded, "node", own="row", every="column")
+        .hint("merge")
         .join(
             _on_tiles(residents, crowded, "neighbour", own="column", every="row"),
             ["shelf", "row", "column"],

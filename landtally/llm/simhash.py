@@ -63,7 +63,8 @@ def drop_near_copies(
         .groupBy("document")
         .agg(F.min("variant").alias("variant"), (F.count("*") > 1).alias("is_repeated"))
     )
-    keepers, key = staged(keepers, "keepers"), ["document", "variant"]
+    # These keys take many times their stored size in memory, too much for a broadcast.
+    keepers, key = staged(keepers, "keepers").hint("merge"), ["document", "variant"]
     keyed = documents.select(document_key(), variant, F.struct("*")).toDF(*key, "row")
     kept = keyed.join(keepers.where(~F.col("is_repeated")), key, "left_semi")
     if not (repeated := keepers.where("is_repeated")).isEmpty():

@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 from random import Random
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from landtally.llm import anchors, golay
 from landtally.llm.components import connected_components
 from landtally.llm.simhash import drop_near_copies, find_near_copies
+from landtally.llm.tables import staged
 from landtally.session import session_settings
 from tests.llm.corpus import ODD_ROWS, doc, documents, lower_words, prose, with_clashing_columns
 from tests.support import assert_same_rows, final_plan, table
@@ -122,3 +124,15 @@ def test_texts_are_shuffled_once_at_most(spark):
 
 def test_an_empty_table(spark):
     assert find_near_copies(documents(spark, [])).collect() == []
+
+
+def test_visits_are_not_broadcast_however_small_their_file(spark):
+    stored = staged(spark.range(200).select(F.xxhash64("id").alias("fingerprint")), "fingerprints")
+    plan = final_plan(anchors.meetings(stored, 2, 4096))
+    assert "SortMergeJoin" in plan and not re.search("BroadcastHashJoin .*Inner", plan)
+
+
+def test_the_keys_of_kept_rows_are_not_broadcast(spark):
+    kept = drop_near_copies(documents(spark, [doc(n, prose(n % 5)) for n in range(20)]))
+    assert "Broadcast" not in final_plan(kept)
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(5)])
