@@ -46,6 +46,6 @@ def join_lookup(
     if size <= BROADCAST_KEYS:
         return rows.join(F.broadcast(lookup), keys, how)
     is_heavy = F.col(weight) > total / BROADCAST_KEYS
-    heavy = F.broadcast(lookup.where(is_heavy))
-    light = rows.join(heavy, keys, "left_anti").join(lookup.where(~is_heavy), keys, how)
+    heavy, others = F.broadcast(lookup.where(is_heavy)), lookup.where(~is_heavy).hint("merge")
+    light = rows.join(heavy, keys, "left_anti").join(others, keys, how)
     return rows.join(heavy, keys).unionByName(light)

@@ -7,6 +7,7 @@ from landtally.llm import arrays, tables
 from landtally.llm.documents import whole_text
 from landtally.session import session_settings
 from tests.llm.corpus import words_of
+from tests.support import assert_same_rows, final_plan
 
 TEXTS = st.lists(st.text(" \t\n\v\f\r\x00\x1c\xa0abé😀", max_size=30), max_size=8)
 
@@ -43,3 +44,13 @@ def test_a_dominant_key_is_joined_without_meeting_in_one_task(spark, monkeypatch
         placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(placed["id"]) == [0, *range(2, 9000)]
     assert placed["task"].value_counts().max() < 1000
+
+
+def test_the_light_keys_of_a_large_lookup_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", 10)
+    rows = tables.staged(spark.range(300).withColumn("key", F.greatest("id", F.lit(200))), "rows")
+    lookup = tables.staged(rows.groupBy("key").count(), "lookup")
+    joined = tables.join_lookup(rows, lookup, ["key"], "count")
+    assert "SortMergeJoin" in final_plan(joined)
+    expected = [(n, 201 if n <= 200 else 1) for n in range(300)]
+    assert_same_rows(joined.select("id", "count"), expected)
