@@ -1,8 +1,8 @@
 """Mean finite values, one below the other or side by side.
 
-Analyses start here, because model output and reports may hold a key any number of times. Means
-are formed within each task first, so copies cost no shuffle. Setting measures side by side takes
-one scan and one shuffle, where joins would take one of each per measure.
+Analyses start here, because model output and reports may hold a key any number of times. Setting
+measures side by side takes one scan and one shuffle, where joins would take one of each per
+measure.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,15 +13,23 @@ from pyspark.sql import functions as F
 from landtally.functions.labels import is_indicator
 from landtally.functions.numbers import is_finite, steady_mean
 from landtally.operators.filters import keep_matching, keep_members
+from landtally.operators.partitioning import spread_by
 from landtally.schema import REPORT_KEY
 from landtally.vocabulary import HEADLINE_INDICATORS, TOTAL_ITEM
 
 HEADLINES = tuple(HEADLINE_INDICATORS)
 
 
-def average_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key that has finite values, holding their mean."""
-    return rows.where(is_finite()).groupBy(*keys).agg(steady_mean().alias("value"))
+def average_repeats(
+    rows: DataFrame, keys: Sequence[str], together: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per key that has finite values, holding their mean.
+
+    A larger input takes more tasks, not larger ones. ``together`` names some of the keys, if the
+    means are grouped by those next, so that the same tasks can do that too.
+    """
+    values = spread_by(rows.where(is_finite()).select(*keys, "value"), together or keys)
+    return values.groupBy(*keys).agg(steady_mean().alias("value"))
 
 
 def reported_points(report: DataFrame) -> DataFrame:

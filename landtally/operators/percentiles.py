@@ -5,6 +5,7 @@ found small are gathered. The others are sorted across the cluster, and just the
 wanted ranks are kept.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from landtally.operators.ordering import number_rows
 from landtally.storage.workspace import checkpoint
 
 GATHERED_GROUP_ROWS = 200_000
+GATHERED_TASK_ROWS = 500_000
 
 
 def exact_percentiles(
@@ -30,23 +32,27 @@ def exact_percentiles(
     Fraction ``p`` is interpolated linearly at zero-based rank ``p * (count - 1)``.
     """
     values = checkpoint(rows.select(*keys, F.col(column).alias("_value")).dropna(subset="_value"))
-    large = values.groupBy(*keys).count().where(F.col("count") > gather_limit).select(*keys)
+    sizes = values.groupBy(*keys).count()
+    total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / GATHERED_TASK_ROWS), cores)
 
     def read_off(ranked: DataFrame) -> DataFrame:
         columns = [_interpolate(fraction).alias(name) for name, fraction in fractions.items()]
         return ranked.select(*keys, F.col("_count").alias(count_as), *columns)
 
-    if large.isEmpty():
-        return read_off(_rank_in_task(values, keys))
-    large = staged_lookup(large)
-    gathered = _rank_in_task(join_on(values, large, keys, "left_anti"), keys)
+    if largest <= gather_limit:
+        return read_off(_rank_in_task(values, keys, tasks))
+    large = staged_lookup(sizes.where(F.col("count") > gather_limit).select(*keys))
+    gathered = _rank_in_task(join_on(values, large, keys, "left_anti"), keys, tasks)
     spread = _rank_across_tasks(join_on(values, large, keys, "left_semi"), keys, fractions)
     return read_off(gathered).unionByName(read_off(spread))
 
 
-def _rank_in_task(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, ``_ranked`` as the sorted array of all values."""
-    return values.groupBy(*keys).agg(
+def _rank_in_task(values: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Per key, ``_ranked`` as the sorted array of all values, gathered in so many ``tasks``."""
+    dealt = values.repartition(tasks, *keys) if keys else values
+    return dealt.groupBy(*keys).agg(
         F.count("*").alias("_count"), F.sort_array(F.collect_list("_value")).alias("_ranked")
     )
 

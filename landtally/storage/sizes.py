@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FIELD_OVERHEAD_BYTES = 16
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,6 +18,14 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from. Other sources count as nothing."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    tables = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(size for table in tables if (size := table.sizeInBytes()) != _UNKNOWN_BYTES)
+
+
 def split_bytes(spark: SparkSession) -> int:
     """The most bytes of files that the session hands to one task."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
