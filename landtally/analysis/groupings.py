@@ -8,6 +8,7 @@ from landtally.operators.filters import keep_matching
 from landtally.operators.hierarchy import leaf_ancestors
 from landtally.operators.joins import join_on, staged_lookup
 from landtally.operators.means import average_repeats, headline_table, indicators_side_by_side
+from landtally.operators.partitioning import spread_by
 from landtally.operators.recoding import Lookup, recode_or_keep
 from landtally.operators.totals import sum_by
 from landtally.schema import RUN_FACT_KEY, without
@@ -59,13 +60,16 @@ def item_tree_rollup(facts: DataFrame, item_tree: DataFrame) -> DataFrame:
     """Masses and areas of leaf items, summed per run for each of their ancestors.
 
     Subtotals among the facts are ignored. Leaves that can share an ancestor are brought together
-    before they fan out, so the shuffle does not grow with the depth of the tree.
+    before they fan out, so the shuffle does not grow with the depth of the tree. More facts take
+    more tasks, not larger ones.
     """
     ancestors = staged_lookup(leaf_ancestors(item_tree)).toDF("item_ag", "item_group")
     additive = keep_matching(facts, var_unit=ADDITIVE_OVER_ITEMS)
-    leaves = sum_by(additive.join(ancestors, "item_ag", "left_semi"), RUN_FACT_KEY)
+    of_leaves = additive.join(ancestors, "item_ag", "left_semi")
+    leaves = sum_by(spread_by(of_leaves, RUN_FACT_KEY), RUN_FACT_KEY)
+    shared = without(RUN_FACT_KEY, "item_ag")
     return (
-        leaves.repartition(*without(RUN_FACT_KEY, "item_ag"))
+        spread_by(leaves.repartition(*shared), shared)
         .join(ancestors, "item_ag")
         .groupBy(*("item_group" if key == "item_ag" else key for key in RUN_FACT_KEY))
         .agg(strict_sum().alias("value"), F.count("*").alias("leaves"))

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from landtally.analysis.comparisons import ensemble_spread
+from landtally.analysis.groupings import item_tree_rollup
 from landtally.operators import partitioning, percentiles
 from landtally.operators.cleaning import clean_facts
 from landtally.operators.means import average_repeats
 from landtally.schema import FACT_KEY
 from landtally.storage.sizes import file_bytes
-from tests.support import assert_same_rows, fact, final_plan, raw_facts
+from tests.support import assert_same_rows, fact, final_plan, raw_facts, table
 
 FACTS = [
     fact(value=value, allrun=run, anyregion=region, item_ag=item, allscen3=f"s{number}")
@@ -56,3 +57,13 @@ def test_means_and_percentiles_are_spread_by_the_size_of_the_facts(spark, facts,
     assert shuffle_widths(spread) == [max(20, spark.sparkContext.defaultParallelism)]
     assert len(expected) == 8
     assert_same_rows(spread, expected)
+
+
+def test_a_rollup_is_spread_by_the_size_of_the_facts(spark, facts, monkeypatch):
+    links = [("WHT", "CER"), ("RIC", "CER"), ("CER", "ALL")]
+    tree = table(spark, links, "item string, parent_item string")
+    expected = item_tree_rollup(facts, tree).collect()
+    tasks = make_large(facts, monkeypatch)
+    spread = item_tree_rollup(facts, tree)
+    assert shuffle_widths(spread) == [tasks, tasks] and len(expected) == 160
+    assert_same_rows(spread, expected)
