@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 
 from landtally.errors import ConcurrentWriteError, SettingsError
 from landtally.operators.joins import join_on
+from landtally.operators.sieve import sieve
 from landtally.storage import files
+from landtally.storage.sizes import file_bytes
+
+# Up to this stored size, shuffling rows costs less than finding those that no change touches.
+UNSIEVED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -133,14 +138,25 @@ class VersionedTable:
         return self._spark.read.schema(schema).parquet(*paths)
 
     def _newest(self) -> DataFrame:
-        """The stored rows that no later change has replaced."""
+        """The stored rows that no later change has replaced.
+
+        Of a large table, only the rows that may share a key with a change are shuffled.
+        """
         folders = self._version.folders
         rows = self._scan(folders)
+        table_bytes = file_bytes(rows)
         for key in sorted({tuple(key) for key in folders.values() if key}):
             changes = self._scan(folder for folder in folders if tuple(folders[folder]) == key)
             newest = changes.groupBy(*key).agg(F.max("_version").alias("_newest"))
             is_current = F.isnull("_newest") | (F.col("_version") >= F.col("_newest"))
+            untouched = None
+            if table_bytes - file_bytes(changes) > UNSIEVED_BYTES:
+                rows, untouched = sieve(rows, changes, key)
+                # By their stored size, Spark would broadcast keys that fill hundreds of megabytes.
+                newest = newest.hint("merge")
             rows = join_on(rows, newest, key, "left").where(is_current).drop("_newest")
+            if untouched is not None:
+                rows = rows.unionByName(untouched)
         return rows
 
     def _start_over(self, rows: DataFrame) -> None:
