@@ -37,9 +37,10 @@ def world_total_check(facts: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     regional = F.when(region != codes.WORLD, value)
     reported = F.when(region.isin(codes.WORLD, *codes.DROPPED_REGIONS), 0.0).otherwise(value)
     gap = F.abs(F.col("world_value") - F.col("regions_sum"))
+    keys = without(RUN_FACT_KEY, "anyregion")
     return (
-        average_repeats(additive, RUN_FACT_KEY)
-        .groupBy(*without(RUN_FACT_KEY, "anyregion"))
+        average_repeats(additive, RUN_FACT_KEY, together=keys)
+        .groupBy(*keys)
         .agg(
             F.max(F.when(region == codes.WORLD, value)).alias("world_value"),
             F.count(regional).alias("regions"),

@@ -11,6 +11,7 @@ from landtally.analysis.groupings import item_tree_rollup
 from landtally.operators import partitioning, percentiles
 from landtally.operators.cleaning import clean_facts
 from landtally.operators.means import average_repeats
+from landtally.quality.balances import world_total_check
 from landtally.schema import FACT_KEY
 from landtally.storage.sizes import file_bytes
 from tests.support import assert_same_rows, fact, final_plan, raw_facts, table
@@ -67,3 +68,11 @@ def test_a_rollup_is_spread_by_the_size_of_the_facts(spark, facts, monkeypatch):
     spread = item_tree_rollup(facts, tree)
     assert shuffle_widths(spread) == [tasks, tasks] and len(expected) == 160
     assert_same_rows(spread, expected)
+
+
+def test_world_totals_take_one_shuffle_that_follows_the_size_of_the_facts(facts, monkeypatch):
+    expected = world_total_check(facts).collect()
+    tasks = make_large(facts, monkeypatch)
+    spread = world_total_check(facts)
+    assert shuffle_widths(spread) == [tasks] and len(expected) == 40
+    assert_same_rows(spread, expected)
