@@ -1,16 +1,21 @@
 """Jobs that turn exports into stored fact tables."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.functions.labels import UNICODE_SPACE
 from landtally.operators.cleaning import clean_facts
 from landtally.schema import DIMENSIONS, FACT_COLUMNS
+from landtally.session import session_settings
 from landtally.sinks.tables import write_table
 from landtally.sources.csv_exports import parse_lines
 from landtally.sources.layouts import bind_columns
 from landtally.sources.model_output import read_symbol, scanning
 
+SORTED_TASK_ROWS = 1_000_000
+
 # The entry of a stored column's metadata that lists the characters trimmed from it.
 _TRIMMED = "trimmed"
 
@@ -20,12 +25,16 @@ def store_clean_facts(spark: SparkSession, input_path: str, output_dir: str) ->
 
     The table is itself a labelled export, so every report job accepts it. Its labels are marked as
     trimmed and its files ordered by variant, so a report of a few variants reads little else.
+    A task sorts all that it reads, so the export is read in splits of about ``SORTED_TASK_ROWS``.
     """
     facts = clean_facts(bind_columns(read_symbol(spark, input_path)), UNICODE_SPACE)
     ordered = facts.select(*FACT_COLUMNS).sortWithinPartitions("allscen3")
     labels = [F.col(name).alias(name, metadata={_TRIMMED: UNICODE_SPACE}) for name in DIMENSIONS]
     with scanning():
-        return write_table(ordered.select(*labels, "year", "value"), output_dir, "clean_facts")
+        cores = spark.sparkContext.defaultParallelism
+        splits = max(math.ceil(facts.count() / SORTED_TASK_ROWS), cores)
+        with session_settings(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+            return write_table(ordered.select(*labels, "year", "value"), output_dir, "clean_facts")
 
 
 def is_stored_trimmed(raw: DataFrame, padding: str) -> bool:

@@ -3,18 +3,21 @@
 import math
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from landtally.analysis.comparisons import ensemble_spread
 from landtally.analysis.groupings import item_tree_rollup
+from landtally.jobs import loading
 from landtally.operators import partitioning, percentiles
 from landtally.operators.cleaning import clean_facts
 from landtally.operators.means import average_repeats
 from landtally.quality.balances import world_total_check
-from landtally.schema import FACT_KEY
+from landtally.schema import FACT_KEY, RAW_SCHEMA
+from landtally.session import session_settings
 from landtally.storage.sizes import file_bytes
-from tests.support import assert_same_rows, fact, final_plan, raw_facts, table
+from tests.support import arrow_table, assert_same_rows, fact, final_plan, raw_facts, table
 
 FACTS = [
     fact(value=value, allrun=run, anyregion=region, item_ag=item, allscen3=f"s{number}")
@@ -76,3 +79,17 @@ def test_world_totals_take_one_shuffle_that_follows_the_size_of_the_facts(facts,
     spread = world_total_check(facts)
     assert shuffle_widths(spread) == [tasks] and len(expected) == 40
     assert_same_rows(spread, expected)
+
+
+def test_clean_facts_are_sorted_in_splits_of_a_steady_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loading, "SORTED_TASK_ROWS", 500)
+    count = 2000 * spark.sparkContext.defaultParallelism
+    rows = [fact(value=math.sin(n), allscen3=f"s{n % 7}") for n in range(count)]
+    pq.write_table(arrow_table(rows, RAW_SCHEMA), tmp_path / "in.parquet", row_group_size=250)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        loading.store_clean_facts(spark, f"{tmp_path}/in.parquet", str(tmp_path))
+    parts = tmp_path.glob("clean_facts.parquet/part-*")
+    variants = [pq.read_table(part)["allscen3"].to_pylist() for part in parts]
+    assert sum(map(len, variants)) == count and max(map(len, variants)) <= 1000
+    assert all(labels == sorted(labels) for labels in variants)
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
