publish_upsert: compare keys only in scenarios already published

Symptom: An upsert of 4.4 million report rows shuffled 321 MB for 0.07 GB of input.
Evidence: Every new key was shuffled three times (87, 81 and 114 MB) and put into a Bloom filter (21 MB), though a scenario that the store lacks can replace nothing.
Fix: Narrow the new rows to the models and scenarios that the store already has before keys are grouped or joined; the rest are marked inserted where they are read. The scenario lists are broadcast only after a size check.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1784 -> 1243 s, shuffle 6.88 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.26 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 772 -> 344 MB; at 6 GB of input CPU 8318 -> 4855 s, shuffle 40.45 -> 12.15 GB, spill 4.67 -> 0.00 GB, read 11.21 -> 13.53 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 2819 -> 739 MB; with hot keys, at 1 GB of input CPU 1678 -> 1238 s, shuffle 6.55 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.51 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 705 -> 340 MB.

@@ -1,5 +1,7 @@
 """A store of reports, changed key by key or scenario by scenario."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,26 @@ class ReportStore:
 
     def reports(self) -> DataFrame:
         """The stored template rows."""
-        return self.table.read()
+        return self.table.read(groups=SUBMISSION_KEY)
 
     def reports_with_origin(self) -> DataFrame:
-        """The stored rows, each ``inserted``, ``updated`` or ``kept`` by the latest change."""
-        kept, new = self.table.split_at_latest_change()
-        submissions = staged_lookup(new.select(*SUBMISSION_KEY).distinct())
-        earlier = join_on(self.table.previous().read(), submissions, SUBMISSION_KEY, "left_semi")
-        replaced = assign_constants(staged_lookup(_shared_keys(earlier, new)), origin="updated")
-        marked = join_on(new, replaced, REPORT_KEY, "left").fillna({"origin": "inserted"})
-        return assign_constants(kept, origin="kept").unionByName(marked)
+        """The stored rows, each ``inserted``, ``updated`` or ``kept`` by the latest change.
+
+        Keys are compared only in the scenarios that both the change and the earlier rows have.
+        """
+        kept, new = self.table.split_at_latest_change(groups=SUBMISSION_KEY)
+        stored = self.table.previous().read(groups=SUBMISSION_KEY)
+        submissions = staged_lookup(_shared_keys(stored, new, SUBMISSION_KEY))
+        earlier = join_on(stored, submissions, SUBMISSION_KEY, "left_semi")
+        resubmitted = join_on(new, submissions, SUBMISSION_KEY, "left_semi")
+        first_submitted = join_on(new, submissions, SUBMISSION_KEY, "left_anti")
+        replaced = staged_lookup(_shared_keys(earlier, resubmitted, REPORT_KEY))
+        updated = assign_constants(replaced, origin="updated")
+        return union_by_name(
+            assign_constants(kept, origin="kept"),
+            join_on(resubmitted, updated, REPORT_KEY, "left").fillna({"origin": "inserted"}),
+            assign_constants(first_submitted, origin="inserted"),
+        )
 
     def upsert(self, report: DataFrame) -> None:
         """Add all rows of ``report`` and remove the stored rows that have one of their keys."""
@@ -53,14 +65,14 @@ class ReportStore:
         return _account(before, self.reports(), replaced)
 
 
-def _shared_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _shared_keys(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that both sides have. Grouping, unlike a join, absorbs copies on both sides."""
     sides = union_by_name(
-        assign_constants(stored.select(*REPORT_KEY), is_new=False),
-        assign_constants(new.select(*REPORT_KEY), is_new=True),
+        assign_constants(stored.select(*key), is_new=False),
+        assign_constants(new.select(*key), is_new=True),
     )
     on_both = F.min("is_new") != F.max("is_new")
-    return sides.groupBy(*REPORT_KEY).agg(on_both.alias("both")).where("both").drop("both")
+    return sides.groupBy(*key).agg(on_both.alias("both")).where("both").drop("both")
 
 
 def _account(before: DataFrame, after: DataFrame, replaced: DataFrame) -> DataFrame:

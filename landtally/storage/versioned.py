@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.errors import ConcurrentWriteError, SettingsError
-from landtally.operators.joins import join_on
+from landtally.operators.joins import join_on, staged_lookup
 from landtally.operators.sieve import sieve
 from landtally.storage import files
 from landtally.storage.sizes import file_bytes
@@ -86,15 +86,19 @@ class VersionedTable:
             return self.open(self._spark, self._path, self.version - 1)
         return VersionedTable(self._spark, self._path, _Version(0, self._version.schema))
 
-    def read(self) -> DataFrame:
-        """The rows of this version. Later changes don't show."""
-        return _visible(self._newest())
+    def read(self, groups: Sequence[str] = ()) -> DataFrame:
+        """The rows of this version. Later changes don't show.
 
-    def split_at_latest_change(self) -> tuple[DataFrame, DataFrame]:
+        ``groups`` may name key columns that many rows agree in. The result is the same, but changes
+        are then matched group by group first, with lookups kept in the shared folder.
+        """
+        return _visible(self._newest(groups))
+
+    def split_at_latest_change(self, groups: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
         """The rows that the latest change has left as they were, and those that it has written."""
         latest = [folder for folder, key in list(self._version.folders.items())[-1:] if key]
         is_earlier = F.col("_version") < self.version if latest else F.lit(True)
-        return _visible(self._newest().where(is_earlier)), _visible(self._scan(latest))
+        return _visible(self._newest(groups).where(is_earlier)), _visible(self._scan(latest))
 
     def has_taken(self, batch_id: int | None) -> bool:
         """Whether this batch of a stream was the table's latest."""
@@ -137,7 +141,7 @@ class VersionedTable:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _newest(self) -> DataFrame:
+    def _newest(self, groups: Sequence[str]) -> DataFrame:
         """The stored rows that no later change has replaced.
 
         Of a large table, only the rows that may share a key with a change are shuffled.
@@ -147,6 +151,10 @@ class VersionedTable:
         table_bytes = file_bytes(rows)
         for key in sorted({tuple(key) for key in folders.values() if key}):
             changes = self._scan(folder for folder in folders if tuple(folders[folder]) == key)
+            if groups and set(groups) < set(key):
+                # A change replaces nothing in a group that no earlier folder has.
+                earlier = self._scan(list(folders)[:-1]).select(*groups).distinct()
+                changes = join_on(changes, staged_lookup(earlier), groups, "left_semi")
             newest = changes.groupBy(*key).agg(F.max("_version").alias("_newest"))
             is_current = F.isnull("_newest") | (F.col("_version") >= F.col("_newest"))
             untouched = None

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -146,6 +147,21 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stage_metrics(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's metrics of each stage that ran inside it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds()})
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     tuples = (tuple(row.values() if isinstance(row, Mapping) else row) for row in rows)
