@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.errors import ConcurrentWriteError, SettingsError
-from landtally.operators.joins import join_on, staged_lookup
+from landtally.operators.joins import broadcast_if_measured_small, join_on, staged_lookup
 from landtally.operators.sieve import sieve
 from landtally.storage import files
 from landtally.storage.sizes import file_bytes
+from landtally.storage.workspace import checkpoint
 
 # Up to this stored size, shuffling rows costs less than finding those that no change touches.
 UNSIEVED_BYTES = 8 << 20
@@ -151,17 +152,21 @@ class VersionedTable:
         table_bytes = file_bytes(rows)
         for key in sorted({tuple(key) for key in folders.values() if key}):
             changes = self._scan(folder for folder in folders if tuple(folders[folder]) == key)
+            is_large = table_bytes - file_bytes(changes) > UNSIEVED_BYTES
             if groups and set(groups) < set(key):
                 # A change replaces nothing in a group that no earlier folder has.
                 earlier = self._scan(list(folders)[:-1]).select(*groups).distinct()
                 changes = join_on(changes, staged_lookup(earlier), groups, "left_semi")
             newest = changes.groupBy(*key).agg(F.max("_version").alias("_newest"))
-            is_current = F.isnull("_newest") | (F.col("_version") >= F.col("_newest"))
-            untouched = None
-            if table_bytes - file_bytes(changes) > UNSIEVED_BYTES:
-                rows, untouched = sieve(rows, changes, key)
+            if set(groups) == set(key):
+                # One row per changed group. A merge join would sort whole groups within a task.
+                changes = checkpoint(newest)
+                newest = broadcast_if_measured_small(changes)
+            elif is_large:
                 # By their stored size, Spark would broadcast keys that fill hundreds of megabytes.
                 newest = newest.hint("merge")
+            rows, untouched = sieve(rows, changes, key) if is_large else (rows, None)
+            is_current = F.isnull("_newest") | (F.col("_version") >= F.col("_newest"))
             rows = join_on(rows, newest, key, "left").where(is_current).drop("_newest")
             if untouched is not None:
                 rows = rows.unionByName(untouched)
