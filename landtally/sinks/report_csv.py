@@ -15,9 +15,10 @@ NUMBER_TYPES = {"year": "int", "value": "double"}
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
-# A label may hold a line break, so splitting a part file takes a further pass when it is read. This
-# keeps each small enough for one task.
-_ROWS_PER_FILE = 1_000_000
+# A label may hold a line break, so splitting a part file takes further passes when it is read. To
+# keep each within one task, a file holds as many long lines as fill a split, between these bounds.
+_LONG_LINE_BYTES = 128
+_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 10_000, 1_000_000
 
 
 def report_path(folder: str, name: str, suffix: str, job_date: date | None = None) -> str:
@@ -32,11 +33,12 @@ def write_report(report: DataFrame, path: str) -> None:
     field and the empty string is ``""``. A report without rows has a header.
     """
     rows = report.select(*REPORT_COLUMNS).toDF(*HEADER)
+    rows_per_split = split_bytes(report.sparkSession) // _LONG_LINE_BYTES
     rows.write.mode("overwrite").options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_ROWS_PER_FILE,
+        maxRecordsPerFile=min(max(rows_per_split, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE),
     ).csv(path)
 
 

@@ -104,6 +104,17 @@ def test_all_presets_together_equal_each_alone(spark, hostile_dir, tmp_path):
             assert records == sorted(records, key=lambda record: record[1].encode())
 
 
+def test_a_report_larger_than_a_split_is_read_back_in_one_scan(spark, tmp_path):
+    odd = [report_row(None, scenario=None, item="", region='a "b",\nc')] * 2
+    rows = [report_row(float(n), scenario="s" * 40) for n in range(30_000)] + odd
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        write_report(reports(spark, rows).coalesce(1), str(tmp_path))
+        read_back = read_report(spark, str(tmp_path))
+    assert [Path(name).suffix for name in read_back.inputFiles()] == [".csv"] * 2
+    assert [float(record[-1]) for record in csv_records(tmp_path)[:-2]] == list(range(30_000))
+    assert_same_rows(read_back, rows)
+
+
 def test_reports_with_one_file_name_are_refused(spark, tmp_path):
     profile = load_profile(spark)
     twins = {"a": profile, "b": replace(profile, model="OTHER")}
